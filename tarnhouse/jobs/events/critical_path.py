@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
 from tarnhouse.operators.graphs import longest_paths
+from tarnhouse.operators.windows import block_of
 from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.event_logs import load_event_lines
 from tarnhouse.workspace import materialize
@@ -33,7 +34,8 @@ def critical_paths(lines: DataFrame) -> DataFrame:
         .join(stages.selectExpr("node AS source"), "source", "left_semi")
     )
     weighted = stages.selectExpr("node", "own_ms AS path_ms", "1 AS depth")
-    paths = longest_paths(weighted, edges, ["path_ms", "depth"])
+    nearby_stages = F.struct("node.app_id", block_of("node.stage_id"))
+    paths = longest_paths(weighted, edges, ["path_ms", "depth"], nearby_stages)
     bottlenecks = (
         edges.join(paths.withColumnRenamed("node", "source"), "source")
         .groupBy(F.col("target").alias("node"))

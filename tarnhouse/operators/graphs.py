@@ -5,18 +5,21 @@ and a ``target``. Each pass is stored in the shared folder, so plans stay short
 costs at most the pass it was in. Neither operator limits the length of a path.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.sources import filesystem
 from tarnhouse.workspace import materialize, new_folder, temporary_folder
 
 # Lengths around a cycle double in each pass. They are never reported, but must not overflow.
 _ENDLESS = 2**61
 
+_NODES_PER_BLOCK = 50_000
+
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Every ``source`` and each other ``target`` it reaches, with the least number of ``hops``.
@@ -44,68 +47,121 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return known
 
 
-def longest_paths(nodes: DataFrame, edges: DataFrame, weights: Sequence[str]) -> DataFrame:
+def longest_paths(
+    nodes: DataFrame, edges: DataFrame, weights: Sequence[str], neighbourhood: Column | None = None
+) -> DataFrame:
     """For each ``node``, the greatest sum of each weight along any path that ends in it.
 
     ``nodes`` holds each ``node`` once, with non-negative integer ``weights``, and every edge must
     join two of them. Nodes on a cycle, or fed from one, have no longest path and get nulls.
 
-    The state is a set of bounds, "node is at least source plus length", where a null source
-    stands for zero. A node with no source left is settled. Each pass substitutes the bounds of all
-    nodes with at most one source into the bounds that mention them. That settles the front of the
-    graph and halves every chain behind it, while the state never grows beyond nodes plus edges.
+    The state is a set of bounds, "node is at least source plus length", in which a null source
+    stands for zero. A node with no source left is settled. Each pass substitutes all nodes with at
+    most one source into the bounds that mention them. That settles the front of the graph and
+    halves every chain behind it, while the state stays proportional to nodes plus edges.
+
+    ``neighbourhood`` is an expression of ``node`` that names groups of bounded size within which
+    most edges stay. Each pass then also follows the paths inside such a group to their end.
     """
     spark = nodes.sparkSession
     own = nodes.select("node", *(F.col(name).cast("bigint") for name in weights))
     fed = edges.select("source", F.col("target").alias("node")).join(own, "node")
+    bounds = fed.unionByName(own, allowMissingColumns=True).withColumn("advanced", F.lit(True))
+    block = None
+    if neighbourhood is not None:
+        blocks = max(nodes.count() // _NODES_PER_BLOCK, spark.sparkContext.defaultParallelism)
+        block = F.pmod(F.xxhash64(neighbourhood), F.lit(blocks))
     with temporary_folder(spark, "bounds") as folder:
-        bounds = materialize(fed.unionByName(own, allowMissingColumns=True), f"{folder}/0")
-        reader = spark.read.schema(bounds.schema)
-        settled_folders = []
-        for number in count(1):
-            _substitute(bounds, weights).write.partitionBy("settled").parquet(f"{folder}/{number}")
-            settled, open_ = (f"{folder}/{number}/settled={flag}" for flag in ("true", "false"))
-            any_open = filesystem.exists(spark, open_)
-            bounds = reader.parquet(filesystem.escape_glob(open_)) if any_open else bounds.limit(0)
-            if not filesystem.exists(spark, settled):
-                break
-            settled_folders.append(filesystem.escape_glob(settled))
-            if not any_open:
+        for number in count():
+            if block is not None:
+                bounds = _settle_within(block, bounds, weights)
+            bounds = materialize(bounds, f"{folder}/{number}")
+            # Once no bound mentions a settled node, whatever still has a source waits on a cycle.
+            advanced, waiting = bounds.selectExpr("bool_or(advanced)", "count(source)").first()
+            if not (advanced and waiting):
                 break
-        lengths = reader.parquet(*settled_folders).drop("source")
-        blocked = bounds.select("node").distinct()
-        return materialize(lengths.unionByName(blocked, allowMissingColumns=True))
+            bounds = _substitute(bounds, weights)
+        lengths = (F.when(F.count("source") == 0, F.max(name)).alias(name) for name in weights)
+        return materialize(bounds.groupBy("node").agg(*lengths))
 
 
 def _substitute(bounds: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """One pass of ``longest_paths``: the new bounds, with ``settled`` marking the final ones."""
-    has_source = F.col("source").isNotNull()
-    summary = bounds.groupBy("node").agg(
-        F.count("source").alias("sources"),
-        F.max("source").alias("source"),
-        F.struct(*(F.max(F.when(has_source, F.col(w))).alias(w) for w in weights)).alias("fed"),
-        F.struct(*(F.max(F.when(~has_source, F.col(w))).alias(w) for w in weights)).alias("alone"),
+    """One pass of ``longest_paths``. ``advanced`` marks the bounds that met a settled node."""
+
+    def each(formula: str) -> str:
+        return ", ".join(f"{formula.format(w=name)} AS {name}" for name in weights)
+
+    # Such a node is at least ``alone``, and at least ``fed`` more than ``next`` if there is one.
+    simple = (
+        bounds.groupBy("node")
+        .agg(
+            F.count("source").alias("sources"),
+            F.max("source").alias("next"),
+            F.expr(f"struct({each('max({w}) FILTER (WHERE source IS NOT NULL)')}) AS fed"),
+            F.expr(f"struct({each('max({w}) FILTER (WHERE source IS NULL)')}) AS alone"),
+        )
+        .where("sources <= 1")
+        .withColumnRenamed("node", "source")
     )
-    simple = summary.where("sources <= 1").select(
-        F.col("node").alias("source"), F.col("source").alias("next"), "fed", "alone"
+    unchanged = f"struct(source, {each('{w}')})"
+    alone = f"struct(NULL AS source, {each('{w} + alone.{w}')})"
+    through = f"struct(next AS source, {each('{w} + fed.{w}')})"
+    replacements = f"""
+        CASE sources WHEN 0 THEN array({alone})
+                     WHEN 1 THEN array({alone}, {through})
+                     ELSE array({unchanged}) END
+    """
+    return (
+        bounds.where("source IS NOT NULL")
+        .join(simple, "source", "left")
+        .selectExpr("node", f"inline({replacements})", "sources")
+        .unionByName(bounds.where("source IS NULL"), allowMissingColumns=True)
+        .groupBy("node", "source")
+        .agg(
+            *(F.least(F.max(name), F.lit(_ENDLESS)).alias(name) for name in weights),
+            F.bool_or(F.col("sources") == 0).alias("advanced"),
+        )
     )
 
-    def bound(source: Column, added: str | None = None) -> Column:
-        lengths = (f"least({w} + {added}.{w}, {_ENDLESS}) AS {w}" if added else w for w in weights)
-        return F.struct(source.alias("source"), *map(F.expr, lengths))
 
-    through, alone = bound(F.col("next"), "fed"), bound(F.lit(None), "alone")
-    replacements = (
-        F.when(F.col("alone").isNull(), F.array(bound(F.col("source"))))
-        .when(F.col("next").isNull(), F.array(alone))
-        .otherwise(F.array(through, alone))
+def _settle_within(block: Column, bounds: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Resolve every bound whose source can be settled from the nodes of its own block."""
+
+    # Defined here so that it travels with the job, and executors need not have this package.
+    def settle(rows: pa.Table) -> pa.Table:
+        nodes, sources, lengths = (rows[n].to_pylist() for n in ("key", "waits_for", "lengths"))
+        own_rows, mentions = defaultdict(list), defaultdict(list)
+        for row, (node, source) in enumerate(zip(nodes, sources, strict=True)):
+            own_rows[node].append(row)
+            mentions[source].append(row)
+        waiting = Counter(node for node, source in zip(nodes, sources, strict=True) if source)
+        ready = [node for node in own_rows if not waiting[node]]
+        while ready:
+            node = ready.pop()
+            final = list(map(max, zip(*(lengths[row] for row in own_rows[node]), strict=True)))
+            for row in mentions[node]:
+                lengths[row] = list(map(sum, zip(lengths[row], final, strict=True)))
+                sources[row] = None
+                waiting[nodes[row]] -= 1
+                if not waiting[nodes[row]]:
+                    ready.append(nodes[row])
+        return pa.table([*rows.columns[:-2], sources, lengths], schema=rows.schema)
+
+    keyed = bounds.select(
+        "node",
+        "source",
+        "advanced",
+        F.to_json(F.array("node")).alias("key"),
+        F.when(F.isnotnull("source"), F.to_json(F.array("source"))).alias("waits_for"),
+        F.array(*weights).alias("lengths"),
     )
-    substituted = (
-        bounds.where(has_source)
-        .join(simple, "source", "left")
-        .select("node", F.inline(replacements))
-        .groupBy("node", "source")
-        .agg(*(F.max(name).alias(name) for name in weights), F.lit(False).alias("settled"))
+    return (
+        keyed.groupBy(block)
+        .applyInArrow(settle, keyed.schema)
+        .select(
+            "node",
+            F.when(F.isnotnull("waits_for"), F.col("source")).alias("source"),
+            *(F.col("lengths")[index].alias(name) for index, name in enumerate(weights)),
+            "advanced",
+        )
     )
-    kept = summary.select("node", "alone.*", (F.col("sources") == 0).alias("settled"))
-    return substituted.unionByName(kept, allowMissingColumns=True)
