@@ -1,0 +1,251 @@
+"""The command line. Each command is a function; its parameters are the command's arguments."""
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarnhouse import plans, streaming
+from tarnhouse.errors import TarnhouseError
+from tarnhouse.jobs import events, lineage, logs, models, staff, storage, text, warehouse
+from tarnhouse.jobs.events.applications import write_event_table
+from tarnhouse.jobs.logs.entries import write_log_table
+from tarnhouse.jobs.staff.ages import export_department_ages
+from tarnhouse.jobs.storage.inventory import inventory_of_folder
+from tarnhouse.jobs.storage.mirrors import COMPARISONS, sync_dataset
+from tarnhouse.jobs.text.frequency import top_words_in_folder
+from tarnhouse.jobs.warehouse.regions import rebuild_regions
+from tarnhouse.operators.ranking import PREVIEW_ROWS
+from tarnhouse.plans.steps import load_steps, run_steps
+from tarnhouse.session import build_session
+from tarnhouse.sources.event_logs import read_event_log_folder
+from tarnhouse.sources.parquet import replace_folder
+from tarnhouse.sources.service_logs import LAYOUTS, read_service_log_folder
+from tarnhouse.streaming.event_logs import JobStatus, ingest_event_logs
+from tarnhouse.streaming.feeds import read_inbox
+from tarnhouse.streaming.service_logs import LevelCounts, LogSpikes
+from tarnhouse.streaming.sql_sessions import SqlSessions
+from tarnhouse.streaming.words import WordCounts
+from tarnhouse.tables import Lakehouse, Merge, Version, VersionedTable
+
+_JOB_PACKAGES = (text, staff, warehouse, plans, events, logs, storage, lineage, models, streaming)
+JOBS = {name: getattr(package, name) for package in _JOB_PACKAGES for name in package.__all__}
+
+STREAM_JOBS = {
+    "job-status": JobStatus,
+    "level-counts": LevelCounts,
+    "log-spikes": LogSpikes,
+    "sql-sessions": SqlSessions,
+    "word-counts": WordCounts,
+}
+
+
+def run(spark: SparkSession, job: str, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a job on the datasets of a data folder, and optionally save its result as Parquet."""
+    result = JOBS[job](spark, data_dir)
+    return replace_folder(result, output) if output else result
+
+
+def words(spark: SparkSession, folder: str, k: int = 10, **options: str) -> None:
+    """Show the most frequent words in a folder of text files."""
+    top_words_in_folder(spark, folder, k, **options).show(k, truncate=False)
+
+
+def department_ages(spark: SparkSession, source: str, output: str) -> None:
+    """Replace a Parquet folder with the mean age per department."""
+    export_department_ages(spark, source, output)
+
+
+def regions(spark: SparkSession, source: str, **lake: str) -> DataFrame:
+    """Load regions into tables of all three formats and read them as one."""
+    return rebuild_regions(Lakehouse(spark, **lake), spark.read.parquet(source))
+
+
+def sql(
+    spark: SparkSession, steps: Path, params: Sequence = (), inputs: Sequence = (), **lake: str
+) -> DataFrame:
+    """Run the SQL steps of a TOML file, saving each as a table."""
+    parameters = {name: _typed(value) for name, value in params}
+    frames = {name: spark.read.parquet(path) for name, path in inputs}
+    return run_steps(Lakehouse(spark, **lake), load_steps(steps.read_text()), parameters, frames)
+
+
+def describe(spark: SparkSession, table: str) -> DataFrame:
+    """Show the columns, format, comment, size and location of a named table."""
+    return Lakehouse(spark).describe(table)
+
+
+def history(spark: SparkSession, table: str) -> DataFrame:
+    """Show the changes to a versioned table, newest first."""
+    return _versioned(spark, table).history()
+
+
+def show(spark: SparkSession, table: str, **as_of: int | datetime) -> DataFrame:
+    """Show a versioned table as it is, or as it was."""
+    return _versioned(spark, table).read(**as_of)
+
+
+def delete(spark: SparkSession, table: str, where: str) -> Version:
+    """Delete the rows of a versioned table that meet a SQL condition."""
+    return _versioned(spark, table).delete(where)
+
+
+def update(spark: SparkSession, table: str, where: str, assignments: Sequence) -> Version:
+    """Set columns in the rows of a versioned table that meet a SQL condition."""
+    return _versioned(spark, table).update(where, dict(assignments))
+
+
+def merge(spark: SparkSession, table: str, source: str, on: list[str]) -> Version:
+    """Update or insert the rows of a Parquet dataset in a versioned table."""
+    return _versioned(spark, table).merge(spark.read.parquet(source), Merge(on))
+
+
+def restore(spark: SparkSession, table: str, version: int) -> Version:
+    """Make an earlier version of a table current again."""
+    return _versioned(spark, table).restore(version)
+
+
+def compact(spark: SparkSession, table: str, **options: int | list[str]) -> Version:
+    """Rewrite a versioned table into fewer, optionally sorted, files."""
+    return _versioned(spark, table).compact(**options)
+
+
+def scan_events(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Turn a folder of Spark event logs into a typed Parquet table."""
+    return write_event_table(read_event_log_folder(spark, folder), output)
+
+
+def scan_logs(spark: SparkSession, folder: str, layout: str, output: str) -> DataFrame:
+    """Turn a folder of service logs into a typed Parquet table."""
+    return write_log_table(read_service_log_folder(spark, folder, layout), output)
+
+
+def ingest_events(spark: SparkSession, **options: str | bool) -> None:
+    """Append newly arrived event logs to a typed Parquet table, each line once."""
+    ingest_event_logs(spark, **options).awaitTermination()
+
+
+def follow(spark: SparkSession, job: str, inbox: str, folder: str, **options: bool) -> DataFrame:
+    """Fold the Parquet files that arrive in an inbox into the tables of a streaming job."""
+    stream_job = STREAM_JOBS[job](spark, f"{folder}/tables")
+    stream = read_inbox(spark, inbox, stream_job.dataset)
+    stream_job.follow(stream, f"{folder}/progress", **options).awaitTermination()
+    return stream_job.read()
+
+
+def inventory(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """Count the files and bytes in each folder of a directory tree."""
+    return inventory_of_folder(spark, root, **options).orderBy("directory")
+
+
+def sync(spark: SparkSession, source: str, target: str, **options: str) -> None:
+    """Mirror a Parquet dataset to a folder, writing only if the copy is empty or differs."""
+    result = sync_dataset(spark.read.parquet(source), target, **options)
+    print(result)
+    if not result.in_sync:
+        raise TarnhouseError(f"{target} is not in sync with {source}")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="tarnhouse", description="Lakehouse jobs on PySpark.")
+    parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="result rows to show")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(function: Callable, *arguments: str | tuple[str, dict], epilog: str = "") -> None:
+        summary = inspect.getdoc(function)
+        subparser = commands.add_parser(
+            function.__name__.replace("_", "-"),
+            help=summary,
+            description=summary,
+            epilog=epilog,
+            argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(command=function)
+        for argument in arguments:
+            name, settings = (argument, {}) if isinstance(argument, str) else argument
+            subparser.add_argument(name, **settings)
+
+    lake = ("--root", "--prefix")
+    pair = {"type": _pair, "metavar": "NAME=VALUE"}
+    keep_running = ("--keep-running", {"action": "store_true", "help": "poll every ten seconds"})
+    job_list = "\n".join(f"{name}: {inspect.getdoc(job)}" for name, job in JOBS.items())
+
+    command(run, ("job", {"choices": JOBS, "metavar": "job"}), "data_dir", "--output", epilog=job_list)
+    command(words, "folder", ("-k", {"type": int}), "--pattern")
+    command(department_ages, "source", "output")
+    command(regions, "source", *lake)
+    command(
+        sql,
+        ("steps", {"type": Path}),
+        ("--param", {**pair, "action": "append", "dest": "params"}),
+        ("--input", {**pair, "action": "append", "dest": "inputs"}),
+        *lake,
+    )
+    command(describe, "table")
+    command(history, "table")
+    as_of = ("--version", {"type": int}), ("--timestamp", {"type": datetime.fromisoformat})
+    command(show, "table", *as_of)
+    command(delete, "table", "where")
+    command(update, "table", "where", ("assignments", {**pair, "nargs": "+"}))
+    command(merge, "table", "source", ("--on", {"nargs": "+", "required": True}))
+    command(restore, "table", ("version", {"type": int}))
+    command(compact, "table", ("--files", {"type": int}), ("--sort-by", {"nargs": "+"}))
+    command(scan_events, "folder", "output")
+    command(scan_logs, "folder", ("layout", {"choices": LAYOUTS}), "output")
+    collected = ("--collected", {"action": "store_true", "help": "the source holds Parquet lines"})
+    command(ingest_events, "source", "destination", "progress", keep_running, collected)
+    command(follow, ("job", {"choices": STREAM_JOBS}), "inbox", "folder", keep_running)
+    command(inventory, "root", "--pattern")
+    command(sync, "source", "target", ("--compare", {"choices": COMPARISONS}))
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    arguments = vars(build_parser().parse_args(argv))
+    command, rows = arguments.pop("command"), arguments.pop("rows")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tarnhouse").setLevel(logging.INFO)
+    try:
+        result = command(build_session(f"tarnhouse {command.__name__}"), **arguments)
+    except TarnhouseError as error:
+        print(f"tarnhouse: {error}", file=sys.stderr)
+        return 1
+    if isinstance(result, DataFrame):
+        result.show(rows, truncate=False)
+    elif isinstance(result, Version):
+        print(
+            f"version {result.version}: {result.operation} {result.parameters}; "
+            f"now {result.num_rows} rows in {result.num_files} files"
+        )
+    return 0
+
+
+def _versioned(spark: SparkSession, name_or_path: str) -> VersionedTable:
+    if "/" in name_or_path:
+        return VersionedTable(spark, name_or_path)
+    table = Lakehouse(spark).table(name_or_path)
+    if not isinstance(table, VersionedTable):
+        raise TarnhouseError(f"{name_or_path} is not a versioned table")
+    return table
+
+
+def _pair(argument: str) -> tuple[str, str]:
+    name, value = argument.split("=", 1)
+    return name.strip(), value
+
+
+def _typed(value: str) -> object:
+    """A number or boolean where the text spells one as JSON does, otherwise the text."""
+    try:
+        return json.loads(value)
+    except ValueError:
+        return value

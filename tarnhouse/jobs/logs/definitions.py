@@ -2,27 +2,34 @@
 
 from tarnhouse.jobs.events.definitions import EVENTS
 
-ENTRIES = r"""
+_REST = r" +(TRACE|DEBUG|INFO|WARN|ERROR|FATAL) {thread}([^ :]+): (.*)$"
+_SHORT_TIME = r"^(\d\d/\d\d/\d\d \d\d:\d\d:\d\d)"
+_LONG_TIME = r"^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d,\d{3})"
+
+
+def _fields(time: str, thread: str) -> str:
+    names = "['time', 'level', 'thread', 'logger', 'message']"
+    return f"regexp_extract(line, '{time}{_REST.format(thread=thread)}', {names})"
+
+
+_THREAD, _NO_THREAD = r"\[([^\]]*)\] ", "()"
+
+ENTRIES = f"""
 matched AS (
-    SELECT DISTINCT *, regexp_extract(
-        line,
-        '(?s)^(\d\d/\d\d/\d\d \d\d:\d\d:\d\d|\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d,\d{3}) +'
-            || '(TRACE|DEBUG|INFO|WARN|ERROR|FATAL) (\[[^\]]*\] )?([^ :]+): (.*)$',
-        ['time', 'level', 'thread', 'logger', 'message']
-    ) AS m
+    SELECT DISTINCT *, CASE layout WHEN 'spark' THEN {_fields(_SHORT_TIME, _NO_THREAD)}
+                                   WHEN 'hadoop' THEN {_fields(_LONG_TIME, _NO_THREAD)}
+                                   WHEN 'hive' THEN {_fields(_LONG_TIME, _THREAD)} END AS m
     FROM service_log_lines
 ), timed AS (
     SELECT *,
-           CASE WHEN layout = 'spark' AND m.thread = ''
-                THEN try_strptime('20' || m.time, '%Y/%m/%d %H:%M:%S')
-                WHEN (layout = 'hadoop' AND m.thread = '') OR (layout = 'hive' AND m.thread <> '')
-                THEN try_strptime(replace(m.time, 'T', ' '), '%Y-%m-%d %H:%M:%S,%g') END AS ts,
+           if(layout = 'spark', try_strptime('20' || m.time, '%Y/%m/%d %H:%M:%S'),
+              try_strptime(replace(m.time, 'T', ' '), '%Y-%m-%d %H:%M:%S,%g')) AS ts,
            ts IS NOT NULL AS parsed
     FROM matched
 ), log_lines AS MATERIALIZED (
     SELECT file_path, line_no, host, app_id, arrived_at, ts, parsed,
            if(parsed, m.level, NULL) AS level,
-           if(parsed AND layout = 'hive', m.thread[2:-3], NULL) AS thread,
+           if(parsed AND layout = 'hive', m.thread, NULL) AS thread,
            if(parsed, m.logger, NULL) AS logger,
            if(parsed, m.message, line) AS message,
            max(line_no) FILTER (parsed) OVER (PARTITION BY file_path ORDER BY line_no) AS entry_no

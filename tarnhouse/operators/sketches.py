@@ -45,7 +45,8 @@ def frequent_items(rows: DataFrame, column: str, share: float) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(item, {slots}) AS sketch"), F.count("*").alias("n"))
     )
-    whole = parts.agg(
+    # Grouped by a constant, because Spark cannot combine the sketches of an empty partition.
+    whole = parts.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.sum("n").alias("total")
     )
     return (

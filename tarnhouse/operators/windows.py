@@ -89,7 +89,11 @@ class BlockedWindow:
             name: part.combine(F.col("_before")[name], part.aggregate(part.value).over(so_far))
             for name, part in running.items()
         }
-        return placed.join(carried, "_place").withColumns(results).drop("_place", "_before")
+        return (
+            placed.join(carried, "_place")
+            .withColumns(results)
+            .select(*rows.columns, *running, *totals)
+        )
 
     def previous(self, rows: DataFrame, value: Column | str, name: str) -> DataFrame:
         """Add column ``name``: ``value`` of the row before, or null in a group's first row."""

@@ -3,7 +3,6 @@
 import os
 import re
 import uuid
-from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -50,11 +49,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def holds_any(spark: SparkSession, folder: str, uris: list[str]) -> bool:
-    """Whether any of ``uris``, as ``DataFrame.inputFiles`` gives them, is or lies in ``folder``."""
-    file_system, hadoop_path = resolve(spark, folder)
-    prefix = _comparable(file_system.makeQualified(hadoop_path).toUri().toString())
-    return any(_comparable(uri).startswith(prefix) for uri in uris)
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    outer, inner = sorted((_canonical(spark, first), _canonical(spark, second)), key=len)
+    return inner.startswith(outer)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -91,9 +89,8 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise
 
 
-def _comparable(uri: str) -> str:
-    parts = urlsplit(uri)
-    path = unquote(parts.path)
-    if parts.scheme == "file":
-        path = os.path.realpath(path)
-    return f"{parts.scheme}://{parts.netloc}{path.rstrip('/')}/"
+def _canonical(spark: SparkSession, path: str) -> str:
+    path = qualified(spark, path)
+    if path.startswith("file:"):
+        path = os.path.realpath(path.removeprefix("file:"))
+    return path.rstrip("/") + "/"

@@ -30,11 +30,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
 def inline_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
     """``rows`` as a SQL ``VALUES`` table with column aliases. Types follow from the values."""
     _check_width(rows, len(names))
-    markers = f"({', '.join('?' * len(names))})"
-    aliases = ", ".join(map(quote_name, names))
+    values = [{f"v{r}_{c}": value for c, value in enumerate(row)} for r, row in enumerate(rows)]
+    markers = ", ".join(f"(:{', :'.join(row)})" for row in values)
     return spark.sql(
-        f"SELECT * FROM VALUES {', '.join([markers] * len(rows))} AS literal({aliases})",
-        [value for row in rows for value in row],
+        f"SELECT * FROM VALUES {markers} AS literal({', '.join(map(quote_name, names))})",
+        {marker: value for row in values for marker, value in row.items()},
     )
 
 

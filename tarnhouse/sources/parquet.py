@@ -1,5 +1,8 @@
 """Parquet folders outside the catalog."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,5 +39,25 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
 
 def refuse_own_input(rows: DataFrame, folder: str) -> None:
     """Fail if ``rows`` is read from ``folder``: Spark clears a target before it reads its input."""
-    if filesystem.holds_any(rows.sparkSession, folder, rows.inputFiles()):
-        raise OverwritesInputError(f"{folder} holds the input of the job that would replace it")
+    for path in _input_paths(rows):
+        if filesystem.overlap(rows.sparkSession, path, folder):
+            raise OverwritesInputError(f"replacing {folder} would destroy the input in {path}")
+
+
+def _input_paths(rows: DataFrame) -> Iterator[str]:
+    """The files and folders that ``rows`` is read from.
+
+    ``DataFrame.inputFiles`` would name every single file, yet miss subqueries and cached inputs.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    for query in (plan, *_items(plan.subqueriesAll())):
+        for leaf in _items(query.collectLeaves()):
+            relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else None
+            if relation is not None and relation.getClass().getSimpleName() == "HadoopFsRelation":
+                yield from map(str, _items(relation.location().rootPaths()))
+
+
+def _items(scala_sequence: JavaObject) -> Iterator[JavaObject]:
+    iterator = scala_sequence.iterator()
+    while iterator.hasNext():
+        yield iterator.next()

@@ -17,6 +17,10 @@ def sql_result(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return _rows(sql_result(data_dir, sql))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.toArrow(), sql_result(data_dir, sql))
 
@@ -35,11 +39,25 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in floats_last])
-    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
+    return _rows(table.sort_by([(field.name, "ascending") for field in floats_last]))
+
+
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """``result`` holds exactly the ``expected`` rows, in any order."""
+    assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the physical plan that Spark settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
