@@ -9,7 +9,7 @@ from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.datasets import LINE_KEY
 from tarnhouse.sources.event_logs import from_kind, is_kind, load_event_lines
 from tarnhouse.sources.parquet import replace_folder
-from tarnhouse.workspace import new_folder
+from tarnhouse.workspace import materialize, new_folder
 
 
 def write_event_table(lines: DataFrame, folder: str) -> DataFrame:
@@ -69,8 +69,11 @@ def attribute_sql_costs(lines: DataFrame) -> DataFrame:
 
     Later jobs list the stages whose output they reuse, so a stage is charged to the first only.
     """
-    events = log.delivered_events(
-        lines, [log.SQL_START, log.SQL_END], ["execution_id", "description", "time"]
+    kinds = [log.TASK_END, log.JOB_START, log.SQL_START, log.SQL_END]
+    fields = ["stage_id", "run_ms", "job_id", "stage_ids", "job_execution"]
+    # The few fields are stored, so that the logs are read once and not once for each kind.
+    events = materialize(
+        log.delivered_events(lines, kinds, [*fields, "execution_id", "description", "time"])
     )
     duration = F.max(from_kind(log.SQL_END, "time")) - F.max(from_kind(log.SQL_START, "time"))
     executions = (
@@ -86,7 +89,7 @@ def attribute_sql_costs(lines: DataFrame) -> DataFrame:
     )
     costs = ["jobs", "tasks", "run_ms"]
     return (
-        executions.join(_costs_by_execution(lines), ["app_id", "job_execution"], "left")
+        executions.join(_costs_by_execution(events), ["app_id", "job_execution"], "left")
         .fillna(0, costs)
         .select("app_id", "execution_id", "description", "duration_ms", *costs)
     )
@@ -120,8 +123,8 @@ def _span(started: Column, ended: Column) -> list[Column]:
     ]
 
 
-def _costs_by_execution(lines: DataFrame) -> DataFrame:
-    starts = log.delivered_events(lines, [log.JOB_START], ["job_id", "stage_ids", "job_execution"])
+def _costs_by_execution(events: DataFrame) -> DataFrame:
+    starts = events.where(is_kind(log.JOB_START))
     owners = (
         starts.select("app_id", "job_id", F.explode("stage_ids").alias("stage_id"))
         .groupBy("app_id", "stage_id")
@@ -129,7 +132,9 @@ def _costs_by_execution(lines: DataFrame) -> DataFrame:
     )
     sums = [F.sum("tasks").alias("tasks"), F.sum("run_ms").alias("run_ms")]
     job_costs = (
-        log.events(lines, [log.TASK_END], ["stage_id", "run_ms"])
+        events.where(is_kind(log.TASK_END))
+        .select("app_id", *LINE_KEY, "stage_id", "run_ms")
+        .distinct()
         .withColumn("tasks", F.lit(1))
         .groupBy("app_id", "stage_id")
         .agg(*sums)

@@ -7,6 +7,7 @@ from tarnhouse.functions.expressions import sum_or_zero
 from tarnhouse.functions.times import HOUR_MS, from_epoch_ms
 from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.event_logs import from_kind, is_kind, load_event_lines
+from tarnhouse.workspace import materialize
 
 _LIFE_EVENTS = [log.EXECUTOR_ADDED, log.EXECUTOR_REMOVED]
 
@@ -47,22 +48,20 @@ def executor_lifetimes(lines: DataFrame) -> DataFrame:
 
     One that was never removed lives until the last thing that its application logged.
     """
-    executors = (
-        log.delivered_events(lines, _LIFE_EVENTS, ["executor_id", "timestamp"])
-        .where("executor_id IS NOT NULL")
+    executors = materialize(
+        log.parse_lines(lines, ["executor_id", "timestamp", "finished"])
         .groupBy("app_id", "executor_id")
         .agg(
             F.min(from_kind(log.EXECUTOR_ADDED, "timestamp")).alias("added"),
             F.min(from_kind(log.EXECUTOR_REMOVED, "timestamp")).alias("removed"),
+            F.max(F.greatest("timestamp", "finished")).alias("last_sign"),
         )
     )
-    last_signs = (
-        log.parse_lines(lines, ["timestamp", "finished"])
-        .groupBy("app_id")
-        .agg(F.max(F.greatest("timestamp", "finished")).alias("last_sign"))
-    )
+    last_signs = executors.groupBy("app_id").agg(F.max("last_sign").alias("last_sign"))
     return (
-        executors.join(last_signs, "app_id")
+        executors.where("executor_id IS NOT NULL")
+        .drop("last_sign")
+        .join(last_signs, "app_id")
         .selectExpr("app_id", "executor_id", "added", "coalesce(removed, last_sign) AS ended")
         .where("ended > added")
     )

@@ -1,6 +1,6 @@
 """Stage attempts: what their tasks add up to, and how unevenly the work is spread."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.operators import quantiles
@@ -39,21 +39,17 @@ def measure_task_skew(lines: DataFrame) -> DataFrame:
     """Exact quartiles of the successful tasks' run times in each stage attempt, and stragglers."""
     tasks = log.events(lines, [log.TASK_END], ["stage_id", "attempt", "reason", "run_ms"])
     times = quantiles.histogram(tasks.where("reason = 'Success'").dropna(), STAGE_KEY, "run_ms")
+    # However many tasks a stage has, it has at most one value per millisecond of its longest task.
+    ranked = quantiles.rank_values(times, STAGE_KEY, in_blocks=False)
+    median = quantiles.percentile(50).over(Window.partitionBy(*STAGE_KEY))
     percents = {"min_ms": 0, "p25_ms": 25, "median_ms": 50, "p75_ms": 75, "max_ms": 100}
-    quartiles = quantiles.summarize(
-        times, STAGE_KEY, **{name: quantiles.percentile(at) for name, at in percents.items()}
-    )
-    straggles = F.col("value") > F.col("median_ms") * STRAGGLER_FACTOR
-    return (
-        times.join(quartiles, STAGE_KEY)
-        .groupBy(*STAGE_KEY)
-        .agg(
-            quantiles.row_count().alias("tasks"),
-            *(F.first(name).alias(name) for name in percents),
-            quantiles.row_count(straggles).alias("stragglers"),
-        )
-        .withColumn("skew", F.try_divide("max_ms", "median_ms"))
-    )
+    return quantiles.summarize(
+        ranked.withColumn("straggles", F.col("value") > median * STRAGGLER_FACTOR),
+        STAGE_KEY,
+        tasks=quantiles.row_count(),
+        **{name: quantiles.percentile(percent) for name, percent in percents.items()},
+        stragglers=quantiles.row_count(F.col("straggles")),
+    ).withColumn("skew", F.try_divide("max_ms", "median_ms"))
 
 
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

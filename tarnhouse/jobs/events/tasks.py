@@ -73,7 +73,7 @@ def measure_pool_waits(lines: DataFrame) -> DataFrame:
         .agg(F.min(F.col("launched") - F.col("submitted")).alias("wait_ms"))
     )
     return quantiles.summarize(
-        quantiles.histogram(waits, ["pool"], "wait_ms"),
+        quantiles.rank_values(quantiles.histogram(waits, ["pool"], "wait_ms"), ["pool"]),
         ["pool"],
         jobs=quantiles.row_count(),
         launched_jobs=quantiles.value_count(),

@@ -16,18 +16,21 @@ from tarnhouse.workspace import materialize
 
 TABLE_NAME = rf"(?:{'|'.join(LAYERS)})\.[a-z0-9_]+"
 
+_IN_TOKEN, _BETWEEN_TOKENS = r"[\w.]", r"[^\w.]"
+_FILLS = f"^{_BETWEEN_TOKENS}*+(?:insert|merge|create){_BETWEEN_TOKENS}"
+_TARGET = f"(?<!{_IN_TOKEN}){TABLE_NAME}(?!{_IN_TOKEN})"
+_SOURCE = f"{_BETWEEN_TOKENS}(?:from|join|using){_BETWEEN_TOKENS}++({TABLE_NAME})(?!{_IN_TOKEN})"
+
 
 def table_feeds(statements: DataFrame) -> DataFrame:
     """Each ``source_table`` and ``target_table``, with how often and when last one fed the other."""
-    without_comments = F.regexp_replace("sql_text", r"--[^\n]*", "")
-    tokens = F.regexp_replace(F.lower(without_comments), r"[^a-z0-9_.]+|\z", " ")
-    sources = F.regexp_extract_all("tokens", F.lit(f" (?:from|join|using) ({TABLE_NAME})(?= )"), 1)
+    text = F.lower(F.regexp_replace("sql_text", r"--[^\n]*", ""))
     return (
         statements.where("status = 'FINISHED'")
-        .withColumn("tokens", computed_once(tokens))
-        .where(F.col("tokens").rlike("^ ?(?:insert|merge|create) "))
-        .withColumn("target_table", F.regexp_extract("tokens", f" ({TABLE_NAME}) ", 1))
-        .withColumn("source_table", F.explode(sources))
+        .withColumn("text", computed_once(text))
+        .where(F.col("text").rlike(_FILLS))
+        .withColumn("target_table", F.regexp_extract("text", _TARGET, 0))
+        .withColumn("source_table", F.explode(F.regexp_extract_all("text", F.lit(_SOURCE), 1)))
         .where("source_table != target_table")
         .groupBy("source_table", "target_table")
         .agg(

@@ -87,8 +87,9 @@ def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
             f"size(array_remove(array_remove(tokens, '{SLOT}'), '')) AS fixed",
             """aggregate(transform(tokens, (token, place) -> xxhash64(place, token)),
                          xxhash64(logger, size(tokens)), (a, b) -> a ^ b) AS whole""",
-            "posexplode(tokens) AS (place, token)",
+            "tokens",
         )
+        .selectExpr("id", "fixed", "whole", "posexplode(tokens) AS (place, token)")
         .where(f"token != '' AND fixed > IF(token = '{SLOT}', 0, 1)")
         .selectExpr("id", "place", "token", "whole ^ xxhash64(place, token) AS others")
     )

@@ -72,9 +72,10 @@ def age_cube(employees: DataFrame) -> DataFrame:
         .groupingSets([[*keys, "value"] for keys in subsets], *subsets[0], "value")
         .agg(level.alias("level"), F.sum("frequency").alias("frequency"))
     )
+    cell = ["level", "department", "region_id"]
     return quantiles.summarize(
-        counted,
-        ["level", "department", "region_id"],
+        quantiles.rank_values(counted, cell, in_blocks=False),
+        cell,
         employees=quantiles.row_count(),
         avg_age=quantiles.mean(),
         median_age=quantiles.median(),

@@ -76,8 +76,9 @@ def usage_by_directory(listing: DataFrame) -> DataFrame:
 def find_small_files(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The directories whose data lies in more files than its size needs, and by how many."""
     data_files = listed_files(listing).where((F.col("size_bytes") > 0) & ~paths.is_hidden("path"))
+    sizes = quantiles.histogram(data_files, ["directory"], "size_bytes")
     directories = quantiles.summarize(
-        quantiles.histogram(data_files, ["directory"], "size_bytes"),
+        quantiles.rank_values(sizes, ["directory"]),
         ["directory"],
         files=quantiles.row_count(),
         bytes=quantiles.total(),

@@ -70,8 +70,8 @@ def most_distinctive_words(books: DataFrame, k: int = 5) -> DataFrame:
     scored = counts.join(spread, "word").withColumn(
         "score", F.col("count") * F.ln(all_books / F.col("books"))
     )
-    # Rounding makes scores that differ only by floating-point error a tie.
-    ranked = top_k_per_group(scored, ["book_id"], [F.round("score", 6).desc(), "word"], k)
+    # Compared in whole millionths, scores that differ only by floating-point error are a tie.
+    ranked = top_k_per_group(scored, ["book_id"], [F.rint(F.col("score") * 1e6).desc(), "word"], k)
     return ranked.select("book_id", "position", "word", "count", "books", "score")
 
 

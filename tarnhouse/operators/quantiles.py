@@ -1,8 +1,12 @@
-"""Exact quantiles of integers, without gathering a group's values in one place."""
+"""Exact quantiles of integers, without gathering a group's rows in one place.
+
+Rows are counted by value before the shuffle, so a group shrinks to its different values. Those are
+ranked, and the functions at the end of this module read statistics off the ranks.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
@@ -14,11 +18,24 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
 
 
-def summarize(counted: DataFrame, keys: Sequence[str], **statistics: Column) -> DataFrame:
-    """One row per group of a ``histogram``, with ``statistics`` made of the functions below."""
+def rank_values(counted: DataFrame, keys: Sequence[str], in_blocks: bool = True) -> DataFrame:
+    """Add to a ``histogram`` how many values are ``reached`` with this one, of all ``known``.
+
+    ``in_blocks`` can be switched off where values have a narrow range, as ages do.
+    """
     known = F.when(F.col("value").isNotNull(), F.col("frequency"))
-    window = BlockedWindow(keys, ["value"], F.coalesce(block_of("value"), F.lit(0)))
-    ranked = window.accumulate(counted, {"reached": Running.sum(known)}, {"known": "reached"})
+    if in_blocks:
+        window = BlockedWindow(keys, ["value"], F.coalesce(block_of("value"), F.lit(0)))
+        return window.accumulate(counted, {"reached": Running.sum(known)}, {"known": "reached"})
+    group = Window.partitionBy(*keys).orderBy("value")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counted.withColumns(
+        {"reached": F.sum(known).over(group), "known": F.sum(known).over(whole)}
+    )
+
+
+def summarize(ranked: DataFrame, keys: Sequence[str], **statistics: Column) -> DataFrame:
+    """One row per group of ``rank_values``, with the named ``statistics``."""
     return ranked.groupBy(*keys).agg(*(column.alias(name) for name, column in statistics.items()))
 
 

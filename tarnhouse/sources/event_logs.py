@@ -98,6 +98,8 @@ _ROAMING_FIELDS = {
     "failed": ("boolean", "Failed"),
 }
 
+_OPENING = '{"Event":"'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -144,10 +146,7 @@ def delivered_events(lines: DataFrame, kinds: Sequence[str], fields: Sequence[st
 
     This is enough for minima, maxima and distinct values, and it needs no shuffle.
     """
-    # A search for the name spares most lines the parser. JSON may also spell a name in escapes.
-    hints = [kind.lstrip("%") for kind in kinds] + ["\\u00"]
-    likely = lines.where(reduce(or_, (F.col("line").contains(hint) for hint in hints)))
-    return parse_lines(likely, fields).where(is_kind(*kinds)).drop("parsed")
+    return parse_lines(lines.where(_may_be(kinds)), fields).where(is_kind(*kinds)).drop("parsed")
 
 
 def events(lines: DataFrame, kinds: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -199,6 +198,16 @@ def typed_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _may_be(kinds: Sequence[str]) -> Column:
+    """False only for lines that plainly name another kind, which are thus spared the parser.
+
+    Spark writes the kind first. A line in any other form, or with an escape there, is let through.
+    """
+    opening = F.substring_index("line", '"', _OPENING.count('"') + 1)
+    is_plain = F.col("line").startswith(_OPENING) & ~opening.contains("\\")
+    return reduce(or_, (opening.endswith(kind.lstrip("%")) for kind in kinds)) | ~is_plain
+
+
 def _decode(lines: DataFrame, fields: Sequence[tuple[str, ...]]) -> DataFrame:
     """Add ``body``: the fields of a line that is exactly one JSON object, otherwise null.
 

@@ -270,7 +270,9 @@ class AwkwardData:
         }
         kind = pick(*kinds, "TaskEnd", "TaskEnd", "TaskEnd")
         package = "org.apache.spark.sql.execution.ui." if kind.startswith("SQL") else ""
-        return json.dumps(some({"Event": f"{package}SparkListener{kind}", **kinds[kind]}))
+        event = some({"Event": f"{package}SparkListener{kind}", **kinds[kind]})
+        as_spark_writes = {"separators": (",", ":")}
+        return json.dumps(event, **pick(as_spark_writes, as_spark_writes, {"sort_keys": True}))
 
     def _damaged(self, line):
         if self.random.random() < 0.85:
