@@ -178,7 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
     keep_running = ("--keep-running", {"action": "store_true", "help": "poll every ten seconds"})
     job_list = "\n".join(f"{name}: {inspect.getdoc(job)}" for name, job in JOBS.items())
 
-    command(run, ("job", {"choices": JOBS, "metavar": "job"}), "data_dir", "--output", epilog=job_list)
+    any_job = ("job", {"choices": JOBS, "metavar": "job"})
+    command(run, any_job, "data_dir", "--output", epilog=job_list)
     command(words, "folder", ("-k", {"type": int}), "--pattern")
     command(department_ages, "source", "output")
     command(regions, "source", *lake)

@@ -7,7 +7,7 @@ from tarnhouse.jobs.events.applications import (
     sql_execution_costs,
 )
 from tarnhouse.jobs.events.critical_path import stage_critical_path
-from tarnhouse.jobs.events.executors import executor_summary, peak_executors
+from tarnhouse.jobs.events.executors import executor_idle_time, executor_summary, peak_executors
 from tarnhouse.jobs.events.integrity import event_log_integrity
 from tarnhouse.jobs.events.stages import stage_metrics, stage_task_skew
 from tarnhouse.jobs.events.tasks import (
@@ -21,6 +21,7 @@ __all__ = [
     "approx_task_percentiles",
     "event_log_integrity",
     "event_log_scan",
+    "executor_idle_time",
     "executor_summary",
     "job_history",
     "peak_executors",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
 from tarnhouse.operators.graphs import longest_paths
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.operators.windows import block_of
 from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.event_logs import load_event_lines
@@ -12,7 +13,7 @@ from tarnhouse.workspace import materialize
 
 
 def critical_paths(lines: DataFrame) -> DataFrame:
-    """Each completed stage's own time, the time and depth of the chains up to it, and its bottleneck.
+    """Each completed stage's own time, and the greatest time and depth of a chain up to it.
 
     ``critical_parent`` is the parent with the longest chain. Parents that never ran are ignored.
     """
@@ -31,7 +32,7 @@ def critical_paths(lines: DataFrame) -> DataFrame:
         attempts.selectExpr("node AS target", "explode(parents) AS stage_id")
         .selectExpr("struct(target.app_id, stage_id) AS source", "target")
         .distinct()
-        .join(stages.selectExpr("node AS source"), "source", "left_semi")
+        .join(as_lookup(stages.selectExpr("node AS source")), "source", "left_semi")
     )
     weighted = stages.selectExpr("node", "own_ms AS path_ms", "1 AS depth")
     nearby_stages = F.struct("node.app_id", block_of("node.stage_id"))

@@ -185,7 +185,8 @@ executor_events AS (
     SELECT app_id, j ->> 'Executor ID' AS executor_id, j ->> '/Executor Info/Host' AS host,
            if(event LIKE '%Added', (j ->> 'Timestamp')::BIGINT, NULL) AS added,
            if(event LIKE '%Removed', (j ->> 'Timestamp')::BIGINT, NULL) AS removed,
-           j ->> 'Removed Reason' AS removed_reason
+           j ->> 'Removed Reason' AS removed_reason,
+           (j ->> '/Executor Info/Total Cores')::INT AS cores
     FROM logged WHERE event IN ('SparkListenerExecutorAdded', 'SparkListenerExecutorRemoved')
 )"""
 
@@ -202,16 +203,8 @@ FROM (FROM executor_events UNION ALL BY NAME FROM task_ends)
 WHERE executor_id IS NOT NULL GROUP BY ALL
 """
 
-PEAK_EXECUTORS = f"""
-WITH {EVENTS}, {_EXECUTOR_EVENTS}, last_signs AS (
-    SELECT app_id, max(greatest((j ->> 'Timestamp')::BIGINT,
-                                (j ->> '/Task Info/Finish Time')::BIGINT)) AS last_sign
-    FROM logged GROUP BY app_id
-), lives AS (
-    SELECT min(added) AS born, coalesce(min(removed), min(last_sign)) AS died
-    FROM executor_events JOIN last_signs USING (app_id)
-    WHERE executor_id IS NOT NULL GROUP BY app_id, executor_id HAVING died > born
-), slices AS (
+HOURLY_CONCURRENCY = """
+WITH slices AS (
     SELECT hour, greatest(born, hour) AS since, least(died, hour + 3600000) AS until
     FROM (SELECT *, unnest(range(floor(born / 3600000)::BIGINT * 3600000, died, 3600000)) AS hour
           FROM lives)
@@ -220,11 +213,37 @@ WITH {EVENTS}, {_EXECUTOR_EVENTS}, last_signs AS (
                WHERE o.hour = s.hour AND o.since <= s.since AND s.since < o.until) AS alive
     FROM slices s
 )
-SELECT epoch_ms(hour) AS hour_start, max(alive) AS peak_executors,
-       sum(until - since)::BIGINT AS executor_ms
+SELECT epoch_ms(hour) AS hour_start, max(alive) AS peak, sum(until - since)::BIGINT AS total_ms
 FROM crowds GROUP BY hour
 """
 
+_LIVES = """
+last_signs AS (
+    SELECT app_id, max(greatest((j ->> 'Timestamp')::BIGINT,
+                                (j ->> '/Task Info/Finish Time')::BIGINT)) AS last_sign
+    FROM logged GROUP BY app_id
+), lives AS (
+    SELECT app_id, coalesce(max(cores), 1) AS cores, min(added) AS born,
+           coalesce(min(removed), min(last_sign)) AS died
+    FROM executor_events JOIN last_signs USING (app_id)
+    WHERE executor_id IS NOT NULL GROUP BY app_id, executor_id HAVING died > born
+)"""
+
+PEAK_EXECUTORS = f"""
+WITH {EVENTS}, {_EXECUTOR_EVENTS}, {_LIVES}
+SELECT hour_start, peak AS peak_executors, total_ms AS executor_ms FROM ({HOURLY_CONCURRENCY})
+"""
+
+EXECUTOR_IDLE_TIME = f"""
+WITH {EVENTS}, {_EXECUTOR_EVENTS}, {_LIVES}
+SELECT app_id, count(*) AS executors, sum((died - born) * cores)::BIGINT AS held_core_ms,
+       coalesce(min(used), 0) AS run_ms,
+       greatest(1 - coalesce(min(used), 0) / held_core_ms, 0) AS idle_share
+FROM lives
+LEFT JOIN (SELECT app_id, sum(run_ms)::BIGINT AS used FROM task_ends GROUP BY 1) USING (app_id)
+GROUP BY app_id
+"""
+
 TASK_FAILURE_REASONS = f"""
 WITH {EVENTS}
 SELECT host, reason, error_class, count(*) AS failures, count(DISTINCT app_id) AS applications,

@@ -1,16 +1,16 @@
 """Executors: how each was used, and how many the cluster held over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
-from tarnhouse.functions.times import HOUR_MS, from_epoch_ms
+from tarnhouse.functions.times import from_epoch_ms
+from tarnhouse.operators.joins import as_lookup
+from tarnhouse.operators.timelines import hourly_concurrency
 from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.event_logs import from_kind, is_kind, load_event_lines
 from tarnhouse.workspace import materialize
 
-_LIFE_EVENTS = [log.EXECUTOR_ADDED, log.EXECUTOR_REMOVED]
-
 
 def summarize_executors(lines: DataFrame) -> DataFrame:
     """Lifetime, tasks and garbage collection of each executor.
@@ -19,7 +19,8 @@ def summarize_executors(lines: DataFrame) -> DataFrame:
     """
     own_fields = ["executor_id", "executor_host", "timestamp", "removed_reason"]
     task_fields = ["task_executor", "host", "failed", "run_ms", "gc_ms"]
-    events = log.events(lines, [*_LIFE_EVENTS, log.TASK_END], own_fields + task_fields)
+    kinds = [log.EXECUTOR_ADDED, log.EXECUTOR_REMOVED, log.TASK_END]
+    events = log.events(lines, kinds, own_fields + task_fields)
     is_task = is_kind(log.TASK_END)
     executor_id = F.when(is_task, F.col("task_executor")).otherwise(F.col("executor_id"))
     added = F.max(from_kind(log.EXECUTOR_ADDED, "timestamp"))
@@ -44,16 +45,17 @@ def summarize_executors(lines: DataFrame) -> DataFrame:
 
 
 def executor_lifetimes(lines: DataFrame) -> DataFrame:
-    """When each executor was ``added`` and when it ``ended``, in epoch milliseconds.
+    """Each executor's ``cores``, and when it was ``added`` and ``ended``, in epoch milliseconds.
 
     One that was never removed lives until the last thing that its application logged.
     """
     executors = materialize(
-        log.parse_lines(lines, ["executor_id", "timestamp", "finished"])
+        log.parse_lines(lines, ["executor_id", "executor_cores", "timestamp", "finished"])
         .groupBy("app_id", "executor_id")
         .agg(
             F.min(from_kind(log.EXECUTOR_ADDED, "timestamp")).alias("added"),
             F.min(from_kind(log.EXECUTOR_REMOVED, "timestamp")).alias("removed"),
+            F.coalesce(F.max("executor_cores"), F.lit(1)).alias("cores"),
             F.max(F.greatest("timestamp", "finished")).alias("last_sign"),
         )
     )
@@ -61,52 +63,27 @@ def executor_lifetimes(lines: DataFrame) -> DataFrame:
     return (
         executors.where("executor_id IS NOT NULL")
         .drop("last_sign")
-        .join(last_signs, "app_id")
-        .selectExpr("app_id", "executor_id", "added", "coalesce(removed, last_sign) AS ended")
+        .join(as_lookup(last_signs), "app_id")
+        .withColumn("ended", F.coalesce("removed", "last_sign"))
         .where("ended > added")
+        .select("app_id", "executor_id", "cores", "added", "ended")
     )
 
 
-def hourly_concurrency(lifetimes: DataFrame) -> DataFrame:
-    """For each hour in which any executor lived: the most at one instant, and their total time.
-
-    Each lifetime is a step up and a step down. Steps are netted per millisecond and walked within
-    their hour, so a task never holds more than an hour's milliseconds. Only one row per hour then
-    meets the others, to learn the level at which its hour began.
-    """
-    in_hour = Window.partitionBy("hour").orderBy("time")
-    hours = (
-        lifetimes.selectExpr("stack(2, added, 1, ended, -1) AS (time, step)")
-        .groupBy("time")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("hour", F.expr(f"time - pmod(time, {HOUR_MS})"))
-        .withColumn("rise", F.sum("step").over(in_hour))
-        .groupBy("hour")
+def measure_idle_time(lines: DataFrame) -> DataFrame:
+    """Per application: the core time that its executors held, and how much of it ran no task."""
+    held = (
+        executor_lifetimes(lines)
+        .groupBy("app_id")
         .agg(
-            F.sum("step").alias("net_rise"),
-            # The opening level only counts if it lasts into the hour.
-            F.expr("greatest(max(rise), IF(min(time) > hour, 0, NULL)) AS top_rise"),
-            F.expr(f"sum(step * (hour + {HOUR_MS} - time)) AS gained_ms"),
+            F.count("*").alias("executors"),
+            F.sum(F.expr("(ended - added) * cores")).alias("held_core_ms"),
         )
     )
-    in_order = Window.orderBy("hour")
-    walked = hours.withColumns(
-        {"closing": F.sum("net_rise").over(in_order), "next_hour": F.lead("hour").over(in_order)}
-    ).withColumn("opening", F.col("closing") - F.col("net_rise"))
-
-    # Hours without any step keep the level with which the hour before them closed.
-    last_covered = f"IF(closing > 0, next_hour - {HOUR_MS}, hour)"
-    return (
-        walked.withColumn("covered", F.expr(f"explode(sequence(hour, {last_covered}, {HOUR_MS}))"))
-        .select(
-            from_epoch_ms(F.col("covered")).alias("hour_start"),
-            F.expr("IF(covered = hour, opening + top_rise, closing) AS peak_executors"),
-            F.expr(
-                f"IF(covered = hour, opening * {HOUR_MS} + gained_ms, closing * {HOUR_MS})"
-            ).alias("executor_ms"),
-        )
-        .where("executor_ms > 0")
-    )
+    tasks = log.events(lines, [log.TASK_END], ["run_ms"])
+    used = tasks.groupBy("app_id").agg(F.sum("run_ms").alias("run_ms"))
+    idle_share = F.expr("greatest(1 - run_ms / held_core_ms, 0)")
+    return held.join(used, "app_id", "left").fillna(0).withColumn("idle_share", idle_share)
 
 
 def executor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +93,11 @@ def executor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_executors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many executors the whole cluster held, hour by hour."""
-    return hourly_concurrency(executor_lifetimes(load_event_lines(spark, data_dir)))
+    lifetimes = executor_lifetimes(load_event_lines(spark, data_dir))
+    hours = hourly_concurrency(lifetimes, "added", "ended")
+    return hours.toDF("hour_start", "peak_executors", "executor_ms")
+
+
+def executor_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the core time that each application held went unused."""
+    return measure_idle_time(load_event_lines(spark, data_dir))

@@ -9,7 +9,7 @@ from tarnhouse.sources.event_logs import is_kind, load_event_lines
 
 
 def check_integrity(lines: DataFrame) -> DataFrame:
-    """Per application: repeated, lost and malformed lines, and tasks with only a start or an end."""
+    """Per application: repeated, lost and malformed lines, and tasks that lack a start or end."""
     distinct_lines = (
         log.parse_lines(lines, ["task_id"])
         .groupBy(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import is_true, sum_or_zero
 from tarnhouse.operators import quantiles
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.operators.timelines import next_event
 from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.datasets import LINE_KEY
@@ -42,7 +43,7 @@ def estimate_run_times(lines: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("run_ms", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
         tasks.where("reason = 'Success' AND run_ms IS NOT NULL")
-        .join(names, "app_id", "left")
+        .join(as_lookup(names), "app_id", "left")
         .groupBy("app_name")
         .agg(
             F.count("*").alias("tasks"),

@@ -1,6 +1,17 @@
 """Dependencies between tables and between columns, from the statements that were run."""
 
 from tarnhouse.jobs.lineage.columns import column_lineage
-from tarnhouse.jobs.lineage.tables import table_downstream, table_lineage, table_refresh_order
+from tarnhouse.jobs.lineage.tables import (
+    stale_tables,
+    table_downstream,
+    table_lineage,
+    table_refresh_order,
+)
 
-__all__ = ["column_lineage", "table_downstream", "table_lineage", "table_refresh_order"]
+__all__ = [
+    "column_lineage",
+    "stale_tables",
+    "table_downstream",
+    "table_lineage",
+    "table_refresh_order",
+]

@@ -29,6 +29,7 @@ _KEYWORDS = (
     "false|from|in|interval|is|like|not|null|or|order|over|partition|rlike|then|true|when"
 )
 _COLUMN = rf"(?<![\w.])(?<!~as~)(?!(?:{_KEYWORDS})\b)[a-z_][\w.]*+(?![ ~]\{{)"
+_FLATTENED = "struct<text string, blocks array<struct<target string, columns string, body string>>>"
 
 
 def column_flows(statements: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def column_flows(statements: DataFrame) -> DataFrame:
     says only that the source has such a column, as a join condition shows.
     """
     uses = _column_uses(_select_blocks(statements))
-    reference = F.col("reference")
-    qualifier = F.regexp_extract(reference, r"^(.*)\.", 1)
+    operand = F.col("operand")
+    qualifier = F.regexp_extract(operand, r"^(.*)\.", 1)
     relation = F.substring_index("relation", " ", 1)
     alias = F.regexp_extract("relation", r"\w+$", 0)
     return (
@@ -47,7 +48,7 @@ def column_flows(statements: DataFrame) -> DataFrame:
         .where(qualifier.isin("", relation, alias))
         .select(
             _scoped(relation).alias("source"),
-            F.substring_index(reference, ".", -1).alias("source_column"),
+            F.substring_index(operand, ".", -1).alias("source_column"),
             _scoped(F.col("target")).alias("target"),
             "target_column",
         )
@@ -88,10 +89,9 @@ def _flatten(text: str) -> Column:
         stand_in = F.when(is_query, name).otherwise(F.translate(group, "(),; ", "{};~~"))
         block = _block(name, F.btrim(group, F.lit("( )")))
         blocks = F.when(is_query, F.array_append(state["blocks"], block)).otherwise(state["blocks"])
-        return F.struct(F.replace(state["text"], group, stand_in), blocks).cast(state_type)
+        return F.struct(F.replace(state["text"], group, stand_in), blocks).cast(_FLATTENED)
 
-    state_type = "struct<text string, blocks array<struct<target string, columns string, body string>>>"
-    start = F.struct(text, F.array()).cast(state_type)
+    start = F.struct(text, F.array()).cast(_FLATTENED)
     groups = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"\(")))
     return F.aggregate(groups, start, remove_innermost)
 
@@ -118,7 +118,7 @@ def _merge_blocks(target: Column) -> Column:
 
 
 def _column_uses(blocks: DataFrame) -> DataFrame:
-    """One row per ``reference`` in a block, with its ``target_column`` and the ``relations``."""
+    """One row per ``operand`` in a block, with its ``target_column`` and the ``relations``."""
     body = F.regexp_replace("body", r"^(?!.*\bselect ).*\b(query_\d+)$", "select * from $1")
     # Rows after "except" only remove others. A union takes its names from its first branch.
     branches = F.split(F.regexp_replace(body, " except .*", ""), " (?:union|intersect) ")
@@ -133,18 +133,18 @@ def _column_uses(blocks: DataFrame) -> DataFrame:
         columns = _find_all(F.regexp_replace(item, _ALIAS, ""), f"({_COLUMN})")
         return F.struct(
             F.when(is_star, ALL_COLUMNS).otherwise(F.get("names", position)).alias("target_column"),
-            F.when(is_star, F.array(item)).otherwise(columns).alias("references"),
+            F.when(is_star, F.array(item)).otherwise(columns).alias("operands"),
         )
 
     mentions = F.struct(
-        F.lit(None).alias("target_column"), _find_all("col", r"(\w+\.\w+)").alias("references")
+        F.lit(None).alias("target_column"), _find_all("col", r"(\w+\.\w+)").alias("operands")
     )
     return split.select(
         "statement",
         "target",
         _find_all(sources, _RELATION).alias("relations"),
         F.inline(F.concat(F.transform(_items(F.col("col")), use), F.array(mentions))),
-    ).withColumn("reference", F.explode("references"))
+    ).withColumn("operand", F.explode("operands"))
 
 
 def _items(query: Column) -> Column:
@@ -165,7 +165,8 @@ def _block(target: Column, body: Column, columns: Column | None = None) -> Colum
 
 def _scoped(relation: Column) -> Column:
     """A table keeps its name; a subquery's name only means something within its statement."""
-    return F.when(relation.contains("."), relation).otherwise(F.concat_ws(":", "statement", relation))
+    private = F.concat_ws(":", "statement", relation)
+    return F.when(relation.contains("."), relation).otherwise(private)
 
 
 def _find_all(text: Column | str, pattern: str) -> Column:

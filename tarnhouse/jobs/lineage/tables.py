@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import computed_once
 from tarnhouse.operators.graphs import longest_paths, shortest_hops
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.sources.datasets import load
 from tarnhouse.tables.lakehouse import LAYERS
 from tarnhouse.workspace import materialize
@@ -23,7 +24,7 @@ _SOURCE = f"{_BETWEEN_TOKENS}(?:from|join|using){_BETWEEN_TOKENS}++({TABLE_NAME}
 
 
 def table_feeds(statements: DataFrame) -> DataFrame:
-    """Each ``source_table`` and ``target_table``, with how often and when last one fed the other."""
+    """Each ``source_table`` and ``target_table``, with how often and when last it fed that."""
     text = F.lower(F.regexp_replace("sql_text", r"--[^\n]*", ""))
     return (
         statements.where("status = 'FINISHED'")
@@ -57,6 +58,20 @@ def refresh_waves(feeds: DataFrame) -> DataFrame:
     )
 
 
+def find_stale_tables(feeds: DataFrame) -> DataFrame:
+    """The tables with a source that was filled again after they last read it."""
+    feeds = materialize(feeds.drop("statements"))
+    fills = feeds.groupBy(F.col("target_table").alias("source_table")).agg(
+        F.max("last_run_at").alias("filled_at")
+    )
+    return (
+        feeds.join(as_lookup(fills), "source_table")
+        .where("filled_at > last_run_at")
+        .groupBy(F.col("target_table").alias("table_name"))
+        .agg(F.count("*").alias("newer_sources"), F.max("filled_at").alias("source_filled_at"))
+    )
+
+
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct dependencies between the tables of the lakehouse."""
     return table_feeds(load(spark, data_dir, "sql_statements"))
@@ -72,5 +87,10 @@ def table_refresh_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_waves(table_lineage(spark, data_dir))
 
 
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of the lakehouse that lag behind a source."""
+    return find_stale_tables(table_lineage(spark, data_dir))
+
+
 def _edges(feeds: DataFrame) -> DataFrame:
     return feeds.selectExpr("source_table AS source", "target_table AS target")

@@ -37,7 +37,8 @@ def find_error_bursts(
 ) -> DataFrame:
     """Runs of at least ``min_entries`` errors on one host, none more than ``gap_ms`` apart."""
     times = [F.col("ts").alias("started_at"), F.col("ts").alias("last_at")]
-    errors = with_session(entries(lines, ["host", "logger", *times], ERROR_LEVELS), ["host"], gap_ms)
+    logged = entries(lines, ["host", "logger", *times], ERROR_LEVELS)
+    errors = with_session(logged, ["host"], gap_ms)
     run = ["host", "session"]
     parts = errors.groupingSets(
         [[*run, "logger"], [*run, "file_path"]], *run, "logger", "file_path"

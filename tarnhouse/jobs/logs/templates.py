@@ -11,6 +11,7 @@ Shapes are matched by grouping on a hash of their other tokens, never by compari
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.sources.service_logs import delivered_entries, entries, load_service_lines
 from tarnhouse.workspace import materialize
 
@@ -96,11 +97,11 @@ def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
     varied = positions.groupBy("others", "place").count().where(F.col("count") >= min_variants)
     new_slots = (
         positions.where(F.col("token") != SLOT)
-        .join(varied, ["others", "place"])
+        .join(as_lookup(varied), ["others", "place"])
         .groupBy("id")
         .agg(F.expr("max(struct(count, place)).place AS slot"))
     )
-    widened = f"transform(split(template, ' '), (token, place) -> IF(place = slot, '{SLOT}', token))"
+    widened = f"transform(split(template, ' '), (token, n) -> IF(n = slot, '{SLOT}', token))"
     return (
         templates.selectExpr("logger", "template", "md5(concat(logger, ' ', template)) AS id")
         .distinct()

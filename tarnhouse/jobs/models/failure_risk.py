@@ -94,4 +94,5 @@ def _quality(outcomes: DataFrame) -> dict:
     ).first()
     has_both_outcomes = rates.failure_rate not in (None, 0, 1)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="tasks")
-    return rates.asDict() | {"roc_area": evaluator.evaluate(outcomes) if has_both_outcomes else None}
+    area = evaluator.evaluate(outcomes) if has_both_outcomes else None
+    return rates.asDict() | {"roc_area": area}

@@ -14,7 +14,7 @@ HOLD_OUT_ONE_IN = 5
 
 
 def with_holdout(tasks: DataFrame) -> DataFrame:
-    """Mark every fifth task as ``held_out``: it is scored like the others, but never learned from."""
+    """Mark every fifth task as ``held_out``: scored like the others, but never learned from."""
     return tasks.withColumn("held_out", F.col("task_id") % HOLD_OUT_ONE_IN == 0)
 
 

@@ -45,7 +45,8 @@ def summarize_bands(people: DataFrame, bands: DataFrame) -> DataFrame:
     age first and each band is spelled out into its ages, so the look-up is a tiny equi-join.
     """
     names = ["band_id", "band"]
-    band_ages = bands.where("low <= high").selectExpr(*names, "explode(sequence(low, high)) AS value")
+    each_age = F.explode(F.sequence("low", "high")).alias("value")
+    band_ages = bands.where("low <= high").select(*names, each_age)
     classified = (
         quantiles.histogram(people, [], "age")
         .join(band_ages, "value", "left")

@@ -1,4 +1,4 @@
-"""Who reads what: the audit table, data that nobody reads, and the size of the working set."""
+"""Who reads what: the audit table, unread data, refused calls and the size of the working set."""
 
 import re
 
@@ -51,6 +51,23 @@ def find_unread_data(
     return sizes.join(use, "table_name")
 
 
+def summarize_denials(audit_lines: DataFrame) -> DataFrame:
+    """The refused calls by user and command: how many, on how many paths, and when."""
+    likely = audit_lines.where(F.col("line").contains("allowed=false"))
+    return (
+        parse_lines(likely)
+        .where("NOT allowed")
+        .distinct()
+        .groupBy("user_name", "cmd")
+        .agg(
+            F.count("*").alias("denials"),
+            F.count_distinct("src").alias("paths"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
 def estimate_working_set(audit_lines: DataFrame, days: int = 7) -> DataFrame:
     """Each day's reads, and roughly how many files were read that day and in the last ``days``.
 
@@ -87,6 +104,11 @@ def unread_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unread_data(listing, load_audit_lines(spark, data_dir))
 
 
+def denied_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was refused what by the file system."""
+    return summarize_denials(load_audit_lines(spark, data_dir))
+
+
 def approx_working_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated daily and weekly number of different files that were read."""
     return estimate_working_set(load_audit_lines(spark, data_dir))

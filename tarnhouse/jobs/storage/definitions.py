@@ -104,6 +104,13 @@ SELECT table_name, count(*) AS files, sum(size_bytes)::BIGINT AS bytes,
 FROM table_files JOIN table_reads USING (table_name) GROUP BY ALL
 """
 
+DENIED_ACCESS = f"""
+WITH {AUDIT}
+SELECT user_name, cmd, count(*) AS denials, count(DISTINCT src) AS paths, min(ts) AS first_ts,
+       max(ts) AS last_ts
+FROM records WHERE NOT allowed GROUP BY ALL
+"""
+
 EXACT_WORKING_SET = f"""
 WITH {AUDIT}
 SELECT *, (SELECT count(DISTINCT src) FROM reads WHERE ts::DATE BETWEEN day - 6 AND day) AS paths_7d

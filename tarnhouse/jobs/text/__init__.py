@@ -13,6 +13,7 @@ from tarnhouse.jobs.text.vocabulary import (
     book_vocabulary_summary,
     distinctive_words,
     vocabulary_table,
+    word_rule_losses,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "vocabulary_table",
     "word_frequency",
     "word_pair_frequency",
+    "word_rule_losses",
 ]

@@ -88,3 +88,11 @@ SELECT book_id,
 FROM scored
 QUALIFY position <= 5
 """
+
+WORD_RULE_LOSSES = rf"""
+WITH {WORDS}
+SELECT lower(token) AS token, nullif(regexp_extract(lower(token), '^[a-z]+'), '') AS word,
+       count(*) AS count
+FROM tokens WHERE regexp_matches(regexp_replace(lower(token), '^[a-z]+', ''), '\p{{L}}')
+GROUP BY 1, 2
+"""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
-from tarnhouse.functions.words import count_tokens
+from tarnhouse.functions.words import count_tokens, leading_word, split_tokens
 from tarnhouse.jobs.text.frequency import count_words, explode_words, load_books
 from tarnhouse.operators import sketches
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.operators.ranking import top_k_per_group
 from tarnhouse.operators.windows import Running, in_even_blocks
 from tarnhouse.sources.parquet import replace_folder
@@ -62,12 +63,26 @@ def summarize_vocabularies(books: DataFrame) -> DataFrame:
     return parts.groupBy("book_id").agg(*(sum_or_zero(n).alias(n) for n in parts.columns[1:]))
 
 
+def find_word_rule_losses(lines: DataFrame) -> DataFrame:
+    """The tokens that lose letters to the word rule, with the ``word`` that is left, if any.
+
+    It shows whether a corpus needs another word pattern.
+    """
+    return (
+        lines.select(F.explode(split_tokens(F.lower("value"))).alias("token"))
+        .where(F.col("token").rlike(r"^[a-z]*+\P{L}*+\p{L}"))
+        .groupBy("token")
+        .count()
+        .select("token", F.nullif(leading_word("token"), F.lit("")).alias("word"), "count")
+    )
+
+
 def most_distinctive_words(books: DataFrame, k: int = 5) -> DataFrame:
     """Each book's ``k`` words with the greatest TF-IDF ``score``."""
     counts = materialize(count_words(books, ["book_id"]))
     all_books = counts.agg(F.count_distinct("book_id")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("books"))
-    scored = counts.join(spread, "word").withColumn(
+    scored = counts.join(as_lookup(spread), "word").withColumn(
         "score", F.col("count") * F.ln(all_books / F.col("books"))
     )
     # Compared in whole millionths, scores that differ only by floating-point error are a tie.
@@ -105,6 +120,11 @@ def book_vocabulary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_vocabularies(load_books(spark, data_dir))
 
 
+def word_rule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of the books that the word rule shortens or drops, and how often each occurs."""
+    return find_word_rule_losses(load_books(spark, data_dir))
+
+
 def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that most set each book apart from the others."""
     return most_distinctive_words(load_books(spark, data_dir))

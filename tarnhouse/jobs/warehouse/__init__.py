@@ -2,7 +2,11 @@
 
 from tarnhouse.jobs.warehouse.lifecycle import database_lifecycle
 from tarnhouse.jobs.warehouse.regions import describe_tables, merge_insert_only, multi_format_union
-from tarnhouse.jobs.warehouse.statements import delete_where, late_day_backfill
+from tarnhouse.jobs.warehouse.statements import (
+    delete_where,
+    late_day_backfill,
+    statement_concurrency,
+)
 from tarnhouse.jobs.warehouse.text_tables import (
     delimited_table_read,
     delimited_table_write,
@@ -19,6 +23,7 @@ __all__ = [
     "late_day_backfill",
     "merge_insert_only",
     "multi_format_union",
+    "statement_concurrency",
     "strict_load_quarantine",
     "text_table_reconcile",
 ]

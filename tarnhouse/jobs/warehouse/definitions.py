@@ -1,5 +1,7 @@
 """What the warehouse jobs return, in plain DuckDB SQL. The tests compare the jobs with it."""
 
+from tarnhouse.jobs.events.definitions import HOURLY_CONCURRENCY
+
 MULTI_FORMAT_ROWS = r"""
 loaded AS (
     SELECT region_id, region_name, unnest(['spark', 'delta']) AS table_type FROM region_rows
@@ -104,3 +106,12 @@ DELETE_WHERE = """
 SELECT statement_id, user_name, finished_at, status FROM sql_statements
 WHERE (finished_at < TIMESTAMP '2024-03-08 00:00:00') IS NOT TRUE
 """
+
+STATEMENT_CONCURRENCY = f"""
+WITH lives AS (
+    SELECT DISTINCT statement_id, epoch_us(submitted_at) // 1000 AS born,
+           epoch_us(finished_at) // 1000 AS died
+    FROM sql_statements WHERE died > born
+)
+SELECT hour_start, peak AS peak_statements, total_ms AS statement_ms FROM ({HOURLY_CONCURRENCY})
+"""

@@ -1,11 +1,12 @@
-"""Housekeeping for the archive of SQL statements: backfilling late days and retention."""
+"""The archive of SQL statements: backfilling late days, retention, and the load that it shows."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.times import HOUR_MS, millis, utc
+from tarnhouse.functions.times import HOUR_MS, millis, to_epoch_ms, utc
+from tarnhouse.operators.timelines import hourly_concurrency
 from tarnhouse.sources.datasets import SCHEMAS, load
 from tarnhouse.sources.parquet import read_folder, replace_partitions
 from tarnhouse.tables import Version, VersionedTable
@@ -56,6 +57,17 @@ def apply_retention(archive: VersionedTable, retain_from: str) -> Version:
     return archive.delete(F.col("finished_at") < utc(retain_from))
 
 
+def endpoint_load(statements: DataFrame) -> DataFrame:
+    """Per hour: the most statements that ran at once and their total time, of those that ended."""
+    runs = statements.select(
+        "statement_id",
+        to_epoch_ms(F.col("submitted_at")).alias("submitted"),
+        to_epoch_ms(F.col("finished_at")).alias("finished"),
+    )
+    hours = hourly_concurrency(runs.distinct(), "submitted", "finished")
+    return hours.toDF("hour_start", "peak_statements", "statement_ms")
+
+
 def late_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the punctual statements by day, then rebuild the days that late ones made stale."""
     statements = load(spark, data_dir, "sql_statements")
@@ -72,6 +84,11 @@ def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().select("statement_id", "user_name", "finished_at", "status")
 
 
+def statement_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many statements the SQL endpoint ran at once, hour by hour."""
+    return endpoint_load(load(spark, data_dir, "sql_statements"))
+
+
 def _dated(statements: DataFrame) -> DataFrame:
     submitted = F.col("submitted_at")
     is_late = F.col("arrived_at") > submitted + millis(LATE_AFTER_MS)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tarnhouse.errors import SchemaMismatchError
 from tarnhouse.functions.expressions import Expression, as_column, is_true, quote_name
 from tarnhouse.operators import conform
+from tarnhouse.operators.joins import as_lookup
 
 Assignments = Mapping[str, Expression]
 
@@ -90,7 +91,7 @@ def inserted_rows(target: DataFrame, source: DataFrame, rule: Merge) -> DataFram
     """The rows that the merge adds to ``target``."""
     if rule.insert_when is None:
         return target.limit(0)
-    present = target.select(*rule.on).distinct().alias("target")
+    present = as_lookup(target.select(*rule.on).distinct()).alias("target")
     wanted = source.alias("source").where(as_column(rule.insert_when))
     new = wanted.join(present, rule.matches(), "left_anti")
     return conform.by_position(new.select(*map(quote_name, target.columns)), target.schema)

@@ -1,4 +1,4 @@
-"""Reachability and longest paths in directed graphs, as rounds of joins.
+"""Reachability and longest paths in directed graphs, as repeated joins.
 
 A node is one column of any type; use a struct for a key of several parts. Edges have a ``source``
 and a ``target``. Each pass is stored in the shared folder, so plans stay short and a lost executor
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.workspace import materialize, new_folder, temporary_folder
 
 # Lengths around a cycle double in each pass. They are never reported, but must not overflow.
@@ -113,7 +114,7 @@ def _substitute(bounds: DataFrame, weights: Sequence[str]) -> DataFrame:
     """
     return (
         bounds.where("source IS NOT NULL")
-        .join(simple, "source", "left")
+        .join(as_lookup(simple), "source", "left")
         .selectExpr("node", f"inline({replacements})", "sources")
         .unionByName(bounds.where("source IS NULL"), allowMissingColumns=True)
         .groupBy("node", "source")

@@ -1,4 +1,4 @@
-"""Look-ups by time, done by walking one merged timeline instead of joining all pairs.
+"""Questions about time, answered by walking one merged timeline instead of joining all pairs.
 
 Events and look-ups of a key are sorted together and each look-up reads a running aggregate. The
 work is the sum of the two sides, never their product, however much the look-ups overlap. Times
@@ -7,10 +7,11 @@ are integers, such as epoch milliseconds. Null keys and null times match nothing
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
+from tarnhouse.functions.times import HOUR_MS, from_epoch_ms
 from tarnhouse.operators.windows import BlockedWindow, Running, block_of
 
 # At equal times a period opens before the events and closes after them.
@@ -71,3 +72,48 @@ def events_within(
             F.when(count > 0, F.max("_latest")[detail]).alias("last_event"),
         )
     )
+
+
+def hourly_concurrency(periods: DataFrame, start: str, end: str) -> DataFrame:
+    """For each hour that any period touches: their ``peak`` number at once, and their ``total_ms``.
+
+    Periods are in epoch milliseconds and exclude their end, so back-to-back ones do not overlap.
+
+    Each period is a step up and a step down. Steps are netted per millisecond and walked within
+    their hour, so a task never holds more than an hour's milliseconds. Only one row per hour then
+    meets the others, to learn the level at which its hour began.
+    """
+    in_hour = Window.partitionBy("hour").orderBy("time")
+    hours = (
+        periods.where(F.col(start) < F.col(end))
+        .selectExpr(f"stack(2, {start}, 1, {end}, -1) AS (time, step)")
+        .groupBy("time")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("hour", F.expr(f"time - pmod(time, {HOUR_MS})"))
+        .withColumn("rise", F.sum("step").over(in_hour))
+        .groupBy("hour")
+        .agg(
+            F.sum("step").alias("net_rise"),
+            # The opening level only counts if it lasts into the hour.
+            F.expr("greatest(max(rise), IF(min(time) > hour, 0, NULL)) AS top_rise"),
+            F.expr(f"sum(step * (hour + {HOUR_MS} - time)) AS gained_ms"),
+        )
+    )
+    in_order = Window.orderBy("hour")
+    walked = hours.withColumns(
+        {"closing": F.sum("net_rise").over(in_order), "next_hour": F.lead("hour").over(in_order)}
+    ).withColumn("opening", F.col("closing") - F.col("net_rise"))
+
+    # Hours without any step keep the level with which the hour before them closed.
+    last_covered = f"IF(closing > 0, next_hour - {HOUR_MS}, hour)"
+    return (
+        walked.withColumn("covered", F.expr(f"explode(sequence(hour, {last_covered}, {HOUR_MS}))"))
+        .select(
+            from_epoch_ms(F.col("covered")).alias("hour_start"),
+            F.expr("IF(covered = hour, opening + top_rise, closing) AS peak"),
+            F.expr(
+                f"IF(covered = hour, opening * {HOUR_MS} + gained_ms, closing * {HOUR_MS})"
+            ).alias("total_ms"),
+        )
+        .where("total_ms > 0")
+    )

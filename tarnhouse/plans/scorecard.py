@@ -12,11 +12,14 @@ SCORECARD_STEPS = (
     Step(
         "com.department_staff",
         """
-        SELECT department,
-               count(*) AS employees,
-               count_if(age >= :senior_age) AS seniors,
-               count_if(r.region_id IS NULL) AS without_region
-        FROM ${raw}.employees e
+        WITH per_region AS (
+            SELECT department, region_id, count(*) AS staff, count_if(age >= :senior_age) AS seniors
+            FROM ${raw}.employees
+            GROUP BY department, region_id
+        )
+        SELECT department, sum(staff) AS employees, sum(seniors) AS seniors,
+               sum(IF(r.region_id IS NULL, staff, 0)) AS without_region
+        FROM per_region e
         LEFT JOIN (SELECT DISTINCT region_id FROM ${raw}.regions) r ON e.region_id = r.region_id
         GROUP BY department
         """,
@@ -25,7 +28,8 @@ SCORECARD_STEPS = (
         "com.segment_orders",
         """
         WITH per_order AS (
-            SELECT l_orderkey, count(*) AS items, count_if(l_discount > :deep_discount) AS discounted
+            SELECT l_orderkey, count(*) AS items,
+                   count_if(l_discount > :deep_discount) AS discounted
             FROM ${raw}.lineitem
             GROUP BY l_orderkey
         ), per_customer AS (
@@ -64,7 +68,8 @@ def land_company_data(lake: Lakehouse, data_dir: str) -> None:
     lake.create_versioned_table("raw.employees", employees.schema).insert(employees)
     regions = load(spark, data_dir, "region_rows")
     text = lake.create_delimited_table("raw.regions", regions.schema, delimiter="\t")
-    text.insert(regions, lake.create_parquet_table("raw.regions_quarantine", text.quarantine_schema))
+    quarantine = lake.create_parquet_table("raw.regions_quarantine", text.quarantine_schema)
+    text.insert(regions, quarantine)
     for name in ("orders", "customer", "lineitem"):
         schema = load(spark, data_dir, name).schema
         lake.create_parquet_table(f"raw.{name}", schema, location=dataset_path(data_dir, name))

@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.times import from_epoch_ms
 from tarnhouse.sources import filesystem
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_IDS_PER_TASK = 2**33
+
 
 def write_lines(rows: DataFrame, column: str, folder: str) -> None:
     """Add the non-null texts of ``column`` to ``folder``, each followed by one LF."""
-    rows.select(column).dropna().write.mode("append").text(folder)
+    text = F.col(column)
+    # Readers drop one byte-order mark at the start of a file, so one that is data gets a second.
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    guard = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    rows.where(text.isNotNull()).select(F.concat_ws("", guard, text)).write.save(
+        folder, format="text", mode="append"
+    )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.functions.expressions import is_true, sum_or_zero
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.datasets import LINE_KEY
 from tarnhouse.sources.event_logs import from_kind
 from tarnhouse.sources.text import number_lines, with_origin
-from tarnhouse.streaming.feeds import BATCH_BYTES, StreamJob, read_inbox, replay
+from tarnhouse.streaming.feeds import FILE_SOURCE_OPTIONS, StreamJob, read_inbox, replay
 from tarnhouse.streaming.ledger import Arrivals, FolderLedger
 from tarnhouse.tables import Delivery, Merge, VersionedTable
 from tarnhouse.workspace import new_folder
@@ -79,7 +80,7 @@ class JobStatus(StreamJob):
         failed = F.col("failed")
         status = (
             self.jobs.read()
-            .join(batch.select("app_id").distinct(), "app_id", "left_semi")
+            .join(as_lookup(batch.select("app_id").distinct()), "app_id", "left_semi")
             .groupBy("app_id")
             .agg(
                 F.count_if(failed.isNull()).alias("running_jobs"),
@@ -111,7 +112,7 @@ def ingest_event_logs(
     if collected:
         stream = read_inbox(spark, source, EventIngest.dataset)
         return EventIngest(spark, destination).follow(stream, progress, keep_running)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
+    reader = spark.readStream.options(**FILE_SOURCE_OPTIONS)
     files = reader.text(source).where("NOT endswith(_metadata.file_name, '.inprogress')")
     job = EventFileIngest(spark, destination)
     return job.follow(with_origin(files, source), progress, keep_running)

@@ -15,8 +15,13 @@ from tarnhouse.workspace import new_folder, unique_name
 
 POLL_INTERVAL = "10 seconds"
 
-# A backlog is worked off in batches of this size, so a failure never repeats more than one.
-BATCH_BYTES = 256 * 1024**3
+FILE_SOURCE_OPTIONS = {
+    "recursiveFileLookup": True,
+    # A backlog is worked off in batches of this size, so a failure never repeats more than one.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 class StreamJob(ABC):
@@ -40,7 +45,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def follow(self, stream: DataFrame, progress: str, keep_running: bool = False) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, progress: str, keep_running: bool = False
+    ) -> StreamingQuery:
         """Run on ``stream``, resuming from the folder ``progress``.
 
         It returns once it has caught up, or with ``keep_running`` at once, while the query goes on
@@ -68,13 +75,12 @@ class StreamJob(ABC):
 
 def read_inbox(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """The files of ``dataset`` that arrive beneath ``folder``, as a stream; each is read once."""
-    reader = spark.readStream.schema(SCHEMAS[dataset])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[dataset]).options(**FILE_SOURCE_OPTIONS).parquet(folder)
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Feeds a stored dataset to a job as it once arrived, to build the job's tables from history."""
+    """Feeds a stored dataset to a job as it once arrived, to build its tables from history."""
 
     spark: SparkSession
     job: StreamJob

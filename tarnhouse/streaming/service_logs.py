@@ -13,7 +13,7 @@ from tarnhouse.workspace import new_folder
 
 LATE_AFTER_MS = 10 * MINUTE_MS
 
-# A spike has at least this many entries, and more than this many times the mean of the hours before.
+# A spike has at least this many entries, and over this many times the mean of the hours before.
 SPIKE_MIN_ENTRIES = 5
 SPIKE_FACTOR = 4
 BASELINE_HOURS = 24

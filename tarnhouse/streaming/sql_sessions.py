@@ -58,7 +58,8 @@ class SqlSessions(StreamJob):
             .where("last_at >= since AND started_at <= until")
             .select(*fresh.columns)
         )
-        fused = fuse_spans(fresh.union(near), ["user_name"], SESSION_GAP_MS, ["statements", "errors"])
+        spans = fresh.union(near)
+        fused = fuse_spans(spans, ["user_name"], SESSION_GAP_MS, ["statements", "errors"])
         # A stored session whose start no longer opens one finds no partner here, and is deleted.
         revised = fused.join(near.select(*_SESSION_KEY), _SESSION_KEY, "full")
         self.sessions.merge(revised, _REPLACE_SESSIONS, delivery)

@@ -25,7 +25,8 @@ class ChangeMerge(StreamJob):
 
     def __init__(self, staff: StaffReplica, quarantine: str):
         self.staff = staff
-        self.quarantine = FolderLedger(staff.table.spark, quarantine, QUARANTINE_SCHEMA, _CHANGE_KEY)
+        spark = staff.table.spark
+        self.quarantine = FolderLedger(spark, quarantine, QUARANTINE_SCHEMA, _CHANGE_KEY)
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         self.quarantine.admit(invalid_changes(batch), Arrivals.of(batch), delivery)
@@ -74,4 +75,5 @@ def stream_raw_to_com(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change with its region's name, or its problem, once the whole feed has arrived."""
     job = ChangePromotion(Lakehouse.isolated(spark), load(spark, data_dir, "region_rows"))
     replay(spark, data_dir, job)
-    return job.read().select("change_id", "employee_id", "op", "region_id", "region_name", "problem")
+    columns = ("change_id", "employee_id", "op", "region_id", "region_name", "problem")
+    return job.read().select(*columns)

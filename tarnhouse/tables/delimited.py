@@ -10,6 +10,7 @@ from tarnhouse.functions.expressions import quote_name
 from tarnhouse.operators import conform
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.delimited import DelimitedFormat
+from tarnhouse.sources.text import write_lines
 from tarnhouse.tables.parquet import ParquetTable
 
 
@@ -57,4 +58,4 @@ class DelimitedTable:
         else:
             quarantine.insert(typed.where(reason.isNotNull()).select("*", reason))
             lines = typed.where(reason.isNull()).select(self.layout.line())
-        lines.write.mode("append").text(self.location)
+        write_lines(lines.toDF("line"), "line", self.location)

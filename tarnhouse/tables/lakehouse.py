@@ -75,9 +75,15 @@ class Lakehouse:
 
     def create_database(self, name: str, if_missing: bool = False) -> None:
         """Create a database. One that exists is refused, or with ``if_missing`` left alone."""
+        root = self.root or self.spark.conf.get("spark.sql.warehouse.dir")
+        folder = filesystem.qualified(self.spark, f"{root}/{self.prefix}{name}.db")
+        if filesystem.count_files(self.spark, folder, "*"):
+            # An in-memory catalog forgets its tables. Their files are neither reused nor removed.
+            folder += f"-{unique_name()}"
         condition = "IF NOT EXISTS" if if_missing else ""
-        location = _clause("LOCATION", self.root and f"{self.root}/{self.prefix}{name}.db")
-        self._run(f"CREATE DATABASE {condition} {self.catalog_name(name)} {location}")
+        self._run(
+            f"CREATE DATABASE {condition} {self.catalog_name(name)} LOCATION {quote_text(folder)}"
+        )
 
     def create_layers(self) -> None:
         """Create whichever of ``raw``, ``com`` and ``cur`` is missing."""

@@ -22,6 +22,7 @@ from tarnhouse.functions.expressions import Expression, as_column, quote_name, q
 from tarnhouse.operators import changes, conform
 from tarnhouse.operators.changes import Assignments, Merge
 from tarnhouse.operators.compare import keyed_changes
+from tarnhouse.operators.joins import as_lookup
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import as_schema
 from tarnhouse.tables.history import Delivery, History, Part, Version
@@ -176,12 +177,12 @@ class VersionedTable:
         if delivery is not None:
             base = replace(base, deliveries=base.deliveries | {delivery.feed: delivery.number})
         parameters = {name: _text(value) for name, value in vars(rule).items() if value is not None}
+        if not (rule.changes_matches and base.parts):
+            added = changes.inserted_rows(self._scan(base), source, rule)
+            return self._write(base, "merge", parameters, added)
         with temporary_folder(self.spark, "merge") as folder:
             # The source is read three times, and must give the same rows each time.
             source = materialize(source, folder)
-            if not rule.changes_matches:
-                added = changes.inserted_rows(self._scan(base), source, rule)
-                return self._write(base, "merge", parameters, added)
             files = self._matched_files(base, source, rule)
             merged = changes.merge(self._scan(base, files), source, rule)
             return self._write(base, "merge", parameters, merged, files)
@@ -207,6 +208,20 @@ class VersionedTable:
         parameters = {"sort_by": ", ".join(sort_by), "files_before": base.num_files}
         return self._write(replace(base, parts=[], num_rows=0), "compact", parameters, rows)
 
+    def obsolete_folders(self, keep_from: int) -> list[str]:
+        """The data folders that only versions before ``keep_from`` use.
+
+        Removing them frees their space and ends time travel to those versions. The table leaves
+        that decision, and the removal, to its owner.
+        """
+        last_use = {
+            part.folder: number
+            for number in range(self.latest().version + 1)
+            for part in self.version(number).parts
+        }
+        oldest_kept = self.version(keep_from).version
+        return [self._folder(name) for name, number in last_use.items() if number < oldest_kept]
+
     def _folder(self, name: str) -> str:
         return f"{self.location}/data/{name}"
 
@@ -220,7 +235,8 @@ class VersionedTable:
             for name in names or [""]
         ]
         rows = self.spark.read.schema(state.schema).parquet(*paths)
-        return rows.where(_is_live_sql([part for part in state.parts if part.folder in files]))
+        parts = [part for part in state.parts if part.folder in files]
+        return rows.where(_is_live_sql(parts) if parts else "false")
 
     def _scan_with_file(self, state: Version) -> DataFrame:
         return self._scan(state).withColumn("_file", F.col("_metadata.file_path"))
@@ -242,9 +258,7 @@ class VersionedTable:
 
     def _matched_files(self, base: Version, source: DataFrame, rule: Merge) -> FileSet:
         """The files that hold a matched row. The same pass finds rows that are matched twice."""
-        if not base.parts:
-            return {}
-        keys = changes.source_keys(source, rule).alias("source")
+        keys = as_lookup(changes.source_keys(source, rule)).alias("source")
         matched = self._scan_with_file(base).alias("target").join(keys, rule.matches())
         per_file = matched.groupBy("_file").agg(F.max("source.source_rows")).collect()
         if any(most_matches > 1 for _, most_matches in per_file):

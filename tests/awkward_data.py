@@ -90,9 +90,9 @@ class AwkwardData:
 
     def service_log_lines(self):
         return self._repeated(
-            (f"{host}/{layout}/{app}", host, layout, app, n, self._log_line(layout), self._arrival())
+            (f"{host}/{kind}/{app}", host, kind, app, n, self._log_line(kind), self._arrival())
             for host in HOSTS
-            for layout in ("spark", "hadoop", "hive", "other")
+            for kind in ("spark", "hadoop", "hive", "other")
             for app in (None, "app_1")
             for n in self._line_numbers(90)
         )
@@ -132,7 +132,7 @@ class AwkwardData:
                 number,
                 self._pick("ann", "Ann", "bo", None),
                 submitted,
-                self._pick(None, datetime(2024, 3, 8), datetime(2024, 3, 7), submitted),
+                self._pick(None, datetime(2024, 3, 8), datetime(2024, 3, 7), self._time(1, 40)),
                 self._pick("FINISHED", "FINISHED", "ERROR", "finished", None),
                 self._sql(),
                 submitted + timedelta(hours=self._pick(0, 24, 25 if submitted.day == 9 else 1)),
@@ -303,7 +303,8 @@ class AwkwardData:
                 "a.OuterException in text",
                 " a.IndentedError",
             )
-        time = START + timedelta(seconds=self._pick(5, 300, 300, 10_800) * self.random.randrange(10))
+        step = timedelta(seconds=self._pick(5, 300, 300, 10_800))
+        time = START + step * self.random.randrange(10)
         shape = self._pick(layout, layout, layout, layout, "spark", "hive")
         pattern = "%y/%m/%d %H:%M:%S" if shape == "spark" else "%Y-%m-%d %H:%M:%S,000"
         stamp = time.strftime(pattern)

@@ -60,4 +60,8 @@ def assert_rows(result: DataFrame, *expected: tuple) -> None:
 def final_plan(result: DataFrame) -> str:
     """Run ``result`` and return the physical plan that Spark settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -23,7 +23,8 @@ CASES = {
     ),
     "starred": (
         [
-            "INSERT INTO com.s SELECT t0.*, t0.a + 1 AS b FROM raw.s t0 JOIN raw.u t1 ON t0.id = t1.id",
+            "INSERT INTO com.s SELECT t0.*, t0.a + 1 AS b "
+            "FROM raw.s t0 JOIN raw.u t1 ON t0.id = t1.id",
             "CREATE TABLE cur.starred AS WITH fresh AS (SELECT * FROM com.s s WHERE s.b > 0)\n"
             "SELECT * FROM fresh;",
         ],
@@ -39,7 +40,8 @@ CASES = {
     ),
     "united": (
         [
-            "CREATE VIEW cur.united AS WITH fresh AS (SELECT a FROM raw.ua), b AS (SELECT z FROM raw.ub)"
+            "CREATE VIEW cur.united AS"
+            " WITH fresh AS (SELECT a FROM raw.ua), b AS (SELECT z FROM raw.ub)"
             " SELECT a AS v FROM fresh UNION ALL SELECT z FROM b EXCEPT SELECT c FROM raw.uc"
         ],
         {"v": ["ua.a", "ub.z"]},
@@ -78,7 +80,8 @@ def test_origins(traced, table):
         for row in traced
         if row.cur_table == f"cur.{table}"
     ]
-    expected = [(name, f"raw.{one}") for name, origins in CASES[table][1].items() for one in origins]
+    _, columns = CASES[table]
+    expected = [(name, f"raw.{one}") for name, origins in columns.items() for one in origins]
     assert sorted(found) == sorted(expected)
 
 

@@ -18,6 +18,10 @@ def about(exact):
     return pytest.approx(exact, rel=0.05, abs=2)
 
 
+def by_first_column(result):
+    return {key: values for key, *values in result.collect()}
+
+
 def assert_frequent(reported, exact):
     total = sum(exact.values())
     assert {row[0] for row in reported} >= {k for k, n in exact.items() if n >= total / 1000}
@@ -42,13 +46,14 @@ def test_items_exactly_at_the_threshold_survive_a_flood_of_rare_ones(spark):
 
 
 def test_vocabulary_sizes(spark, data_dir):
-    sql = f"WITH {WORDS} SELECT book_id, count(*), count(DISTINCT word) FROM words GROUP BY ROLLUP (1)"
-    estimated = {book: sizes for book, *sizes in text.approx_vocabulary_size(spark, data_dir).collect()}
-    assert estimated == {book: [n, about(distinct)] for book, n, distinct in sql_rows(data_dir, sql)}
+    sql = "SELECT book_id, count(*), count(DISTINCT word) FROM words GROUP BY ROLLUP (book_id)"
+    exact = sql_rows(data_dir, f"WITH {WORDS} {sql}")
+    estimated = by_first_column(text.approx_vocabulary_size(spark, data_dir))
+    assert estimated == {book: [n, about(distinct)] for book, n, distinct in exact}
 
 
 def test_working_set(spark, data_dir):
-    estimated = {day: sizes for day, *sizes in storage.approx_working_set(spark, data_dir).collect()}
+    estimated = by_first_column(storage.approx_working_set(spark, data_dir))
     exact = sql_rows(data_dir, EXACT_WORKING_SET)
     assert estimated == {day: [n, about(daily), about(weekly)] for day, n, daily, weekly in exact}
 

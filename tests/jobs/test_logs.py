@@ -48,5 +48,6 @@ def test_every_message_can_be_rebuilt_from_few_templates(spark, data_dir):
 def test_backslashes_in_summaries_escape_keys_and_values(frame):
     message = r"app\Id=a=1,user\=x=no,name=\\,user=u\,v,queue,vcoreSeconds=7" + "\\"
     line = f"2024-03-05 10:11:12,345 INFO rm$ApplicationSummary: {message}"
-    lines = frame("file_path string, line_no int, layout string, line string", ("f", 1, "hadoop", line))
+    schema = "file_path string, line_no int, layout string, line string"
+    lines = frame(schema, ("f", 1, "hadoop", line))
     assert_rows(application_summaries(lines), ("a=1", "u,v", None, None, None, "7"))

@@ -6,7 +6,7 @@ from tarnhouse.errors import OverwritesInputError, SchemaMismatchError
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import inline_table, literal_rows
 from tarnhouse.sources.parquet import replace_folder
-from tarnhouse.sources.text import read_lines, read_numbered_lines
+from tarnhouse.sources.text import read_lines, read_numbered_lines, write_lines
 from tests.comparison import assert_rows
 
 
@@ -32,6 +32,12 @@ def test_every_line_ending_ends_a_line(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path)), *((line,) for line in expected))
 
 
+def test_a_byte_order_mark_that_is_data_survives_at_the_start_of_a_file(spark, frame, tmp_path):
+    marked = ("\N{ZERO WIDTH NO-BREAK SPACE}a",)
+    write_lines(frame("text string", (None,), marked, marked).coalesce(1), "text", str(tmp_path))
+    assert_rows(read_lines(spark, str(tmp_path)), marked, marked)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     root = tmp_path / "logs [1]"

@@ -1,5 +1,6 @@
 """Single late arrivals and their effect. The log lines are made up for the tests."""
 
+import os
 import time
 from datetime import datetime, timedelta
 
@@ -43,7 +44,7 @@ def test_late_entries_raise_and_withdraw_a_flag(spark, frame, tmp_path):
     assert_rows(deliver(2, day=4, count=30), ("h", NOON - timedelta(days=1), 30, 0.0))
 
 
-def test_log_files_are_ingested_once_they_are_finished(spark, tmp_path):
+def test_log_files_are_ingested_once_they_are_finished_however_old(spark, tmp_path):
     source = tmp_path / "logs"
     rolled = source / "eventlog_v2_app-3"
     rolled.mkdir(parents=True)
@@ -58,6 +59,7 @@ def test_log_files_are_ingested_once_they_are_finished(spark, tmp_path):
     assert_rows(ingest(), *first)
 
     (source / "app-2.inprogress").rename(source / "app-2")
+    os.utime(source / "app-2", (0, NOON.timestamp()))
     (rolled / "events_1_app-3.zstd").write_bytes(zstandard.compress(JOB_START.encode()))
     everything = [*first, ("app-2", 1, True), ("app-3", 1, True)]
     assert_rows(ingest(), *everything)

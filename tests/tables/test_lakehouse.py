@@ -67,6 +67,16 @@ class TestEveryFormat:
                 create(lake, other)
 
 
+def test_files_that_the_catalog_has_forgotten_are_left_alone(spark, lake, tmp_path):
+    fresh = Lakehouse(spark, str(tmp_path), f"other_{lake.prefix}")
+    leftover = tmp_path / f"{fresh.prefix}raw.db" / "t" / "part"
+    leftover.parent.mkdir(parents=True)
+    leftover.touch()
+    fresh.create_layers()
+    assert_rows(create(fresh, "parquet").read())
+    assert leftover.exists()
+
+
 def test_unknown_tables_are_refused(lake):
     for action in (lake.describe, lake.read, lake.table):
         with pytest.raises(CatalogError):

@@ -156,6 +156,14 @@ def test_compaction_sorts_the_same_rows_into_fewer_files(spark, tmp_path):
     assert table.compact().num_files == 1
 
 
+def test_only_folders_that_no_kept_version_uses_are_obsolete(table):
+    table.delete("k = 1")
+    assert table.obsolete_folders(keep_from=2) == []
+    table.compact()
+    (folder,) = table.obsolete_folders(keep_from=3)
+    assert folder.endswith(table.version(1).parts[0].folder)
+
+
 def test_a_folder_holds_one_table(spark, table, tmp_path):
     with pytest.raises(errors.CatalogError):
         VersionedTable.create(spark, table.location, PAIRS)

@@ -1,12 +1,13 @@
 """Every job that SQL can state returns what its SQL definition does."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from tarnhouse.cli import JOBS
 from tests.awkward_data import write_data_folder
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 
 def definition_of(name):
@@ -33,7 +34,9 @@ def folders(spark, data_dir, tmp_path_factory):
 @pytest.mark.parametrize("data", ["usual", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(spark, folders, name, data):
-    assert_matches_sql(JOBS[name](spark, folders[data]), folders[data], definition_of(name))
+    result = JOBS[name](spark, folders[data])
+    assert_matches_sql(result, folders[data], definition_of(name))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
