@@ -1,9 +1,9 @@
 """Learn the templates behind log messages, and assign every entry to one.
 
-A message is a row of tokens between single spaces. A token with a digit is a value from the start,
-which already folds most messages into a few *shapes*. The slots that hold plain words, such as a
-user or a state, are learned from the shapes: where several shapes of a logger agree in everything
-but one position, that position is a slot. This repeats until no more slots appear.
+A message is a row of tokens between spaces. A word with a digit, or a run of such words, is a value
+from the start, which already folds most messages into a few *shapes*. The slots that hold plain
+words, such as a user or a state, are learned from the shapes: where several shapes of a logger
+agree in all but one position, that position is a slot. This repeats until no more slots appear.
 
 Shapes are matched by grouping on a hash of their other tokens, never by comparing them in pairs.
 """
@@ -17,7 +17,9 @@ from tarnhouse.workspace import materialize
 
 SLOT = "<*>"
 
-_TOKEN_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_WORD_WITH_DIGIT = "[^ 0-9]*+[0-9][^ ]*+"
+_VALUE = f"(?<![^ ]){_WORD_WITH_DIGIT}(?: ++{_WORD_WITH_DIGIT})*+"
+_TOKEN = f"{_VALUE}|[^ ]++"
 
 
 def learn_templates(log_entries: DataFrame, min_variants: int = 4) -> DataFrame:
@@ -40,13 +42,12 @@ def learn_templates(log_entries: DataFrame, min_variants: int = 4) -> DataFrame:
 def assign_templates(log_entries: DataFrame, templates: DataFrame) -> DataFrame:
     """Replace each entry's ``message`` by its ``template`` and the ``parameters`` of the slots.
 
-    Putting the parameters back gives exactly the message. A shape that was not learned is its own
-    template. ``template_id`` depends only on logger and template, so it is the same in every run.
+    Putting the parameters back gives the message, apart from its spacing. A shape that was not
+    learned is its own template. ``template_id`` is a hash, so it is the same in every run.
     """
     template = F.coalesce("template", "shape")
-    in_slots = F.zip_with(
-        F.split("message", " "), F.split(template, " "), lambda got, was: F.when(was == SLOT, got)
-    )
+    tokens = F.regexp_extract_all("message", F.lit(_TOKEN), 0)
+    in_slots = F.zip_with(tokens, F.split(template, " "), lambda got, was: F.when(was == SLOT, got))
     kept = [name for name in log_entries.columns if name != "message"]
     return (
         log_entries.withColumn("shape", _shape())
@@ -73,7 +74,7 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shape() -> Column:
-    return F.regexp_replace("message", _TOKEN_WITH_DIGIT, SLOT)
+    return F.trim(F.regexp_replace(F.regexp_replace("message", _VALUE, SLOT), "  +", " "))
 
 
 def _widen(templates: DataFrame, min_variants: int) -> DataFrame:

@@ -1,6 +1,9 @@
 """Workload types: stages whose tasks look alike, and which can therefore be tuned together."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from tarnhouse.workspace import materialize, new_folder
 
 AMOUNTS = ("run_ms", "input_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
 
-_SEED = 1
+# k-means now and then settles on a poor grouping, so the best of several starts is kept.
+_STARTS = 4
 
 
 def cluster_stages(stages: DataFrame, folder: str, groups: int = 5) -> DataFrame:
@@ -26,8 +30,7 @@ def cluster_stages(stages: DataFrame, folder: str, groups: int = 5) -> DataFrame
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*AMOUNTS)))
-        k_means = KMeans(k=groups, predictionCol="cluster", maxIter=100, tol=1e-3, seed=_SEED)
-        assigned = k_means.fit(vectors).transform(vectors)
+        assigned = _best_fit(vectors, groups).transform(vectors)
     means = assigned.groupBy("cluster").agg(
         F.count("*").alias("stages"), *(F.avg(name).alias(f"mean_{name}") for name in AMOUNTS)
     )
@@ -41,3 +44,13 @@ def cluster_stages(stages: DataFrame, folder: str, groups: int = 5) -> DataFrame
 def stage_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workload type of every stage attempt in the collected event logs."""
     return cluster_stages(stage_metrics(spark, data_dir), new_folder(spark, "stage-profiles"))
+
+
+def _best_fit(vectors: DataFrame, groups: int) -> KMeansModel:
+    @inheritable_thread_target(vectors.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=groups, predictionCol="cluster", maxIter=100, tol=1e-3, seed=seed)
+        return k_means.fit(vectors)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        return min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import from_epoch_ms
 from tarnhouse.sources import filesystem
+from tarnhouse.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IDS_PER_TASK = 2**33
@@ -48,13 +49,14 @@ def with_origin(lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
+def number_lines(tagged: DataFrame, folder: str | None = None) -> DataFrame:
     """Number the lines of ``with_origin`` from 1 in each file.
 
     A large file is read by many tasks. Each counts its own split, and only those counts meet to
-    tell where a split starts, so no file has to pass through a single task.
+    tell where a split starts, so no file has to pass through a single task. The lines are stored
+    first, in ``folder`` if given, because a second scan might split the files differently.
     """
-    read = tagged.withColumn("read_as", F.monotonically_increasing_id())
+    read = materialize(tagged.withColumn("read_as", F.monotonically_increasing_id()), folder)
     earlier_splits = Window.partitionBy("file_path").orderBy("split")
     shifts = (
         read.groupBy("file_path", "split")

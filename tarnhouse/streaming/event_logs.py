@@ -13,7 +13,7 @@ from tarnhouse.sources.text import number_lines, with_origin
 from tarnhouse.streaming.feeds import FILE_SOURCE_OPTIONS, StreamJob, read_inbox, replay
 from tarnhouse.streaming.ledger import Arrivals, FolderLedger
 from tarnhouse.tables import Delivery, Merge, VersionedTable
-from tarnhouse.workspace import new_folder
+from tarnhouse.workspace import materialize, new_folder, temporary_folder
 
 JOBS_SCHEMA = "app_id string, job_id bigint, submitted bigint, completed bigint, failed boolean"
 STATUS_SCHEMA = (
@@ -48,7 +48,8 @@ class EventFileIngest(EventIngest):
     """The same for a stream of log files, whose lines have no numbers yet."""
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        super().apply(log.with_app_id(number_lines(batch)), delivery)
+        with temporary_folder(batch.sparkSession, "lines") as folder:
+            super().apply(log.with_app_id(number_lines(batch, folder)), delivery)
 
 
 class JobStatus(StreamJob):
@@ -62,34 +63,12 @@ class JobStatus(StreamJob):
             spark, f"{folder}/status", STATUS_SCHEMA, if_missing=True
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        fields = ["job_id", "submitted", "completed", "result"]
-        events = log.delivered_events(stream, [log.JOB_START, log.JOB_END], fields)
-        return events.where("job_id IS NOT NULL").select(
-            "app_id",
-            "job_id",
-            from_kind(log.JOB_START, "submitted").alias("submitted"),
-            from_kind(log.JOB_END, "completed").alias("completed"),
-            # Null for as long as the job runs.
-            from_kind(log.JOB_END, ~is_true("result = 'JobSucceeded'")).alias("failed"),
-        )
-
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        news = batch.groupBy(*_LEARN_MORE.on).agg(*(F.max(name).alias(name) for name in _JOB_FACTS))
-        self.jobs.merge(news, _LEARN_MORE, delivery)
-        failed = F.col("failed")
-        status = (
-            self.jobs.read()
-            .join(as_lookup(batch.select("app_id").distinct()), "app_id", "left_semi")
-            .groupBy("app_id")
-            .agg(
-                F.count_if(failed.isNull()).alias("running_jobs"),
-                F.count_if(~failed).alias("succeeded_jobs"),
-                F.count_if(failed).alias("failed_jobs"),
-                sum_or_zero(F.col("completed") - F.col("submitted")).alias("job_ms"),
-            )
-        )
-        self.status.merge(status, Merge(on=["app_id"]), delivery)
+        with temporary_folder(batch.sparkSession, "jobs") as folder:
+            news = materialize(_job_facts(batch), folder)
+            self.jobs.merge(news, _LEARN_MORE, delivery)
+            affected = self.jobs.read().join(as_lookup(news.select("app_id").distinct()), "app_id")
+            self.status.merge(_count_jobs(affected), Merge(on=["app_id"]), delivery)
 
     def read(self) -> DataFrame:
         return self.status.read()
@@ -138,3 +117,28 @@ def stream_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     job = JobStatus(spark, new_folder(spark, "job-status"))
     replay(spark, data_dir, job)
     return job.read()
+
+
+def _job_facts(lines: DataFrame) -> DataFrame:
+    """What some lines say about each job. ``failed`` is null unless they hold its end."""
+    fields = ["job_id", "submitted", "completed", "result"]
+    return (
+        log.delivered_events(lines, [log.JOB_START, log.JOB_END], fields)
+        .where("job_id IS NOT NULL")
+        .groupBy("app_id", "job_id")
+        .agg(
+            F.max(from_kind(log.JOB_START, "submitted")).alias("submitted"),
+            F.max(from_kind(log.JOB_END, "completed")).alias("completed"),
+            F.max(from_kind(log.JOB_END, ~is_true("result = 'JobSucceeded'"))).alias("failed"),
+        )
+    )
+
+
+def _count_jobs(jobs: DataFrame) -> DataFrame:
+    failed = F.col("failed")
+    return jobs.groupBy("app_id").agg(
+        F.count_if(failed.isNull()).alias("running_jobs"),
+        F.count_if(~failed).alias("succeeded_jobs"),
+        F.count_if(failed).alias("failed_jobs"),
+        sum_or_zero(F.col("completed") - F.col("submitted")).alias("job_ms"),
+    )

@@ -31,11 +31,6 @@ class StreamJob(ABC):
     """
 
     dataset: str
-    output_mode = "append"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job; by default the rows go to ``apply`` as they arrive."""
-        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
@@ -61,9 +56,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": POLL_INTERVAL} if keep_running else {"availableNow": True}
         query = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(on_batch)
+            stream.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()

@@ -13,21 +13,17 @@ COUNTS_SCHEMA = "word string, count bigint"
 class WordCounts(StreamJob):
     """Keeps the count of every word in the versioned table in ``folder``.
 
-    The counting is a streaming aggregation, which hands on just the totals that a batch changed.
+    A batch is counted by itself and added to the table. A streaming aggregation would hold the
+    whole vocabulary a second time, in the executors' state.
     """
 
     dataset = "book_lines"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.counts = VersionedTable.create(spark, folder, COUNTS_SCHEMA, if_missing=True)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return count_words(stream)
-
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        # Totals can be stored twice without harm, and the state is only saved if a batch is read.
-        self.counts.merge(batch, Merge(on=["word"]))
+        self.counts.merge(count_words(batch), Merge.adding(["word"], ["count"]), delivery)
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -28,10 +28,11 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class Part:
-    """One Parquet folder that a change wrote, less the files that later changes replaced."""
+    """One Parquet folder as a change wrote it, and the files that later changes ``replaced``."""
 
     folder: str
     columns: list[str]
+    rows: int
     files: int
     replaced: list[str]
 

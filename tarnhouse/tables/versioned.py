@@ -32,6 +32,8 @@ from tarnhouse.workspace import materialize, temporary_folder, unique_name
 FileSet = dict[str, list[str] | None]
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+MAX_FRAGMENTS = 16
+_FRAGMENT_ROWS = 100_000
 
 
 class VersionedTable:
@@ -183,7 +185,7 @@ class VersionedTable:
         with temporary_folder(self.spark, "merge") as folder:
             # The source is read three times, and must give the same rows each time.
             source = materialize(source, folder)
-            files = self._matched_files(base, source, rule)
+            files = self._matched_files(base, source, rule) | _fragments(base)
             merged = changes.merge(self._scan(base, files), source, rule)
             return self._write(base, "merge", parameters, merged, files)
 
@@ -236,7 +238,7 @@ class VersionedTable:
         ]
         rows = self.spark.read.schema(state.schema).parquet(*paths)
         parts = [part for part in state.parts if part.folder in files]
-        return rows.where(_is_live_sql(parts) if parts else "false")
+        return rows.where(_is_live_sql(parts) if paths else "false")
 
     def _scan_with_file(self, state: Version) -> DataFrame:
         return self._scan(state).withColumn("_file", F.col("_metadata.file_path"))
@@ -278,20 +280,14 @@ class VersionedTable:
         name = unique_name()
         rows.write.parquet(self._folder(name))
         files = filesystem.count_files(self.spark, self._folder(name), "*.parquet")
-        written = Part(name, base.schema.names, files, [])
-        parts = [
-            replace(part, replaced=part.replaced + replacing.get(part.folder, []))
-            for part in base.parts
-        ]
         # Counting needs only Parquet footers. Unlike an accumulator it is exact after retries.
-        changed = self._scan(replace(base, parts=[*base.parts, written]), replacing | {name: None})
+        changed = self._scan(base, replacing | {name: None})
         is_new = F.col("_metadata.file_path").contains(f"/{name}/")
         added, removed = changed.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-        state = replace(
-            base,
-            parts=[part for part in parts if part.live_files] + ([written] if added else []),
-            num_rows=base.num_rows + added - removed,
-        )
+        parts = _without(base.parts, replacing)
+        if added:
+            parts.append(Part(name, base.schema.names, added, files, replaced=[]))
+        state = replace(base, parts=parts, num_rows=base.num_rows + added - removed)
         return self._commit(base, state, operation, parameters)
 
     def _commit(self, base: Version, state: Version, operation: str, parameters: dict) -> Version:
@@ -333,6 +329,21 @@ def _file_set(paths: Iterable[str]) -> FileSet:
     return dict(files)
 
 
+def _fragments(state: Version) -> FileSet:
+    """The small folders, once there are many. A merge takes them along, so streams stay tidy."""
+    small = [part.folder for part in state.parts if part.rows < _FRAGMENT_ROWS]
+    return dict.fromkeys(small) if len(small) > MAX_FRAGMENTS else {}
+
+
+def _without(parts: list[Part], files: FileSet) -> list[Part]:
+    thinned = (
+        replace(part, replaced=part.replaced + names)
+        for part in parts
+        if (names := files.get(part.folder, [])) is not None
+    )
+    return [part for part in thinned if part.live_files]
+
+
 def _files_only_in(state: Version, other: Version) -> FileSet:
     theirs = {part.folder: part for part in other.parts}
     files: FileSet = {}

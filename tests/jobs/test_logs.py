@@ -29,8 +29,8 @@ def test_slots_are_learned_for_words_as_well_as_numbers(frame):
         ("b", "user ann set job <*> to NEW", 1),
         ("b", "", 1),
     )
-    unseen = assign_templates(frame(MESSAGES, ("c", "took  5ms <*>")), templates)
-    assert_rows(unseen.select("template", "parameters"), ("took  <*> <*>", ["5ms", SLOT]))
+    unseen = assign_templates(frame(MESSAGES, ("c", " took  5ms 6ms <*>")), templates)
+    assert_rows(unseen.select("template", "parameters"), ("took <*> <*>", ["5ms 6ms", SLOT]))
 
 
 def test_every_message_can_be_rebuilt_from_few_templates(spark, data_dir):
@@ -40,9 +40,10 @@ def test_every_message_can_be_rebuilt_from_few_templates(spark, data_dir):
         values = iter(row.parameters)
         return " ".join(next(values) if word == SLOT else word for word in row.template.split(" "))
 
-    sql = f"WITH {ENTRIES} SELECT file_path, line_no, message FROM log_entries"
+    evenly_spaced = "trim(regexp_replace(message, ' +', ' ', 'g'))"
+    sql = f"WITH {ENTRIES} SELECT file_path, line_no, {evenly_spaced} FROM log_entries"
     assert sorted((*row[:2], rebuilt(row)) for row in mined) == sorted(sql_rows(data_dir, sql))
-    assert len({row.template_id for row in mined}) < len(mined) / 50
+    assert len({row.template_id for row in mined}) < len(mined) / 100
 
 
 def test_backslashes_in_summaries_escape_keys_and_values(frame):

@@ -5,6 +5,7 @@ import statistics
 from datetime import datetime, timedelta
 from itertools import groupby
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -56,10 +57,12 @@ def test_even_blocks_split_one_group_with_equal_leading_values(spark, settings):
     assert ranked.where("rank = id + 1").count() == 8000
 
 
-@given(st.lists(st.tuples(keys, maybe_positions), min_size=10))
-def test_quantiles_are_exact(frame, rows):
+@pytest.mark.parametrize("in_blocks", [True, False])
+@given(rows=st.lists(st.tuples(keys, maybe_positions), min_size=10))
+def test_quantiles_are_exact(frame, in_blocks, rows):
+    counted = quantiles.histogram(frame("key string, x bigint", *rows), ["key"], "x")
     result = quantiles.summarize(
-        quantiles.histogram(frame("key string, x bigint", *rows), ["key"], "x"),
+        quantiles.rank_values(counted, ["key"], in_blocks),
         ["key"],
         rows=quantiles.row_count(),
         median=quantiles.median(),

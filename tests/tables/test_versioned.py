@@ -128,6 +128,14 @@ def test_a_delivery_is_taken_once(spark, frame, tmp_path):
     assert table.latest().version == 3
 
 
+def test_many_small_merges_do_not_pile_up_folders(frame, table, monkeypatch):
+    monkeypatch.setattr("tarnhouse.tables.versioned.MAX_FRAGMENTS", 2)
+    added = [(key, "new") for key in range(4, 7)]
+    folders = [len(table.merge(frame(PAIRS, row), Merge(["k"])).parts) for row in added]
+    assert (folders, table.latest().num_rows) == ([2, 3, 1], 6)
+    assert_rows(table.read(), *ROWS, *added)
+
+
 def test_new_columns_need_permission_and_leave_earlier_versions_narrow(frame, table):
     wider = frame("extra double, K int", (0.5, 4))
     with pytest.raises(errors.SchemaMismatchError):

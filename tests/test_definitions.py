@@ -1,6 +1,7 @@
 """Every job that SQL can state returns what its SQL definition does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -31,12 +32,16 @@ def folders(spark, data_dir, tmp_path_factory):
     }
 
 
-@pytest.mark.parametrize("data", ["usual", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, folders, name, data):
-    result = JOBS[name](spark, folders[data])
-    assert_matches_sql(result, folders[data], definition_of(name))
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+def test_job_matches_its_definition(spark, folders, name):
+    def check(folder):
+        result = JOBS[name](spark, folder)
+        assert_matches_sql(result, folder, definition_of(name))
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+
+    # On so little data a job mostly waits for Spark, so the folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, folders.values()))
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
