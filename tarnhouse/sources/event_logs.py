@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.expressions import computed_once, quote_name
 from tarnhouse.functions.paths import file_name
 from tarnhouse.functions.times import from_epoch_ms
+from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import LINE_KEY, load_for_parsing
 from tarnhouse.sources.text import read_numbered_lines
 
@@ -123,6 +124,21 @@ def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return with_app_id(read_numbered_lines(spark, folder))
 
 
+def finished_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file in a ``spark.eventLog.dir`` that will not grow any more.
+
+    A running application writes either to a file that ends in ``.inprogress``, or to the last
+    file of a folder that holds a marker with that ending.
+    """
+    files = spark.read.load(filesystem.escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+    growing = []
+    for marker in filesystem.matching_paths(spark, folder, "eventlog_v2_*/appstatus_*.inprogress"):
+        rolled = filesystem.matching_paths(spark, marker.rpartition("/")[0], "events_*")
+        growing += sorted(rolled, key=lambda path: int(path.rpartition("/")[2].split("_")[1]))[-1:]
+    path = F.col("path")
+    return files.select(path).where(~path.endswith(".inprogress") & ~path.isin(growing))
+
+
 def with_app_id(lines: DataFrame) -> DataFrame:
     """Put the id of the application, as each line's ``file_path`` gives it, in front."""
     rolled = F.regexp_extract("file_path", r"(?:^|/)eventlog_v2_([^/]+)/[^/]+\z", 1)

@@ -43,6 +43,12 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(glob) or ())
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that fit ``pattern``, for patterns that match only a few."""
+    file_system, glob = resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything beneath a folder."""
     file_system, hadoop_path = resolve(spark, path)

@@ -1,5 +1,7 @@
 """Event logs as they arrive: the growing event table, and the live status of jobs."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,14 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnhouse.functions.expressions import is_true, sum_or_zero
 from tarnhouse.operators.joins import as_lookup
 from tarnhouse.sources import event_logs as log
+from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import LINE_KEY
 from tarnhouse.sources.event_logs import from_kind
+from tarnhouse.sources.literals import literal_rows
+from tarnhouse.sources.parquet import read_folder
 from tarnhouse.sources.text import number_lines, with_origin
 from tarnhouse.streaming.feeds import FILE_SOURCE_OPTIONS, StreamJob, read_inbox, replay
 from tarnhouse.streaming.ledger import Arrivals, FolderLedger
 from tarnhouse.tables import Delivery, Merge, VersionedTable
 from tarnhouse.workspace import materialize, new_folder, temporary_folder
 
+FILES_PER_WRITE = 10_000
+
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+
 JOBS_SCHEMA = "app_id string, job_id bigint, submitted bigint, completed bigint, failed boolean"
 STATUS_SCHEMA = (
     "app_id string, running_jobs bigint, succeeded_jobs bigint, failed_jobs bigint, job_ms bigint"
@@ -45,11 +54,27 @@ class EventIngest(StreamJob):
 
 
 class EventFileIngest(EventIngest):
-    """The same for a stream of log files, whose lines have no numbers yet."""
+    """The same for the log files in ``source``, each read once it is finished.
+
+    Spark's file stream reports a file when it appears, which for a rolled log is too early. But a
+    new name also appears whenever a log is finished, so the stream serves as the signal to look for
+    finished files. Those that were read are noted in the folder ``done``.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, folder: str, done: str):
+        super().__init__(spark, folder)
+        self.spark, self.source, self.done = spark, source, done
+        filesystem.make_folder(spark, done)
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        with temporary_folder(batch.sparkSession, "lines") as folder:
-            super().apply(log.with_app_id(number_lines(batch, folder)), delivery)
+        finished = log.finished_log_files(self.spark, self.source)
+        new = finished.subtract(read_folder(self.spark, self.done, finished.schema))
+        for files in batched(new.toLocalIterator(), FILES_PER_WRITE):
+            text = self.spark.read.text([filesystem.escape_glob(file.path) for file in files])
+            with temporary_folder(self.spark, "lines") as folder:
+                lines = number_lines(with_origin(text, self.source), folder)
+                super().apply(log.with_app_id(lines), delivery)
+            literal_rows(self.spark, files, finished.schema).write.parquet(self.done, mode="append")
 
 
 class JobStatus(StreamJob):
@@ -84,17 +109,14 @@ def ingest_event_logs(
 ) -> StreamingQuery:
     """Append the event logs that arrive in ``source`` to the table in ``destination``.
 
-    ``source`` holds log files, or with ``collected`` Parquet files of collected lines. A file is
-    read once, so it must be finished: ``.inprogress`` files are passed over until Spark renames
-    them, and a rolled log should be moved in when its application has ended.
+    ``source`` is a live ``spark.eventLog.dir``, or with ``collected`` an inbox of collected lines.
     """
     if collected:
         stream = read_inbox(spark, source, EventIngest.dataset)
         return EventIngest(spark, destination).follow(stream, progress, keep_running)
-    reader = spark.readStream.options(**FILE_SOURCE_OPTIONS)
-    files = reader.text(source).where("NOT endswith(_metadata.file_name, '.inprogress')")
-    job = EventFileIngest(spark, destination)
-    return job.follow(with_origin(files, source), progress, keep_running)
+    arrivals = spark.readStream.load(source, "binaryFile", _FILE_STATUS, **FILE_SOURCE_OPTIONS)
+    job = EventFileIngest(spark, source, destination, done=f"{progress}/finished-files")
+    return job.follow(arrivals.select("path"), progress, keep_running)
 
 
 def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

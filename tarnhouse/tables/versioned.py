@@ -34,6 +34,7 @@ FileSet = dict[str, list[str] | None]
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 MAX_FRAGMENTS = 16
 _FRAGMENT_ROWS = 100_000
+_FOLDERS_NAMED_SINGLY = 4
 
 
 class VersionedTable:
@@ -113,10 +114,13 @@ class VersionedTable:
     def select_sql(self) -> str:
         """A SQL query for the current rows, which any Spark session can run."""
         state = self.latest()
-        by_columns = defaultdict(list)
+        # A few folders are named one by one. Many are matched by one pattern per set of columns,
+        # which keeps the query short but makes Spark log a needless warning.
+        is_many = len(state.parts) > _FOLDERS_NAMED_SINGLY
+        groups = defaultdict(list)
         for part in state.parts:
-            by_columns[tuple(part.columns)].append(part)
-        selects = [self._select_parts_sql(state.schema, parts) for parts in by_columns.values()]
+            groups[tuple(part.columns) if is_many else part.folder].append(part)
+        selects = [self._select_parts_sql(state.schema, parts) for parts in groups.values()]
         return " UNION ALL ".join(selects) or f"SELECT {_columns_sql(state.schema, [])} WHERE false"
 
     def insert(self, rows: DataFrame) -> Version:
@@ -245,7 +249,8 @@ class VersionedTable:
 
     def _select_parts_sql(self, schema: StructType, parts: list[Part]) -> str:
         folders = ",".join(part.folder for part in parts)
-        path = f"{filesystem.escape_glob(self._folder(''))}{{{folders}}}"
+        pattern = f"{{{folders}}}" if len(parts) > 1 else folders
+        path = filesystem.escape_glob(self._folder("")) + pattern
         columns = _columns_sql(schema, parts[0].columns)
         return f"SELECT {columns} FROM parquet.{quote_name(path)} WHERE {_is_live_sql(parts)}"
 

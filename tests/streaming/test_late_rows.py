@@ -66,6 +66,26 @@ def test_log_files_are_ingested_once_they_are_finished_however_old(spark, tmp_pa
     assert_rows(ingest(progress="lost and started anew"), *everything)
 
 
+def test_the_last_file_of_a_running_application_waits_until_it_is_finished(spark, tmp_path):
+    rolled = tmp_path / "logs" / "eventlog_v2_app"
+    rolled.mkdir(parents=True)
+
+    def ingested_lines():
+        ingest_event_logs(spark, str(rolled.parent), str(tmp_path / "events"), str(tmp_path / "p"))
+        return spark.read.parquet(str(tmp_path / "events")).count()
+
+    (rolled / "appstatus_app.inprogress").touch()
+    (rolled / "events_9_app").write_text(JOB_START)
+    (rolled / "events_10_app").write_text(JOB_START)
+    assert ingested_lines() == 1
+    (rolled / "events_10_app").write_text(JOB_START * 2)
+    (rolled / "events_11_app").touch()
+    assert ingested_lines() == 3
+    (rolled / "events_11_app").write_text(JOB_START * 4)
+    (rolled / "appstatus_app.inprogress").rename(rolled / "appstatus_app")
+    assert ingested_lines() == 7
+
+
 def test_a_running_ingest_looks_for_new_files_by_itself(spark, tmp_path):
     source, events = tmp_path / "logs", tmp_path / "events"
     source.mkdir()

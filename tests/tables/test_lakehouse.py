@@ -114,6 +114,9 @@ def test_sql_sees_a_versioned_table_through_all_its_changes(lake, frame):
     table.append(frame("id string, `new col` array<int>", ("c", [3])), allow_new_columns=True)
     table.delete("id = 'a'")
     assert_rows(lake.read("raw.t"), ("b", 2, None), ("c", None, [3]))
+    for _ in range(3):
+        table.append(frame("id string", ("d",)))
+    assert_rows(lake.read("raw.t"), ("b", 2, None), ("c", None, [3]), *[("d", None, None)] * 3)
     table.restore(1)
     assert_rows(lake.read("raw.t"), ("a", 1), ("b", 2))
 
