@@ -17,20 +17,23 @@ from tarnhouse.jobs import events, lineage, logs, models, staff, storage, text,
 from tarnhouse.jobs.events.applications import write_event_table
 from tarnhouse.jobs.logs.entries import write_log_table
 from tarnhouse.jobs.staff.ages import export_department_ages
+from tarnhouse.jobs.staff.replica import StaffReplica
 from tarnhouse.jobs.storage.inventory import inventory_of_folder
 from tarnhouse.jobs.storage.mirrors import COMPARISONS, sync_dataset
 from tarnhouse.jobs.text.frequency import top_words_in_folder
 from tarnhouse.jobs.warehouse.regions import rebuild_regions
 from tarnhouse.operators.ranking import PREVIEW_ROWS
+from tarnhouse.plans.staff_summary import refresh_staff_summary
 from tarnhouse.plans.steps import load_steps, run_steps
 from tarnhouse.session import build_session
 from tarnhouse.sources.event_logs import read_event_log_folder
 from tarnhouse.sources.parquet import replace_folder
 from tarnhouse.sources.service_logs import LAYOUTS, read_service_log_folder
 from tarnhouse.streaming.event_logs import JobStatus, ingest_event_logs
-from tarnhouse.streaming.feeds import read_inbox
+from tarnhouse.streaming.feeds import StreamJob, read_inbox
 from tarnhouse.streaming.service_logs import LevelCounts, LogSpikes
 from tarnhouse.streaming.sql_sessions import SqlSessions
+from tarnhouse.streaming.staff import ChangeMerge, ChangePromotion
 from tarnhouse.streaming.words import WordCounts
 from tarnhouse.tables import Lakehouse, Merge, Version, VersionedTable
 
@@ -62,7 +65,7 @@ def department_ages(spark: SparkSession, source: str, output: str) -> None:
     export_department_ages(spark, source, output)
 
 
-def regions(spark: SparkSession, source: str, **lake: str) -> DataFrame:
+def region_tables(spark: SparkSession, source: str, **lake: str) -> DataFrame:
     """Load regions into tables of all three formats and read them as one."""
     return rebuild_regions(Lakehouse(spark, **lake), spark.read.parquet(source))
 
@@ -76,6 +79,12 @@ def sql(
     return run_steps(Lakehouse(spark, **lake), load_steps(steps.read_text()), parameters, frames)
 
 
+def staff_summary(spark: SparkSession, employees: str, regions: str, **lake: str) -> DataFrame:
+    """Refresh the staff and region tables from raw to cur."""
+    read = spark.read.parquet
+    return refresh_staff_summary(Lakehouse(spark, **lake), read(employees), read(regions))
+
+
 def describe(spark: SparkSession, table: str) -> DataFrame:
     """Show the columns, format, comment, size and location of a named table."""
     return Lakehouse(spark).describe(table)
@@ -134,9 +143,29 @@ def ingest_events(spark: SparkSession, **options: str | bool) -> None:
 def follow(spark: SparkSession, job: str, inbox: str, folder: str, **options: bool) -> DataFrame:
     """Fold the Parquet files that arrive in an inbox into the tables of a streaming job."""
     stream_job = STREAM_JOBS[job](spark, f"{folder}/tables")
-    stream = read_inbox(spark, inbox, stream_job.dataset)
-    stream_job.follow(stream, f"{folder}/progress", **options).awaitTermination()
-    return stream_job.read()
+    return _follow(spark, stream_job, inbox, f"{folder}/progress", **options)
+
+
+def merge_changes(
+    spark: SparkSession, employees: str, inbox: str, folder: str, **options: bool
+) -> DataFrame:
+    """Merge the staff changes that arrive in an inbox into a versioned copy of the staff."""
+    replica = StaffReplica.open(spark.read.parquet(employees), f"{folder}/staff")
+    job = ChangeMerge(replica, f"{folder}/quarantine")
+    return _follow(spark, job, inbox, f"{folder}/progress", **options)
+
+
+def promote_changes(
+    spark: SparkSession,
+    regions: str,
+    inbox: str,
+    progress: str,
+    keep_running: bool = False,
+    **lake: str,
+) -> DataFrame:
+    """Append the staff changes that arrive in an inbox to com, validated and once each."""
+    job = ChangePromotion(Lakehouse(spark, **lake), spark.read.parquet(regions))
+    return _follow(spark, job, inbox, progress, keep_running)
 
 
 def inventory(spark: SparkSession, root: str, **options: str) -> DataFrame:
@@ -182,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(run, any_job, "data_dir", "--output", epilog=job_list)
     command(words, "folder", ("-k", {"type": int}), "--pattern")
     command(department_ages, "source", "output")
-    command(regions, "source", *lake)
+    command(region_tables, "source", *lake)
     command(
         sql,
         ("steps", {"type": Path}),
@@ -190,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("--input", {**pair, "action": "append", "dest": "inputs"}),
         *lake,
     )
+    command(staff_summary, "employees", "regions", *lake)
     command(describe, "table")
     command(history, "table")
     as_of = ("--version", {"type": int}), ("--timestamp", {"type": datetime.fromisoformat})
@@ -204,6 +234,8 @@ def build_parser() -> argparse.ArgumentParser:
     collected = ("--collected", {"action": "store_true", "help": "the source holds Parquet lines"})
     command(ingest_events, "source", "destination", "progress", keep_running, collected)
     command(follow, ("job", {"choices": STREAM_JOBS}), "inbox", "folder", keep_running)
+    command(merge_changes, "employees", "inbox", "folder", keep_running)
+    command(promote_changes, "regions", "inbox", "progress", keep_running, *lake)
     command(inventory, "root", "--pattern")
     command(sync, "source", "target", ("--compare", {"choices": COMPARISONS}))
     return parser
@@ -223,13 +255,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     if isinstance(result, DataFrame):
         result.show(rows, truncate=False)
     elif isinstance(result, Version):
-        print(
-            f"version {result.version}: {result.operation} {result.parameters}; "
-            f"now {result.num_rows} rows in {result.num_files} files"
-        )
+        print(result.summary())
     return 0
 
 
+def _follow(
+    spark: SparkSession, job: StreamJob, inbox: str, progress: str, keep_running: bool = False
+) -> DataFrame:
+    job.follow(read_inbox(spark, inbox, job.dataset), progress, keep_running).awaitTermination()
+    return job.read()
+
+
 def _versioned(spark: SparkSession, name_or_path: str) -> VersionedTable:
     if "/" in name_or_path:
         return VersionedTable(spark, name_or_path)

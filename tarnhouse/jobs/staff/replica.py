@@ -38,6 +38,7 @@ _ADD_TO_SUMMARY = Merge(
         "avg_age": "try_divide(target.age_sum + source.age_sum, target.ages + source.ages)",
     },
     delete_when="target.employees + source.employees = 0",
+    insert_when="employees > 0",
 )
 
 
@@ -48,15 +49,19 @@ class StaffReplica:
     table: VersionedTable
 
     @classmethod
-    def create(cls, employees: DataFrame, location: str) -> "StaffReplica":
-        """Start from the staff as it was before any change."""
+    def open(cls, employees: DataFrame, location: str) -> "StaffReplica":
+        """Open the replica in ``location``; a new one starts as ``employees``."""
         untouched = employees.selectExpr(
             *STAFF_COLUMNS,
             "CAST(NULL AS bigint) AS last_change_id",
             "CAST(NULL AS timestamp_ntz) AS last_changed_at",
             "false AS has_left",
         )
-        return cls(VersionedTable.from_rows(untouched, location))
+        spark = employees.sparkSession
+        table = VersionedTable.create(spark, location, untouched.schema, if_missing=True)
+        if table.latest().version == 0:
+            table.insert(untouched)
+        return cls(table)
 
     def read(self) -> DataFrame:
         """The present staff. ``last_change_id`` is null for those whom no change has touched."""
@@ -67,11 +72,20 @@ class StaffReplica:
         self.table.merge(_as_rows(batch), _KEEP_NEWER, delivery)
 
     def effect_of(self, batch: DataFrame) -> DataFrame:
-        """The rows that ``apply`` would remove, with ``weight`` -1, and add, with ``weight`` 1."""
-        source, target = _as_rows(batch).alias("source"), self.table.read().alias("target")
-        winners = source.join(target, _KEEP_NEWER.matches(), "left").where(_IS_NEWER)
-        sides = "inline(array(struct(target.*, -1 AS weight), struct(source.*, 1 AS weight)))"
-        return winners.selectExpr(sides).where("NOT has_left").select(*STAFF_COLUMNS, "weight")
+        """What ``apply`` would do, as rows to add (``weight`` 1) and to take away (-1).
+
+        Every change is added. Where it meets a stored row, the older of the two is taken away. An
+        inner join finds those, so a small batch does not make the staff shuffle.
+        """
+        source = _as_rows(batch).alias("source")
+        older = (
+            self.table.read()
+            .alias("target")
+            .join(source, _KEEP_NEWER.matches())
+            .selectExpr(f"inline(array(IF({_IS_NEWER}, struct(target.*), struct(source.*))))")
+        )
+        weighted = source.selectExpr("*", "1 AS weight").union(older.selectExpr("*", "-1"))
+        return weighted.where("NOT has_left").select(*STAFF_COLUMNS, "weight")
 
 
 @dataclass(frozen=True)
@@ -104,7 +118,7 @@ class DepartmentAges:
 
 def incremental_department_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean age per department, refreshed with the feed's first week and then with the rest."""
-    staff = StaffReplica.create(load(spark, data_dir, "employees"), new_folder(spark, "staff"))
+    staff = StaffReplica.open(load(spark, data_dir, "employees"), new_folder(spark, "staff"))
     ages = DepartmentAges.create(Lakehouse.isolated(spark), staff)
     feed = load(spark, data_dir, "employee_changes")
     in_first_week = F.col("arrived_at") < utc(SECOND_WEEK)

@@ -3,7 +3,7 @@
 No row may be dropped however late it is, so there can be no watermark, and Spark's own streaming
 de-duplication would have to hold every key ever seen in its state. A ledger uses the stored rows
 as that memory instead. Copies of a row share their ``arrived_at``, the time of first collection,
-so the rows are stored by that day and a batch is compared only with the days it touches.
+so the rows are stored by that day and a batch is compared only with the times it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnhouse.functions.times import utc
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import as_schema
 from tarnhouse.tables import Delivery, Lakehouse
@@ -25,21 +24,23 @@ DAY = "arrival_day"
 
 @dataclass(frozen=True)
 class Arrivals:
-    """When the rows of a batch were first collected: the days, and the earliest time."""
+    """When the rows of a batch were first collected: each day with its first and last time."""
 
-    days: list[date]
-    earliest: datetime | None
+    spans: dict[date, tuple[datetime, datetime]]
 
     @classmethod
     def of(cls, batch: DataFrame) -> "Arrivals":
-        firsts = dict(batch.groupBy(F.to_date("arrived_at")).agg(F.min("arrived_at")).collect())
-        return cls(sorted(firsts), min(firsts.values(), default=None))
-
-    def condition(self) -> Column:
-        """Holds for every stored row of which the batch may have a copy."""
-        if not self.days:
-            return F.lit(False)
-        return F.col(DAY).isin(self.days) & (F.col("arrived_at") >= utc(self.earliest.isoformat()))
+        days = batch.groupBy(F.to_date("arrived_at")).agg(F.min("arrived_at"), F.max("arrived_at"))
+        return cls({day: (first, last) for day, first, last in days.collect()})
+
+    def condition(self) -> str:
+        """Holds for each stored row of which the batch may have a copy. Scans skip the rest."""
+        spans = (
+            f"{DAY} = DATE '{day}' AND arrived_at >= TIMESTAMP_NTZ '{first}' "
+            f"AND arrived_at <= TIMESTAMP_NTZ '{last}'"
+            for day, (first, last) in self.spans.items()
+        )
+        return " OR ".join(spans) or "false"
 
 
 class Ledger(ABC):
@@ -69,7 +70,7 @@ class Ledger(ABC):
         return self._stored(None).select(*self.columns)
 
     def _near(self, arrivals: Arrivals) -> DataFrame:
-        return self._stored(arrivals.days).where(arrivals.condition())
+        return self._stored(list(arrivals.spans)).where(arrivals.condition())
 
     @abstractmethod
     def _stored(self, days: list[date] | None) -> DataFrame:

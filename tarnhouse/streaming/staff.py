@@ -65,7 +65,7 @@ class ChangePromotion(StreamJob):
 
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff once the whole feed has arrived."""
-    staff = StaffReplica.create(load(spark, data_dir, "employees"), new_folder(spark, "staff"))
+    staff = StaffReplica.open(load(spark, data_dir, "employees"), new_folder(spark, "staff"))
     job = ChangeMerge(staff, new_folder(spark, "quarantine"))
     replay(spark, data_dir, job)
     return job.read()

@@ -62,6 +62,13 @@ class Version:
         """Whether ``delivery`` is already part of this state."""
         return delivery is not None and self.deliveries.get(delivery.feed, -1) >= delivery.number
 
+    def summary(self) -> str:
+        """The change and its outcome, in one line."""
+        return (
+            f"version {self.version}: {self.operation} {self.parameters}; "
+            f"now {self.num_rows} rows in {self.num_files} files"
+        )
+
     def to_json(self) -> str:
         plain = {
             "committed_at": self.committed_at.isoformat(timespec="microseconds"),

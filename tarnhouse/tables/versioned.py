@@ -8,6 +8,7 @@ An append writes only its own rows. A delete, update or merge first finds the fi
 matching rows and rewrites only those. A restore writes no data at all.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
@@ -28,12 +29,17 @@ from tarnhouse.sources.literals import as_schema
 from tarnhouse.tables.history import Delivery, History, Part, Version
 from tarnhouse.workspace import materialize, temporary_folder, unique_name
 
+log = logging.getLogger(__name__)
+
 # Some of a table's files: for each folder the names of those meant, or None for all its live ones.
 FileSet = dict[str, list[str] | None]
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-MAX_FRAGMENTS = 16
+
+# A folder with fewer rows than this is a fragment, and a merge tolerates so many of them.
 _FRAGMENT_ROWS = 100_000
+MAX_FRAGMENTS = 16
+
 _FOLDERS_NAMED_SINGLY = 4
 
 
@@ -208,7 +214,10 @@ class VersionedTable:
         if files is None:
             files = self._files_needed(base)
         if sort_by:
-            rows = rows.repartitionByRange(files, *sort_by).sortWithinPartitions(*sort_by)
+            # A row's place breaks ties, so that even one very frequent value can span many files.
+            place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+            ranged = rows.withColumn("_place", place).repartitionByRange(files, *sort_by, "_place")
+            rows = ranged.drop("_place").sortWithinPartitions(*sort_by)
         else:
             rows = rows.repartition(files)
         parameters = {"sort_by": ", ".join(sort_by), "files_before": base.num_files}
@@ -305,6 +314,7 @@ class VersionedTable:
         )
         self._history.add(version)
         self._latest = version
+        log.info("%s: %s", self.location, version.summary())
         if self._on_commit:
             self._on_commit(self)
         return version

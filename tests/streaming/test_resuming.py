@@ -49,12 +49,11 @@ def stop_after(patch, owner, method):
 @pytest.mark.parametrize("job_type", FINAL_STATES, ids=lambda job_type: job_type.__name__)
 def test_final_state(spark, lake, awkward, tmp_path, monkeypatch, job_type):
     tables, inbox, progress = (str(tmp_path / name) for name in ("tables", "inbox", "progress"))
-    if job_type is ChangeMerge:
-        StaffReplica.create(load(spark, awkward, "employees"), tables)
 
     def start():
         if job_type is ChangeMerge:
-            job = ChangeMerge(StaffReplica(VersionedTable(spark, tables)), str(tmp_path / "bad"))
+            staff = StaffReplica.open(load(spark, awkward, "employees"), tables)
+            job = ChangeMerge(staff, str(tmp_path / "bad"))
         elif job_type is ChangePromotion:
             job = ChangePromotion(lake, load(spark, awkward, "region_rows"))
         else:

@@ -164,6 +164,13 @@ def test_compaction_sorts_the_same_rows_into_fewer_files(spark, tmp_path):
     assert table.compact().num_files == 1
 
 
+def test_compaction_spreads_the_copies_of_one_row_over_several_files(spark, tmp_path):
+    rows = spark.range(9000).selectExpr("IF(id < 6000, -1, id) AS k")
+    table = VersionedTable.from_rows(rows, str(tmp_path))
+    table.compact(files=6, sort_by=["k"])
+    assert table.read().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 2500
+
+
 def test_only_folders_that_no_kept_version_uses_are_obsolete(table):
     table.delete("k = 1")
     assert table.obsolete_folders(keep_from=2) == []

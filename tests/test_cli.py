@@ -1,5 +1,7 @@
 """The log lines and texts here are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
 from tarnhouse import cli
@@ -49,7 +51,7 @@ def test_sql_steps_over_the_region_tables(tarnhouse, lake, frame, tmp_path):
         'sql = "SELECT region_name, load_no + :more FROM ${raw}.regions_delta NATURAL JOIN ${all}"'
     )
     place = ["--root", lake.root, "--prefix", lake.prefix]
-    assert "|1|North|hive|" in tarnhouse("regions", source, *place)
+    assert "|1|North|hive|" in tarnhouse("region-tables", source, *place)
     options = ["--param", "more=4", "--input", f"all={source}"]
     assert "|East|5|" in tarnhouse("sql", steps, *options, *place)
     assert "|versioned|" in tarnhouse("describe", f"{lake.prefix}raw.regions_delta")
@@ -85,3 +87,19 @@ def test_following_an_inbox(tarnhouse, frame, tmp_path):
     for total in (2, 4):
         frame(SCHEMAS["book_lines"], (1, total, "so so")).write.mode("append").parquet(str(inbox))
         assert f"|so|{total}|" in tarnhouse("follow", "word-counts", inbox, tmp_path / "job")
+
+
+def test_staff_commands(tarnhouse, lake, frame, tmp_path):
+    time = datetime(2024, 3, 1)
+    rows = {
+        "employees": (1, "Ida", "Sales", 30, "1"),
+        "region_rows": ("1", "North", 1),
+        "employee_changes": (7, 1, "U", "Ida", "Legal", 31, "1", None, time, time),
+    }
+    for name, row in rows.items():
+        frame(SCHEMAS[name], row).write.parquet(str(tmp_path / name))
+    staff, regions, inbox = (tmp_path / name for name in rows)
+    place = ["--root", lake.root, "--prefix", lake.prefix]
+    assert "|Sales|North|1|30.0|1|" in tarnhouse("staff-summary", staff, regions, *place)
+    assert "|Legal|31|1|7|" in tarnhouse("merge-changes", staff, inbox, tmp_path / "replica")
+    assert "|North|" in tarnhouse("promote-changes", regions, inbox, tmp_path / "progress", *place)
