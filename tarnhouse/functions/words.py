@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 ASCII_WORD = "[a-z]+"
 UNICODE_WORD = r"[\p{L}\p{M}]+"
 
-_SEPARATORS = r" \r\n"
+_SEPARATOR = r"[ \r\n]"
 
 
 def split_tokens(text: Column | str) -> Column:
     """The pieces between separators, the empty ones included."""
-    return F.split(text, f"[{_SEPARATORS}]")
-
-
-def count_tokens(text: Column | str) -> Column:
-    """The number of non-empty tokens."""
-    return F.regexp_count(text, F.lit(f"[^{_SEPARATORS}]+"))
+    return F.split(text, _SEPARATOR)
 
 
 def leading_word(token: Column | str, pattern: str = ASCII_WORD) -> Column:
@@ -32,6 +27,27 @@ def words(text: Column | str, pattern: str = ASCII_WORD) -> Column:
     """The words of a text, in order. ``pattern`` is matched at the start of each token."""
     if pattern in (ASCII_WORD, UNICODE_WORD):
         # These cannot match a separator, so one pass over the text finds all words.
-        return F.regexp_extract_all(F.lower(text), F.lit(f"(?<![^{_SEPARATORS}]){pattern}"), 0)
+        return F.regexp_extract_all(_folded(text), F.lit(f"{_SEPARATOR}({pattern})"))
     found = F.transform(split_tokens(text), lambda token: leading_word(token, pattern))
     return F.array_remove(found, "")
+
+
+def token_words(text: Column | str) -> Column:
+    """One item per non-empty token: its word, or the empty string if it has none."""
+    token_start = rf"{_SEPARATOR}(?!{_SEPARATOR}|\z)"
+    return F.regexp_extract_all(_folded(text), F.lit(f"{token_start}({ASCII_WORD}|)"))
+
+
+def first_word(text: Column | str) -> Column:
+    """The first of a text's ``words``, or the empty string if it has none."""
+    return F.regexp_extract(_folded(text), f"{_SEPARATOR}({ASCII_WORD})", 1)
+
+
+def last_word(text: Column | str) -> Column:
+    """The last of a text's ``words``, or the empty string if it has none."""
+    return F.regexp_extract(_folded(text), f"(?s)^.*{_SEPARATOR}({ASCII_WORD})", 1)
+
+
+def _folded(text: Column | str) -> Column:
+    """``text`` in lower case, with a separator before every token, even the first."""
+    return F.concat(F.lit(" "), F.lower(text))

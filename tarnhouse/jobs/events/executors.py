@@ -11,6 +11,8 @@ from tarnhouse.sources import event_logs as log
 from tarnhouse.sources.event_logs import from_kind, is_kind, load_event_lines
 from tarnhouse.workspace import materialize
 
+LIFETIME_FIELDS = ["executor_id", "executor_cores", "timestamp", "finished"]
+
 
 def summarize_executors(lines: DataFrame) -> DataFrame:
     """Lifetime, tasks and garbage collection of each executor.
@@ -44,15 +46,14 @@ def summarize_executors(lines: DataFrame) -> DataFrame:
     )
 
 
-def executor_lifetimes(lines: DataFrame) -> DataFrame:
+def executor_lifetimes(events: DataFrame) -> DataFrame:
     """Each executor's ``cores``, and when it was ``added`` and ``ended``, in epoch milliseconds.
 
-    One that was never removed lives until the last thing that its application logged.
+    ``events`` are those of every kind, with the ``LIFETIME_FIELDS``, because an executor that was
+    never removed lives until the last thing that its application logged.
     """
     executors = materialize(
-        log.parse_lines(lines, ["executor_id", "executor_cores", "timestamp", "finished"])
-        .groupBy("app_id", "executor_id")
-        .agg(
+        events.groupBy("app_id", "executor_id").agg(
             F.min(from_kind(log.EXECUTOR_ADDED, "timestamp")).alias("added"),
             F.min(from_kind(log.EXECUTOR_REMOVED, "timestamp")).alias("removed"),
             F.coalesce(F.max("executor_cores"), F.lit(1)).alias("cores"),
@@ -70,10 +71,17 @@ def executor_lifetimes(lines: DataFrame) -> DataFrame:
     )
 
 
+def count_executors_by_hour(lines: DataFrame) -> DataFrame:
+    """Per hour: the most executors alive at once over all applications, and their total time."""
+    lifetimes = executor_lifetimes(log.parse_lines(lines, LIFETIME_FIELDS))
+    hours = hourly_concurrency(lifetimes, "added", "ended")
+    return hours.toDF("hour_start", "peak_executors", "executor_ms")
+
+
 def measure_idle_time(lines: DataFrame) -> DataFrame:
     """Per application: the core time that its executors held, and how much of it ran no task."""
     held = (
-        executor_lifetimes(lines)
+        executor_lifetimes(log.parse_lines(lines, LIFETIME_FIELDS))
         .groupBy("app_id")
         .agg(
             F.count("*").alias("executors"),
@@ -93,9 +101,7 @@ def executor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_executors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many executors the whole cluster held, hour by hour."""
-    lifetimes = executor_lifetimes(load_event_lines(spark, data_dir))
-    hours = hourly_concurrency(lifetimes, "added", "ended")
-    return hours.toDF("hour_start", "peak_executors", "executor_ms")
+    return count_executors_by_hour(load_event_lines(spark, data_dir))
 
 
 def executor_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:

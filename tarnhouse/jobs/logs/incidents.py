@@ -14,6 +14,7 @@ from tarnhouse.sources.service_logs import (
     entries,
     load_service_lines,
 )
+from tarnhouse.workspace import materialize
 
 
 def digest_warnings(lines: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def find_error_bursts(
 ) -> DataFrame:
     """Runs of at least ``min_entries`` errors on one host, none more than ``gap_ms`` apart."""
     times = [F.col("ts").alias("started_at"), F.col("ts").alias("last_at")]
-    logged = entries(lines, ["host", "logger", *times], ERROR_LEVELS)
+    # The errors are needed twice, and are a small part of the logs.
+    logged = materialize(entries(lines, ["host", "logger", *times], ERROR_LEVELS))
     errors = with_session(logged, ["host"], gap_ms)
     run = ["host", "session"]
     parts = errors.groupingSets(
@@ -66,8 +68,9 @@ def log_context_of_failures(
     ``last_message`` is the latest of them.
     """
     fields = ["failed", "task_id", "host", "launched", "finished"]
+    likely = event_lines.where(F.col("line").contains("true"))
     failures = (
-        event_logs.events(event_lines, [event_logs.TASK_END], fields)
+        event_logs.events(likely, [event_logs.TASK_END], fields)
         .where("failed")
         .withColumns(
             {"since": F.col("launched") - margin_ms, "until": F.col("finished") + margin_ms}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import computed_once
-from tarnhouse.functions.words import ASCII_WORD, UNICODE_WORD, words
+from tarnhouse.functions.words import ASCII_WORD, UNICODE_WORD, first_word, last_word, words
 from tarnhouse.operators.ranking import top_k, top_k_per_group
 from tarnhouse.operators.windows import BlockedWindow, block_of
 from tarnhouse.sources.datasets import load, load_for_parsing
@@ -60,19 +60,22 @@ def top_word_pairs(books: DataFrame, k: int = 100) -> DataFrame:
     Pairs inside a line are counted where the line is read. Only the first and last word of each
     line are put in order, to find the pairs that span a line end.
     """
-    lines = books.select("book_id", "line_no", computed_once(words("value")).alias("words")).where(
-        "size(words) > 0"
-    )
-    within = lines.selectExpr(
-        "inline(arrays_zip(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1)))"
-    ).toDF("first_word", "second_word")
-    ends = lines.selectExpr(
-        "book_id", "line_no", "words[0] AS second_word", "element_at(words, -1) AS last_word"
+    pair = ["first_word", "second_word"]
+    neighbours = "arrays_zip(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1))"
+    within = (
+        books.select(computed_once(words("value")).alias("words"))
+        .where("size(words) > 1")
+        .select(F.inline(F.expr(neighbours)).alias(*pair))
     )
+    line_ends = books.select(
+        "book_id",
+        "line_no",
+        computed_once(first_word("value")).alias("opening"),
+        last_word("value").alias("closing"),
+    ).where("opening != ''")
     in_book = BlockedWindow(["book_id"], ["line_no"], block_of("line_no"))
-    across = in_book.previous(ends, "last_word", "first_word").select(*within.columns).dropna()
-    counts = within.union(across).groupBy(*within.columns).count()
-    return top_k(counts, [F.desc("count"), *within.columns], k)
+    across = in_book.previous(line_ends, "closing", "before").select("before", "opening").dropna()
+    return top_k(within.union(across).groupBy(*pair).count(), [F.desc("count"), *pair], k)
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
-from tarnhouse.functions.words import count_tokens, leading_word, split_tokens
+from tarnhouse.functions.words import leading_word, split_tokens, token_words
 from tarnhouse.jobs.text.frequency import count_words, explode_words, load_books
 from tarnhouse.operators import sketches
 from tarnhouse.operators.joins import as_lookup
@@ -36,31 +36,33 @@ def summarize_vocabularies(books: DataFrame) -> DataFrame:
 
     The gap between ``tokens`` and ``words`` is the text that the word rule drops.
     """
-    sizes = books.groupBy("book_id").agg(
-        F.count("*").alias("lines"), F.sum(count_tokens("value")).alias("tokens")
-    )
-    # One pass over the counts gives a row per book, and a row per word that knows its books.
-    totals = (
-        count_words(books, ["book_id"])
-        .withColumn("owner", F.col("book_id"))
-        .groupingSets([["book_id"], ["word"]], "book_id", "word")
+    counts = (
+        books.select("book_id", F.posexplode_outer(token_words("value")).alias("place", "word"))
+        .groupBy("book_id", "word")
         .agg(
-            F.min("owner").alias("owner"),
-            F.sum("count").alias("occurrences"),
-            F.count("*").alias("members"),
-            F.count_if(F.col("count") == 1).alias("singles"),
-        )
-        .where("word IS NULL OR members = 1")
-        .selectExpr(
-            "owner AS book_id",
-            "IF(word IS NULL, occurrences, 0) AS words",
-            "IF(word IS NULL, members, 0) AS distinct_words",
-            "IF(word IS NULL, singles, 0) AS once_words",
-            "IF(word IS NULL, 0, 1) AS own_words",
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("lines"),
+            F.count("word").alias("tokens"),
+            F.count_if(F.col("word") != "").alias("words"),
         )
     )
-    parts = sizes.unionByName(totals, allowMissingColumns=True)
-    return parts.groupBy("book_id").agg(*(sum_or_zero(n).alias(n) for n in parts.columns[1:]))
+    sizes = {
+        "lines": F.sum("lines"),
+        "tokens": F.sum("tokens"),
+        "words": F.sum("words"),
+        "distinct_words": F.count_if(F.col("words") > 0),
+        "once_words": F.count_if(F.col("words") == 1),
+    }
+    # One pass gives a row per book, and a row per word whose distinct_words counts its books.
+    parts = (
+        counts.withColumn("owner", F.col("book_id"))
+        .groupingSets([["book_id"], ["word"]], "book_id", "word")
+        .agg(F.min("owner").alias("owner"), *(size.alias(name) for name, size in sizes.items()))
+    )
+    is_book = F.col("book_id").isNotNull()
+    return parts.groupBy(F.col("owner").alias("book_id")).agg(
+        *(sum_or_zero(F.when(is_book, F.col(name))).alias(name) for name in sizes),
+        F.count_if(~is_book & (F.col("distinct_words") == 1)).alias("own_words"),
+    )
 
 
 def find_word_rule_losses(lines: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ def most_distinctive_words(books: DataFrame, k: int = 5) -> DataFrame:
     counts = materialize(count_words(books, ["book_id"]))
     all_books = counts.agg(F.count_distinct("book_id")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("books"))
-    scored = counts.join(as_lookup(spread), "word").withColumn(
+    # Counts compress so well that an inner join might broadcast them, and rank them in one task.
+    scored = counts.join(as_lookup(spread), "word", "left").withColumn(
         "score", F.col("count") * F.ln(all_books / F.col("books"))
     )
     # Compared in whole millionths, scores that differ only by floating-point error are a tie.

@@ -8,6 +8,7 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
 
     Adaptive execution broadcasts such a side if it measures it as small, and otherwise cuts the hot
     key's rows into many tasks. But it only cuts where both sides come straight out of a shuffle,
-    and an aggregate by the join key is joined where it lies. This moves it.
+    and an aggregate by the join key is joined where it lies. Passing its rows through a generator
+    makes the planner forget where they lie, and costs nothing if they are broadcast after all.
     """
-    return aggregated.hint("rebalance")
+    return aggregated.selectExpr("inline(array(struct(*)))")

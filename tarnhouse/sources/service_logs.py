@@ -59,8 +59,7 @@ def parse_lines(lines: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
     """
     line, header = F.col("line"), F.col("header")
     is_short = F.col("layout") == "spark"
-    short_time = F.concat(F.lit("20"), F.translate(header.substr(1, _SHORT_TIME_LENGTH), "/", "-"))
-    time = F.when(is_short, short_time.try_cast("timestamp_ntz")).otherwise(leading_time(header))
+    time = F.when(is_short, _leading_short_time(header)).otherwise(leading_time(header))
     timed = lines.withColumn("header", computed_once(_header(levels))).withColumn(
         "ts", computed_once(F.when(header != "", time))
     )
@@ -95,7 +94,14 @@ def entries(
 
 def leading_time(text: Column) -> Column:
     """The ``yyyy-MM-dd HH:mm:ss,SSS`` that opens ``text``; null if there is no such day."""
-    return F.translate(text.substr(1, _LONG_TIME_LENGTH), ",", ".").try_cast("timestamp_ntz")
+    time = F.replace(text.substr(1, _LONG_TIME_LENGTH), F.lit(","), F.lit("."))
+    return time.try_cast("timestamp_ntz")
+
+
+def _leading_short_time(text: Column) -> Column:
+    """The same for ``yy/MM/dd HH:mm:ss``, whose years lie in this century."""
+    time = F.replace(text.substr(1, _SHORT_TIME_LENGTH), F.lit("/"), F.lit("-"))
+    return F.concat(F.lit("20"), time).try_cast("timestamp_ntz")
 
 
 def _header(levels: Sequence[str]) -> Column:

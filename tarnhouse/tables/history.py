@@ -1,7 +1,7 @@
 """The history of a versioned table: one small JSON record per version, beside the data."""
 
 import json
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -98,12 +98,18 @@ class History:
     folder: str
 
     def __len__(self) -> int:
-        return filesystem.count_files(self.spark, self.folder, "*.json")
+        # A stream commits thousands of versions a day, so the end is searched for, not listed.
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda number: not self.has(number))
 
     def has(self, number: int) -> bool:
+        """Whether a version with this number was committed."""
         return filesystem.exists(self.spark, self._path(number))
 
     def get(self, number: int) -> Version:
+        """The record of one version."""
         if not self.has(number):
             raise UnknownVersionError(f"there is no version {number} in {self.folder}")
         return Version.from_json(filesystem.read_small_file(self.spark, self._path(number)))
@@ -128,9 +134,17 @@ class History:
 
     def to_frame(self) -> DataFrame:
         """All records, newest first."""
-        reader = self.spark.read.schema(HISTORY_SCHEMA)
-        records = reader.json(filesystem.escape_glob(self.folder), pathGlobFilter="*.json")
-        return records.orderBy(F.desc("version"))
+        return self._read(HISTORY_SCHEMA).orderBy(F.desc("version"))
+
+    def last_uses(self) -> DataFrame:
+        """Each data ``folder`` with the newest ``version`` of which it is a part."""
+        records = self._read("version bigint, parts array<struct<folder string>>")
+        uses = records.select("version", F.inline("parts"))
+        return uses.groupBy("folder").agg(F.max("version").alias("version"))
+
+    def _read(self, schema: str) -> DataFrame:
+        folder = filesystem.escape_glob(self.folder)
+        return self.spark.read.schema(schema).json(folder, pathGlobFilter="*.json")
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"

@@ -9,8 +9,7 @@ matching rows and rewrites only those. A restore writes no data at all.
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -19,29 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.errors import AmbiguousMergeError, CatalogError
-from tarnhouse.functions.expressions import Expression, as_column, quote_name, quote_text
+from tarnhouse.functions.expressions import Expression, as_column
 from tarnhouse.operators import changes, conform
 from tarnhouse.operators.changes import Assignments, Merge
 from tarnhouse.operators.compare import keyed_changes
 from tarnhouse.operators.joins import as_lookup
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import as_schema
-from tarnhouse.tables.history import Delivery, History, Part, Version
-from tarnhouse.workspace import materialize, temporary_folder, unique_name
+from tarnhouse.tables.data_folders import DataFolders, FileSet, files_only_in, files_to_rewrite
+from tarnhouse.tables.history import Delivery, History, Version
+from tarnhouse.workspace import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
-# Some of a table's files: for each folder the names of those meant, or None for all its live ones.
-FileSet = dict[str, list[str] | None]
-
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 # A folder with fewer rows than this is a fragment, and a merge tolerates so many of them.
 _FRAGMENT_ROWS = 100_000
 MAX_FRAGMENTS = 16
 
-_FOLDERS_NAMED_SINGLY = 4
-
 
 class VersionedTable:
     """The table stored in ``location``. It takes one writer at a time, and any number of readers.
@@ -58,6 +53,7 @@ class VersionedTable:
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self._on_commit = on_commit
+        self._data = DataFolders(spark, f"{self.location}/data")
         self._history = History(spark, f"{self.location}/history")
         versions = len(self._history)
         if not versions:
@@ -102,8 +98,8 @@ class VersionedTable:
         if version is not None and timestamp is not None:
             raise ValueError("give a version or a timestamp, not both")
         if timestamp is not None:
-            return self._scan(self._history.at(timestamp))
-        return self._scan(self.latest() if version is None else self.version(version))
+            return self._data.read(self._history.at(timestamp))
+        return self._data.read(self.latest() if version is None else self.version(version))
 
     def diff(self, before: int, after: int, keys: Sequence[str]) -> DataFrame:
         """The inserts, deletes and updates between two versions, by a key that is unique in each.
@@ -113,21 +109,13 @@ class VersionedTable:
         old, new = self.version(before), self.version(after)
         dropped = [field for field in old.schema if field.name not in new.schema.names]
         schema = StructType([*new.schema, *dropped])
-        old_rows = conform.by_name(self._scan(old, _files_only_in(old, new)), schema)
-        new_rows = conform.by_name(self._scan(new, _files_only_in(new, old)), schema)
+        old_rows = conform.by_name(self._data.read(old, files_only_in(old, new)), schema)
+        new_rows = conform.by_name(self._data.read(new, files_only_in(new, old)), schema)
         return keyed_changes(old_rows, new_rows, keys)
 
     def select_sql(self) -> str:
         """A SQL query for the current rows, which any Spark session can run."""
-        state = self.latest()
-        # A few folders are named one by one. Many are matched by one pattern per set of columns,
-        # which keeps the query short but makes Spark log a needless warning.
-        is_many = len(state.parts) > _FOLDERS_NAMED_SINGLY
-        groups = defaultdict(list)
-        for part in state.parts:
-            groups[tuple(part.columns) if is_many else part.folder].append(part)
-        selects = [self._select_parts_sql(state.schema, parts) for parts in groups.values()]
-        return " UNION ALL ".join(selects) or f"SELECT {_columns_sql(state.schema, [])} WHERE false"
+        return self._data.select_sql(self.latest())
 
     def insert(self, rows: DataFrame) -> Version:
         """Append ``rows``, binding their columns by position."""
@@ -153,8 +141,8 @@ class VersionedTable:
     def delete(self, condition: Expression) -> Version:
         """Remove the rows for which ``condition`` is true."""
         base = self.latest()
-        files = _files_of(self._scan_with_file(base).where(as_column(condition)))
-        kept = changes.delete_where(self._scan(base, files), condition)
+        files = _files_of(base, self._data.read_with_file(base).where(as_column(condition)))
+        kept = changes.delete_where(self._data.read(base, files), condition)
         return self._write(base, "delete", {"condition": _text(condition)}, kept, files)
 
     def delete_keys(self, keys: DataFrame) -> Version:
@@ -162,15 +150,16 @@ class VersionedTable:
         base = self.latest()
         with temporary_folder(self.spark, "keys") as folder:
             keys = materialize(keys.distinct(), folder)
-            files = _files_of(self._scan_with_file(base).join(keys, keys.columns, "left_semi"))
-            kept = changes.delete_keys(self._scan(base, files), keys)
+            matched = self._data.read_with_file(base).join(keys, keys.columns, "left_semi")
+            files = _files_of(base, matched)
+            kept = changes.delete_keys(self._data.read(base, files), keys)
             return self._write(base, "delete", {"keys": ", ".join(keys.columns)}, kept, files)
 
     def update(self, condition: Expression, assignments: Assignments) -> Version:
         """Set columns where ``condition`` is true. Every expression sees the row as it was."""
         base = self.latest()
-        files = _files_of(self._scan_with_file(base).where(as_column(condition)))
-        updated = changes.update_where(self._scan(base, files), condition, assignments)
+        files = _files_of(base, self._data.read_with_file(base).where(as_column(condition)))
+        updated = changes.update_where(self._data.read(base, files), condition, assignments)
         parameters = {
             "condition": _text(condition),
             **{f"set {name}": _text(value) for name, value in assignments.items()},
@@ -190,13 +179,13 @@ class VersionedTable:
             base = replace(base, deliveries=base.deliveries | {delivery.feed: delivery.number})
         parameters = {name: _text(value) for name, value in vars(rule).items() if value is not None}
         if not (rule.changes_matches and base.parts):
-            added = changes.inserted_rows(self._scan(base), source, rule)
+            added = changes.inserted_rows(self._data.read(base), source, rule)
             return self._write(base, "merge", parameters, added)
         with temporary_folder(self.spark, "merge") as folder:
             # The source is read three times, and must give the same rows each time.
             source = materialize(source, folder)
             files = self._matched_files(base, source, rule) | _fragments(base)
-            merged = changes.merge(self._scan(base, files), source, rule)
+            merged = changes.merge(self._data.read(base, files), source, rule)
             return self._write(base, "merge", parameters, merged, files)
 
     def restore(self, version: int) -> Version:
@@ -210,9 +199,9 @@ class VersionedTable:
         filters on them skip most files, and changes to neighbouring keys rewrite few.
         """
         base = self.latest()
-        rows = self._scan(base)
+        rows = self._data.read(base)
         if files is None:
-            files = self._files_needed(base)
+            files = self._data.estimate_bytes(base) // TARGET_FILE_BYTES + 1
         if sort_by:
             # A row's place breaks ties, so that even one very frequent value can span many files.
             place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
@@ -229,57 +218,18 @@ class VersionedTable:
         Removing them frees their space and ends time travel to those versions. The table leaves
         that decision, and the removal, to its owner.
         """
-        last_use = {
-            part.folder: number
-            for number in range(self.latest().version + 1)
-            for part in self.version(number).parts
-        }
         oldest_kept = self.version(keep_from).version
-        return [self._folder(name) for name, number in last_use.items() if number < oldest_kept]
-
-    def _folder(self, name: str) -> str:
-        return f"{self.location}/data/{name}"
-
-    def _scan(self, state: Version, files: FileSet | None = None) -> DataFrame:
-        """The rows of ``state``, or of some of its files. Spark skips the others unopened."""
-        if files is None:
-            files = dict.fromkeys(part.folder for part in state.parts)
-        paths = [
-            filesystem.escape_glob(f"{self._folder(folder)}/{name}")
-            for folder, names in files.items()
-            for name in names or [""]
-        ]
-        rows = self.spark.read.schema(state.schema).parquet(*paths)
-        parts = [part for part in state.parts if part.folder in files]
-        return rows.where(_is_live_sql(parts) if paths else "false")
-
-    def _scan_with_file(self, state: Version) -> DataFrame:
-        return self._scan(state).withColumn("_file", F.col("_metadata.file_path"))
-
-    def _select_parts_sql(self, schema: StructType, parts: list[Part]) -> str:
-        folders = ",".join(part.folder for part in parts)
-        pattern = f"{{{folders}}}" if len(parts) > 1 else folders
-        path = filesystem.escape_glob(self._folder("")) + pattern
-        columns = _columns_sql(schema, parts[0].columns)
-        return f"SELECT {columns} FROM parquet.{quote_name(path)} WHERE {_is_live_sql(parts)}"
-
-    def _files_needed(self, state: Version) -> int:
-        size = sum(
-            filesystem.total_bytes(self.spark, self._folder(part.folder))
-            * part.live_files
-            // part.files
-            for part in state.parts
-        )
-        return size // TARGET_FILE_BYTES + 1
+        unused = self._history.last_uses().where(F.col("version") < oldest_kept)
+        return sorted(self._data.path(row.folder) for row in unused.collect())
 
     def _matched_files(self, base: Version, source: DataFrame, rule: Merge) -> FileSet:
         """The files that hold a matched row. The same pass finds rows that are matched twice."""
         keys = as_lookup(changes.source_keys(source, rule)).alias("source")
-        matched = self._scan_with_file(base).alias("target").join(keys, rule.matches())
+        matched = self._data.read_with_file(base).alias("target").join(keys, rule.matches())
         per_file = matched.groupBy("_file").agg(F.max("source.source_rows")).collect()
         if any(most_matches > 1 for _, most_matches in per_file):
             raise AmbiguousMergeError(f"several source rows match one row on {', '.join(rule.on)}")
-        return _file_set(path for path, _ in per_file)
+        return files_to_rewrite(base, (path for path, _ in per_file))
 
     def _write(
         self,
@@ -290,18 +240,7 @@ class VersionedTable:
         replacing: FileSet | None = None,
     ) -> Version:
         """Commit ``base`` with ``rows`` added and the files in ``replacing`` left out."""
-        replacing = replacing or {}
-        name = unique_name()
-        rows.write.parquet(self._folder(name))
-        files = filesystem.count_files(self.spark, self._folder(name), "*.parquet")
-        # Counting needs only Parquet footers. Unlike an accumulator it is exact after retries.
-        changed = self._scan(base, replacing | {name: None})
-        is_new = F.col("_metadata.file_path").contains(f"/{name}/")
-        added, removed = changed.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-        parts = _without(base.parts, replacing)
-        if added:
-            parts.append(Part(name, base.schema.names, added, files, replaced=[]))
-        state = replace(base, parts=parts, num_rows=base.num_rows + added - removed)
+        state = self._data.write(base, rows, replacing or {})
         return self._commit(base, state, operation, parameters)
 
     def _commit(self, base: Version, state: Version, operation: str, parameters: dict) -> Version:
@@ -331,55 +270,12 @@ def _text(value: object) -> str:
     return str(value)
 
 
-def _files_of(rows: DataFrame) -> FileSet:
-    """The files that ``rows`` come from. One name per file reaches the caller, never a row."""
-    return _file_set(row["_file"] for row in rows.select("_file").distinct().collect())
-
-
-def _file_set(paths: Iterable[str]) -> FileSet:
-    files = defaultdict(list)
-    for path in paths:
-        *_, folder, name = path.split("/")
-        files[folder].append(name)
-    return dict(files)
+def _files_of(state: Version, rows: DataFrame) -> FileSet:
+    """The files to rewrite for a change to ``rows``. One name per file is fetched, never a row."""
+    return files_to_rewrite(state, (path for (path,) in rows.select("_file").distinct().collect()))
 
 
 def _fragments(state: Version) -> FileSet:
     """The small folders, once there are many. A merge takes them along, so streams stay tidy."""
     small = [part.folder for part in state.parts if part.rows < _FRAGMENT_ROWS]
     return dict.fromkeys(small) if len(small) > MAX_FRAGMENTS else {}
-
-
-def _without(parts: list[Part], files: FileSet) -> list[Part]:
-    thinned = (
-        replace(part, replaced=part.replaced + names)
-        for part in parts
-        if (names := files.get(part.folder, [])) is not None
-    )
-    return [part for part in thinned if part.live_files]
-
-
-def _files_only_in(state: Version, other: Version) -> FileSet:
-    theirs = {part.folder: part for part in other.parts}
-    files: FileSet = {}
-    for part in state.parts:
-        if part.folder not in theirs:
-            files[part.folder] = None
-        elif names := set(theirs[part.folder].replaced) - set(part.replaced):
-            files[part.folder] = sorted(names)
-    return files
-
-
-def _is_live_sql(parts: list[Part]) -> str:
-    replaced = ", ".join(quote_text(name) for part in parts for name in part.replaced)
-    return f"_metadata.file_name NOT IN ({replaced})" if replaced else "true"
-
-
-def _columns_sql(schema: StructType, stored: list[str]) -> str:
-    """The columns of ``schema``, with typed nulls for those that the files do not have."""
-    return ", ".join(
-        quote_name(field.name)
-        if field.name in stored
-        else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote_name(field.name)}"
-        for field in schema
-    )

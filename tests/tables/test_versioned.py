@@ -86,6 +86,21 @@ def test_a_change_rewrites_only_the_files_with_matching_rows(frame, table, chang
     assert after.get(2) != before[2]
 
 
+def test_a_folder_that_has_lost_most_of_its_files_is_given_up(table):
+    table.delete("k = 1")
+    (part,) = table.delete("k = 2").parts
+    assert (part.rows, part.replaced) == (1, [])
+    assert len(table.obsolete_folders(keep_from=3)) == 1
+    assert_rows(table.read(), (3, None))
+    assert_rows(table.diff(2, 3, ["k"]), ("delete", 2, "b"))
+
+
+def test_reopening_finds_the_newest_of_any_number_of_versions(spark, table):
+    for number in range(2, 11):
+        table.restore(1)
+        assert VersionedTable(spark, table.location).latest().version == number
+
+
 def test_an_ambiguous_merge_changes_nothing(frame, table):
     with pytest.raises(errors.AmbiguousMergeError):
         table.merge(frame(PAIRS, (2, "x"), (2, "x"), (4, "y")), Merge(["k"]))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions import paths, times
 from tarnhouse.functions.expressions import quote_name, quote_text
-from tarnhouse.functions.words import UNICODE_WORD, count_tokens, split_tokens, words
+from tarnhouse.functions.words import (
+    UNICODE_WORD,
+    first_word,
+    last_word,
+    split_tokens,
+    token_words,
+    words,
+)
 
 
 @pytest.fixture
@@ -44,7 +51,16 @@ def test_a_custom_pattern_never_reaches_into_the_next_token(value):
 
 def test_tokens(value):
     assert value(split_tokens(F.lit(" a  b\tc"))) == ["", "a", "", "b\tc"]
-    assert value(count_tokens(F.lit(" a  b\tc"))) == 2
+    assert value(token_words(F.lit(" a  b\tc"))) == ["a", "b"]
+    assert value(token_words(F.lit("9a It's\r\n\t "))) == ["", "it", ""]
+
+
+@pytest.mark.parametrize(
+    ("line", "first", "last"),
+    [("One", "one", "one"), ("9a It's a\nwell-known über", "it", "well"), (" 'no' ", "", "")],
+)
+def test_the_words_at_the_ends_of_a_line(value, line, first, last):
+    assert value(F.array(first_word(F.lit(line)), last_word(F.lit(line)))) == [first, last]
 
 
 @pytest.mark.parametrize(
