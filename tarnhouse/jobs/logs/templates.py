@@ -1,11 +1,12 @@
 """Learn the templates behind log messages, and assign every entry to one.
 
-A message is a row of tokens between spaces. A word with a digit, or a run of such words, is a value
-from the start, which already folds most messages into a few *shapes*. The slots that hold plain
-words, such as a user or a state, are learned from the shapes: where several shapes of a logger
-agree in all but one position, that position is a slot. This repeats until no more slots appear.
+A message is a row of words between spaces, commas and equals signs. Two things are values from the
+start: a run of words with digits, and whatever follows ``key=``. That already folds most messages
+into a few *shapes*. The slots that hold plain words, such as a user or a state, are learned from
+the shapes: where several shapes of a logger agree in all but one word, that word is a slot. This
+repeats until no more slots appear.
 
-Shapes are matched by grouping on a hash of their other tokens, never by comparing them in pairs.
+Shapes are matched by grouping on a hash of their other words, never by comparing them in pairs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +18,20 @@ from tarnhouse.workspace import materialize
 
 SLOT = "<*>"
 
-_WORD_WITH_DIGIT = "[^ 0-9]*+[0-9][^ ]*+"
-_VALUE = f"(?<![^ ]){_WORD_WITH_DIGIT}(?: ++{_WORD_WITH_DIGIT})*+"
-_TOKEN = f"{_VALUE}|[^ ]++"
+_WORD = "[^ ,=]++"
+_GAP = "[ ,=]++"
+
+_WORD_WITH_DIGIT = "[^ ,=0-9]*+[0-9][^ ,=]*+"
+_NUMBERS = f"(?<![^ ,=]){_WORD_WITH_DIGIT}(?:[ ,]++{_WORD_WITH_DIGIT})*+"
+# In a list of settings a value may hold spaces and escapes, and reaches to the next key.
+_SETTING = r"(?<=\w=)(?:(?:[^,=\\]++|\\.)*+(?=,\w+=)|[^ ,=]*+)"
+_VALUE = f"{_SETTING}|{_NUMBERS}"
 
 
 def learn_templates(log_entries: DataFrame, min_variants: int = 4) -> DataFrame:
     """The ``template`` of each ``logger`` and ``shape`` among the entries.
 
-    A position becomes a slot once ``min_variants`` different tokens were seen there, in messages
+    A position becomes a slot once ``min_variants`` different words were seen there, in messages
     that are otherwise the same and that keep at least one fixed word.
     """
     shapes = log_entries.select("logger", _shape().alias("shape")).distinct()
@@ -46,8 +52,11 @@ def assign_templates(log_entries: DataFrame, templates: DataFrame) -> DataFrame:
     learned is its own template. ``template_id`` is a hash, so it is the same in every run.
     """
     template = F.coalesce("template", "shape")
-    tokens = F.regexp_extract_all("message", F.lit(_TOKEN), 0)
-    in_slots = F.zip_with(tokens, F.split(template, " "), lambda got, was: F.when(was == SLOT, got))
+    in_slots = F.zip_with(
+        _find_all("message", f"{_VALUE}|{_WORD}"),
+        _find_all(template, _WORD),
+        lambda given, expected: F.when(expected == SLOT, given),
+    )
     kept = [name for name in log_entries.columns if name != "message"]
     return (
         log_entries.withColumn("shape", _shape())
@@ -79,33 +88,47 @@ def _shape() -> Column:
 
 def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
     """The templates that gain a slot in this pass, each with its ``widened`` form."""
-    # The hashes of all positions are combined by XOR, so leaving one out takes constant time.
-    positions = (
+    known = (
         templates.select("logger", "template")
         .distinct()
-        .withColumn("tokens", F.split("template", " "))
-        .selectExpr(
-            "md5(concat(logger, ' ', template)) AS id",
-            f"size(array_remove(array_remove(tokens, '{SLOT}'), '')) AS fixed",
-            """aggregate(transform(tokens, (token, place) -> xxhash64(place, token)),
-                         xxhash64(logger, size(tokens)), (a, b) -> a ^ b) AS whole""",
-            "tokens",
-        )
-        .selectExpr("id", "fixed", "whole", "posexplode(tokens) AS (place, token)")
-        .where(f"token != '' AND fixed > IF(token = '{SLOT}', 0, 1)")
-        .selectExpr("id", "place", "token", "whole ^ xxhash64(place, token) AS others")
+        .withColumn("id", F.md5(F.concat_ws(" ", "logger", "template")))
+        .withColumn("pieces", _find_all("template", f"{_WORD}|{_GAP}"))
     )
-    varied = positions.groupBy("others", "place").count().where(F.col("count") >= min_variants)
-    new_slots = (
-        positions.where(F.col("token") != SLOT)
-        .join(as_lookup(varied), ["others", "place"])
+    words = _words_in_context(known)
+    varied = words.groupBy("context", "place").count().where(F.col("count") >= min_variants)
+    most_varied = (
+        words.where(F.col("word") != SLOT)
+        .join(as_lookup(varied), ["context", "place"])
         .groupBy("id")
-        .agg(F.expr("max(struct(count, place)).place AS slot"))
+        .agg(F.max(F.struct("count", "place"))["place"].alias("slot"))
     )
-    widened = f"transform(split(template, ' '), (token, n) -> IF(n = slot, '{SLOT}', token))"
+    opened = F.transform(
+        "pieces", lambda piece, place: F.when(place == F.col("slot"), SLOT).otherwise(piece)
+    )
+    return known.join(most_varied, "id").select(
+        "logger", "template", F.array_join(opened, "").alias("widened")
+    )
+
+
+def _words_in_context(templates: DataFrame) -> DataFrame:
+    """Each ``word`` that is or may become a slot, with a hash of all around it as ``context``."""
+    # The hashes of all pieces are combined by XOR, so leaving one out takes constant time.
+    whole = F.aggregate(
+        F.transform("pieces", lambda piece, place: F.xxhash64(place, piece)),
+        F.xxhash64("logger"),
+        lambda combined, one: combined.bitwiseXOR(one),
+    )
+    fixed_words = F.size(F.array_remove(_find_all("template", _WORD), SLOT))
+    word = F.col("word")
     return (
-        templates.selectExpr("logger", "template", "md5(concat(logger, ' ', template)) AS id")
-        .distinct()
-        .join(new_slots, "id")
-        .selectExpr("logger", "template", f"array_join({widened}, ' ') AS widened")
+        templates.select("id", "pieces", whole.alias("whole"), fixed_words.alias("fixed_words"))
+        .select("*", F.posexplode("pieces").alias("place", "word"))
+        .where(word.rlike(_WORD))
+        .where(F.col("fixed_words") > F.when(word == SLOT, 0).otherwise(1))
+        .withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64("place", word)))
+        .select("id", "place", "word", "context")
     )
+
+
+def _find_all(text: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)

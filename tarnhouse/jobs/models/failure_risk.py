@@ -73,6 +73,11 @@ def model_failure_risk(lines: DataFrame, folder: str) -> DataFrame:
     return scored.select(*LINE_KEY, "held_out", "failed", "risk")
 
 
+def apply_model(lines: DataFrame, folder: str) -> DataFrame:
+    """The finished tasks of any event logs, with the risk that the model in ``folder`` sees."""
+    return score(finished_tasks(lines), load_model(folder)).drop("held_out")
+
+
 def task_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and the estimated risk of each task in the collected event logs."""
     lines = log.load_event_lines(spark, data_dir)

@@ -73,6 +73,11 @@ def model_run_times(lines: DataFrame, folder: str) -> DataFrame:
     return predicted.select(*LINE_KEY, "held_out", "run_ms", "predicted_ms")
 
 
+def apply_model(lines: DataFrame, folder: str) -> DataFrame:
+    """The successful tasks of any event logs, with what the model in ``folder`` expects of them."""
+    return predict(successful_tasks(lines), folder).drop("held_out")
+
+
 def task_runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true and the expected run time of each successful task in the collected event logs."""
     return model_run_times(log.load_event_lines(spark, data_dir), new_folder(spark, "run-time"))

@@ -11,7 +11,7 @@ from tarnhouse.operators.ranking import top_k, top_k_per_group
 from tarnhouse.operators.windows import BlockedWindow, block_of
 from tarnhouse.sources.datasets import load, load_for_parsing
 from tarnhouse.sources.text import read_lines, write_lines
-from tarnhouse.workspace import new_folder
+from tarnhouse.workspace import scratch_folder
 
 
 def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +80,14 @@ def top_word_pairs(books: DataFrame, k: int = 100) -> DataFrame:
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the books as text files and report the ten most frequent words in that folder."""
-    folder = new_folder(spark, "books")
+    folder = scratch_folder(spark, "books")
     write_lines(load_books(spark, data_dir), "value", folder)
     return top_words_in_folder(spark, folder)
 
 
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the documents as text files and return the lines that the folder holds."""
-    folder = new_folder(spark, "documents")
+    folder = scratch_folder(spark, "documents")
     write_lines(load(spark, data_dir, "documents"), "text", folder)
     return read_lines(spark, folder)
 

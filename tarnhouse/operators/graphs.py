@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.joins import as_lookup
-from tarnhouse.workspace import materialize, new_folder, temporary_folder
+from tarnhouse.workspace import materialize, scratch_folder, temporary_folder
 
 # Lengths around a cycle double in each pass. They are never reported, but must not overflow.
 _ENDLESS = 2**61
@@ -28,7 +28,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     A shortest path of up to 2n hops is one of exactly n hops followed by one of at most n. So each
     pass doubles the reach, and only the pairs at the current reach need extending.
     """
-    folder = new_folder(edges.sparkSession, "hops")
+    folder = scratch_folder(edges.sparkSession, "hops")
     direct = edges.select("source", "target").where("source != target").distinct()
     known = found = materialize(direct.withColumn("hops", F.lit(1)), f"{folder}/1")
     reach = 1

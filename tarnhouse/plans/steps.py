@@ -2,33 +2,40 @@
 
 import logging
 import tomllib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tarnhouse.errors import StepFailedError
-from tarnhouse.tables import Lakehouse
+from tarnhouse.tables import Lakehouse, Merge
 from tarnhouse.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
-    """A table, such as ``com.staff``, and the query whose result replaces its content."""
+    """A table, such as ``com.staff``, and the query whose result replaces its content.
+
+    A ``versioned`` table keeps what each earlier run left in it. With ``merge_on`` it is versioned
+    too, and the result only updates or adds the rows with its keys, so a run can cover just the
+    latest data.
+    """
 
     target: str
     sql: str
+    versioned: bool = False
+    merge_on: Sequence[str] = ()
 
 
 def load_steps(text: str) -> list[Step]:
-    """Steps from TOML: one ``[[step]]`` section each, with a ``target`` and its ``sql``."""
+    """Steps from TOML: one ``[[step]]`` section each, with the fields of a ``Step``."""
     return [Step(**section) for section in tomllib.loads(text).get("step", [])]
 
 
 def run_steps(
     lake: Lakehouse,
-    steps: Iterable[tuple[str, str]],
+    steps: Iterable[Step | tuple[str, str]],
     parameters: Mapping[str, object] | None = None,
     inputs: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
@@ -37,10 +44,10 @@ def run_steps(
     A query refers to a parameter as ``:name``, to one of ``inputs`` as ``${name}``, and to a table
     as ``${com}.staff``, or plainly as ``com.staff`` in a lakehouse without a prefix.
 
-    The first failure stops the run and names its step, whose table keeps what it held. Every step
-    replaces its table, so a run that stopped can simply be started again.
+    The first failure stops the run and names its step, whose table keeps what it held. No step adds
+    to what it stored before, so a run that stopped can simply be started again.
     """
-    steps = list(steps)
+    steps = [Step(*step) for step in steps]
     if not steps:
         raise ValueError("there are no steps to run")
     lake.create_layers()
@@ -48,22 +55,38 @@ def run_steps(
     try:
         for name, view in views.items():
             inputs[name].createTempView(view)
-        for target, sql in steps:
-            for name, view in views.items():
-                sql = sql.replace(f"${{{name}}}", view)
-            saved = _run_step(lake, Step(target, sql), parameters)
+        for step in steps:
+            saved = _run_step(lake, step, views, parameters)
         return saved
     finally:
         for view in views.values():
             lake.spark.catalog.dropTempView(view)
 
 
-def _run_step(lake: Lakehouse, step: Step, parameters: Mapping[str, object] | None) -> DataFrame:
+def _run_step(
+    lake: Lakehouse, step: Step, views: Mapping[str, str], parameters: Mapping[str, object] | None
+) -> DataFrame:
     log.info("refreshing %s", step.target)
+    # As a subquery the text can only be a query; Spark would run a command at once.
+    query = f"SELECT * FROM (\n{step.sql.strip().removesuffix(';')}\n)"
+    for name, view in views.items():
+        query = query.replace(f"${{{name}}}", view)
     try:
         lake.recover(step.target)
-        # As a subquery the text can only be a query; Spark would run a command at once.
-        query = f"SELECT * FROM (\n{step.sql.strip().removesuffix(';')}\n)"
-        return lake.save(step.target, lake.sql(query, parameters))
+        return _store(lake, step, lake.sql(query, parameters))
     except Exception as error:
         raise StepFailedError(step.target, error) from error
+
+
+def _store(lake: Lakehouse, step: Step, rows: DataFrame) -> DataFrame:
+    if not (step.versioned or step.merge_on):
+        return lake.save(step.target, rows)
+    if lake.has_table(step.target):
+        table = lake.versioned_table(step.target)
+    else:
+        table = lake.create_versioned_table(step.target, rows.schema)
+    if step.merge_on:
+        table.merge(rows, Merge(step.merge_on, match_nulls=True))
+    else:
+        table.overwrite(rows)
+    return lake.read(step.target)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tarnhouse.sources import filesystem
+
 DEFAULT_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -16,8 +18,28 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Stored data grows several times over in a shuffle, and a partition should still fit in memory.
+STORED_BYTES_PER_PARTITION = 128 * 1024 * 1024
+MOST_PARTITIONS = 200_000
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its sizing come from ``spark-submit``."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, *paths: str) -> None:
+    """Let shuffles start with enough partitions for the data in ``paths``.
+
+    Adaptive execution merges those that turn out small, but it never adds any to an aggregation.
+    A number that the session already has is kept.
+    """
+    if spark.conf.get(INITIAL_PARTITIONS_SETTING, None) is not None:
+        return
+    present = (path for path in paths if filesystem.exists(spark, path))
+    needed = sum(filesystem.total_bytes(spark, p) for p in present) // STORED_BYTES_PER_PARTITION
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, min(needed, MOST_PARTITIONS))

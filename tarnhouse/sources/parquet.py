@@ -40,8 +40,13 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
 def refuse_own_input(rows: DataFrame, folder: str) -> None:
     """Fail if ``rows`` is read from ``folder``: Spark clears a target before it reads its input."""
     for path in _input_paths(rows):
-        if filesystem.overlap(rows.sparkSession, path, folder):
-            raise OverwritesInputError(f"replacing {folder} would destroy the input in {path}")
+        refuse_overlap(rows.sparkSession, path, folder)
+
+
+def refuse_overlap(spark: SparkSession, source: str, folder: str) -> None:
+    """Fail if replacing ``folder`` would remove anything in ``source``, or add to it."""
+    if filesystem.overlap(spark, source, folder):
+        raise OverwritesInputError(f"replacing {folder} would destroy the input in {source}")
 
 
 def _input_paths(rows: DataFrame) -> Iterator[str]:

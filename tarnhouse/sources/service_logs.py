@@ -45,10 +45,18 @@ def read_service_log_folder(
     """The lines of a folder of log files in one layout, in the shape of the collected lines."""
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; choose from {', '.join(LAYOUTS)}")
-    app_id = F.nullif(F.regexp_extract("file_path", r"application_\d+_\d+", 0), F.lit(""))
-    return read_numbered_lines(spark, folder).withColumns(
-        {"host": F.lit(host).cast("string"), "layout": F.lit(layout), "app_id": app_id}
+    return _read_files(spark, folder, F.lit(host).cast("string"), F.lit(layout))
+
+
+def read_host_log_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of log files in any of the layouts, which lie in one subfolder per host."""
+    # A thread's name may hold a colon and then passes for a logger, so that layout is tried first.
+    layout = (
+        F.when(F.col("line").rlike(_header_pattern("hive", LEVELS)), "hive")
+        .when(F.col("line").rlike(_header_pattern("hadoop", LEVELS)), "hadoop")
+        .otherwise("spark")
     )
+    return _read_files(spark, folder, F.substring_index("file_path", "/", 1), layout)
 
 
 def parse_lines(lines: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
@@ -106,13 +114,16 @@ def _leading_short_time(text: Column) -> Column:
 
 def _header(levels: Sequence[str]) -> Column:
     """Everything before an entry's message; empty or null for any other line."""
-    level = "|".join(levels)
-    return F.coalesce(
-        *(
-            F.when(
-                F.col("layout") == layout,
-                F.regexp_extract("line", f"^{time} +(?:{level}) {thread}[^ :]+: ", 0),
-            )
-            for layout, (time, thread) in LAYOUTS.items()
-        )
-    )
+    headers = {name: F.regexp_extract("line", _header_pattern(name, levels), 0) for name in LAYOUTS}
+    return F.coalesce(*(F.when(F.col("layout") == name, text) for name, text in headers.items()))
+
+
+def _header_pattern(layout: str, levels: Sequence[str]) -> str:
+    time, thread = LAYOUTS[layout]
+    return f"^{time} +(?:{'|'.join(levels)}) {thread}[^ :]+: "
+
+
+def _read_files(spark: SparkSession, folder: str, host: Column, layout: Column) -> DataFrame:
+    app_id = F.nullif(F.regexp_extract("file_path", r"application_\d+_\d+", 0), F.lit(""))
+    lines = read_numbered_lines(spark, folder)
+    return lines.withColumns({"host": host, "layout": layout, "app_id": app_id})

@@ -11,7 +11,7 @@ from tarnhouse.functions.expressions import quote_name
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import SCHEMAS, load
 from tarnhouse.tables import Delivery
-from tarnhouse.workspace import new_folder, unique_name
+from tarnhouse.workspace import scratch_folder, unique_name
 
 POLL_INTERVAL = "10 seconds"
 
@@ -102,6 +102,6 @@ class Replay:
 
 def replay(spark: SparkSession, data_dir: str, job: StreamJob, order: str = "arrived_at") -> Replay:
     """Replay the whole of the job's dataset from a data folder."""
-    run = Replay(spark, job, new_folder(spark, "replay"))
+    run = Replay(spark, job, scratch_folder(spark, "replay"))
     run.deliver(load(spark, data_dir, job.dataset), order)
     return run

@@ -168,6 +168,13 @@ class Lakehouse:
             return table
         return ParquetTable(self.spark, self.catalog_name(name))
 
+    def versioned_table(self, name: str) -> VersionedTable:
+        """Open a table that must be versioned."""
+        table = self.table(name)
+        if not isinstance(table, VersionedTable):
+            raise CatalogError(f"{name} is not a versioned table")
+        return table
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table, whatever its format."""
         with _catalog_refusals():

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tarnhouse.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a temporary one only in local mode."""
@@ -30,6 +33,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return filesystem.qualified(spark, f"{shared_folder(spark)}/{label}-{unique_name()}")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A ``new_folder`` for rows that are only needed until a job's result has been read."""
+    folder = new_folder(spark, label)
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
 def unique_name() -> str:
     """A random name that is valid both for a folder and inside a SQL identifier."""
     return uuid.uuid4().hex[-12:]
@@ -41,7 +51,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     This cuts the lineage, and it gives the planner real sizes where it had estimates.
     """
     spark = rows.sparkSession
-    folder = folder or new_folder(spark, "rows")
+    folder = folder or scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
@@ -53,5 +63,25 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = filesystem.resolve(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def removing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove each ``scratch_folder`` that the block made when it ends. Read results before that.
+
+    A job cannot do this itself, because its result is lazy and still refers to those folders.
+    """
+    made: list[str] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = filesystem.resolve(spark, own_folder)
+    file_system.delete(path, True)

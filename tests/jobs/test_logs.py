@@ -1,5 +1,7 @@
 """The log messages here are made up for the tests."""
 
+import re
+
 from tarnhouse.jobs.logs.chargeback import application_summaries
 from tarnhouse.jobs.logs.definitions import ENTRIES
 from tarnhouse.jobs.logs.templates import SLOT, assign_templates, learn_templates, mine_templates
@@ -33,12 +35,28 @@ def test_slots_are_learned_for_words_as_well_as_numbers(frame):
     assert_rows(unseen.select("template", "parameters"), ("took <*> <*>", ["5ms 6ms", SLOT]))
 
 
+def test_settings_keep_their_keys_and_lists_of_numbers_are_one_value(frame):
+    messages = frame(
+        MESSAGES,
+        ("a", r"id=7,name=daily\, full load,user=ann"),
+        ("a", "id=N/A,name=,user=bo"),
+        ("b", "lost 1, 2, 3, state=NEW again"),
+    )
+    assert_rows(
+        assign_templates(messages, learn_templates(messages)).select("template", "parameters"),
+        ("id=<*>,name=<*>,user=<*>", ["7", r"daily\, full load", "ann"]),
+        ("id=<*>,name=<*>,user=<*>", ["N/A", "", "bo"]),
+        ("lost <*>, state=<*> again", ["1, 2, 3", "NEW"]),
+    )
+
+
 def test_every_message_can_be_rebuilt_from_few_templates(spark, data_dir):
     mined = mine_templates(load_service_lines(spark, data_dir)).collect()
 
     def rebuilt(row):
         values = iter(row.parameters)
-        return " ".join(next(values) if word == SLOT else word for word in row.template.split(" "))
+        pieces = re.split("([ ,=])", row.template)
+        return "".join(next(values) if piece == SLOT else piece for piece in pieces)
 
     evenly_spaced = "trim(regexp_replace(message, ' +', ' ', 'g'))"
     sql = f"WITH {ENTRIES} SELECT file_path, line_no, {evenly_spaced} FROM log_entries"

@@ -2,7 +2,7 @@ import pytest
 
 from tarnhouse.errors import StepFailedError
 from tarnhouse.plans.order_ranking import rank_customers
-from tarnhouse.plans.steps import run_steps
+from tarnhouse.plans.steps import Step, load_steps, run_steps
 from tests.comparison import assert_rows
 
 STEPS = [
@@ -39,6 +39,29 @@ def test_a_step_may_read_its_own_target(lake):
     assert_rows(run_steps(lake, steps), (2,))
 
 
+def test_a_versioned_step_keeps_what_earlier_runs_stored(lake):
+    for number in (1, 2):
+        run_steps(lake, [Step("cur.t", "SELECT :n AS n", versioned=True)], {"n": number})
+    assert_rows(lake.read("cur.t"), (2,))
+    assert_rows(lake.versioned_table("cur.t").read(1), (1,))
+
+
+def test_a_merging_step_keeps_other_keys_and_can_be_repeated(lake, frame):
+    steps = load_steps('[[step]]\ntarget = "cur.t"\nsql = "FROM ${given}"\nmerge_on = ["k"]')
+    first = frame("k int, v string", (1, "a"), (2, "b"))
+    second = frame("k int, v string", (2, "c"), (None, "d"))
+    for given in (first, second, second):
+        stored = run_steps(lake, steps, inputs={"given": given})
+    assert_rows(stored, (1, "a"), (2, "c"), (None, "d"))
+
+
+def test_a_step_cannot_merge_into_a_plain_table(lake):
+    steps = [Step("cur.t", "SELECT 1 AS k"), Step("cur.t", "SELECT 2 AS k", merge_on=["k"])]
+    with pytest.raises(StepFailedError, match="not a versioned table"):
+        run_steps(lake, steps)
+    assert_rows(lake.read("cur.t"), (1,))
+
+
 def test_orders_without_a_customer_or_nation_are_quarantined(lake, frame):
     orders = [(1, 1, 5.0), (2, 2, 9.0), (3, 3, 1.0), (4, 4, 1.0), (5, None, 1.0)]
     inputs = {

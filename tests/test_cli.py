@@ -28,6 +28,30 @@ def test_run_saves_the_result_of_a_job(spark, tarnhouse, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
+def test_no_output_may_replace_the_input(tarnhouse, frame, tmp_path):
+    books, logs = tmp_path / "book_lines.parquet", tmp_path / "logs"
+    frame(SCHEMAS["book_lines"], (1, 1, "so")).write.parquet(str(books))
+    logs.mkdir()
+    (logs / "app-1").write_text("{}")
+    for arguments in (
+        ("run", "word_frequency", tmp_path, "--output", tmp_path),
+        ("scan-events", logs, logs),
+        ("scan-logs", logs, "spark", tmp_path),
+    ):
+        assert "would destroy the input" in tarnhouse(*arguments, status=1)
+    assert books.exists() and (logs / "app-1").exists()
+
+
+def test_a_missing_input_is_reported_plainly(tarnhouse, tmp_path):
+    assert "Path does not exist" in tarnhouse("words", tmp_path / "nothing", status=1)
+
+
+@pytest.mark.parametrize(("model", "column"), [("run-time", "predicted"), ("failure-risk", "risk")])
+def test_a_trained_model_scores_other_logs(tarnhouse, data_root, data_dir, tmp_path, model, column):
+    tarnhouse("train", model, data_dir, tmp_path)
+    assert column in tarnhouse("score", model, f"{data_root}/sf0.001", tmp_path)
+
+
 def test_words(tarnhouse, tmp_path):
     (tmp_path / "book.txt").write_text("Über b, über B\n\nüber a")
     assert "|b|2||a|1|" in tarnhouse("words", tmp_path)
@@ -70,6 +94,8 @@ def test_changing_a_versioned_table(tarnhouse, frame, tmp_path):
     assert "3 rows in 1 files" in tarnhouse("compact", folder, "--files", 1, "--sort-by", "k")
     assert_rows(table.read(), (1, 10), (2, 21), (3, 30))
     assert "|2|20|" in tarnhouse("show", folder, "--timestamp", table.version(2).committed_at)
+    assert "|delete|1|10|" in tarnhouse("diff", folder, 1, 2, "--on", "k")
+    assert "now 4 rows" in tarnhouse("append", folder, source)
 
 
 def test_log_folders(spark, tarnhouse, tmp_path):

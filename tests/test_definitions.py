@@ -6,7 +6,7 @@ from importlib import import_module
 
 import pytest
 
-from tarnhouse.cli import JOBS
+from tarnhouse.cli.jobs import JOBS
 from tests.awkward_data import write_data_folder
 from tests.comparison import assert_matches_sql, physical_plan
 

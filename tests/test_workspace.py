@@ -20,6 +20,15 @@ def test_a_temporary_folder_is_removed_even_after_a_failure(spark):
     assert not filesystem.exists(spark, folder)
 
 
+def test_only_the_scratch_folders_of_a_block_are_removed(spark):
+    earlier = workspace.materialize(spark.range(1))
+    with workspace.removing_scratch(spark):
+        scratch = workspace.materialize(spark.range(2))
+        saved = workspace.materialize(scratch, workspace.new_folder(spark, "result"))
+    assert not any(filesystem.exists(spark, uri) for uri in scratch.inputFiles())
+    assert (earlier.count(), saved.count()) == (1, 2)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TarnhouseError, match="spark.checkpoint.dir"):
