@@ -34,6 +34,15 @@ _OUTPUT = Argument("output", "the Parquet folder to replace")
 _OPTIONAL_OUTPUT = Argument("--output", "a Parquet folder to replace with the result")
 _MODEL = Argument("model", "what is predicted for each task", choices=TRAINERS)
 
+_FILES_OF_DATASETS = """\
+book_lines                    one text file per book
+employee_lines                the files of the delimited staff export
+event_log_lines               a spark.eventLog.dir
+service_log_lines             daemon and container logs, in one subfolder per host
+audit_log_lines               the file system's audit logs
+file_listing, mirror_listing  the saved output of hdfs dfs -ls -R
+"""
+
 commands = Commands()
 
 
@@ -53,7 +62,7 @@ def run(spark: SparkSession, job: str, data_dir: str, output: str | None = None)
     Argument("dataset", "one of those below", choices=READERS, metavar="dataset"),
     Argument("folder", "the files to read"),
     _DATA_DIR,
-    epilog="\n".join(f"{name}: {read.__doc__.splitlines()[0]}" for name, read in READERS.items()),
+    epilog=_FILES_OF_DATASETS,
 )
 def land(spark: SparkSession, dataset: str, folder: str, data_dir: str) -> DataFrame:
     """Turn a folder of logs, books or listings into a dataset that the jobs can read."""

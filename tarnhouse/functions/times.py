@@ -8,6 +8,7 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_LAST_MS = 2**63 // 1_000
 
 
 def utc(text: str) -> Column:
@@ -21,8 +22,8 @@ def millis(amount: int) -> Column:
 
 
 def from_epoch_ms(epoch_ms: Column) -> Column:
-    """The time that lies ``epoch_ms`` milliseconds after the start of 1970."""
-    return F.expr(_EPOCH) + epoch_ms * millis(1)
+    """The time ``epoch_ms`` milliseconds after the start of 1970; null if that is out of range."""
+    return F.when(epoch_ms.between(-_LAST_MS, _LAST_MS), F.expr(_EPOCH) + epoch_ms * millis(1))
 
 
 def to_epoch_ms(time: Column) -> Column:

@@ -18,17 +18,38 @@ from tarnhouse.jobs.lineage.tables import TABLE_NAME
 ALL_COLUMNS = "*"
 
 _LITERAL_OR_COMMENT = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|--[^\n]*|/\*.*?\*/"""
-_TARGET = rf"(?:^| )(?:insert|merge|create) (?:[a-z]+ )*?({TABLE_NAME}) "
-_INSERT_COLUMNS = rf"insert (?:[a-z]+ )*{TABLE_NAME} (?:partition \S+ )?\{{(\S+)\}} "
+_GROUP_WITHOUT_NAMES = r"\([^a-z_()]*+\)"
+
+# The patterns below apply to flat texts, such as:
+#   insert into cur.t {~id~;~net~} select o.id , round {~price~;~2~} as net from raw.orders o
+
+# The table that is filled, and the list of columns that an insert may give after it.
+_TARGET = rf"(?:^| )(?:insert|merge|create) (?:[a-z]+ )*+({TABLE_NAME}) "
+_INSERT_COLUMNS = rf"insert (?:[a-z]+ )*+{TABLE_NAME} (?:partition \S+ )?\{{(\S+)\}} "
+
+# The parts of a query. A relation comes with its alias, if it has one.
 _AFTER_RELATIONS = "where|group|having|order|sort|cluster|distribute|limit|window|lateral"
 _JOIN_WORDS = "on|using|join|inner|left|right|full|cross|natural|semi|anti"
+_NAMED_QUERY = r"(?:with|,) (\w+ as query_\d+)"
+_ONLY_A_SUBQUERY = r"^(?!.*\bselect ).*\b(query_\d+)$"
+_SELECT_LIST = r"\bselect (?:distinct |all )?(.*?)(?: from |$)"
+_FROM_CLAUSE = f"( from .*?)(?: (?:{_AFTER_RELATIONS}) |$)"
 _RELATION = rf"(?:from|join|,) ([\w.]+(?: (?:as )?(?!(?:{_JOIN_WORDS})\b)\w+)?)"
-_ALIAS = r"(?:(?:^| )as |(?<=\}| end) |(?<=^[\w.]{1,256}) )(?!end$)(\w+)$"
+
+# The parts of one selected item. An alias follows "as", a group, "end" or a lone column. A column
+# is any other name that is not a keyword, the type in a cast, or a function before its group.
 _KEYWORDS = (
     "all|and|as|asc|between|by|case|current_date|current_timestamp|desc|distinct|div|else|end|"
     "false|from|in|interval|is|like|not|null|or|order|over|partition|rlike|then|true|when"
 )
-_COLUMN = rf"(?<![\w.])(?<!~as~)(?!(?:{_KEYWORDS})\b)[a-z_][\w.]*+(?![ ~]\{{)"
+_STAR = r"^(?:[\w.]+\.)?\*$"
+_ALIAS = r"(?:(?:^| )as |(?<=\}| end) |^[\w.]++ )(?!end$)(\w+)$"
+_COLUMN = rf"(?<![\w.])(?<!~as~)(?!(?:{_KEYWORDS})\b)([a-z_][\w.]*+)(?![ ~]\{{)"
+
+# The parts of a merge.
+_MERGE_ACTION = " then ((?:update|insert) .*?)(?= when (?:not )?matched |$)"
+_ASSIGNMENT = r"(?:\w+\.)?(\w+) ?= ?([^,]*[^, ])"
+
 _FLATTENED = "struct<text string, blocks array<struct<target string, columns string, body string>>>"
 
 
@@ -38,7 +59,7 @@ def column_flows(statements: DataFrame) -> DataFrame:
     ``*`` on both sides says that all columns pass under their own names. A null ``target_column``
     says only that the source has such a column, as a join condition shows.
     """
-    uses = _column_uses(_select_blocks(statements))
+    uses = _column_uses(_select_blocks(_plain_texts(statements)))
     operand = F.col("operand")
     qualifier = F.regexp_extract(operand, r"^(.*)\.", 1)
     relation = F.substring_index("relation", " ", 1)
@@ -56,23 +77,31 @@ def column_flows(statements: DataFrame) -> DataFrame:
     )
 
 
-def _select_blocks(statements: DataFrame) -> DataFrame:
-    """One row per flat query: its ``statement``, ``target``, declared ``columns`` and ``body``."""
+def _plain_texts(statements: DataFrame) -> DataFrame:
+    """Each different ``text`` that filled a table: lower case, evenly spaced, without literals."""
     bare = F.regexp_replace(F.lower("sql_text"), _LITERAL_OR_COMMENT, " ")
-    spaced = F.regexp_replace(F.translate(bare, ";`", " "), "[(),]", " $0 ")
+    # Sealing these at once keeps a long list of values from being taken apart row by row.
+    sealed = F.regexp_replace(bare, _GROUP_WITHOUT_NAMES, " {~} ")
+    spaced = F.regexp_replace(F.replace(sealed, F.lit("`")), "[(),]", " $0 ")
     texts = (
-        statements.where("status = 'FINISHED'")
-        .select(computed_once(F.trim(F.regexp_replace(spaced, r"\s+", " "))).alias("text"))
+        statements.where("status = 'FINISHED' AND sql_text RLIKE '(?i)insert|merge|create'")
+        .select(computed_once(F.trim(F.regexp_replace(spaced, r"[\s;]+", " "))).alias("text"))
         .where(F.col("text").rlike("^(?:insert|merge|create|with) "))
         .distinct()
     )
+    # Adaptive execution sizes tasks by their bytes, which gives too few for such costly rows.
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _select_blocks(texts: DataFrame) -> DataFrame:
+    """One row per flat query: its ``statement``, ``target``, declared ``columns`` and ``body``."""
     flat = texts.select(F.md5("text").alias("statement"), F.inline(F.array(_flatten("text"))))
     target = F.regexp_extract("text", _TARGET, 1)
     own = F.when(F.col("text").startswith("merge "), _merge_blocks(target)).otherwise(
         F.array(_block(target, F.col("text"), F.regexp_extract("text", _INSERT_COLUMNS, 1)))
     )
     named_queries = F.transform(
-        _find_all(F.concat_ws(" ", "text", "blocks.body"), r"(?:with|,) (\w+ as query_\d+)"),
+        _find_all(F.concat_ws(" ", "text", "blocks.body"), _NAMED_QUERY),
         lambda pair: _block(F.substring_index(pair, " ", 1), F.substring_index(pair, " ", -1)),
     )
     blocks = F.concat(own, named_queries, "blocks")
@@ -105,7 +134,7 @@ def _merge_blocks(target: Column) -> Column:
         assignments = F.regexp_extract(action, "^update set (.*)", 1)
         values = F.translate(F.regexp_extract(action, r" values \{(.*)\}", 1), ";", ",")
         items = F.concat(
-            F.regexp_replace(assignments, r"(?:\w+\.)?(\w+) ?= ?([^,]*[^, ])", "$2 as $1"),
+            F.regexp_replace(assignments, _ASSIGNMENT, "$2 as $1"),
             F.regexp_replace(values, "^~|~?(,)~?|~$", " $1 "),
         )
         body = F.when(action.endswith(" *"), F.concat(F.lit("select * from "), source)).otherwise(
@@ -113,46 +142,49 @@ def _merge_blocks(target: Column) -> Column:
         )
         return _block(target, body, F.regexp_extract(action, r"^insert \{(\S+)\}", 1))
 
-    actions = _find_all("text", " then ((?:update|insert) .*?)(?= when (?:not )?matched |$)")
-    return F.transform(actions, as_block)
+    return F.transform(_find_all("text", _MERGE_ACTION), as_block)
 
 
 def _column_uses(blocks: DataFrame) -> DataFrame:
     """One row per ``operand`` in a block, with its ``target_column`` and the ``relations``."""
-    body = F.regexp_replace("body", r"^(?!.*\bselect ).*\b(query_\d+)$", "select * from $1")
+    body = F.regexp_replace("body", _ONLY_A_SUBQUERY, "select * from $1")
     # Rows after "except" only remove others. A union takes its names from its first branch.
     branches = F.split(F.regexp_replace(body, " except .*", ""), " (?:union|intersect) ")
     names = F.when(F.col("columns") != "", _find_all("columns", r"(\w+)")).otherwise(
-        F.transform(_items(branches[0]), _output_name)
+        F.transform(_items(F.col("branches")[0]), _output_name)
+    )
+    queries = blocks.withColumn("branches", computed_once(branches)).select(
+        "statement", "target", names.alias("names"), F.explode("branches").alias("query")
     )
-    split = blocks.select("statement", "target", names.alias("names"), F.explode(branches))
-    sources = F.regexp_extract("col", f"( from .*?)(?: (?:{_AFTER_RELATIONS}) |$)", 1)
 
     def use(item: Column, position: Column) -> Column:
-        is_star = item.rlike(r"^(?:[\w.]+\.)?\*$")
-        columns = _find_all(F.regexp_replace(item, _ALIAS, ""), f"({_COLUMN})")
+        is_star = item.rlike(_STAR)
+        without_alias = F.left(item, F.length(item) - F.length(F.regexp_extract(item, _ALIAS, 1)))
+        columns = _find_all(without_alias, _COLUMN)
         return F.struct(
             F.when(is_star, ALL_COLUMNS).otherwise(F.get("names", position)).alias("target_column"),
             F.when(is_star, F.array(item)).otherwise(columns).alias("operands"),
         )
 
     mentions = F.struct(
-        F.lit(None).alias("target_column"), _find_all("col", r"(\w+\.\w+)").alias("operands")
+        F.lit(None).alias("target_column"), _find_all("query", r"\b(\w++\.\w+)").alias("operands")
+    )
+    relations = _find_all(F.regexp_extract("query", _FROM_CLAUSE, 1), _RELATION)
+    uses = F.array_append(F.transform(_items(F.col("query")), use), mentions)
+    return (
+        queries.withColumn("relations", computed_once(relations))
+        .select("statement", "target", "relations", F.inline(uses))
+        .withColumn("operand", F.explode("operands"))
     )
-    return split.select(
-        "statement",
-        "target",
-        _find_all(sources, _RELATION).alias("relations"),
-        F.inline(F.concat(F.transform(_items(F.col("col")), use), F.array(mentions))),
-    ).withColumn("operand", F.explode("operands"))
 
 
 def _items(query: Column) -> Column:
-    select_list = F.regexp_extract(query, r"\bselect (?:distinct |all )?(.*?)(?: from |$)", 1)
-    return F.split(F.trim(select_list), " *, *")
+    """The expressions that a query selects, each with its alias."""
+    return F.split(F.trim(F.regexp_extract(query, _SELECT_LIST, 1)), " *, *")
 
 
 def _output_name(item: Column, position: Column) -> Column:
+    """An item's alias, or else the column that it is, or else a name made of its position."""
     plain = F.regexp_extract(item, r"^(?:\w+\.)*(\w+)$", 1)
     given = F.nullif(F.concat(F.regexp_extract(item, _ALIAS, 1), plain), F.lit(""))
     return F.coalesce(given, F.concat(F.lit("_c"), position))

@@ -6,7 +6,12 @@ from tarnhouse.jobs.storage.access import (
     denied_access,
     unread_data,
 )
-from tarnhouse.jobs.storage.inventory import directory_usage, file_inventory, small_file_report
+from tarnhouse.jobs.storage.inventory import (
+    directory_usage,
+    file_inventory,
+    replication_gaps,
+    small_file_report,
+)
 from tarnhouse.jobs.storage.mirrors import mirror_drift, mirror_sync_plan
 
 __all__ = [
@@ -17,6 +22,7 @@ __all__ = [
     "file_inventory",
     "mirror_drift",
     "mirror_sync_plan",
+    "replication_gaps",
     "small_file_report",
     "unread_data",
 ]

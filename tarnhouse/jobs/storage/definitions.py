@@ -35,6 +35,14 @@ SELECT directory, count(*) AS files, sum(size_bytes)::BIGINT AS bytes,
 FROM source_files GROUP BY directory
 """
 
+REPLICATION_GAPS = f"""
+WITH {FILES}
+SELECT directory, count(*) AS files,
+       sum(if(replication <= 1, size_bytes, 0))::BIGINT AS single_copy_bytes,
+       sum(size_bytes * (3 - replication))::BIGINT AS bytes_to_copy
+FROM source_files WHERE replication < 3 AND size_bytes > 0 GROUP BY directory
+"""
+
 DIRECTORY_USAGE = """
 WITH beneath AS (
     SELECT *, unnest(list_distinct(

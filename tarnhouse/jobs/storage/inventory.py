@@ -10,6 +10,7 @@ from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import load
 
 BLOCK_BYTES = 128 * 1024 * 1024
+REPLICATION = 3
 
 
 def listed_files(listing: DataFrame) -> DataFrame:
@@ -91,6 +92,24 @@ def find_small_files(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     )
 
 
+def find_replication_gaps(listing: DataFrame, replication: int = REPLICATION) -> DataFrame:
+    """The directories with files that have fewer than ``replication`` copies, and the cure's cost.
+
+    ``single_copy_bytes`` would be lost with one disk. Empty files have no blocks to lose.
+    """
+    size, copies = F.col("size_bytes"), F.col("replication")
+    return (
+        listed_files(listing)
+        .where((copies < replication) & (size > 0))
+        .groupBy("directory")
+        .agg(
+            F.count("*").alias("files"),
+            sum_or_zero(F.when(copies <= 1, size)).alias("single_copy_bytes"),
+            F.sum(size * (replication - copies)).alias("bytes_to_copy"),
+        )
+    )
+
+
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes in each directory of the cluster, with those of its jar files."""
     return inventory_of_listing(load(spark, data_dir, "file_listing"))
@@ -104,3 +123,8 @@ def directory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directories of the cluster that compaction would help."""
     return find_small_files(load(spark, data_dir, "file_listing"))
+
+
+def replication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directories of the cluster whose files are kept in fewer than three copies."""
+    return find_replication_gaps(load(spark, data_dir, "file_listing"))

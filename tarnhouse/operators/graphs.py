@@ -21,6 +21,9 @@ _ENDLESS = 2**61
 
 _NODES_PER_BLOCK = 50_000
 
+# A pass may make this many bounds for each core of the cluster, if that saves later passes.
+BOUNDS_PER_CORE = 1_000_000
+
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Every ``source`` and each other ``target`` it reaches, with the least number of ``hops``.
@@ -57,9 +60,10 @@ def longest_paths(
     join two of them. Nodes on a cycle, or fed from one, have no longest path and get nulls.
 
     The state is a set of bounds, "node is at least source plus length", in which a null source
-    stands for zero. A node with no source left is settled. Each pass substitutes all nodes with at
-    most one source into the bounds that mention them. That settles the front of the graph and
-    halves every chain behind it, while the state stays proportional to nodes plus edges.
+    stands for zero. A node with no source left is settled. Each pass replaces sources by their own
+    bounds, which settles the front of the graph and halves the paths behind it. That multiplies
+    the bounds, so a source that itself waits for more nodes than a pass has room for is left for
+    later. Plain chains are halved however large the graph is.
 
     ``neighbourhood`` is an expression of ``node`` that names groups of bounded size within which
     most edges stay. Each pass then also follows the paths inside such a group to their end.
@@ -67,61 +71,45 @@ def longest_paths(
     spark = nodes.sparkSession
     own = nodes.select("node", *(F.col(name).cast("bigint") for name in weights))
     fed = edges.select("source", F.col("target").alias("node")).join(own, "node")
-    bounds = fed.unionByName(own, allowMissingColumns=True).withColumn("advanced", F.lit(True))
+    bounds = fed.unionByName(own, allowMissingColumns=True)
+    cores = spark.sparkContext.defaultParallelism
     block = None
     if neighbourhood is not None:
-        blocks = max(nodes.count() // _NODES_PER_BLOCK, spark.sparkContext.defaultParallelism)
+        blocks = max(nodes.count() // _NODES_PER_BLOCK, cores)
         block = F.pmod(F.xxhash64(neighbourhood), F.lit(blocks))
     with temporary_folder(spark, "bounds") as folder:
+        unsettled_before = None
         for number in count():
             if block is not None:
                 bounds = _settle_within(block, bounds, weights)
             bounds = materialize(bounds, f"{folder}/{number}")
-            # Once no bound mentions a settled node, whatever still has a source waits on a cycle.
-            advanced, waiting = bounds.selectExpr("bool_or(advanced)", "count(source)").first()
-            if not (advanced and waiting):
+            waiting = bounds.where("source IS NOT NULL")
+            unsettled, open_bounds = waiting.agg(F.count_distinct("node"), F.count("*")).first()
+            # Every pass settles some node, until all that are left wait on a cycle.
+            if unsettled in (0, unsettled_before):
                 break
-            bounds = _substitute(bounds, weights)
+            unsettled_before = unsettled
+            bounds = _substitute(bounds, weights, max(cores * BOUNDS_PER_CORE // open_bounds, 1))
         lengths = (F.when(F.count("source") == 0, F.max(name)).alias(name) for name in weights)
         return materialize(bounds.groupBy("node").agg(*lengths))
 
 
-def _substitute(bounds: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """One pass of ``longest_paths``. ``advanced`` marks the bounds that met a settled node."""
-
-    def each(formula: str) -> str:
-        return ", ".join(f"{formula.format(w=name)} AS {name}" for name in weights)
-
-    # Such a node is at least ``alone``, and at least ``fed`` more than ``next`` if there is one.
-    simple = (
-        bounds.groupBy("node")
-        .agg(
-            F.count("source").alias("sources"),
-            F.max("source").alias("next"),
-            F.expr(f"struct({each('max({w}) FILTER (WHERE source IS NOT NULL)')}) AS fed"),
-            F.expr(f"struct({each('max({w}) FILTER (WHERE source IS NULL)')}) AS alone"),
-        )
-        .where("sources <= 1")
-        .withColumnRenamed("node", "source")
+def _substitute(bounds: DataFrame, weights: Sequence[str], most_sources: int) -> DataFrame:
+    """Replace each source that has at most ``most_sources`` of its own by all its bounds."""
+    waiting = bounds.where("source IS NOT NULL")
+    too_wide = waiting.groupBy("node").count().where(F.col("count") > most_sources)
+    earlier = bounds.join(as_lookup(too_wide), "node", "left_anti").select(
+        F.struct("source", *weights).alias("earlier"), F.col("node").alias("source")
+    )
+    extended = waiting.join(as_lookup(earlier), "source", "left").select(
+        "node",
+        F.nvl2("earlier", "earlier.source", "source").alias("source"),
+        *((F.col(name) + F.zeroifnull(f"earlier.{name}")).alias(name) for name in weights),
     )
-    unchanged = f"struct(source, {each('{w}')})"
-    alone = f"struct(NULL AS source, {each('{w} + alone.{w}')})"
-    through = f"struct(next AS source, {each('{w} + fed.{w}')})"
-    replacements = f"""
-        CASE sources WHEN 0 THEN array({alone})
-                     WHEN 1 THEN array({alone}, {through})
-                     ELSE array({unchanged}) END
-    """
     return (
-        bounds.where("source IS NOT NULL")
-        .join(as_lookup(simple), "source", "left")
-        .selectExpr("node", f"inline({replacements})", "sources")
-        .unionByName(bounds.where("source IS NULL"), allowMissingColumns=True)
+        extended.unionByName(bounds.where("source IS NULL"))
         .groupBy("node", "source")
-        .agg(
-            *(F.least(F.max(name), F.lit(_ENDLESS)).alias(name) for name in weights),
-            F.bool_or(F.col("sources") == 0).alias("advanced"),
-        )
+        .agg(*(F.least(F.max(name), F.lit(_ENDLESS)).alias(name) for name in weights))
     )
 
 
@@ -148,10 +136,10 @@ def _settle_within(block: Column, bounds: DataFrame, weights: Sequence[str]) ->
                     ready.append(nodes[row])
         return pa.table([*rows.columns[:-2], sources, lengths], schema=rows.schema)
 
+    # As text, a node of any type can be the key of a dictionary.
     keyed = bounds.select(
         "node",
         "source",
-        "advanced",
         F.to_json(F.array("node")).alias("key"),
         F.when(F.isnotnull("source"), F.to_json(F.array("source"))).alias("waits_for"),
         F.array(*weights).alias("lengths"),
@@ -163,6 +151,5 @@ def _settle_within(block: Column, bounds: DataFrame, weights: Sequence[str]) ->
             "node",
             F.when(F.isnotnull("waits_for"), F.col("source")).alias("source"),
             *(F.col("lengths")[index].alias(name) for index, name in enumerate(weights)),
-            "advanced",
         )
     )

@@ -1,10 +1,19 @@
-"""Joins in which one key may hold a large part of the rows."""
+"""Joins in which one key may hold a large part of the rows, or one side dwarfs the other."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tarnhouse.functions.expressions import quote_name
+
+# The types for which Parquet's least and greatest value of a row group can be relied on.
+_RANGED_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:
-    """Prepare one row per key for a join with rows among which some key may be hot.
+    """Prepare one or a few rows per key for a join with rows among which some key may be hot.
 
     Adaptive execution broadcasts such a side if it measures it as small, and otherwise cuts the hot
     key's rows into many tasks. But it only cuts where both sides come straight out of a shuffle,
@@ -12,3 +21,26 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     makes the planner forget where they lie, and costs nothing if they are broadcast after all.
     """
     return aggregated.selectExpr("inline(array(struct(*)))")
+
+
+def within_key_range(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without those that lie beyond all of ``other`` in one of ``keys``. Nulls stay.
+
+    The bounds reach the scan, so where ``rows`` are stored in the order of a key, or were added in
+    that order, the row groups that cannot match ``other`` are never read.
+    """
+    given = {field.name: field.dataType for field in other.schema if field.name in keys}
+    ranged = [
+        (F.col(quote_name(field.name)), field.dataType)
+        for field in rows.schema
+        if given.get(field.name) == field.dataType and isinstance(field.dataType, _RANGED_TYPES)
+    ]
+    if not ranged:
+        return rows
+    # As the bytes of their text, values of all these types pass through Python unchanged.
+    ends = (F.array(F.min(key), F.max(key)).cast("array<string>") for key, _ in ranged)
+    ranges = other.select(*(pair.cast("array<binary>") for pair in ends)).first()
+    for (key, data_type), bounds in zip(ranged, ranges, strict=True):
+        least, greatest = (F.lit(bound).cast("string").cast(data_type) for bound in bounds)
+        rows = rows.where(key.isNull() | key.between(least, greatest))
+    return rows

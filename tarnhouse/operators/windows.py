@@ -31,14 +31,17 @@ class Running:
 
     @classmethod
     def sum(cls, value: Column | str) -> "Running":
+        """The sum so far, which is null until the first value."""
         return cls(value, F.sum, lambda before, here: F.coalesce(before + here, before, here))
 
     @classmethod
     def max(cls, value: Column | str) -> "Running":
+        """The greatest value so far."""
         return cls(value, F.max, F.greatest)
 
     @classmethod
     def min(cls, value: Column | str) -> "Running":
+        """The least value so far."""
         return cls(value, F.min, F.least)
 
 
@@ -69,9 +72,13 @@ class BlockedWindow:
         placed = rows.withColumn("_place", F.struct(*self.keys, self.block.alias("_block")))
         group = Window.partitionBy(*(F.col("_place")[key] for key in self.keys))
         earlier = group.orderBy("_place._block").rowsBetween(Window.unboundedPreceding, -1)
+        summaries = [part.aggregate(part.value).alias(name) for name, part in running.items()]
         carried = (
             placed.groupBy("_place")
-            .agg(*(part.aggregate(part.value).alias(name) for name, part in running.items()))
+            # Counting keeps a distinct in ``rows`` from being optimised away on this side alone.
+            # Both sides then share its shuffle, and the input is scanned and parsed once.
+            .agg(F.count("*").alias("_rows"), *summaries)
+            .where("_rows > 0")
             .select(
                 "_place",
                 F.struct(

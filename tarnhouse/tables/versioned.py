@@ -22,7 +22,7 @@ from tarnhouse.functions.expressions import Expression, as_column
 from tarnhouse.operators import changes, conform
 from tarnhouse.operators.changes import Assignments, Merge
 from tarnhouse.operators.compare import keyed_changes
-from tarnhouse.operators.joins import as_lookup
+from tarnhouse.operators.joins import as_lookup, within_key_range
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import as_schema
 from tarnhouse.tables.data_folders import DataFolders, FileSet, files_only_in, files_to_rewrite
@@ -37,6 +37,9 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 _FRAGMENT_ROWS = 100_000
 MAX_FRAGMENTS = 16
 
+# From this size on, finding the range of some keys costs less than reading all keys of the table.
+LARGE_TABLE_ROWS = 5_000_000
+
 
 class VersionedTable:
     """The table stored in ``location``. It takes one writer at a time, and any number of readers.
@@ -150,7 +153,7 @@ class VersionedTable:
         base = self.latest()
         with temporary_folder(self.spark, "keys") as folder:
             keys = materialize(keys.distinct(), folder)
-            matched = self._data.read_with_file(base).join(keys, keys.columns, "left_semi")
+            matched = self._candidates(base, keys, keys.columns).join(keys, keys.columns, "semi")
             files = _files_of(base, matched)
             kept = changes.delete_keys(self._data.read(base, files), keys)
             return self._write(base, "delete", {"keys": ", ".join(keys.columns)}, kept, files)
@@ -222,10 +225,15 @@ class VersionedTable:
         unused = self._history.last_uses().where(F.col("version") < oldest_kept)
         return sorted(self._data.path(row.folder) for row in unused.collect())
 
+    def _candidates(self, base: Version, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that ``source`` might match, each with its ``_file``."""
+        rows = self._data.read_with_file(base)
+        return within_key_range(rows, source, keys) if base.num_rows >= LARGE_TABLE_ROWS else rows
+
     def _matched_files(self, base: Version, source: DataFrame, rule: Merge) -> FileSet:
         """The files that hold a matched row. The same pass finds rows that are matched twice."""
         keys = as_lookup(changes.source_keys(source, rule)).alias("source")
-        matched = self._data.read_with_file(base).alias("target").join(keys, rule.matches())
+        matched = self._candidates(base, source, rule.on).alias("target").join(keys, rule.matches())
         per_file = matched.groupBy("_file").agg(F.max("source.source_rows")).collect()
         if any(most_matches > 1 for _, most_matches in per_file):
             raise AmbiguousMergeError(f"several source rows match one row on {', '.join(rule.on)}")

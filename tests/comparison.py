@@ -27,13 +27,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, same types and the same bag of rows; floats may differ by rounding error."""
-    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert columns_of(actual) == columns_of(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
+def columns_of(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 

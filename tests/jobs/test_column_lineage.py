@@ -62,6 +62,14 @@ CASES = {
         ],
         {"a": ["c.a"]},
     ),
+    "long": (
+        [
+            "INSERT INTO cur.long VALUES " + ", ".join(f"({n}, 'x')" for n in range(50_000)),
+            "insert " + "word " * 50_000,
+            "INSERT INTO cur.long SELECT a, count(*) n FROM raw.l WHERE a IN (1, 2) GROUP BY a",
+        ],
+        {"a": ["l.a"]},
+    ),
     "constant": (["INSERT INTO cur.constant VALUES (1, 'x')", "insert into ((", None, ""], {}),
 }
 

@@ -1,10 +1,12 @@
 import random
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.graphs import longest_paths, shortest_hops
+from tarnhouse.operators import graphs
+from tarnhouse.operators.graphs import BOUNDS_PER_CORE, longest_paths, shortest_hops
 from tests.comparison import assert_rows
 
 EDGES = "source int, target int"
@@ -34,9 +36,12 @@ def test_shortest_hops_equal_a_breadth_first_search(frame, seed):
     assert_rows(shortest_hops(frame(EDGES, *edges)), *expected)
 
 
-@pytest.mark.parametrize("neighbourhood_size", [None, 8])
+@pytest.mark.parametrize(
+    ("neighbourhood_size", "room"), [(None, BOUNDS_PER_CORE), (8, BOUNDS_PER_CORE), (None, 0)]
+)
 @pytest.mark.parametrize("seed", range(2))
-def test_longest_paths_equal_a_recursion(frame, seed, neighbourhood_size):
+def test_longest_paths_equal_a_recursion(frame, monkeypatch, seed, neighbourhood_size, room):
+    monkeypatch.setattr(graphs, "BOUNDS_PER_CORE", room)
     edges = random_graph(seed)
     weights = {node: (node * 7 % 5, 1) for node in range(45)}
     reach = breadth_first(edges)
@@ -59,3 +64,13 @@ def test_a_chain_of_thousands_needs_only_a_few_passes(spark):
     assert longest_paths(nodes, edges, ["depth"]).where("depth = node + 1").count() == 3000
     hops = shortest_hops(edges.where("target < 300"))
     assert hops.where("hops = target - source").count() == hops.count() == 300 * 299 // 2
+
+
+def test_a_ladder_in_which_every_node_has_two_sources_needs_few_passes(spark, monkeypatch):
+    one_pass = Mock(wraps=graphs._substitute)
+    monkeypatch.setattr(graphs, "_substitute", one_pass)
+    nodes = spark.range(120).selectExpr("id AS node", "1 AS depth")
+    rungs = nodes.selectExpr("explode(array(node - 1, node - 2)) AS source", "node AS target")
+    depths = longest_paths(nodes, rungs.where("source >= 0"), ["depth"])
+    assert depths.where("depth = node + 1").count() == 120
+    assert one_pass.call_count == 7

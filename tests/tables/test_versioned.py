@@ -86,6 +86,17 @@ def test_a_change_rewrites_only_the_files_with_matching_rows(frame, table, chang
     assert after.get(2) != before[2]
 
 
+def test_a_table_that_is_searched_by_key_range_misses_no_match(frame, table, monkeypatch):
+    monkeypatch.setattr("tarnhouse.tables.versioned.LARGE_TABLE_ROWS", 0)
+    table.merge(frame(PAIRS), Merge(["k", "v"]))
+    table.merge(frame(PAIRS, (30, None)), Merge(["v"], match_nulls=True))
+    table.merge(frame(PAIRS, (2, "x"), (4, "y")), Merge(["k"]))
+    assert_rows(table.read(), (1, "a"), (2, "x"), (4, "y"), (30, None))
+    table.delete_keys(frame("k string", ("30",), ("4",)))
+    table.delete_keys(frame("v string", ("a",), (None,)))
+    assert_rows(table.read(), (2, "x"))
+
+
 def test_a_folder_that_has_lost_most_of_its_files_is_given_up(table):
     table.delete("k = 1")
     (part,) = table.delete("k = 2").parts

@@ -8,7 +8,7 @@ import pytest
 
 from tarnhouse.cli.jobs import JOBS
 from tests.awkward_data import write_data_folder
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_same_rows, columns_of, physical_plan, sql_result
 
 
 def definition_of(name):
@@ -32,20 +32,36 @@ def folders(spark, data_dir, tmp_path_factory):
     }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, folders, name):
-    def check(folder):
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """Each selected job's rows and plan in each folder, as futures.
+
+    On so little data a job mostly waits for Spark, so several run side by side.
+    """
+
+    def run(name, folder):
         result = JOBS[name](spark, folder)
-        assert_matches_sql(result, folder, definition_of(name))
-        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        return result.toArrow(), physical_plan(result)
 
-    # On so little data a job mostly waits for Spark, so the folders are checked side by side.
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, folders.values()))
+    selected = (item for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {
+        name: {data: pool.submit(run, name, folder) for data, folder in folders.items()}
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_definition(folders, outcomes, name):
+    for data, folder in folders.items():
+        rows, plan = outcomes[name][data].result()
+        assert_same_rows(rows, sql_result(folder, definition_of(name)))
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_other_jobs_keep_their_columns_on_awkward_and_empty_data(spark, folders, name):
-    awkward, empty = (JOBS[name](spark, folders[data]) for data in ("awkward", "empty"))
-    assert awkward.dtypes == empty.dtypes
-    assert len(awkward.collect()) >= len(empty.collect())
+def test_other_jobs_keep_their_columns_on_awkward_and_empty_data(outcomes, name):
+    usual, awkward, empty = (outcome.result()[0] for outcome in outcomes[name].values())
+    assert columns_of(usual) == columns_of(awkward) == columns_of(empty)
+    assert awkward.num_rows >= empty.num_rows

@@ -99,6 +99,10 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(value):
     assert value(times.to_epoch_ms(times.from_epoch_ms(F.lit(-1)))) == -1
 
 
+def test_a_time_out_of_range_is_null_and_stops_nothing(value):
+    assert value(times.from_epoch_ms(F.lit(2**62))) is None
+
+
 def test_quoting_survives_sql(spark):
     awkward = "a'b\\n`c.d"
     row = spark.sql(f"SELECT {quote_text(awkward)} AS {quote_name(awkward)}").first()

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tarnhouse.jobs.events.stages import summarize_stages
 from tarnhouse.jobs.events.tasks import estimate_run_times
+from tarnhouse.jobs.logs.entries import assemble_entries, count_root_causes
 from tarnhouse.jobs.staff.ages import mean_ages
 from tarnhouse.jobs.staff.feed import latest_changes
 from tarnhouse.jobs.text.frequency import top_words
+from tarnhouse.jobs.text.vocabulary import summarize_vocabularies
 from tarnhouse.operators import changes
+from tarnhouse.operators.joins import within_key_range
 from tarnhouse.plans.order_ranking import ORDER_RANKING_STEPS
 from tarnhouse.sources.datasets import load
+from tarnhouse.workspace import materialize
 from tests.comparison import final_plan
 
 
@@ -48,6 +52,27 @@ def test_an_event_is_parsed_once_and_before_any_shuffle(spark, data_dir):
     assert plan.rindex("Exchange ") < plan.index("from_json")
 
 
+@pytest.mark.parametrize(
+    ("job", "dataset"),
+    [
+        (assemble_entries, "service_log_lines"),
+        (count_root_causes, "service_log_lines"),
+        (summarize_vocabularies, "book_lines"),
+    ],
+)
+def test_text_that_is_needed_twice_is_scanned_once(spark, data_dir, job, dataset):
+    assert final_plan(job(load(spark, data_dir, dataset))).count("FileScan") == 1
+
+
+def test_row_groups_beyond_the_range_of_some_keys_are_not_read(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    stored = materialize(spark.range(1000, numPartitions=10))
+    near = within_key_range(stored, spark.range(420, 430), ["id"])
+    assert len(near.collect()) == 10
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 def test_a_busy_employee_is_reduced_before_the_shuffle(spark, data_dir):
     plan = final_plan(latest_changes(load(spark, data_dir, "employee_changes")))
     assert re.search("WindowGroupLimit .* Partial", plan)
