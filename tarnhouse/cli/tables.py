@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.cli.commands import EMPLOYEES, LAKEHOUSE, PAIR, REGIONS, Argument, Commands
+from tarnhouse.jobs.staff.replica import DepartmentAges, StaffReplica
 from tarnhouse.jobs.warehouse.regions import rebuild_regions
 from tarnhouse.plans.staff_summary import refresh_staff_summary
 from tarnhouse.plans.steps import load_steps, run_steps
@@ -46,6 +47,23 @@ def staff_summary(spark: SparkSession, employees: str, regions: str, **lake: str
     return refresh_staff_summary(Lakehouse(spark, **lake), read(employees), read(regions))
 
 
+@commands.add(
+    EMPLOYEES,
+    Argument("changes", "a batch of the staff's change feed, as Parquet"),
+    Argument("folder", "where the changed staff is kept between runs"),
+    *LAKEHOUSE,
+)
+def refresh_ages(
+    spark: SparkSession, employees: str, changes: str, folder: str, **lake: str
+) -> DataFrame:
+    """Bring the mean age per department in cur up to date from a batch of changes."""
+    size_shuffles(spark, employees, changes)
+    staff = StaffReplica.open(spark.read.parquet(employees), folder)
+    ages = DepartmentAges.open(Lakehouse(spark, **lake), staff)
+    ages.apply(spark.read.parquet(changes))
+    return ages.read()
+
+
 @commands.add(REGIONS, *LAKEHOUSE)
 def region_tables(spark: SparkSession, regions: str, **lake: str) -> DataFrame:
     """Load regions into tables of all three formats and read them as one."""

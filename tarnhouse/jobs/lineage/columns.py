@@ -53,4 +53,4 @@ def trace_columns(statements: DataFrame) -> DataFrame:
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw origins of the columns of all curated tables in the lakehouse."""
-    return trace_columns(load_for_parsing(spark, data_dir, "sql_statements", ("statement_id",)))
+    return trace_columns(load_for_parsing(spark, data_dir, "sql_statements"))

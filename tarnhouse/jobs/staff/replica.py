@@ -17,6 +17,7 @@ from tarnhouse.sources.datasets import load
 from tarnhouse.tables import Delivery, Lakehouse, Merge, VersionedTable
 from tarnhouse.workspace import new_folder
 
+SUMMARY_TABLE = "cur.department_ages"
 SUMMARY_SCHEMA = "department string, employees bigint, ages bigint, age_sum bigint, avg_age double"
 
 SECOND_WEEK = "2024-03-08 00:00:00"
@@ -96,11 +97,12 @@ class DepartmentAges:
     summary: VersionedTable
 
     @classmethod
-    def create(cls, lake: Lakehouse, staff: StaffReplica) -> "DepartmentAges":
-        """Summarise the whole staff, once, into ``cur.department_ages``."""
+    def open(cls, lake: Lakehouse, staff: StaffReplica) -> "DepartmentAges":
+        """Open ``cur.department_ages``. Only a new one is made from the whole staff."""
         lake.create_database("cur", if_missing=True)
-        summary = lake.create_versioned_table("cur.department_ages", SUMMARY_SCHEMA)
-        summary.insert(_weighted_summary(staff.read().withColumn("weight", F.lit(1))))
+        summary = lake.create_versioned_table(SUMMARY_TABLE, SUMMARY_SCHEMA, if_missing=True)
+        if summary.latest().version == 0:
+            summary.insert(_weighted_summary(staff.read().withColumn("weight", F.lit(1))))
         return cls(staff, summary)
 
     def read(self) -> DataFrame:
@@ -119,7 +121,7 @@ class DepartmentAges:
 def incremental_department_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean age per department, refreshed with the feed's first week and then with the rest."""
     staff = StaffReplica.open(load(spark, data_dir, "employees"), new_folder(spark, "staff"))
-    ages = DepartmentAges.create(Lakehouse.isolated(spark), staff)
+    ages = DepartmentAges.open(Lakehouse.isolated(spark), staff)
     feed = load(spark, data_dir, "employee_changes")
     in_first_week = F.col("arrived_at") < utc(SECOND_WEEK)
     ages.apply(feed.where(in_first_week))

@@ -16,7 +16,7 @@ from tarnhouse.workspace import scratch_folder
 
 def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all books in a data folder."""
-    return load_for_parsing(spark, data_dir, "book_lines", ("book_id", "line_no"))
+    return load_for_parsing(spark, data_dir, "book_lines")
 
 
 def explode_words(
@@ -99,7 +99,7 @@ def top_words_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unicode_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each language, keeping accented and non-Latin letters."""
-    documents = load_for_parsing(spark, data_dir, "documents", ("doc_id",))
+    documents = load_for_parsing(spark, data_dir, "documents")
     return top_words_by(documents, "lang", column="text", pattern=UNICODE_WORD)
 
 

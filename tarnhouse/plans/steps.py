@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.errors import StepFailedError
+from tarnhouse.errors import RefusedError, StepFailedError
 from tarnhouse.tables import Lakehouse, Merge
 from tarnhouse.workspace import unique_name
 
@@ -30,7 +30,10 @@ class Step(NamedTuple):
 
 def load_steps(text: str) -> list[Step]:
     """Steps from TOML: one ``[[step]]`` section each, with the fields of a ``Step``."""
-    return [Step(**section) for section in tomllib.loads(text).get("step", [])]
+    try:
+        return [Step(**section) for section in tomllib.loads(text)["step"]]
+    except (tomllib.TOMLDecodeError, KeyError, TypeError) as error:
+        raise RefusedError(f"this is not a list of steps: {error!r}") from error
 
 
 def run_steps(
@@ -81,10 +84,7 @@ def _run_step(
 def _store(lake: Lakehouse, step: Step, rows: DataFrame) -> DataFrame:
     if not (step.versioned or step.merge_on):
         return lake.save(step.target, rows)
-    if lake.has_table(step.target):
-        table = lake.versioned_table(step.target)
-    else:
-        table = lake.create_versioned_table(step.target, rows.schema)
+    table = lake.create_versioned_table(step.target, rows.schema, if_missing=True)
     if step.merge_on:
         table.merge(rows, Merge(step.merge_on, match_nulls=True))
     else:

@@ -1,8 +1,10 @@
 """The raw datasets that the jobs read. Each is ``<data_dir>/<name>.parquet``, a file or folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.sources import filesystem
+from tarnhouse.sources.parquet import row_place
 
 _LISTING = (
     "path string, is_dir boolean, size_bytes bigint, replication int, owner string, "
@@ -39,7 +41,7 @@ SCHEMAS = {
 LINE_KEY = ("file_path", "line_no")
 
 # Spark does not cut a scan into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -53,16 +55,34 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(dataset_path(data_dir, name))
 
 
-def load_for_parsing(
-    spark: SparkSession, data_dir: str, name: str, row_key: tuple[str, ...] = LINE_KEY
-) -> DataFrame:
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset whose rows cost far more to parse than to move.
 
-    Compressed text is dense, so a dataset of a few megabytes would keep one core busy and leave
-    the others idle. Only such a dataset is spread, by its ``row_key``. A large one is parsed where
-    it is read, and just the extracted fields are shuffled.
+    As a rule they are parsed where they are read, and only the extracted fields are shuffled. But
+    Spark cuts a scan by stored bytes, and text is dense, repeated text most of all. So a dataset of
+    a few megabytes is spread first, and so is any file that would keep one core busy alone.
     """
     rows = load(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    splits = filesystem.total_bytes(spark, dataset_path(data_dir, name)) / _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, *row_key) if splits < cores / 2 else rows
+    splits = filesystem.total_bytes(spark, dataset_path(data_dir, name)) / SMALLEST_SPLIT_BYTES
+    if splits < cores / 2:
+        return _spread(rows, cores)
+    if crowded := _crowded_files(rows, cores):
+        is_crowded = F.col("_metadata.file_name").isin(crowded)
+        return rows.where(~is_crowded).union(_spread(rows.where(is_crowded), cores))
+    return rows
+
+
+def _crowded_files(rows: DataFrame, cores: int) -> list[str]:
+    """The files with a split of over twice a core's share of the rows. No column is read.
+
+    There cannot be more such splits than half the number of cores.
+    """
+    splits = rows.select("_metadata.file_name", "_metadata.file_block_start")
+    sizes = splits.groupBy(*splits.columns).count()
+    crowded = sizes.where(F.col("count") > 2 * rows.count() / cores)
+    return [split.file_name for split in crowded.collect()]
+
+
+def _spread(rows: DataFrame, cores: int) -> DataFrame:
+    return rows.withColumn("_place", row_place()).repartition(cores, "_place").drop("_place")

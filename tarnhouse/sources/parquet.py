@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.errors import OverwritesInputError
@@ -15,6 +16,11 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(filesystem.escape_glob(folder))
 
 
+def row_place() -> Column:
+    """A hash of where a row was read. It tells copies apart, and a retried task gives the same."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def replace_folder(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the whole content of ``folder`` and return what the folder then holds."""
     refuse_own_input(rows, folder)

@@ -145,9 +145,15 @@ class Lakehouse:
         return table
 
     def create_versioned_table(
-        self, name: str, schema: StructType | str, comment: str | None = None
+        self,
+        name: str,
+        schema: StructType | str,
+        comment: str | None = None,
+        if_missing: bool = False,
     ) -> VersionedTable:
-        """Create an empty managed table that keeps its history."""
+        """Create an empty managed table that keeps its history, or with ``if_missing`` open it."""
+        if if_missing and self.has_table(name):
+            return self.versioned_table(name)
         schema = as_schema(schema)
         self._refuse_taken(name)
         table = VersionedTable.create(self.spark, self._managed_folder(name), schema)

@@ -25,6 +25,7 @@ from tarnhouse.operators.compare import keyed_changes
 from tarnhouse.operators.joins import as_lookup, within_key_range
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import as_schema
+from tarnhouse.sources.parquet import row_place
 from tarnhouse.tables.data_folders import DataFolders, FileSet, files_only_in, files_to_rewrite
 from tarnhouse.tables.history import Delivery, History, Version
 from tarnhouse.workspace import materialize, temporary_folder
@@ -207,8 +208,8 @@ class VersionedTable:
             files = self._data.estimate_bytes(base) // TARGET_FILE_BYTES + 1
         if sort_by:
             # A row's place breaks ties, so that even one very frequent value can span many files.
-            place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            ranged = rows.withColumn("_place", place).repartitionByRange(files, *sort_by, "_place")
+            placed = rows.withColumn("_place", row_place())
+            ranged = placed.repartitionByRange(files, *sort_by, "_place")
             rows = ranged.drop("_place").sortWithinPartitions(*sort_by)
         else:
             rows = rows.repartition(files)

@@ -166,11 +166,12 @@ def test_the_summary_counts_a_batch_once_despite_a_stop_and_a_repeat(
     lake, frame, tmp_path, monkeypatch
 ):
     employees = frame(SCHEMAS["employees"], (1, None, "a", 30, None), (2, None, None, 50, None))
-    summary = DepartmentAges.create(lake, StaffReplica.open(employees, str(tmp_path)))
+    summary = DepartmentAges.open(lake, StaffReplica.open(employees, str(tmp_path)))
     batch = frame(SCHEMAS["employee_changes"], change(2, 1, "D"), change(3, 3, "I", None, 40))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(StaffReplica, "apply", lambda *_: 1 / 0)
         summary.apply(batch)
+    summary = DepartmentAges.open(lake, StaffReplica.open(employees, str(tmp_path)))
     summary.apply(batch)
     summary.apply(batch)
     summary.apply(frame(SCHEMAS["employee_changes"], change(1, 1, "U", "older", 31)))

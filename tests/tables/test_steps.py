@@ -1,6 +1,6 @@
 import pytest
 
-from tarnhouse.errors import StepFailedError
+from tarnhouse.errors import RefusedError, StepFailedError
 from tarnhouse.plans.order_ranking import rank_customers
 from tarnhouse.plans.steps import Step, load_steps, run_steps
 from tests.comparison import assert_rows
@@ -62,6 +62,12 @@ def test_a_step_cannot_merge_into_a_plain_table(lake):
     assert_rows(lake.read("cur.t"), (1,))
 
 
+@pytest.mark.parametrize("text", ["", "[[step", '[[step]]\ntarget = "cur.t"\nquery = "SELECT 1"'])
+def test_a_faulty_list_of_steps_is_refused(text):
+    with pytest.raises(RefusedError):
+        load_steps(text)
+
+
 def test_orders_without_a_customer_or_nation_are_quarantined(lake, frame):
     orders = [(1, 1, 5.0), (2, 2, 9.0), (3, 3, 1.0), (4, 4, 1.0), (5, None, 1.0)]
     inputs = {

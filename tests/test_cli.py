@@ -127,5 +127,6 @@ def test_staff_commands(tarnhouse, lake, frame, tmp_path):
     staff, regions, inbox = (tmp_path / name for name in rows)
     place = ["--root", lake.root, "--prefix", lake.prefix]
     assert "|Sales|North|1|30.0|1|" in tarnhouse("staff-summary", staff, regions, *place)
+    assert "|Legal|1|1|31.0|" in tarnhouse("refresh-ages", staff, inbox, tmp_path / "ages", *place)
     assert "|Legal|31|1|7|" in tarnhouse("merge-changes", staff, inbox, tmp_path / "replica")
     assert "|North|" in tarnhouse("promote-changes", regions, inbox, tmp_path / "progress", *place)

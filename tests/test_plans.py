@@ -15,7 +15,7 @@ from tarnhouse.jobs.text.vocabulary import summarize_vocabularies
 from tarnhouse.operators import changes
 from tarnhouse.operators.joins import within_key_range
 from tarnhouse.plans.order_ranking import ORDER_RANKING_STEPS
-from tarnhouse.sources.datasets import load
+from tarnhouse.sources.datasets import SMALLEST_SPLIT_BYTES, load, load_for_parsing
 from tarnhouse.workspace import materialize
 from tests.comparison import final_plan
 
@@ -73,6 +73,24 @@ def test_row_groups_beyond_the_range_of_some_keys_are_not_read(spark, settings):
     assert scan.metrics().apply("numOutputRows").value() == 100
 
 
+@pytest.mark.parametrize("split_bytes", [SMALLEST_SPLIT_BYTES, 1], ids=["small", "large"])
+def test_the_copies_of_one_line_are_parsed_by_all_cores(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("tarnhouse.sources.datasets.SMALLEST_SPLIT_BYTES", split_bytes)
+    copies = spark.range(16_000, numPartitions=1).selectExpr("-1L AS line_no")
+    others = spark.range(4_000, numPartitions=8)
+    copies.union(others).write.parquet(f"{tmp_path}/audit_log_lines.parquet")
+    lines = load_for_parsing(spark, str(tmp_path), "audit_log_lines")
+    tasks = [rows for _, rows in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 20_000
+    assert max(tasks) < 2 * 20_000 / spark.sparkContext.defaultParallelism
+
+
+def test_a_large_dataset_in_even_files_is_parsed_where_it_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tarnhouse.sources.datasets.SMALLEST_SPLIT_BYTES", 1)
+    spark.range(4_000).toDF("line_no").write.parquet(f"{tmp_path}/audit_log_lines.parquet")
+    assert "Exchange" not in final_plan(load_for_parsing(spark, str(tmp_path), "audit_log_lines"))
+
+
 def test_a_busy_employee_is_reduced_before_the_shuffle(spark, data_dir):
     plan = final_plan(latest_changes(load(spark, data_dir, "employee_changes")))
     assert re.search("WindowGroupLimit .* Partial", plan)
