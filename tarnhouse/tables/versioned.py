@@ -147,7 +147,7 @@ class VersionedTable:
         base = self.latest()
         files = _files_of(base, self._data.read_with_file(base).where(as_column(condition)))
         kept = changes.delete_where(self._data.read(base, files), condition)
-        return self._write(base, "delete", {"condition": _text(condition)}, kept, files)
+        return self._rewrite(base, "delete", {"condition": _text(condition)}, kept, files)
 
     def delete_keys(self, keys: DataFrame) -> Version:
         """Remove the rows that equal a row of ``keys``, of any size, in all its columns."""
@@ -157,7 +157,7 @@ class VersionedTable:
             matched = self._candidates(base, keys, keys.columns).join(keys, keys.columns, "semi")
             files = _files_of(base, matched)
             kept = changes.delete_keys(self._data.read(base, files), keys)
-            return self._write(base, "delete", {"keys": ", ".join(keys.columns)}, kept, files)
+            return self._rewrite(base, "delete", {"keys": ", ".join(keys.columns)}, kept, files)
 
     def update(self, condition: Expression, assignments: Assignments) -> Version:
         """Set columns where ``condition`` is true. Every expression sees the row as it was."""
@@ -168,7 +168,7 @@ class VersionedTable:
             "condition": _text(condition),
             **{f"set {name}": _text(value) for name, value in assignments.items()},
         }
-        return self._write(base, "update", parameters, updated, files)
+        return self._rewrite(base, "update", parameters, updated, files)
 
     def merge(self, source: DataFrame, rule: Merge, delivery: Delivery | None = None) -> Version:
         """Apply all inserts, updates and deletes of ``rule`` as one version.
@@ -240,6 +240,14 @@ class VersionedTable:
             raise AmbiguousMergeError(f"several source rows match one row on {', '.join(rule.on)}")
         return files_to_rewrite(base, (path for path, _ in per_file))
 
+    def _rewrite(
+        self, base: Version, operation: str, parameters: dict, rows: DataFrame, files: FileSet
+    ) -> Version:
+        """Commit ``rows``, made from ``files``, in their place. No files still make a version."""
+        if not files:
+            return self._commit(base, base, operation, parameters)
+        return self._write(base, operation, parameters, rows, files)
+
     def _write(
         self,
         base: Version,

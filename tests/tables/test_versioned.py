@@ -97,6 +97,12 @@ def test_a_table_that_is_searched_by_key_range_misses_no_match(frame, table, mon
     assert_rows(table.read(), (2, "x"))
 
 
+def test_a_change_that_matches_nothing_makes_a_version_but_no_folder(table, tmp_path):
+    assert table.delete("k = 99").version == 2
+    assert len(list(tmp_path.glob("*/data/*"))) == 1
+    assert_rows(table.read(), *ROWS)
+
+
 def test_a_folder_that_has_lost_most_of_its_files_is_given_up(table):
     table.delete("k = 1")
     (part,) = table.delete("k = 2").parts
