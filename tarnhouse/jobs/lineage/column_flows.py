@@ -1,205 +1,211 @@
-"""Which column feeds which within each statement, found with patterns over the statement texts.
+"""Which column of one table feeds which of another, by joining query blocks with the catalog.
 
-Parentheses are taken apart from the inside out. A subquery becomes a relation of its own, private
-to its statement; any other group is sealed in braces, with ``~`` for spaces and ``;`` for its own
-commas. What remains are flat ``select ... from ...`` blocks that can be split at keywords.
-
-Without a catalog some things cannot be known, and the answer errs towards more lineage: a column
-without a qualifier is credited to every relation of its block, and an insert without a column list
-is taken to fill the columns that its query names.
+Every relation is described by its *outputs*: its columns in order, each with the table columns
+behind it. Those of tables come from the catalog or from ``CREATE`` statements. Each pass joins the
+waiting blocks with the relations known so far, which makes the next level of subqueries known.
+Whatever the catalog cannot settle becomes the source ``UNRESOLVED``; nothing is guessed.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.expressions import computed_once
-from tarnhouse.jobs.lineage.tables import TABLE_NAME
+from tarnhouse.jobs.lineage.query_blocks import declared_columns, flat_statements, query_blocks
+from tarnhouse.operators.joins import as_lookup
+from tarnhouse.workspace import materialize
 
-ALL_COLUMNS = "*"
+UNRESOLVED = "?"
 
-_LITERAL_OR_COMMENT = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|--[^\n]*|/\*.*?\*/"""
-_GROUP_WITHOUT_NAMES = r"\([^a-z_()]*+\)"
+# The name that stands for all columns of a relation, where they are not known.
+UNKNOWN_COLUMNS = "*"
 
-# The patterns below apply to flat texts, such as:
-#   insert into cur.t {~id~;~net~} select o.id , round {~price~;~2~} as net from raw.orders o
+_SUBQUERY = r"^query_\d+$"
 
-# The table that is filled, and the list of columns that an insert may give after it.
-_TARGET = rf"(?:^| )(?:insert|merge|create) (?:[a-z]+ )*+({TABLE_NAME}) "
-_INSERT_COLUMNS = rf"insert (?:[a-z]+ )*+{TABLE_NAME} (?:partition \S+ )?\{{(\S+)\}} "
 
-# The parts of a query. A relation comes with its alias, if it has one.
-_AFTER_RELATIONS = "where|group|having|order|sort|cluster|distribute|limit|window|lateral"
-_JOIN_WORDS = "on|using|join|inner|left|right|full|cross|natural|semi|anti"
-_NAMED_QUERY = r"(?:with|,) (\w+ as query_\d+)"
-_ONLY_A_SUBQUERY = r"^(?!.*\bselect ).*\b(query_\d+)$"
-_SELECT_LIST = r"\bselect (?:distinct |all )?(.*?)(?: from |$)"
-_FROM_CLAUSE = f"( from .*?)(?: (?:{_AFTER_RELATIONS}) |$)"
-_RELATION = rf"(?:from|join|,) ([\w.]+(?: (?:as )?(?!(?:{_JOIN_WORDS})\b)\w+)?)"
+def column_flows(statements: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct pairs of ``source`` and ``target`` columns, each as ``database.table.column``.
 
-# The parts of one selected item. An alias follows "as", a group, "end" or a lone column. A column
-# is any other name that is not a keyword, the type in a cast, or a function before its group.
-_KEYWORDS = (
-    "all|and|as|asc|between|by|case|current_date|current_timestamp|desc|distinct|div|else|end|"
-    "false|from|in|interval|is|like|not|null|or|order|over|partition|rlike|then|true|when"
-)
-_STAR = r"^(?:[\w.]+\.)?\*$"
-_ALIAS = r"(?:(?:^| )as |(?<=\}| end) |^[\w.]++ )(?!end$)(\w+)$"
-_COLUMN = rf"(?<![\w.])(?<!~as~)(?!(?:{_KEYWORDS})\b)([a-z_][\w.]*+)(?![ ~]\{{)"
+    ``catalog`` has ``table_name``, ``position`` and ``column_name``.
+    """
+    flat = materialize(flat_statements(statements))
+    known = materialize(_tables(flat, catalog))
+    block = F.md5(F.to_json(F.struct("*")))
+    waiting = materialize(query_blocks(flat).withColumn("block", block))
+    settled = []
+    while not settled or not waiting.isEmpty():
+        creating = waiting.where("creates").select(_scoped("target").alias("relation"))
+        unready = _reads(waiting).join(creating.join(known, "relation", "anti"), "relation", "semi")
+        ready = materialize(_with_outputs(waiting.join(unready, "block", "anti"), known))
+        if ready.isEmpty():
+            # The rest create each other in a circle, so their columns cannot become known.
+            ready = materialize(_with_outputs(waiting, known))
+        known = known.union(materialize(_created(ready).join(known, "relation", "anti")))
+        waiting = materialize(waiting.join(ready, "block", "anti"))
+        settled.append(ready)
+    fills = reduce(DataFrame.unionByName, settled).where(F.col("target").contains("."))
+    tables = known.selectExpr("relation AS target", "outputs.name AS existing")
+    return _flows(fills.join(tables, "target", "left"))
+
+
+def _tables(flat: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The tables that the catalog lists, and the others that are only declared in one way."""
+    in_order = F.sort_array(F.collect_set(F.struct("position", "column_name")))
+    listed = catalog.groupBy(F.col("table_name").alias("relation")).agg(
+        in_order["column_name"].alias("names")
+    )
+    declared = _unanimous(declared_columns(flat), "names").join(listed, "relation", "anti")
+    return listed.union(declared).select("relation", _own(F.col("names")).alias("outputs"))
 
-# The parts of a merge.
-_MERGE_ACTION = " then ((?:update|insert) .*?)(?= when (?:not )?matched |$)"
-_ASSIGNMENT = r"(?:\w+\.)?(\w+) ?= ?([^,]*[^, ])"
 
-_FLATTENED = "struct<text string, blocks array<struct<target string, columns string, body string>>>"
+def _created(blocks: DataFrame) -> DataFrame:
+    """The relations that settled ``blocks`` define. A subquery passes its sources through."""
+    is_table = F.col("target").contains(".")
+    outputs = F.when(is_table, _own(F.col("outputs.name"))).otherwise(F.col("outputs"))
+    created = blocks.where("creates").withColumn("relation", _scoped("target"))
+    return _unanimous(created.select("relation", outputs.alias("outputs")), "outputs")
 
 
-def column_flows(statements: DataFrame) -> DataFrame:
-    """Distinct rows of ``source, source_column, target, target_column``.
+def _unanimous(rows: DataFrame, column: str) -> DataFrame:
+    ends = rows.groupBy("relation").agg(F.min(column).alias(column), F.max(column).alias("other"))
+    return ends.where(F.col(column) == F.col("other")).drop("other")
 
-    ``*`` on both sides says that all columns pass under their own names. A null ``target_column``
-    says only that the source has such a column, as a join condition shows.
-    """
-    uses = _column_uses(_select_blocks(_plain_texts(statements)))
-    operand = F.col("operand")
-    qualifier = F.regexp_extract(operand, r"^(.*)\.", 1)
-    relation = F.substring_index("relation", " ", 1)
-    alias = F.regexp_extract("relation", r"\w+$", 0)
-    return (
-        uses.withColumn("relation", F.explode("relations"))
-        .where(qualifier.isin("", relation, alias))
-        .select(
-            _scoped(relation).alias("source"),
-            F.substring_index(operand, ".", -1).alias("source_column"),
-            _scoped(F.col("target")).alias("target"),
-            "target_column",
-        )
-        .distinct()
-    )
 
+def _reads(blocks: DataFrame) -> DataFrame:
+    """Each ``relation`` that a ``block`` reads, and the ``name`` that it has there."""
 
-def _plain_texts(statements: DataFrame) -> DataFrame:
-    """Each different ``text`` that filled a table: lower case, evenly spaced, without literals."""
-    bare = F.regexp_replace(F.lower("sql_text"), _LITERAL_OR_COMMENT, " ")
-    # Sealing these at once keeps a long list of values from being taken apart row by row.
-    sealed = F.regexp_replace(bare, _GROUP_WITHOUT_NAMES, " {~} ")
-    spaced = F.regexp_replace(F.replace(sealed, F.lit("`")), "[(),]", " $0 ")
-    texts = (
-        statements.where("status = 'FINISHED' AND sql_text RLIKE '(?i)insert|merge|create'")
-        .select(computed_once(F.trim(F.regexp_replace(spaced, r"[\s;]+", " "))).alias("text"))
-        .where(F.col("text").rlike("^(?:insert|merge|create|with) "))
-        .distinct()
-    )
-    # Adaptive execution sizes tasks by their bytes, which gives too few for such costly rows.
-    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    def read_by(branch: Column) -> Column:
+        operands = F.flatten(branch["items"]["operands"])
+        subqueries = F.filter(operands, lambda operand: operand.rlike(_SUBQUERY))
+        return F.concat(branch["relations"]["name"], subqueries)
+
+    names = F.explode(F.array_distinct(F.flatten(F.transform("branches", read_by))))
+    reads = blocks.select("block", "statement", names.alias("name"))
+    return reads.select("block", "name", _scoped("name").alias("relation"))
 
 
-def _select_blocks(texts: DataFrame) -> DataFrame:
-    """One row per flat query: its ``statement``, ``target``, declared ``columns`` and ``body``."""
-    flat = texts.select(F.md5("text").alias("statement"), F.inline(F.array(_flatten("text"))))
-    target = F.regexp_extract("text", _TARGET, 1)
-    own = F.when(F.col("text").startswith("merge "), _merge_blocks(target)).otherwise(
-        F.array(_block(target, F.col("text"), F.regexp_extract("text", _INSERT_COLUMNS, 1)))
+def _with_outputs(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """``blocks`` with their ``outputs`` in place of their branches."""
+    unknown = F.when(F.col("relation").contains("."), _own(F.lit([UNKNOWN_COLUMNS])))
+    entry = F.struct("name", F.coalesce("outputs", unknown, _nothing_known()))
+    inputs = (
+        _reads(blocks)
+        .join(as_lookup(known), "relation", "left")
+        .groupBy("block")
+        .agg(F.map_from_entries(F.collect_set(entry)).alias("inputs"))
     )
-    named_queries = F.transform(
-        _find_all(F.concat_ws(" ", "text", "blocks.body"), _NAMED_QUERY),
-        lambda pair: _block(F.substring_index(pair, " ", 1), F.substring_index(pair, " ", -1)),
+    others = F.slice("outputs", 2, F.size("outputs"))
+    return (
+        blocks.join(inputs, "block", "left")
+        .withColumn("outputs", F.transform("branches", _branch_outputs))
+        .withColumn("outputs", F.aggregate(others, F.get("outputs", 0), _united))
+        .drop("branches", "inputs")
     )
-    blocks = F.concat(own, named_queries, "blocks")
-    return flat.where(target != "").select("statement", F.inline(blocks))
-
-
-def _flatten(text: str) -> Column:
-    """``text`` without parentheses, and the ``blocks`` of the subqueries that were taken out."""
-
-    def remove_innermost(state: Column, number: Column) -> Column:
-        group = F.regexp_extract(state["text"], r"\([^()]*\)", 0)
-        is_query = group.rlike(r"^\( (?:select|with) ")
-        name = F.concat(F.lit("query_"), number)
-        stand_in = F.when(is_query, name).otherwise(F.translate(group, "(),; ", "{};~~"))
-        block = _block(name, F.btrim(group, F.lit("( )")))
-        blocks = F.when(is_query, F.array_append(state["blocks"], block)).otherwise(state["blocks"])
-        return F.struct(F.replace(state["text"], group, stand_in), blocks).cast(_FLATTENED)
-
-    start = F.struct(text, F.array()).cast(_FLATTENED)
-    groups = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"\(")))
-    return F.aggregate(groups, start, remove_innermost)
-
-
-def _merge_blocks(target: Column) -> Column:
-    """The actions of a merge, each restated as the query that gives its new values."""
-    source = F.regexp_extract("text", " using (.*?) on ", 1)
-    both = F.concat_ws(" , ", source, F.regexp_extract("text", " into (.*?) using ", 1))
-
-    def as_block(action: Column) -> Column:
-        assignments = F.regexp_extract(action, "^update set (.*)", 1)
-        values = F.translate(F.regexp_extract(action, r" values \{(.*)\}", 1), ";", ",")
-        items = F.concat(
-            F.regexp_replace(assignments, _ASSIGNMENT, "$2 as $1"),
-            F.regexp_replace(values, "^~|~?(,)~?|~$", " $1 "),
+
+
+def _branch_outputs(branch: Column) -> Column:
+    def visible(qualifier: Column) -> Column:
+        named = F.filter(branch["relations"], lambda r: qualifier.isin("", r["name"], r["alias"]))
+        return F.flatten(F.transform(named, lambda relation: F.col("inputs")[relation["name"]]))
+
+    def with_generated(qualifier: Column) -> Column:
+        generated = F.transform(
+            F.filter(branch["generators"], lambda each: qualifier.isin("", each["alias"])),
+            lambda each: _computed(each, visible),
         )
-        body = F.when(action.endswith(" *"), F.concat(F.lit("select * from "), source)).otherwise(
-            F.format_string("select %s from %s", items, both)
+        return F.concat(visible(qualifier), generated)
+
+    def outputs_of(item: Column) -> Column:
+        expanded = F.filter(
+            with_generated(item["star"]),
+            lambda column: ~F.array_contains(item["omitted"], column["name"]),
         )
-        return _block(target, body, F.regexp_extract(action, r"^insert \{(\S+)\}", 1))
+        single = F.array(_computed(item, with_generated))
+        return F.when(item["star"].isNull(), single).otherwise(expanded)
 
-    return F.transform(_find_all("text", _MERGE_ACTION), as_block)
+    return F.flatten(F.transform(branch["items"], outputs_of))
 
 
-def _column_uses(blocks: DataFrame) -> DataFrame:
-    """One row per ``operand`` in a block, with its ``target_column`` and the ``relations``."""
-    body = F.regexp_replace("body", _ONLY_A_SUBQUERY, "select * from $1")
-    # Rows after "except" only remove others. A union takes its names from its first branch.
-    branches = F.split(F.regexp_replace(body, " except .*", ""), " (?:union|intersect) ")
-    names = F.when(F.col("columns") != "", _find_all("columns", r"(\w+)")).otherwise(
-        F.transform(_items(F.col("branches")[0]), _output_name)
-    )
-    queries = blocks.withColumn("branches", computed_once(branches)).select(
-        "statement", "target", names.alias("names"), F.explode("branches").alias("query")
-    )
+def _computed(item: Column, visible: Callable[[Column], Column]) -> Column:
+    """The output for an expression. ``visible`` gives the outputs that a qualifier can mean."""
 
-    def use(item: Column, position: Column) -> Column:
-        is_star = item.rlike(_STAR)
-        without_alias = F.left(item, F.length(item) - F.length(F.regexp_extract(item, _ALIAS, 1)))
-        columns = _find_all(without_alias, _COLUMN)
-        return F.struct(
-            F.when(is_star, ALL_COLUMNS).otherwise(F.get("names", position)).alias("target_column"),
-            F.when(is_star, F.array(item)).otherwise(columns).alias("operands"),
+    def sources_of(operand: Column) -> Column:
+        name = F.substring_index(operand, ".", -1)
+        columns = visible(F.regexp_extract(operand, r"^(.*)\.", 1))
+        named = F.filter(columns, lambda column: column["name"] == name)
+        unknown = F.filter(columns, lambda column: column["name"] == UNKNOWN_COLUMNS)
+        # A name that only one table without known columns can supply must be one of that table's.
+        inferred = F.transform(
+            unknown[0]["sources"], lambda source: F.replace(source, F.lit(UNKNOWN_COLUMNS), name)
+        )
+        return (
+            F.when(operand.rlike(_SUBQUERY), F.flatten(F.col("inputs")[operand]["sources"]))
+            .when(F.size(named) == 1, named[0]["sources"])
+            .when((F.size(named) > 1) | (F.size(unknown) != 1), F.lit([UNRESOLVED]))
+            .otherwise(F.concat(inferred, unknown[0]["sources"]))
         )
 
-    mentions = F.struct(
-        F.lit(None).alias("target_column"), _find_all("query", r"\b(\w++\.\w+)").alias("operands")
+    return _output(item["name"], F.flatten(F.transform(item["operands"], sources_of)))
+
+
+def _united(first: Column, second: Column) -> Column:
+    """The outputs of a union, which matches columns by position."""
+    both = F.zip_with(
+        first, second, lambda a, b: _output(a["name"], F.concat(a["sources"], b["sources"]))
     )
-    relations = _find_all(F.regexp_extract("query", _FROM_CLAUSE, 1), _RELATION)
-    uses = F.array_append(F.transform(_items(F.col("query")), use), mentions)
+    return F.when(_line_up(first["name"], second["name"]), both).otherwise(_nothing_known())
+
+
+def _flows(fills: DataFrame) -> DataFrame:
+    """Bind outputs to the ``existing`` columns of their table. Where they do not fit, say so."""
+    existing = F.coalesce("existing", F.lit([UNKNOWN_COLUMNS]))
+    listed = F.when(F.size("columns") > 0, F.col("columns")).otherwise(existing)
+    unnamed = F.when(
+        F.array_contains("outputs.name", UNKNOWN_COLUMNS), F.array_except(existing, "outputs.name")
+    )
+    by_position = F.zip_with(listed, "outputs.sources", _output)
+    bound = (
+        F.when(F.col("by_name"), F.concat("outputs", _unresolved(F.coalesce(unnamed, F.array()))))
+        .when(_line_up(listed, F.col("outputs.name")), by_position)
+        .otherwise(_unresolved(listed))
+    )
+    is_unknown = F.col("name") == UNKNOWN_COLUMNS
+    sources = F.when(is_unknown, F.lit([UNRESOLVED])).otherwise(F.col("sources"))
     return (
-        queries.withColumn("relations", computed_once(relations))
-        .select("statement", "target", "relations", F.inline(uses))
-        .withColumn("operand", F.explode("operands"))
+        fills.select("target", existing.alias("existing"), F.inline(bound))
+        .where(F.arrays_overlap("existing", F.array("name", F.lit(UNKNOWN_COLUMNS))))
+        .select(F.explode(sources), F.concat_ws(".", "target", "name"))
+        .toDF("source", "target")
+        .distinct()
     )
 
 
-def _items(query: Column) -> Column:
-    """The expressions that a query selects, each with its alias."""
-    return F.split(F.trim(F.regexp_extract(query, _SELECT_LIST, 1)), " *, *")
+def _line_up(first: Column, second: Column) -> Column:
+    """Whether two lists of names can be matched by position."""
+    is_open = F.array_contains(F.concat(first, second), UNKNOWN_COLUMNS)
+    return (F.size(first) == F.size(second)) & ~is_open
 
 
-def _output_name(item: Column, position: Column) -> Column:
-    """An item's alias, or else the column that it is, or else a name made of its position."""
-    plain = F.regexp_extract(item, r"^(?:\w+\.)*(\w+)$", 1)
-    given = F.nullif(F.concat(F.regexp_extract(item, _ALIAS, 1), plain), F.lit(""))
-    return F.coalesce(given, F.concat(F.lit("_c"), position))
+def _output(name: Column, sources: Column) -> Column:
+    typed = "struct<name string, sources array<string>>"
+    return F.when(name.isNotNull(), F.struct(name, F.array_distinct(sources)).cast(typed))
 
 
-def _block(target: Column, body: Column, columns: Column | None = None) -> Column:
-    columns = F.lit("") if columns is None else columns
-    return F.struct(target.alias("target"), columns.alias("columns"), body.alias("body"))
+def _own(names: Column) -> Column:
+    """The outputs of the table ``relation``: each column stands for itself."""
+    return F.transform(names, lambda n: _output(n, F.array(F.concat_ws(".", "relation", n))))
 
 
-def _scoped(relation: Column) -> Column:
-    """A table keeps its name; a subquery's name only means something within its statement."""
-    private = F.concat_ws(":", "statement", relation)
-    return F.when(relation.contains("."), relation).otherwise(private)
+def _unresolved(names: Column) -> Column:
+    return F.transform(names, lambda name: _output(name, F.lit([UNRESOLVED])))
 
 
-def _find_all(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+def _nothing_known() -> Column:
+    return _unresolved(F.lit([UNKNOWN_COLUMNS]))
+
+
+def _scoped(name: str) -> Column:
+    """A table keeps its name; a subquery's name only means something within its statement."""
+    private = F.concat_ws(":", "statement", name)
+    return F.when(F.col(name).contains("."), F.col(name)).otherwise(private)

@@ -1,56 +1,40 @@
 """From which raw columns each curated column comes, through any number of statements."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.jobs.lineage.column_flows import ALL_COLUMNS, column_flows
-from tarnhouse.operators.graphs import shortest_hops
-from tarnhouse.sources.datasets import load_for_parsing
+from tarnhouse.jobs.lineage.column_flows import UNKNOWN_COLUMNS, UNRESOLVED, column_flows
+from tarnhouse.operators.graphs import spread_from
+from tarnhouse.sources.datasets import load
 from tarnhouse.workspace import materialize
 
 
-def trace_columns(statements: DataFrame) -> DataFrame:
+def trace_columns(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each ``cur_table`` and ``cur_column`` with each ``raw_table`` and ``raw_column`` behind it.
 
-    Only values count: a table that is joined just to filter rows is no origin. Where ``select *``
-    carries a whole raw table into a curated one, a row with ``*`` on both sides says so, beside
-    rows for those of its columns that some statement names.
+    Only values count: a table that is joined just to filter rows is no origin. A row that is not
+    ``resolved`` names no raw column. It says that there may be more origins, because a statement on
+    the way does not fit the catalog or reads a table whose columns are unknown. ``cur_column`` is
+    ``*`` if those of the curated table are unknown too.
     """
-    flows = materialize(column_flows(statements))
-    is_copy = F.col("target_column") == ALL_COLUMNS
-    copies = shortest_hops(flows.where(is_copy))
-    assigned = flows.where(~is_copy)
-    defined = assigned.selectExpr("target AS source", "target_column AS column").distinct()
-    carried = materialize(defined.join(copies, "source").select("source", "target", "column"))
-
-    # A column that a relation has, but that no statement computes on the way, was there in raw.
-    explained = defined.union(carried.select("target", "column")).toDF("target", "column")
-    original = (
-        flows.selectExpr("source AS target", "source_column AS column")
-        .distinct()
-        .join(explained, ["target", "column"], "left_anti")
-    )
-    raw_columns = (
-        original.join(copies, "target")
-        .select("source", "column")
-        .union(original)
-        .where(F.col("source").startswith("raw."))
-        .distinct()
-    )
-
-    unchanged = carried.unionByName(raw_columns.join(copies, "source").drop("hops"))
-    edges = assigned.union(unchanged.select("source", "column", "target", "column")).selectExpr(
-        "struct(source AS relation, source_column AS column) AS source",
-        "struct(target AS relation, target_column AS column) AS target",
-    )
+    flows = materialize(column_flows(statements, catalog))
+    source, resolved = F.col("source"), F.col("origin") != UNRESOLVED
+    is_raw = source.startswith("raw.") & ~source.endswith(UNKNOWN_COLUMNS)
+    origins = flows.where(is_raw | (source == UNRESOLVED)).select(source.alias("node"))
     return (
-        shortest_hops(edges)
-        .where("startswith(source.relation, 'raw.') AND startswith(target.relation, 'cur.')")
-        .select("target.*", "source.*")
-        .toDF("cur_table", "cur_column", "raw_table", "raw_column")
+        spread_from(origins, flows)
+        .where(F.col("node").startswith("cur."))
+        .select(*_parts(F.col("node")), *_parts(F.when(resolved, F.col("origin"))), resolved)
+        .toDF("cur_table", "cur_column", "raw_table", "raw_column", "resolved")
     )
 
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw origins of the columns of all curated tables in the lakehouse."""
-    return trace_columns(load_for_parsing(spark, data_dir, "sql_statements"))
+    """The raw origins of all curated columns, through users' statements and scheduled loads."""
+    statements = load(spark, data_dir, "sql_statements")
+    loads = load(spark, data_dir, "transform_statements")
+    return trace_columns(statements.union(loads), load(spark, data_dir, "table_columns"))
+
+
+def _parts(column: Column) -> tuple[Column, Column]:
+    return F.substring_index(column, ".", 2), F.substring_index(column, ".", -1)

@@ -52,7 +52,7 @@ SELECT table_name, if(blocked, NULL, longest) AS wave, blocked FROM judged
 STALE_TABLES = f"""
 WITH {FEEDS}
 SELECT reading.target_table AS table_name, count(DISTINCT reading.source_table) AS newer_sources,
-       max(filling.last_run_at) AS source_filled_at
-FROM feeds reading JOIN feeds filling ON filling.target_table = reading.source_table
-WHERE filling.last_run_at > reading.last_run_at GROUP BY table_name
+       max(filling.submitted_at) AS source_filled_at
+FROM feeds reading JOIN mentions filling ON filling.target_table = reading.source_table
+WHERE filling.submitted_at > reading.last_run_at GROUP BY table_name
 """

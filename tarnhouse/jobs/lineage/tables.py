@@ -23,15 +23,26 @@ _TARGET = f"(?<!{_IN_TOKEN}){TABLE_NAME}(?!{_IN_TOKEN})"
 _SOURCE = f"{_BETWEEN_TOKENS}(?:from|join|using){_BETWEEN_TOKENS}++({TABLE_NAME})(?!{_IN_TOKEN})"
 
 
-def table_feeds(statements: DataFrame) -> DataFrame:
-    """Each ``source_table`` and ``target_table``, with how often and when last it fed that."""
+def table_fills(statements: DataFrame) -> DataFrame:
+    """The finished statements that fill a ``target_table``, with its ``sources``, if any."""
     text = F.lower(F.regexp_replace("sql_text", r"--[^\n]*", ""))
     return (
         statements.where("status = 'FINISHED'")
         .withColumn("text", computed_once(text))
         .where(F.col("text").rlike(_FILLS))
-        .withColumn("target_table", F.regexp_extract("text", _TARGET, 0))
-        .withColumn("source_table", F.explode(F.regexp_extract_all("text", F.lit(_SOURCE), 1)))
+        .select(
+            "statement_id",
+            "submitted_at",
+            F.regexp_extract("text", _TARGET, 0).alias("target_table"),
+            F.regexp_extract_all("text", F.lit(_SOURCE), 1).alias("sources"),
+        )
+    )
+
+
+def table_feeds(fills: DataFrame) -> DataFrame:
+    """Each ``source_table`` and ``target_table``, with how often and when last it fed that."""
+    return (
+        fills.withColumn("source_table", F.explode_outer("sources"))
         .where("source_table != target_table")
         .groupBy("source_table", "target_table")
         .agg(
@@ -58,14 +69,15 @@ def refresh_waves(feeds: DataFrame) -> DataFrame:
     )
 
 
-def find_stale_tables(feeds: DataFrame) -> DataFrame:
-    """The tables with a source that was filled again after they last read it."""
-    feeds = materialize(feeds.drop("statements"))
-    fills = feeds.groupBy(F.col("target_table").alias("source_table")).agg(
-        F.max("last_run_at").alias("filled_at")
+def find_stale_tables(statements: DataFrame) -> DataFrame:
+    """The tables with a source that was filled again, in any way, after they last read it."""
+    fills = materialize(table_fills(statements))
+    last_fills = fills.groupBy(F.col("target_table").alias("source_table")).agg(
+        F.max("submitted_at").alias("filled_at")
     )
     return (
-        feeds.join(as_lookup(fills), "source_table")
+        table_feeds(fills)
+        .join(as_lookup(last_fills), "source_table")
         .where("filled_at > last_run_at")
         .groupBy(F.col("target_table").alias("table_name"))
         .agg(F.count("*").alias("newer_sources"), F.max("filled_at").alias("source_filled_at"))
@@ -74,7 +86,7 @@ def find_stale_tables(feeds: DataFrame) -> DataFrame:
 
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct dependencies between the tables of the lakehouse."""
-    return table_feeds(load(spark, data_dir, "sql_statements"))
+    return table_feeds(table_fills(load(spark, data_dir, "sql_statements")))
 
 
 def table_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +101,7 @@ def table_refresh_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of the lakehouse that lag behind a source."""
-    return find_stale_tables(table_lineage(spark, data_dir))
+    return find_stale_tables(load(spark, data_dir, "sql_statements"))
 
 
 def _edges(feeds: DataFrame) -> DataFrame:

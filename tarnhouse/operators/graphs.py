@@ -2,15 +2,13 @@
 
 A node is one column of any type; use a struct for a key of several parts. Edges have a ``source``
 and a ``target``. Each pass is stored in the shared folder, so plans stay short and a lost executor
-costs at most the pass it was in. Neither operator limits the length of a path.
+costs at most the pass it was in. No operator limits the length of a path.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.joins import as_lookup
@@ -19,7 +17,7 @@ from tarnhouse.workspace import materialize, scratch_folder, temporary_folder
 # Lengths around a cycle double in each pass. They are never reported, but must not overflow.
 _ENDLESS = 2**61
 
-_NODES_PER_BLOCK = 50_000
+_HOPS_PER_PASS = 4
 
 # A pass may make this many bounds for each core of the cluster, if that saves later passes.
 BOUNDS_PER_CORE = 1_000_000
@@ -51,9 +49,33 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return known
 
 
-def longest_paths(
-    nodes: DataFrame, edges: DataFrame, weights: Sequence[str], neighbourhood: Column | None = None
-) -> DataFrame:
+def spread_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` of ``origins`` as an ``origin``, with itself and every ``node`` it reaches.
+
+    Only the pairs found last are extended, and no pair is built that does not start at an origin.
+    """
+    folder = scratch_folder(edges.sparkSession, "reach")
+    start = origins.selectExpr("node AS origin", "node").distinct()
+    known = frontier = materialize(start, f"{folder}/0")
+    for number in count(1):
+        if frontier.isEmpty():
+            return known
+        walks = frontier.withColumn("hops", F.lit(0))
+        for hop in range(_HOPS_PER_PASS):
+            moves = (F.col("node") == F.col("source")) & (F.col("hops") == hop)
+            walks = (
+                walks.join(edges, moves, "left")
+                .selectExpr("origin", "stack(2, node, hops, target, hops + 1) AS (node, hops)")
+                .where("node IS NOT NULL")
+                .groupBy("origin", "node")
+                .agg(F.min("hops").alias("hops"))
+            )
+        found = materialize(walks.join(known, ["origin", "node"], "anti"), f"{folder}/{number}")
+        known = known.union(found.drop("hops"))
+        frontier = found.where(F.col("hops") == _HOPS_PER_PASS).drop("hops")
+
+
+def longest_paths(nodes: DataFrame, edges: DataFrame, weights: Sequence[str]) -> DataFrame:
     """For each ``node``, the greatest sum of each weight along any path that ends in it.
 
     ``nodes`` holds each ``node`` once, with non-negative integer ``weights``, and every edge must
@@ -64,24 +86,15 @@ def longest_paths(
     bounds, which settles the front of the graph and halves the paths behind it. That multiplies
     the bounds, so a source that itself waits for more nodes than a pass has room for is left for
     later. Plain chains are halved however large the graph is.
-
-    ``neighbourhood`` is an expression of ``node`` that names groups of bounded size within which
-    most edges stay. Each pass then also follows the paths inside such a group to their end.
     """
     spark = nodes.sparkSession
     own = nodes.select("node", *(F.col(name).cast("bigint") for name in weights))
     fed = edges.select("source", F.col("target").alias("node")).join(own, "node")
     bounds = fed.unionByName(own, allowMissingColumns=True)
     cores = spark.sparkContext.defaultParallelism
-    block = None
-    if neighbourhood is not None:
-        blocks = max(nodes.count() // _NODES_PER_BLOCK, cores)
-        block = F.pmod(F.xxhash64(neighbourhood), F.lit(blocks))
     with temporary_folder(spark, "bounds") as folder:
         unsettled_before = None
         for number in count():
-            if block is not None:
-                bounds = _settle_within(block, bounds, weights)
             bounds = materialize(bounds, f"{folder}/{number}")
             waiting = bounds.where("source IS NOT NULL")
             unsettled, open_bounds = waiting.agg(F.count_distinct("node"), F.count("*")).first()
@@ -111,45 +124,3 @@ def _substitute(bounds: DataFrame, weights: Sequence[str], most_sources: int) ->
         .groupBy("node", "source")
         .agg(*(F.least(F.max(name), F.lit(_ENDLESS)).alias(name) for name in weights))
     )
-
-
-def _settle_within(block: Column, bounds: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """Resolve every bound whose source can be settled from the nodes of its own block."""
-
-    # Defined here so that it travels with the job, and executors need not have this package.
-    def settle(rows: pa.Table) -> pa.Table:
-        nodes, sources, lengths = (rows[n].to_pylist() for n in ("key", "waits_for", "lengths"))
-        own_rows, mentions = defaultdict(list), defaultdict(list)
-        for row, (node, source) in enumerate(zip(nodes, sources, strict=True)):
-            own_rows[node].append(row)
-            mentions[source].append(row)
-        waiting = Counter(node for node, source in zip(nodes, sources, strict=True) if source)
-        ready = [node for node in own_rows if not waiting[node]]
-        while ready:
-            node = ready.pop()
-            final = list(map(max, zip(*(lengths[row] for row in own_rows[node]), strict=True)))
-            for row in mentions[node]:
-                lengths[row] = list(map(sum, zip(lengths[row], final, strict=True)))
-                sources[row] = None
-                waiting[nodes[row]] -= 1
-                if not waiting[nodes[row]]:
-                    ready.append(nodes[row])
-        return pa.table([*rows.columns[:-2], sources, lengths], schema=rows.schema)
-
-    # As text, a node of any type can be the key of a dictionary.
-    keyed = bounds.select(
-        "node",
-        "source",
-        F.to_json(F.array("node")).alias("key"),
-        F.when(F.isnotnull("source"), F.to_json(F.array("source"))).alias("waits_for"),
-        F.array(*weights).alias("lengths"),
-    )
-    return (
-        keyed.groupBy(block)
-        .applyInArrow(settle, keyed.schema)
-        .select(
-            "node",
-            F.when(F.isnotnull("waits_for"), F.col("source")).alias("source"),
-            *(F.col("lengths")[index].alias(name) for index, name in enumerate(weights)),
-        )
-    )

@@ -1,15 +1,18 @@
 """The raw datasets that the jobs read. Each is ``<data_dir>/<name>.parquet``, a file or folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarnhouse.sources import filesystem
 from tarnhouse.sources.parquet import row_place
 
 _LISTING = (
     "path string, is_dir boolean, size_bytes bigint, replication int, owner string, "
     "modified_at timestamp_ntz"
 )
+_LOG_LINES = "file_path string, line_no bigint, line string, arrived_at timestamp_ntz"
+_STATEMENTS = (
+    "statement_id bigint, user_name string, submitted_at timestamp_ntz, "
+    "finished_at timestamp_ntz, status string, sql_text string, arrived_at timestamp_ntz"
+)
 
 SCHEMAS = {
     "book_lines": "book_id bigint, line_no bigint, value string",
@@ -28,20 +31,19 @@ SCHEMAS = {
         "file_path string, host string, layout string, app_id string, line_no bigint, "
         "line string, arrived_at timestamp_ntz"
     ),
-    "audit_log_lines": "file_path string, line_no bigint, line string, arrived_at timestamp_ntz",
+    "audit_log_lines": _LOG_LINES,
+    "aggregated_log_lines": _LOG_LINES,
     "file_listing": _LISTING,
     "mirror_listing": _LISTING,
-    "sql_statements": (
-        "statement_id bigint, user_name string, submitted_at timestamp_ntz, "
-        "finished_at timestamp_ntz, status string, sql_text string, arrived_at timestamp_ntz"
-    ),
+    "sql_statements": _STATEMENTS,
+    "transform_statements": _STATEMENTS,
+    "table_columns": "table_name string, position int, column_name string, data_type string",
 }
 
 # Logs are collected at least once. Rows that agree in these columns are copies of one line.
 LINE_KEY = ("file_path", "line_no")
 
-# Spark does not cut a scan into splits smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SPREAD_SETTING = "spark.tarnhouse.spreadBeforeParsing"
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -58,31 +60,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset whose rows cost far more to parse than to move.
 
-    As a rule they are parsed where they are read, and only the extracted fields are shuffled. But
-    Spark cuts a scan by stored bytes, and text is dense, repeated text most of all. So a dataset of
-    a few megabytes is spread first, and so is any file that would keep one core busy alone.
+    They are parsed where they are read, and only the extracted fields are shuffled. But Spark cuts
+    a scan by stored bytes and row groups, so a few dense files keep only a few cores busy. A caller
+    with such data can set ``SPREAD_SETTING`` to true to have the rows dealt out first.
     """
     rows = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    splits = filesystem.total_bytes(spark, dataset_path(data_dir, name)) / SMALLEST_SPLIT_BYTES
-    if splits < cores / 2:
-        return _spread(rows, cores)
-    if crowded := _crowded_files(rows, cores):
-        is_crowded = F.col("_metadata.file_name").isin(crowded)
-        return rows.where(~is_crowded).union(_spread(rows.where(is_crowded), cores))
-    return rows
-
-
-def _crowded_files(rows: DataFrame, cores: int) -> list[str]:
-    """The files with a split of over twice a core's share of the rows. No column is read.
-
-    There cannot be more such splits than half the number of cores.
-    """
-    splits = rows.select("_metadata.file_name", "_metadata.file_block_start")
-    sizes = splits.groupBy(*splits.columns).count()
-    crowded = sizes.where(F.col("count") > 2 * rows.count() / cores)
-    return [split.file_name for split in crowded.collect()]
-
-
-def _spread(rows: DataFrame, cores: int) -> DataFrame:
-    return rows.withColumn("_place", row_place()).repartition(cores, "_place").drop("_place")
+    if spark.conf.get(SPREAD_SETTING, "false").lower() != "true":
+        return rows
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_place", row_place()).repartition(partitions, "_place").drop("_place")

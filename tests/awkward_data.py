@@ -140,6 +140,28 @@ class AwkwardData:
 
         return self._repeated(map(statement, range(200)))
 
+    def transform_statements(self):
+        return self.sql_statements()
+
+    def table_columns(self):
+        tables = [f"{layer}.{name}" for layer in ("raw", "com", "cur") for name in "ab"]
+        return [(table, place, "idx"[:place], "int") for table in tables for place in (1, 2)]
+
+    def aggregated_log_lines(self):
+        framing = [
+            "Container: container_17_0007_01_000002 on h1_8041",
+            "Container: container_e03_17_08_02_000001 on my_host:1:45454",
+            "Container: container_17_0007_01 on h1_8041",
+            "Container: container_17_0007_01_000002 on h1_8041 ",
+            *("LogType:stderr", "LogType:", "End of LogType:stderr.Still running", " LogContents:"),
+            *["LogContents:"] * 3,
+        ]
+        return self._repeated(
+            (app, number, self._pick(*framing, "", "text", "é"), self._time(hours=1, steps=5))
+            for app in APPS
+            for number in self._line_numbers(150)
+        )
+
     def orders(self):
         prices = [None, float("nan"), float("inf"), 1e15, -1e15, 0.005, 1.005, -2.675, 9e14, 10.0]
         return [(n, self._pick(None, *range(45)), self._pick(*prices)) for n in range(200)]

@@ -1,9 +1,27 @@
 import pytest
 
-from tarnhouse.jobs.lineage import column_lineage, table_downstream
+from tarnhouse.jobs.lineage import table_downstream
 from tarnhouse.jobs.lineage.columns import trace_columns
+from tarnhouse.sources.datasets import load
+
+CATALOG = {
+    "cur.renamed": "key total c",
+    "cur.joined": "x y z",
+    "raw.s": "id a",
+    "com.s": "id a b",
+    "raw.n": "u w",
+    "com.n": "u w",
+    "com.c1": "a",
+    "cur.circular": "a",
+    "cur.long": "a n",
+    "raw.o": "id price",
+    "raw.d": "a b year day v tags secret",
+    "cur.updated": "a b",
+    "cur.drifted": "a b",
+}
 
 # Curated table: the statements that lead to it, and each of its columns with its raw origins.
+# None stands for the mark that a column's origins could not all be resolved.
 CASES = {
     "renamed": (
         [
@@ -28,7 +46,7 @@ CASES = {
             "CREATE TABLE cur.starred AS WITH fresh AS (SELECT * FROM com.s s WHERE s.b > 0)\n"
             "SELECT * FROM fresh;",
         ],
-        {"*": ["s.*"], "id": ["s.id"], "a": ["s.a"], "b": ["s.a"]},
+        {"id": ["s.id"], "a": ["s.a"], "b": ["s.a"]},
     ),
     "narrowed": (
         [
@@ -70,6 +88,57 @@ CASES = {
         ],
         {"a": ["l.a"]},
     ),
+    "swapped": (
+        [
+            "create table cur.swapped (a int, m map<string, array<int>>, b decimal(9, 2))",
+            "insert into cur.swapped select b, null, a from raw.d",
+        ],
+        {"a": ["d.b"], "b": ["d.a"]},
+    ),
+    "unqualified": (
+        [
+            "create table raw.buyers (id bigint, name string) using parquet",
+            "create table cur.unqualified as select price, name from raw.o o join raw.buyers c",
+        ],
+        {"price": ["o.price"], "name": ["buyers.name"]},
+    ),
+    "keywords": (
+        [
+            "create table cur.keywords as select extract(year from a) y, b + interval 1 day AS z, "
+            "sum(v) over (order by a desc nulls last rows between unbounded preceding and current "
+            "row) w, date '2024-01-01' since, year * 1e3 + day both, a is not null from raw.d"
+        ],
+        {"y": ["d.a"], "z": ["d.b"], "w": ["d.v", "d.a"], "both": ["d.year", "d.day"]}
+        | {"_c5": ["d.a"]},
+    ),
+    "scalar": (
+        ["create table cur.scalar as select (select max(v) from raw.d) as m from raw.o"],
+        {"m": ["d.v"]},
+    ),
+    "exploded": (
+        ["create table cur.exploded as select tag from raw.d lateral view explode(tags) t as tag"],
+        {"tag": ["d.tags"]},
+    ),
+    "omitted": (
+        ["create table cur.omitted as select * except (secret, year, day, v, tags) from raw.d"],
+        {"a": ["d.a"], "b": ["d.b"]},
+    ),
+    "updated": (
+        [
+            "insert into cur.updated (a) select price from raw.o",
+            "update cur.updated t set b = t.a + 1 where a > 0",
+        ],
+        {"a": ["o.price"], "b": ["o.price"]},
+    ),
+    "drifted": (
+        [
+            "insert into cur.drifted select price, dropped from raw.o",
+            "insert into cur.drifted (a, gone) select id, price from raw.o",
+            "insert into cur.drifted (a) select id, price from raw.o",
+        ],
+        {"a": ["o.price", "o.id", None], "b": [None]},
+    ),
+    "unlisted": (["insert into cur.unlisted select * from raw.unlisted"], {"*": [None]}),
     "constant": (["INSERT INTO cur.constant VALUES (1, 'x')", "insert into ((", None, ""], {}),
 }
 
@@ -78,13 +147,16 @@ CASES = {
 def traced(frame):
     finished = [("FINISHED", text) for texts, _ in CASES.values() for text in texts]
     failed = ("ERROR", "INSERT INTO cur.constant SELECT a FROM raw.never")
-    return trace_columns(frame("status string, sql_text string", *finished, failed)).collect()
+    listed = [(table, *at) for table, names in CATALOG.items() for at in enumerate(names.split())]
+    catalog = frame("table_name string, position int, column_name string", *listed)
+    statements = frame("status string, sql_text string", *finished, failed)
+    return trace_columns(statements, catalog).collect()
 
 
 @pytest.mark.parametrize("table", CASES)
 def test_origins(traced, table):
     found = [
-        (row.cur_column, f"{row.raw_table}.{row.raw_column}")
+        (row.cur_column, f"{row.raw_table}.{row.raw_column}" if row.resolved else "raw.None")
         for row in traced
         if row.cur_table == f"cur.{table}"
     ]
@@ -94,6 +166,7 @@ def test_origins(traced, table):
 
 
 def test_columns_only_flow_where_tables_do(spark, data_dir):
-    pairs = column_lineage(spark, data_dir).select("raw_table", "cur_table")
+    inputs = (load(spark, data_dir, name) for name in ("sql_statements", "table_columns"))
+    pairs = trace_columns(*inputs).where("resolved").select("raw_table", "cur_table")
     assert not pairs.isEmpty()
     assert pairs.subtract(table_downstream(spark, data_dir).drop("hops")).isEmpty()

@@ -3,10 +3,9 @@ from functools import cache
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarnhouse.operators import graphs
-from tarnhouse.operators.graphs import BOUNDS_PER_CORE, longest_paths, shortest_hops
+from tarnhouse.operators.graphs import BOUNDS_PER_CORE, longest_paths, shortest_hops, spread_from
 from tests.comparison import assert_rows
 
 EDGES = "source int, target int"
@@ -36,11 +35,15 @@ def test_shortest_hops_equal_a_breadth_first_search(frame, seed):
     assert_rows(shortest_hops(frame(EDGES, *edges)), *expected)
 
 
-@pytest.mark.parametrize(
-    ("neighbourhood_size", "room"), [(None, BOUNDS_PER_CORE), (8, BOUNDS_PER_CORE), (None, 0)]
-)
+def test_spreading_from_origins_equals_a_breadth_first_search(frame):
+    edges, origins = random_graph(0), (0, 3, 20, 40, 99)
+    expected = {(a, b) for a, b in breadth_first(edges) if a in origins} | {(a, a) for a in origins}
+    assert_rows(spread_from(frame("node int", *zip(origins)), frame(EDGES, *edges)), *expected)
+
+
+@pytest.mark.parametrize("room", [BOUNDS_PER_CORE, 0])
 @pytest.mark.parametrize("seed", range(2))
-def test_longest_paths_equal_a_recursion(frame, monkeypatch, seed, neighbourhood_size, room):
+def test_longest_paths_equal_a_recursion(frame, monkeypatch, seed, room):
     monkeypatch.setattr(graphs, "BOUNDS_PER_CORE", room)
     edges = random_graph(seed)
     weights = {node: (node * 7 % 5, 1) for node in range(45)}
@@ -53,8 +56,7 @@ def test_longest_paths_equal_a_recursion(frame, monkeypatch, seed, neighbourhood
         return None if node in blocked else weights[node][index] + max(behind, default=0)
 
     nodes = frame("node int, cost int, depth int", *((n, *w) for n, w in weights.items()))
-    neighbourhood = neighbourhood_size and F.floor(F.col("node") / neighbourhood_size)
-    result = longest_paths(nodes, frame(EDGES, *edges), ["cost", "depth"], neighbourhood)
+    result = longest_paths(nodes, frame(EDGES, *edges), ["cost", "depth"])
     assert_rows(result, *((node, longest(node, 0), longest(node, 1)) for node in weights))
 
 
