@@ -89,17 +89,13 @@ class DataFolders:
 
 
 def files_to_rewrite(state: Version, paths: Iterable[str]) -> FileSet:
-    """The files at ``paths``, and the rest of any folder that would lose most of its files.
-
-    Such a folder would otherwise be kept for the sake of a few rows, and every later version would
-    have to name all the files in it that no longer count.
-    """
+    """The files at ``paths``. A folder all of whose live files are among them is named whole."""
     matched = defaultdict(list)
     for path in paths:
         *_, folder, name = path.split("/")
         matched[folder].append(name)
     return {
-        part.folder: names if 2 * (part.live_files - len(names)) >= part.files else None
+        part.folder: names if len(names) < part.live_files else None
         for part in state.parts
         if (names := matched.get(part.folder))
     }

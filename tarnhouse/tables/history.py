@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left, bisect_right
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -62,6 +62,11 @@ class Version:
         """Whether ``delivery`` is already part of this state."""
         return delivery is not None and self.deliveries.get(delivery.feed, -1) >= delivery.number
 
+    def taking(self, delivery: Delivery | None) -> "Version":
+        """This state with ``delivery`` noted as taken."""
+        noted = {} if delivery is None else {delivery.feed: delivery.number}
+        return replace(self, deliveries=self.deliveries | noted)
+
     def summary(self) -> str:
         """The change and its outcome, in one line."""
         return (

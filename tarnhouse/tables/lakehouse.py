@@ -68,7 +68,11 @@ class Lakehouse:
         return ".".join(map(quote_name, (self.prefix + name).split(".")))
 
     def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run Spark SQL with ``:name`` parameters. ``${raw}`` and the like name the layers."""
+        """Run Spark SQL with ``:name`` parameters.
+
+        ``${raw}`` and the like name the layers, and ``${prefix}`` is the databases' prefix.
+        """
+        query = query.replace("${prefix}", self.prefix)
         for layer in LAYERS:
             query = query.replace(f"${{{layer}}}", self.catalog_name(layer))
         return self.spark.sql(query, dict(parameters or {}))
@@ -190,7 +194,8 @@ class Lakehouse:
         """Make ``rows`` the content of a table, and return the stored rows.
 
         ``rows`` may be computed from that same table. They are written under another name first,
-        so the old content survives until the new is complete. A versioned table gets a new version.
+        so the old content survives until the new is complete. The table keeps its partitioning and
+        its comment, and a versioned table gets a new version.
         """
         self.recover(name)
         existing = self.table(name) if self.has_table(name) else None
@@ -200,8 +205,13 @@ class Lakehouse:
             existing.overwrite(rows)
             return self.read(name)
         draft = f"{name}__{unique_name()}"
+        details = self._details(name) if existing else {}
         with _catalog_refusals():
-            rows.write.saveAsTable(self.catalog_name(draft), format="parquet")
+            rows.write.saveAsTable(
+                self.catalog_name(draft), format="parquet", partitionBy=details.get("partition_by")
+            )
+        if comment := details.get("comment"):
+            self._run(f"COMMENT ON TABLE {self.catalog_name(draft)} IS {quote_text(comment)}")
         if existing:
             self._rename(name, name + _PREVIOUS)
         self._rename(draft, name)
@@ -214,6 +224,7 @@ class Lakehouse:
         if not self.has_table(name + _PREVIOUS):
             return
         if self.has_table(name):
+            self._locate_partitions(name)
             self.drop_table(name + _PREVIOUS)
         else:
             self._rename(name + _PREVIOUS, name)
@@ -256,6 +267,12 @@ class Lakehouse:
 
     def _rename(self, old: str, new: str) -> None:
         self._run(f"ALTER TABLE {self.catalog_name(old)} RENAME TO {self.catalog_name(new)}")
+        self._locate_partitions(new)
+
+    def _locate_partitions(self, name: str) -> None:
+        """The in-memory catalog moves a renamed table's files, but not its partitions' paths."""
+        if self._details(name)["partition_by"]:
+            self._run(f"REPAIR TABLE {self.catalog_name(name)} SYNC PARTITIONS")
 
     def _details(self, name: str) -> dict:
         (text,) = self._run(f"DESCRIBE TABLE EXTENDED {self.catalog_name(name)} AS JSON").first()
@@ -270,6 +287,7 @@ class Lakehouse:
             "format": described.get("provider", "view").lower(),
             "location": described.get("location"),
             "comment": described.get("comment"),
+            "partition_by": described.get("partition_columns"),
             **own,
         }
 

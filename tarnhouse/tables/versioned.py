@@ -34,12 +34,7 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-# A folder with fewer rows than this is a fragment, and a merge tolerates so many of them.
-_FRAGMENT_ROWS = 100_000
-MAX_FRAGMENTS = 16
-
-# From this size on, finding the range of some keys costs less than reading all keys of the table.
-LARGE_TABLE_ROWS = 5_000_000
+_FOLDED_SIZE_RATIO = 4
 
 
 class VersionedTable:
@@ -117,6 +112,11 @@ class VersionedTable:
         new_rows = conform.by_name(self._data.read(new, files_only_in(new, old)), schema)
         return keyed_changes(old_rows, new_rows, keys)
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows of the files that ``version`` added. For an append, those are its own rows."""
+        state = self.version(version)
+        return self._data.read(state, files_only_in(state, self.version(version - 1)))
+
     def select_sql(self) -> str:
         """A SQL query for the current rows, which any Spark session can run."""
         return self._data.select_sql(self.latest())
@@ -126,12 +126,18 @@ class VersionedTable:
         base = self.latest()
         return self._write(base, "insert", {}, conform.by_position(rows, base.schema))
 
-    def append(self, rows: DataFrame, allow_new_columns: bool = False) -> Version:
+    def append(
+        self, rows: DataFrame, allow_new_columns: bool = False, delivery: Delivery | None = None
+    ) -> Version:
         """Append ``rows``, binding their columns by name.
 
         Unknown columns are refused, or with ``allow_new_columns`` added, null in all earlier rows.
+        A ``delivery`` that was taken before does nothing.
         """
         base = self.latest()
+        if base.has_taken(delivery):
+            return base
+        base = base.taking(delivery)
         added = conform.new_fields(rows, base.schema) if allow_new_columns else []
         wider = replace(base, schema=StructType([*base.schema, *added]))
         parameters = {"new_columns": ", ".join(field.name for field in added)} if added else {}
@@ -179,8 +185,7 @@ class VersionedTable:
         base = self.latest()
         if base.has_taken(delivery):
             return base
-        if delivery is not None:
-            base = replace(base, deliveries=base.deliveries | {delivery.feed: delivery.number})
+        base = base.taking(delivery)
         parameters = {name: _text(value) for name, value in vars(rule).items() if value is not None}
         if not (rule.changes_matches and base.parts):
             added = changes.inserted_rows(self._data.read(base), source, rule)
@@ -188,7 +193,7 @@ class VersionedTable:
         with temporary_folder(self.spark, "merge") as folder:
             # The source is read three times, and must give the same rows each time.
             source = materialize(source, folder)
-            files = self._matched_files(base, source, rule) | _fragments(base)
+            files = self._matched_files(base, source, rule)
             merged = changes.merge(self._data.read(base, files), source, rule)
             return self._write(base, "merge", parameters, merged, files)
 
@@ -216,6 +221,27 @@ class VersionedTable:
         parameters = {"sort_by": ", ".join(sort_by), "files_before": base.num_files}
         return self._write(replace(base, parts=[], num_rows=0), "compact", parameters, rows)
 
+    def compact_recent(self, sort_by: Sequence[str]) -> Version:
+        """Fold the newest folders into one, back to the first that is far larger than they are.
+
+        A table that gets many small changes stays tidy this way, and a row is only rewritten when
+        the rows after it have grown by a good factor.
+        """
+        base = self.latest()
+        recent, rows = [], 0
+        for part in reversed(base.parts):
+            if len(recent) > 1 and part.rows > _FOLDED_SIZE_RATIO * rows:
+                break
+            recent.append(part.folder)
+            rows += part.rows
+        if len(recent) < 2:
+            return base
+        files = dict.fromkeys(recent)
+        ranged = self._data.read(base, files).repartitionByRange(*sort_by)
+        parameters = {"sort_by": ", ".join(sort_by), "folders": len(recent)}
+        folded = ranged.sortWithinPartitions(*sort_by)
+        return self._write(base, "compact", parameters, folded, files)
+
     def obsolete_folders(self, keep_from: int) -> list[str]:
         """The data folders that only versions before ``keep_from`` use.
 
@@ -228,8 +254,7 @@ class VersionedTable:
 
     def _candidates(self, base: Version, source: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that ``source`` might match, each with its ``_file``."""
-        rows = self._data.read_with_file(base)
-        return within_key_range(rows, source, keys) if base.num_rows >= LARGE_TABLE_ROWS else rows
+        return within_key_range(self._data.read_with_file(base), source, keys)
 
     def _matched_files(self, base: Version, source: DataFrame, rule: Merge) -> FileSet:
         """The files that hold a matched row. The same pass finds rows that are matched twice."""
@@ -290,9 +315,3 @@ def _text(value: object) -> str:
 def _files_of(state: Version, rows: DataFrame) -> FileSet:
     """The files to rewrite for a change to ``rows``. One name per file is fetched, never a row."""
     return files_to_rewrite(state, (path for (path,) in rows.select("_file").distinct().collect()))
-
-
-def _fragments(state: Version) -> FileSet:
-    """The small folders, once there are many. A merge takes them along, so streams stay tidy."""
-    small = [part.folder for part in state.parts if part.rows < _FRAGMENT_ROWS]
-    return dict.fromkeys(small) if len(small) > MAX_FRAGMENTS else {}

@@ -86,8 +86,13 @@ def test_a_change_rewrites_only_the_files_with_matching_rows(frame, table, chang
     assert after.get(2) != before[2]
 
 
-def test_a_table_that_is_searched_by_key_range_misses_no_match(frame, table, monkeypatch):
-    monkeypatch.setattr("tarnhouse.tables.versioned.LARGE_TABLE_ROWS", 0)
+def test_a_change_to_most_files_still_leaves_the_rest(table):
+    before = files_by_key(table)
+    table.delete("k < 3")
+    assert files_by_key(table) == {3: before[3]}
+
+
+def test_a_table_that_is_searched_by_key_range_misses_no_match(frame, table):
     table.merge(frame(PAIRS), Merge(["k", "v"]))
     table.merge(frame(PAIRS, (30, None)), Merge(["v"], match_nulls=True))
     table.merge(frame(PAIRS, (2, "x"), (4, "y")), Merge(["k"]))
@@ -160,12 +165,15 @@ def test_a_delivery_is_taken_once(spark, frame, tmp_path):
     assert table.latest().version == 3
 
 
-def test_many_small_merges_do_not_pile_up_folders(frame, table, monkeypatch):
-    monkeypatch.setattr("tarnhouse.tables.versioned.MAX_FRAGMENTS", 2)
-    added = [(key, "new") for key in range(4, 7)]
-    folders = [len(table.merge(frame(PAIRS, row), Merge(["k"])).parts) for row in added]
-    assert (folders, table.latest().num_rows) == ([2, 3, 1], 6)
-    assert_rows(table.read(), *ROWS, *added)
+def test_small_merges_are_folded_on_request_without_touching_the_bulk(spark, frame, tmp_path):
+    table = VersionedTable.from_rows(spark.range(100).toDF("k"), str(tmp_path))
+    (bulk,) = table.latest().parts
+    for key in range(100, 103):
+        table.merge(frame("k bigint", (key,)), Merge(["k"]))
+    assert len(table.latest().parts) == 4
+    kept, folded = table.compact_recent(["k"]).parts
+    assert (kept, folded.rows) == (bulk, 3)
+    assert_rows(table.read(), *((key,) for key in range(103)))
 
 
 def test_new_columns_need_permission_and_leave_earlier_versions_narrow(frame, table):
