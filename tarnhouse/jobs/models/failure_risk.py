@@ -1,27 +1,26 @@
 """The chance that a task fails, from what is known at its launch, to single out bad hosts.
 
-It is a logistic regression over hashed categories, so it needs no list of hosts and copes with
-unseen ones. Tasks with equal inputs are counted first; the regression iterates over those counts,
-whose number depends on the size of the cluster and not on how many tasks it ran.
+A task's setting, which is its locality and attempt numbers, has a failure rate. Each host then has
+its own log-odds, from how much more often its tasks failed than their settings explain. Both are
+smoothed, so that little evidence says little, and both are tables that tasks are joined with.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.jobs.models.holdout import save_quality, with_holdout
 from tarnhouse.sources import event_logs as log
+from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import LINE_KEY
 from tarnhouse.workspace import materialize, new_folder
 
-INPUTS = ["host", "locality", "task_attempt", "attempt"]
+SETTING = ["locality", "task_attempt", "attempt"]
+INPUTS = ["host", *SETTING]
 
-# Hash buckets per host, which keeps the share of hosts that collide with another under 1%.
-_BUCKETS_PER_HOST = 128
-_FEWEST_BUCKETS, _MOST_BUCKETS = 2**12, 2**20
+# A setting starts with so many average tasks, and a host with so many expected outcomes each way.
+_PRIOR_TASKS = 200
+_PRIOR_OUTCOMES = 1
 
 
 def finished_tasks(lines: DataFrame) -> DataFrame:
@@ -38,24 +37,33 @@ def count_outcomes(tasks: DataFrame) -> DataFrame:
 
 def train(outcomes: DataFrame, folder: str) -> None:
     """Fit the model to counted ``outcomes`` and save it in a new ``folder``."""
-    tasks, hosts = outcomes.agg(F.sum("tasks"), F.count_distinct("host")).first()
-    buckets = min(max(hosts * _BUCKETS_PER_HOST, _FEWEST_BUCKETS), _MOST_BUCKETS)
-    # This penalty is a standard normal prior on each log-odds, which fades as evidence grows.
-    regression = LogisticRegression(
-        family="binomial", weightCol="tasks", regParam=1 / tasks, standardization=False, tol=1e-5
+    tasks, failures = F.sum("tasks"), F.sum(F.col("label") * F.col("tasks"))
+    (overall,) = outcomes.agg(failures / tasks).first()
+    outcomes = _with_setting(outcomes)
+    rate = (failures + _PRIOR_TASKS * overall) / (tasks + _PRIOR_TASKS)
+    rates = materialize(outcomes.groupBy("setting").agg(rate.alias("rate")), f"{folder}/settings")
+
+    expected = F.sum(F.col("rate") * F.col("tasks"))
+    more_failures = (failures + _PRIOR_OUTCOMES) / (expected + _PRIOR_OUTCOMES)
+    more_successes = (tasks - failures + _PRIOR_OUTCOMES) / (tasks - expected + _PRIOR_OUTCOMES)
+    log_odds = F.log(more_failures / more_successes).alias("log_odds")
+    outcomes.join(rates, "setting").groupBy("host").agg(log_odds).write.parquet(f"{folder}/hosts")
+    filesystem.create_small_file(outcomes.sparkSession, f"{folder}/overall-rate", str(overall))
+
+
+def score(tasks: DataFrame, folder: str) -> DataFrame:
+    """Add ``risk`` from the model saved in ``folder``. An unseen host or setting is average."""
+    spark = tasks.sparkSession
+    overall = float(filesystem.read_small_file(spark, f"{folder}/overall-rate"))
+    stored = filesystem.escape_glob(folder)
+    rate = F.coalesce("rate", F.lit(overall))
+    on_host = rate * F.exp(F.zeroifnull("log_odds"))
+    return (
+        _with_setting(tasks)
+        .join(spark.read.parquet(f"{stored}/settings"), "setting", "left")
+        .join(spark.read.parquet(f"{stored}/hosts"), "host", "left")
+        .select(*tasks.columns, (on_host / (1 - rate + on_host)).alias("risk"))
     )
-    regression.fit(_hashed(outcomes, buckets)).save(f"{folder}/regression")
-
-
-def score(tasks: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add ``risk``, the probability of failure."""
-    scored = model.transform(_hashed(tasks, model.numFeatures))
-    return scored.select(*tasks.columns, vector_to_array("probability")[1].alias("risk"))
-
-
-def load_model(folder: str) -> LogisticRegressionModel:
-    """The model that ``train`` saved."""
-    return LogisticRegressionModel.load(f"{folder}/regression")
 
 
 def model_failure_risk(lines: DataFrame, folder: str) -> DataFrame:
@@ -67,15 +75,15 @@ def model_failure_risk(lines: DataFrame, folder: str) -> DataFrame:
         scored = tasks.withColumn("risk", F.lit(None).cast("double"))
     else:
         train(training, folder)
-        model = load_model(folder)
-        save_quality(lines.sparkSession, folder, _quality(score(outcomes.where("held_out"), model)))
-        scored = score(tasks, model)
+        held_out = score(outcomes.where("held_out"), folder)
+        save_quality(lines.sparkSession, folder, _quality(held_out))
+        scored = score(tasks, folder)
     return scored.select(*LINE_KEY, "held_out", "failed", "risk")
 
 
 def apply_model(lines: DataFrame, folder: str) -> DataFrame:
     """The finished tasks of any event logs, with the risk that the model in ``folder`` sees."""
-    return score(finished_tasks(lines), load_model(folder)).drop("held_out")
+    return score(finished_tasks(lines), folder).drop("held_out")
 
 
 def task_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +92,8 @@ def task_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_failure_risk(lines, new_folder(spark, "failure-risk"))
 
 
-def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
-    hasher = FeatureHasher(
-        numFeatures=buckets, inputCols=INPUTS, categoricalCols=INPUTS, outputCol="features"
-    )
-    return hasher.transform(rows)
+def _with_setting(tasks: DataFrame) -> DataFrame:
+    return tasks.withColumn("setting", F.struct(*SETTING))
 
 
 def _quality(outcomes: DataFrame) -> dict:

@@ -1,5 +1,6 @@
 """Workload types: stages whose tasks look alike, and which can therefore be tuned together."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,10 +13,13 @@ from tarnhouse.jobs.events.stages import STAGE_KEY, stage_metrics
 from tarnhouse.sources.parquet import replace_folder
 from tarnhouse.workspace import materialize, new_folder
 
+log = logging.getLogger(__name__)
+
 AMOUNTS = ("run_ms", "input_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
 
 # k-means now and then settles on a poor grouping, so the best of several starts is kept.
 _STARTS = 4
+_PASSES = 100
 
 
 def cluster_stages(stages: DataFrame, folder: str, groups: int = 5) -> DataFrame:
@@ -49,8 +53,11 @@ def stage_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _best_fit(vectors: DataFrame, groups: int) -> KMeansModel:
     @inheritable_thread_target(vectors.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=groups, predictionCol="cluster", maxIter=100, tol=1e-3, seed=seed)
+        k_means = KMeans(k=groups, predictionCol="cluster", maxIter=_PASSES, tol=1e-3, seed=seed)
         return k_means.fit(vectors)
 
     with ThreadPoolExecutor(_STARTS) as pool:
-        return min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+        best = min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter == _PASSES:
+        log.warning("the clusters were still moving after %d passes", _PASSES)
+    return best

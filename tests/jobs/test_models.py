@@ -79,6 +79,13 @@ class TestEitherModel:
         assert self.scores(model, frame, tmp_path, [(5, "h", True, 9)]) == [None]
 
 
+def test_no_healthy_host_inherits_the_risk_of_a_bad_one(frame, tmp_path):
+    tasks = [(5 * n + 1, f"host-{n % 3000}", n % 2 == 0, 1) for n in range(9000)]
+    scored = model_failure_risk(task_lines(frame, tasks), str(tmp_path))
+    (_, healthy), (_, bad) = sorted(scored.select("failed", "risk").distinct().collect())
+    assert healthy < 0.25 and bad > 0.75
+
+
 def test_stages_lie_nearest_to_their_own_cluster(spark, data_dir, tmp_path):
     stages = stage_metrics(spark, data_dir)
     found = cluster_stages(stages, str(tmp_path)).join(stages, STAGE_KEY).toPandas()
