@@ -29,12 +29,16 @@ class OverwritesInputError(RefusedError):
     """A write would replace the files that it reads."""
 
 
+class UnreadableFileError(RefusedError):
+    """Files are compressed in a way that Spark's text reader cannot decode."""
+
+
 class CatalogError(RefusedError):
     """A database or table is missing, is in the way, or still holds data."""
 
 
 class StepFailedError(TarnhouseError):
-    """A SQL step failed; ``target`` names the table it was to fill."""
+    """A SQL step failed; ``target`` is the table it was to fill, or a command's number."""
 
     def __init__(self, target: str, cause: Exception):
         super().__init__(f"step {target} failed: {cause}")

@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.errors import UnreadableFileError
 from tarnhouse.functions.expressions import computed_once, quote_name
 from tarnhouse.functions.paths import file_name
 from tarnhouse.functions.times import from_epoch_ms
@@ -110,6 +111,11 @@ _STRICT_JSON = {
 # What Spark appends to an application's id in the name of a single-file log.
 _LOG_ENDINGS = r"(\.(lz4|lzf|snappy|zstd|zst|gz|bz2))?(\.inprogress)?\z"
 
+# Spark writes the first three codecs in framings that its text reader does not know, and a further
+# ending hides any codec from it. It would return garbage or nothing, without an error.
+_UNREADABLE_ENDINGS = r"\.(lz4|lzf|snappy|(lz4|lzf|snappy|zstd|zst|gz|bz2)\.(inprogress|compact))\z"
+_NAMES_SHOWN = 20
+
 
 def load_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected event log lines of a data folder."""
@@ -120,23 +126,35 @@ def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a ``spark.eventLog.dir``, in the shape of the collected lines.
 
     It takes one file per application as well as rolled, compressed ``eventlog_v2_*`` folders.
+    A folder with files that cannot be decoded is refused, and they are named.
     """
+    unreadable = _log_files(spark, folder).where(is_unreadable()).orderBy("path")
+    if names := [file.path for file in unreadable.take(_NAMES_SHOWN)]:
+        raise UnreadableFileError(
+            f"{unreadable.count()} event logs cannot be decoded; write them with zstd or without "
+            f"compression, and let them finish: {', '.join(names)}"
+        )
     return with_app_id(read_numbered_lines(spark, folder))
 
 
+def is_unreadable() -> Column:
+    """Whether the event log at ``path`` cannot be read as text."""
+    return F.col("path").rlike(_UNREADABLE_ENDINGS)
+
+
 def finished_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file in a ``spark.eventLog.dir`` that will not grow any more.
 
     A running application writes either to a file that ends in ``.inprogress``, or to the last
     file of a folder that holds a marker with that ending.
     """
-    files = spark.read.load(filesystem.escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+    files = _log_files(spark, folder)
     growing = []
     for marker in filesystem.matching_paths(spark, folder, "eventlog_v2_*/appstatus_*.inprogress"):
         rolled = filesystem.matching_paths(spark, marker.rpartition("/")[0], "events_*")
         growing += sorted(rolled, key=lambda path: int(path.rpartition("/")[2].split("_")[1]))[-1:]
     path = F.col("path")
-    return files.select(path).where(~path.endswith(".inprogress") & ~path.isin(growing))
+    return files.where(~path.endswith(".inprogress") & ~path.isin(growing))
 
 
 def with_app_id(lines: DataFrame) -> DataFrame:
@@ -214,6 +232,11 @@ def typed_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _log_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.load(filesystem.escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+    return files.select("path")
+
+
 def _may_be(kinds: Sequence[str]) -> Column:
     """False only for lines that plainly name another kind, which are thus spared the parser.
 

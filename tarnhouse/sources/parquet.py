@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.errors import OverwritesInputError
 from tarnhouse.sources import filesystem
+from tarnhouse.workspace import materialize, temporary_folder
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -22,10 +23,17 @@ def row_place() -> Column:
 
 
 def replace_folder(rows: DataFrame, folder: str) -> DataFrame:
-    """Make ``rows`` the whole content of ``folder`` and return what the folder then holds."""
+    """Make ``rows`` the whole content of ``folder`` and return what the folder then holds.
+
+    Spark clears a folder before it computes the new rows. Where there is something to lose they are
+    therefore stored elsewhere first, so that a job which fails leaves the old content.
+    """
+    spark = rows.sparkSession
     refuse_own_input(rows, folder)
-    rows.write.mode("overwrite").parquet(folder)
-    return read_folder(rows.sparkSession, folder, rows.schema)
+    with temporary_folder(spark, "draft") as draft:
+        complete = materialize(rows, draft) if filesystem.exists(spark, folder) else rows
+        complete.write.mode("overwrite").parquet(folder)
+    return read_folder(spark, folder, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
