@@ -1,8 +1,9 @@
 """A copy of the staff table that follows the feed batch by batch, and a summary that follows it.
 
-Batches come in any order, so each row remembers the change that produced it, and a leaver stays
-behind as a marked row. An older change can then neither overwrite a newer one nor revive anybody,
-and a batch that comes twice changes nothing.
+Batches come in any order and touch employees all over the table. So a batch only appends each
+employee's latest change, leavers as marked rows, and reading picks the newest row of each. An older
+change can then neither overwrite a newer one nor revive anybody, a batch that comes twice changes
+nothing, and no batch rewrites what is stored. ``compact`` removes the superseded rows.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.expressions import sum_or_zero
 from tarnhouse.functions.times import utc
 from tarnhouse.jobs.staff.feed import STAFF_COLUMNS, latest_changes
+from tarnhouse.operators.joins import within_key_range
+from tarnhouse.operators.ranking import first_per_group
 from tarnhouse.sources.datasets import load
 from tarnhouse.tables import Delivery, Lakehouse, Merge, VersionedTable
 from tarnhouse.workspace import new_folder
@@ -22,12 +25,7 @@ SUMMARY_SCHEMA = "department string, employees bigint, ages bigint, age_sum bigi
 
 SECOND_WEEK = "2024-03-08 00:00:00"
 
-_IS_NEWER = """
-    target.last_change_id IS NULL
-    OR (source.last_changed_at, source.last_change_id)
-       > (target.last_changed_at, target.last_change_id)
-"""
-_KEEP_NEWER = Merge(on=["employee_id"], update_when=_IS_NEWER)
+_STAFF_FEED = "staff"
 
 _ADD_TO_SUMMARY = Merge(
     on=["department"],
@@ -66,27 +64,35 @@ class StaffReplica:
 
     def read(self) -> DataFrame:
         """The present staff. ``last_change_id`` is null for those whom no change has touched."""
-        return self.table.read().where("NOT has_left").select(*STAFF_COLUMNS, "last_change_id")
+        present = _newest(self.table.read()).where("NOT has_left")
+        return present.select(*STAFF_COLUMNS, "last_change_id")
 
     def apply(self, batch: DataFrame, delivery: Delivery | None = None) -> None:
-        """Merge a batch of the feed, as at most one version."""
-        self.table.merge(_as_rows(batch), _KEEP_NEWER, delivery)
-
-    def effect_of(self, batch: DataFrame) -> DataFrame:
-        """What ``apply`` would do, as rows to add (``weight`` 1) and to take away (-1).
-
-        Every change is added. Where it meets a stored row, the older of the two is taken away. An
-        inner join finds those, so a small batch does not make the staff shuffle.
-        """
-        source = _as_rows(batch).alias("source")
-        older = (
-            self.table.read()
-            .alias("target")
-            .join(source, _KEEP_NEWER.matches())
-            .selectExpr(f"inline(array(IF({_IS_NEWER}, struct(target.*), struct(source.*))))")
+        """Take a batch of the feed, as at most one version. Nothing stored is read."""
+        self.table.append(_as_rows(batch), delivery=delivery)
+
+    def compact(self) -> None:
+        """Fold recent batches together, and once they rival the rest, drop superseded rows too."""
+        if len(self.table.compact_recent(["employee_id"]).parts) == 1:
+            ranged = _newest(self.table.read()).repartitionByRange("employee_id")
+            self.table.overwrite(ranged.sortWithinPartitions("employee_id"))
+
+    def effect_of(self, version: int) -> DataFrame:
+        """What the batch of a ``version`` did, as rows added (``weight`` 1) and taken away (-1)."""
+        batch = self.table.written_in(version)
+        near = within_key_range(self.table.read(version - 1), batch, ["employee_id"])
+        stored = near.join(batch, "employee_id", "left_semi")
+        rows = stored.selectExpr("*", "true AS is_old").union(batch.selectExpr("*", "false"))
+        row = F.struct("last_changed_at", "last_change_id", "has_left", *STAFF_COLUMNS)
+        after = F.max(row).withField("weight", F.lit(1))
+        before = F.max(F.when(F.col("is_old"), row)).withField("weight", F.lit(-1))
+        return (
+            rows.groupBy("employee_id")
+            .agg(F.array(after, before).alias("rows"))
+            .select(F.inline("rows"))
+            .where("NOT has_left")
+            .select(*STAFF_COLUMNS, "weight")
         )
-        weighted = source.selectExpr("*", "1 AS weight").union(older.selectExpr("*", "-1"))
-        return weighted.where("NOT has_left").select(*STAFF_COLUMNS, "weight")
 
 
 @dataclass(frozen=True)
@@ -102,7 +108,8 @@ class DepartmentAges:
         lake.create_database("cur", if_missing=True)
         summary = lake.create_versioned_table(SUMMARY_TABLE, SUMMARY_SCHEMA, if_missing=True)
         if summary.latest().version == 0:
-            summary.insert(_weighted_summary(staff.read().withColumn("weight", F.lit(1))))
+            whole = _weighted_summary(staff.read().withColumn("weight", F.lit(1)))
+            summary.append(whole, delivery=Delivery(_STAFF_FEED, staff.table.latest().version))
         return cls(staff, summary)
 
     def read(self) -> DataFrame:
@@ -110,12 +117,17 @@ class DepartmentAges:
         return self.summary.read().drop("age_sum")
 
     def apply(self, batch: DataFrame) -> None:
-        """Bring the summary and the staff up to date. After a stop, apply the same batch again."""
-        # The summary goes first and notes the staff version it started from, so that it does not
-        # count the batch twice if the run stops between the two commits.
-        step = Delivery("staff", self.staff.table.latest().version)
-        self.summary.merge(_weighted_summary(self.staff.effect_of(batch)), _ADD_TO_SUMMARY, step)
+        """Give the staff a batch, and the summary every batch that it has not counted yet.
+
+        The summary notes which version of the staff it reflects, so after a stop at any point it
+        catches up, whatever batch comes next.
+        """
         self.staff.apply(batch)
+        counted = self.summary.latest().deliveries[_STAFF_FEED]
+        for version in range(counted + 1, self.staff.table.latest().version + 1):
+            if self.staff.table.version(version).operation == "insert":
+                effect = _weighted_summary(self.staff.effect_of(version))
+                self.summary.merge(effect, _ADD_TO_SUMMARY, Delivery(_STAFF_FEED, version))
 
 
 def incremental_department_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +141,11 @@ def incremental_department_ages(spark: SparkSession, data_dir: str) -> DataFrame
     return ages.read()
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    newest_first = [F.desc("last_changed_at"), F.desc("last_change_id")]
+    return first_per_group(rows, ["employee_id"], newest_first)
+
+
 def _as_rows(batch: DataFrame) -> DataFrame:
     return latest_changes(batch).selectExpr(
         *STAFF_COLUMNS,

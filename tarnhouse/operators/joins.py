@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,13 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.selectExpr("inline(array(struct(*)))")
 
 
+def time_range(rows: DataFrame, first: str, last: str) -> tuple[Column, Column]:
+    """The earliest ``first`` and latest ``last`` of ``rows``, as literals that can reach a scan."""
+    ends = rows.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()
+    since, until = (F.lit(end).cast("timestamp_ntz") for end in ends)
+    return since, until
+
+
 def within_key_range(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` without those that lie beyond all of ``other`` in one of ``keys``. Nulls stay.
 

@@ -1,5 +1,6 @@
 """Event logs as they arrive: the growing event table, and the live status of jobs."""
 
+import logging
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.functions.expressions import is_true, sum_or_zero
-from tarnhouse.operators.joins import as_lookup
+from tarnhouse.operators.joins import as_lookup, within_key_range
 from tarnhouse.sources import event_logs as log
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import LINE_KEY
@@ -20,6 +21,8 @@ from tarnhouse.streaming.ledger import Arrivals, FolderLedger
 from tarnhouse.tables import Delivery, Merge, VersionedTable
 from tarnhouse.workspace import materialize, new_folder, temporary_folder
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_WRITE = 10_000
 
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -58,7 +61,8 @@ class EventFileIngest(EventIngest):
 
     Spark's file stream reports a file when it appears, which for a rolled log is too early. But a
     new name also appears whenever a log is finished, so the stream serves as the signal to look for
-    finished files. Those that were read are noted in the folder ``done``.
+    finished files. Those that were read are noted in the folder ``done``. Those that cannot be
+    decoded never are; each batch names them in a warning until they are converted or taken away.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str, done: str):
@@ -69,8 +73,13 @@ class EventFileIngest(EventIngest):
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         finished = log.finished_log_files(self.spark, self.source)
         new = finished.subtract(read_folder(self.spark, self.done, finished.schema))
-        for files in batched(new.toLocalIterator(), FILES_PER_WRITE):
-            text = self.spark.read.text([filesystem.escape_glob(file.path) for file in files])
+        new = new.select("path", log.is_unreadable().alias("is_unreadable"))
+        for found in batched(new.toLocalIterator(), FILES_PER_WRITE):
+            if unreadable := [file.path for file in found if file.is_unreadable]:
+                logger.warning("cannot decode, and left unread: %s", ", ".join(unreadable))
+            if not (files := [(file.path,) for file in found if not file.is_unreadable]):
+                continue
+            text = self.spark.read.text([filesystem.escape_glob(path) for (path,) in files])
             with temporary_folder(self.spark, "lines") as folder:
                 lines = number_lines(with_origin(text, self.source), folder)
                 super().apply(log.with_app_id(lines), delivery)
@@ -92,12 +101,17 @@ class JobStatus(StreamJob):
         with temporary_folder(batch.sparkSession, "jobs") as folder:
             news = materialize(_job_facts(batch), folder)
             self.jobs.merge(news, _LEARN_MORE, delivery)
-            affected = self.jobs.read().join(as_lookup(news.select("app_id").distinct()), "app_id")
+            near = within_key_range(self.jobs.read(), news, ["app_id"])
+            affected = near.join(as_lookup(news.select("app_id").distinct()), "app_id")
             self.status.merge(_count_jobs(affected), Merge(on=["app_id"]), delivery)
 
     def read(self) -> DataFrame:
         return self.status.read()
 
+    def compact(self) -> None:
+        self.jobs.compact_recent(["app_id", "job_id"])
+        self.status.compact_recent(["app_id"])
+
 
 def ingest_event_logs(
     spark: SparkSession,

@@ -14,6 +14,7 @@ from tarnhouse.tables import Delivery
 from tarnhouse.workspace import scratch_folder, unique_name
 
 POLL_INTERVAL = "10 seconds"
+BATCHES_PER_COMPACTION = 16
 
 FILE_SOURCE_OPTIONS = {
     "recursiveFileLookup": True,
@@ -40,6 +41,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
+    def compact(self) -> None:
+        """Fold together the small files that batches have left in the job's versioned tables."""
+
     def follow(
         self, stream: DataFrame, progress: str, keep_running: bool = False
     ) -> StreamingQuery:
@@ -53,6 +57,8 @@ class StreamJob(ABC):
             # The id stays the same across restarts, and changes if the progress is ever lost.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply(batch, Delivery(query_id, number))
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                self.compact()
 
         trigger = {"processingTime": POLL_INTERVAL} if keep_running else {"availableNow": True}
         query = (

@@ -7,7 +7,7 @@ so the rows are stored by that day and a batch is compared only with the times i
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -51,18 +51,25 @@ class Ledger(ABC):
         self.schema = StructType([*as_schema(schema), *as_schema(f"delivery string, {DAY} date")])
         self.keys = list(keys)
 
-    def admit(self, rows: DataFrame, arrivals: Arrivals, delivery: Delivery) -> DataFrame:
+    def admit(
+        self,
+        rows: DataFrame,
+        arrivals: Arrivals,
+        delivery: Delivery,
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """Store those of ``rows`` that are new, and return them.
 
-        If the delivery comes again, after a stop at any point, the same rows are returned again.
+        ``complete`` adds the columns that ``rows`` lack, once all repeats are gone. If the delivery
+        comes again, after a stop at any point, the same rows are returned again.
         """
         label = f"{delivery.feed}/{delivery.number}"
-        unseen = rows.select(*self.columns).distinct().join(self._near(arrivals), self.keys, "anti")
-        self._append(
-            unseen.select(
-                *self.columns, F.lit(label).alias("delivery"), F.to_date("arrived_at").alias(DAY)
-            )
+        given = rows.select(*(name for name in self.columns if name in rows.columns))
+        unseen = complete(given.distinct().join(self._near(arrivals), self.keys, "anti"))
+        dated = unseen.select(
+            *self.columns, F.lit(label).alias("delivery"), F.to_date("arrived_at").alias(DAY)
         )
+        self._append(dated.hint("rebalance", DAY))
         return self._near(arrivals).where(F.col("delivery") == label).select(*self.columns)
 
     def read(self) -> DataFrame:

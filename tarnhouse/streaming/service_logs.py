@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import HOUR_MS, MINUTE_MS, hour_start, millis, to_epoch_ms
+from tarnhouse.operators.joins import time_range
 from tarnhouse.sources.datasets import LINE_KEY
 from tarnhouse.sources.service_logs import ERROR_LEVELS, LEVELS, PROBLEM_LEVELS, delivered_entries
 from tarnhouse.streaming.feeds import StreamJob, replay
@@ -67,6 +68,9 @@ class LevelCounts(StreamJob):
     def read(self) -> DataFrame:
         return self.counts.read()
 
+    def compact(self) -> None:
+        self.counts.compact_recent(["hour_start", "host"])
+
 
 class LogSpikes(StreamJob):
     """Keeps, in ``folder``, the hours in which a host logged far more trouble than the day before.
@@ -88,11 +92,13 @@ class LogSpikes(StreamJob):
             .groupBy("host")
             .agg(F.min(hour).alias("since"), (F.max(hour) + millis(day_ms)).alias("until"))
         )
+        earliest, latest = time_range(affected, "since", "until")
         day_before = Window.partitionBy("host").orderBy(to_epoch_ms(hour)).rangeBetween(-day_ms, -1)
         baseline = F.coalesce(F.sum("entries").over(day_before), F.lit(0)) / BASELINE_HOURS
         is_spike = f"entries >= {SPIKE_MIN_ENTRIES} AND entries > {SPIKE_FACTOR} * baseline"
         revised = (
             self.trouble.read()
+            .where(hour.between(earliest - millis(day_ms), latest))
             .join(affected, "host")
             .where(hour.between(F.col("since") - millis(day_ms), F.col("until")))
             .withColumn("baseline", baseline)
@@ -104,6 +110,10 @@ class LogSpikes(StreamJob):
     def read(self) -> DataFrame:
         return self.flags.read()
 
+    def compact(self) -> None:
+        self.trouble.compact()
+        self.flags.compact_recent(["hour_start", "host"])
+
 
 def stream_log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts per host once all collected service logs have arrived."""

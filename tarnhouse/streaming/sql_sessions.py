@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import MINUTE_MS, millis
+from tarnhouse.operators.joins import time_range
 from tarnhouse.operators.sessions import fuse_spans
 from tarnhouse.streaming.feeds import StreamJob, replay
 from tarnhouse.streaming.ledger import Arrivals, FolderLedger
@@ -52,8 +53,10 @@ class SqlSessions(StreamJob):
         reach = fresh.groupBy("user_name").agg(
             (F.min("started_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
         )
+        earliest, latest = time_range(reach, "since", "until")
         near = (
             self.sessions.read()
+            .where((F.col("last_at") >= earliest) & (F.col("started_at") <= latest))
             .join(reach, "user_name")
             .where("last_at >= since AND started_at <= until")
             .select(*fresh.columns)
@@ -67,6 +70,9 @@ class SqlSessions(StreamJob):
     def read(self) -> DataFrame:
         return self.sessions.read()
 
+    def compact(self) -> None:
+        self.sessions.compact_recent(["started_at", "user_name"])
+
 
 def stream_sql_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions once every statement has arrived."""

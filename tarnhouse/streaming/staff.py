@@ -35,6 +35,9 @@ class ChangeMerge(StreamJob):
     def read(self) -> DataFrame:
         return self.staff.read()
 
+    def compact(self) -> None:
+        self.staff.compact()
+
 
 class ChangePromotion(StreamJob):
     """Appends each change once to ``com.staff_changes``, or else to its quarantine.
@@ -55,10 +58,13 @@ class ChangePromotion(StreamJob):
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         arrivals = Arrivals.of(batch)
-        named = valid_changes(batch).join(self.region_names, "region_id", "left")
-        self.accepted.admit(named, arrivals, delivery)
+        self.accepted.admit(valid_changes(batch), arrivals, delivery, self._with_region_name)
         self.quarantine.admit(invalid_changes(batch), arrivals, delivery)
 
+    def _with_region_name(self, changes: DataFrame) -> DataFrame:
+        """Nothing after this join needs a region's rows together, so Spark can split a hot one."""
+        return changes.join(self.region_names, "region_id", "left")
+
     def read(self) -> DataFrame:
         return self.accepted.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 

@@ -28,6 +28,9 @@ class WordCounts(StreamJob):
     def read(self) -> DataFrame:
         return self.counts.read()
 
+    def compact(self) -> None:
+        self.counts.compact_recent(["word"])
+
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every word once all books have arrived, line by line."""

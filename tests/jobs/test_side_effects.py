@@ -176,3 +176,36 @@ def test_the_summary_counts_a_batch_once_despite_a_stop_and_a_repeat(
     summary.apply(batch)
     summary.apply(frame(SCHEMAS["employee_changes"], change(1, 1, "U", "older", 31)))
     assert_rows(lake.read("cur.department_ages"), (None, 2, 2, 90, 45.0))
+
+
+def test_another_batch_after_a_stop_cannot_skew_the_summary(lake, frame, tmp_path, monkeypatch):
+    employees = frame(SCHEMAS["employees"], (1, None, "a", 30, None))
+    summary = DepartmentAges.open(lake, StaffReplica.open(employees, str(tmp_path)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "merge", lambda *_: 1 / 0)
+        summary.apply(frame(SCHEMAS["employee_changes"], change(1, 1, "U", "b", 31)))
+    summary.staff.compact()
+    summary.apply(frame(SCHEMAS["employee_changes"], change(2, 2, "I", "b", 41)))
+    assert_rows(summary.read(), ("b", 2, 2, 36.0))
+
+
+def test_a_batch_rewrites_no_staff_until_it_is_compacted(frame, tmp_path):
+    employees = frame(SCHEMAS["employees"], *((n, None, "a", 30, None) for n in range(9)))
+    staff = StaffReplica.open(employees, str(tmp_path))
+    (loaded,) = staff.table.latest().parts
+    staff.apply(frame(SCHEMAS["employee_changes"], change(2, 0, "D"), change(3, 8, "U", "b")))
+    kept, added = staff.table.latest().parts
+    assert (kept, added.rows) == (loaded, 2)
+    before = staff.read().collect()
+    staff.compact()
+    assert staff.table.latest().num_rows == 9
+    staff.apply(frame(SCHEMAS["employee_changes"], change(1, 0, "U", "older")))
+    assert_rows(staff.read(), *map(tuple, before))
+
+
+def test_a_refresh_that_fails_keeps_the_mirror(spark, tmp_path):
+    mirror = str(tmp_path / "mirror")
+    sync_dataset(spark.range(2), mirror)
+    with pytest.raises(PySparkException):
+        sync_dataset(spark.range(3).selectExpr("1 DIV id AS id"), mirror)
+    assert_rows(spark.read.parquet(mirror), (0,), (1,))

@@ -15,7 +15,9 @@ from tarnhouse.jobs.text.vocabulary import summarize_vocabularies
 from tarnhouse.operators import changes
 from tarnhouse.operators.joins import within_key_range
 from tarnhouse.plans.order_ranking import ORDER_RANKING_STEPS
-from tarnhouse.sources.datasets import SMALLEST_SPLIT_BYTES, load, load_for_parsing
+from tarnhouse.sources.datasets import SPREAD_SETTING, load, load_for_parsing
+from tarnhouse.streaming.staff import ChangePromotion
+from tarnhouse.tables import Delivery
 from tarnhouse.workspace import materialize
 from tests.comparison import final_plan
 
@@ -73,9 +75,8 @@ def test_row_groups_beyond_the_range_of_some_keys_are_not_read(spark, settings):
     assert scan.metrics().apply("numOutputRows").value() == 100
 
 
-@pytest.mark.parametrize("split_bytes", [SMALLEST_SPLIT_BYTES, 1], ids=["small", "large"])
-def test_the_copies_of_one_line_are_parsed_by_all_cores(spark, tmp_path, monkeypatch, split_bytes):
-    monkeypatch.setattr("tarnhouse.sources.datasets.SMALLEST_SPLIT_BYTES", split_bytes)
+def test_on_request_the_copies_of_one_line_are_parsed_by_all_cores(spark, tmp_path, settings):
+    settings({SPREAD_SETTING: "true"})
     copies = spark.range(16_000, numPartitions=1).selectExpr("-1L AS line_no")
     others = spark.range(4_000, numPartitions=8)
     copies.union(others).write.parquet(f"{tmp_path}/audit_log_lines.parquet")
@@ -85,8 +86,7 @@ def test_the_copies_of_one_line_are_parsed_by_all_cores(spark, tmp_path, monkeyp
     assert max(tasks) < 2 * 20_000 / spark.sparkContext.defaultParallelism
 
 
-def test_a_large_dataset_in_even_files_is_parsed_where_it_lies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tarnhouse.sources.datasets.SMALLEST_SPLIT_BYTES", 1)
+def test_otherwise_a_dataset_of_any_size_is_parsed_where_it_lies(spark, tmp_path):
     spark.range(4_000).toDF("line_no").write.parquet(f"{tmp_path}/audit_log_lines.parquet")
     assert "Exchange" not in final_plan(load_for_parsing(spark, str(tmp_path), "audit_log_lines"))
 
@@ -110,6 +110,17 @@ def test_a_busy_application_is_split_when_it_meets_its_name(spark, data_dir, as_
     assert "skew=true" in final_plan(estimate_run_times(lines))
 
 
+def test_a_hot_region_is_split_before_changes_are_stored(
+    spark, lake, data_root, as_if_large, monkeypatch
+):
+    job, plans = ChangePromotion(lake, load(spark, f"{data_root}/sf0.01", "region_rows")), []
+    monkeypatch.setattr(job.accepted, "_append", lambda rows: plans.append(final_plan(rows)))
+    feed = load(spark, f"{data_root}/sf0.1", "employee_changes")
+    hot = F.when(F.col("change_id") % 3 > 0, F.col("region_id"))
+    job.apply(feed.withColumn("region_id", hot), Delivery("feed", 0))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[region_id", plans[0])
+
+
 def test_both_joins_of_a_merge_split_a_hot_key(spark, as_if_large):
     target = spark.range(30_000).selectExpr("IF(id % 3 = 0, 1, id) AS k", "md5(string(id)) AS v")
     source = target.selectExpr("IF(k = 1, -1, k) AS k", "v")
