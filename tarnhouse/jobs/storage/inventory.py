@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tarnhouse.functions import paths
 from tarnhouse.functions.expressions import sum_or_zero
 from tarnhouse.operators import quantiles
-from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import load
+from tarnhouse.sources.folder_trees import walk_folders
 
 BLOCK_BYTES = 128 * 1024 * 1024
 REPLICATION = 3
@@ -38,14 +38,7 @@ def inventory_of_folder(spark: SparkSession, root: str, pattern: str = "*") -> D
 
     Empty and hidden files are not data files. No file is opened.
     """
-    files = spark.read.load(
-        filesystem.escape_glob(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return (
-        files.where((F.col("length") > 0) & ~paths.is_hidden("path"))
-        .groupBy(paths.parent_directory("path").alias("directory"))
-        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-    )
+    return walk_folders(spark, root, pattern).where("files > 0")
 
 
 def usage_by_directory(listing: DataFrame) -> DataFrame:
