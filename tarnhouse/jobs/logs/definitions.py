@@ -135,3 +135,30 @@ SELECT user_name, queue, count(*) AS applications,
        {_amount("memory")} AS memory_mb_seconds, {_amount("cores")} AS vcore_seconds
 FROM kept GROUP BY ALL
 """
+
+CONTAINER_LOG_LANDING = r"""
+WITH marked AS (
+    SELECT DISTINCT file_path, line_no, line,
+           regexp_extract(
+               line, '^Container: (container_(?:e\d+_)?(\d+_\d+)_\d+_\d+) on ([^ ]+)[_:]\d+$',
+               ['id', 'app', 'host']
+           ) AS header,
+           CASE WHEN header['id'] <> '' THEN 'header' WHEN line = 'LogContents:' THEN 'start'
+                WHEN line ^@ 'LogType:' THEN 'type' WHEN line ^@ 'End of LogType:' THEN 'end'
+           END AS marker
+    FROM aggregated_log_lines
+), placed AS (
+    SELECT *, last(marker IGNORE NULLS) OVER earlier AS last_marker,
+           last(if(marker = 'header', header, NULL) IGNORE NULLS) OVER earlier AS container,
+           last(if(marker = 'type', line[9:], NULL) IGNORE NULLS) OVER earlier AS name,
+           max(if(marker = 'header', line_no, NULL)) OVER earlier AS header_at,
+           max(if(marker = 'type', line_no, NULL)) OVER earlier AS type_at,
+           coalesce(max(if(marker = 'end', line_no, NULL)) OVER earlier, -1) AS end_at
+    FROM marked WINDOW earlier AS (PARTITION BY file_path ORDER BY line_no)
+)
+SELECT file_path, line_no, if(header_at > end_at, 'application_' || container.app, NULL) AS app_id,
+       if(header_at > end_at, container.id, NULL) AS container_id,
+       if(header_at > end_at, container.host, NULL) AS host,
+       if(type_at > greatest(header_at, end_at), name, NULL) AS log_type, line
+FROM placed WHERE marker IS NULL AND last_marker = 'start'
+"""

@@ -1,6 +1,6 @@
 """Log lines as a table, and entries put back together with their stack traces."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import computed_once
@@ -10,6 +10,10 @@ from tarnhouse.sources.parquet import replace_folder
 from tarnhouse.sources.service_logs import load_service_lines, parse_lines
 from tarnhouse.workspace import new_folder
 
+LINES_PER_BLOCK = 4096
+
+_ENTRY_FIELDS = ("ts", "level", "logger", "message")
+
 # The line with which a stack trace, or one of its causes, names its exception.
 _EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z0-9._$]*(?:Exception|Error))(?::|\z)"
 
@@ -23,23 +27,33 @@ def write_log_table(lines: DataFrame, folder: str) -> DataFrame:
 def assemble_entries(lines: DataFrame) -> DataFrame:
     """One row per entry, with the lines up to the next entry of its file as ``detail``.
 
-    Lines before a file's first entry form a row whose entry columns are null.
+    Lines before a file's first entry form a row whose entry columns are null. The text is shuffled
+    once, into blocks of neighbouring lines. Only a block's first and last piece can belong to an
+    entry that crosses its edge, and only those are shuffled again.
     """
-    fields = ("ts", "level", "logger", "message")
-    parsed = F.col("parsed")
-    distinct_lines = parse_lines(lines).select(*LINE_KEY, *fields, parsed).distinct()
-    others = F.sort_array(F.collect_list(F.when(~parsed, F.struct("line_no", "message"))))
-    return (
-        _with_entry(distinct_lines, F.col("line_no"))
+    line = F.struct("line_no", "parsed", *_ENTRY_FIELDS)
+    pieces = (
+        parse_lines(lines)
+        .groupBy("file_path", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        .agg(F.sort_array(F.collect_set(line)).alias("lines"))
+        .withColumn("starts", F.array_compact(F.transform("lines", _place_if_start)))
+        .select("file_path", F.inline(F.transform("starts", _piece)))
+    )
+    parsed, at_edge = F.col("parsed"), F.expr("is_last OR NOT parsed")
+    in_file = Window.partitionBy("file_path").orderBy("line_no")
+    stitched = (
+        pieces.where(at_edge)
+        .withColumn("entry", F.max(F.when(parsed, F.col("line_no"))).over(in_file))
         .groupBy("file_path", "entry")
         .agg(
             F.min("line_no").alias("line_no"),
-            *(F.max(F.when(parsed, F.col(name))).alias(name) for name in fields),
-            F.count_if(~parsed).alias("extra_lines"),
-            F.when(F.bool_or(~parsed), F.array_join(others["message"], "\n")).alias("detail"),
+            *(F.max(name).alias(name) for name in _ENTRY_FIELDS),
+            F.sum("extra_lines").alias("extra_lines"),
+            F.expr(r"listagg(detail, '\n') WITHIN GROUP (ORDER BY line_no) AS detail"),
         )
         .drop("entry")
     )
+    return pieces.where(~at_edge).select(*stitched.columns).union(stitched)
 
 
 def count_root_causes(lines: DataFrame) -> DataFrame:
@@ -83,6 +97,26 @@ def exception_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_root_causes(load_service_lines(spark, data_dir))
 
 
+def _place_if_start(line: Column, place: Column) -> Column:
+    return F.when(line["parsed"] | (place == 0), place)
+
+
+def _piece(start: Column, number: Column) -> Column:
+    """The block's ``lines`` from one of its ``starts`` up to the next, as one row."""
+    first, following = F.col("lines")[start], F.get("starts", number + 1)
+    skipped = start + first["parsed"].cast("int")
+    extra = F.coalesce(following, F.size("lines")) - skipped
+    detail = F.array_join(F.slice("lines", skipped + 1, extra)["message"], "\n")
+    return F.struct(
+        first["line_no"].alias("line_no"),
+        *(F.when(first["parsed"], first[name]).alias(name) for name in _ENTRY_FIELDS),
+        extra.cast("bigint").alias("extra_lines"),
+        F.when(extra > 0, detail).alias("detail"),
+        first["parsed"].alias("parsed"),
+        following.isNull().alias("is_last"),
+    )
+
+
 def _with_entry(lines: DataFrame, entry: Column) -> DataFrame:
     """Add ``entry``, which must grow with the line number, from the nearest entry so far."""
     in_file = BlockedWindow(["file_path"], ["line_no"], block_of("line_no"))
