@@ -223,7 +223,7 @@ last_signs AS (
                                 (j ->> '/Task Info/Finish Time')::BIGINT)) AS last_sign
     FROM logged GROUP BY app_id
 ), lives AS (
-    SELECT app_id, coalesce(max(cores), 1) AS cores, min(added) AS born,
+    SELECT app_id, executor_id, coalesce(max(cores), 1) AS cores, min(added) AS born,
            coalesce(min(removed), min(last_sign)) AS died
     FROM executor_events JOIN last_signs USING (app_id)
     WHERE executor_id IS NOT NULL GROUP BY app_id, executor_id HAVING died > born
@@ -235,12 +235,20 @@ SELECT hour_start, peak AS peak_executors, total_ms AS executor_ms FROM ({HOURLY
 """
 
 EXECUTOR_IDLE_TIME = f"""
-WITH {EVENTS}, {_EXECUTOR_EVENTS}, {_LIVES}
-SELECT app_id, count(*) AS executors, sum((died - born) * cores)::BIGINT AS held_core_ms,
-       coalesce(min(used), 0) AS run_ms,
-       greatest(1 - coalesce(min(used), 0) / held_core_ms, 0) AS idle_share
-FROM lives
-LEFT JOIN (SELECT app_id, sum(run_ms)::BIGINT AS used FROM task_ends GROUP BY 1) USING (app_id)
+WITH {EVENTS}, {_EXECUTOR_EVENTS}, {_LIVES}, held AS (
+    SELECT app_id, count(*) AS alive, sum((died - born) * cores) AS held_ms FROM lives GROUP BY 1
+), tasks AS (
+    SELECT app_id, finished - launched AS task_ms,
+           if(born < finished AND launched < died,
+              least(finished, died) - greatest(launched, born), 0) AS busy_ms
+    FROM task_ends LEFT JOIN lives USING (app_id, executor_id) WHERE finished > launched
+)
+SELECT app_id, coalesce(min(alive), 0) AS executors,
+       coalesce(min(held_ms), 0)::BIGINT AS held_core_ms,
+       coalesce(sum(busy_ms), 0)::BIGINT AS busy_core_ms,
+       coalesce(sum(task_ms - busy_ms), 0)::BIGINT AS unplaced_task_ms,
+       if(held_core_ms > 0, greatest(1 - busy_core_ms / held_core_ms, 0), NULL) AS idle_share
+FROM held FULL JOIN tasks USING (app_id)
 GROUP BY app_id
 """
 

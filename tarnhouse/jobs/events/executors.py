@@ -8,6 +8,7 @@ from tarnhouse.functions.times import from_epoch_ms
 from tarnhouse.operators.joins import as_lookup
 from tarnhouse.operators.timelines import hourly_concurrency
 from tarnhouse.sources import event_logs as log
+from tarnhouse.sources.datasets import LINE_KEY
 from tarnhouse.sources.event_logs import from_kind, is_kind, load_event_lines
 from tarnhouse.workspace import materialize
 
@@ -79,19 +80,38 @@ def count_executors_by_hour(lines: DataFrame) -> DataFrame:
 
 
 def measure_idle_time(lines: DataFrame) -> DataFrame:
-    """Per application: the core time that its executors held, and how much of it ran no task."""
-    held = (
-        executor_lifetimes(log.parse_lines(lines, LIFETIME_FIELDS))
+    """Per application: the core time that its executors held, and how much of it ran no task.
+
+    A task occupies a core from its launch to its finish. ``unplaced_task_ms`` is the task time
+    outside any known lifetime of its executor, which says nothing about how idle the others were.
+    """
+    parsed = log.parse_lines(lines, [*LIFETIME_FIELDS, "task_executor", "launched"])
+    events = materialize(parsed.dropna("all", subset=LIFETIME_FIELDS))
+    lifetimes = executor_lifetimes(events)
+    held = lifetimes.selectExpr("app_id", "1 AS executors", "(ended - added) * cores AS held_ms")
+    tasks = (
+        events.where(is_kind(log.TASK_END) & F.expr("finished > launched"))
+        .selectExpr("app_id", *LINE_KEY, "task_executor AS executor_id", "launched", "finished")
+        .distinct()
+        .join(as_lookup(lifetimes), ["app_id", "executor_id"], "left")
+        .selectExpr(
+            "app_id",
+            "finished - launched AS task_ms",
+            "nvl2(added, greatest(least(finished, ended) - greatest(launched, added), 0), 0) AS ms",
+        )
+    )
+    idle_ms = F.expr("greatest(held_core_ms - busy_core_ms, 0)")
+    return (
+        held.unionByName(tasks, allowMissingColumns=True)
         .groupBy("app_id")
         .agg(
-            F.count("*").alias("executors"),
-            F.sum(F.expr("(ended - added) * cores")).alias("held_core_ms"),
+            sum_or_zero("executors").alias("executors"),
+            sum_or_zero("held_ms").alias("held_core_ms"),
+            sum_or_zero("ms").alias("busy_core_ms"),
+            sum_or_zero(F.expr("task_ms - ms")).alias("unplaced_task_ms"),
         )
+        .withColumn("idle_share", F.try_divide(idle_ms, "held_core_ms"))
     )
-    tasks = log.events(lines, [log.TASK_END], ["run_ms"])
-    used = tasks.groupBy("app_id").agg(F.sum("run_ms").alias("run_ms"))
-    idle_share = F.expr("greatest(1 - run_ms / held_core_ms, 0)")
-    return held.join(used, "app_id", "left").fillna(0).withColumn("idle_share", idle_share)
 
 
 def executor_summary(spark: SparkSession, data_dir: str) -> DataFrame:

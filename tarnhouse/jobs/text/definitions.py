@@ -92,7 +92,8 @@ QUALIFY position <= 5
 WORD_RULE_LOSSES = rf"""
 WITH {WORDS}
 SELECT lower(token) AS token, nullif(regexp_extract(lower(token), '^[a-z]+'), '') AS word,
-       count(*) AS count
-FROM tokens WHERE regexp_matches(regexp_replace(lower(token), '^[a-z]+', ''), '\p{{L}}')
-GROUP BY 1, 2
+       count(*) AS count,
+       regexp_matches(regexp_replace(lower(token), '^[a-z]+', ''), '\p{{L}}') AS loses_letters
+FROM tokens WHERE lower(token) <> regexp_extract(lower(token), '^[a-z]+')
+GROUP BY 1, 2, 4
 """

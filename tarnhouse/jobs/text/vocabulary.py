@@ -66,16 +66,22 @@ def summarize_vocabularies(books: DataFrame) -> DataFrame:
 
 
 def find_word_rule_losses(lines: DataFrame) -> DataFrame:
-    """The tokens that lose letters to the word rule, with the ``word`` that is left, if any.
+    """The tokens that the word rule shortens or drops, with the ``word`` that is left, if any.
 
-    It shows whether a corpus needs another word pattern.
+    Many for which ``loses_letters`` holds show that a corpus needs another word pattern.
     """
+    token = F.col("token")
     return (
         lines.select(F.explode(split_tokens(F.lower("value"))).alias("token"))
-        .where(F.col("token").rlike(r"^[a-z]*+\P{L}*+\p{L}"))
-        .groupBy("token")
+        .where(token.rlike("[^a-z]"))
+        .groupBy(token)
         .count()
-        .select("token", F.nullif(leading_word("token"), F.lit("")).alias("word"), "count")
+        .select(
+            token,
+            F.nullif(leading_word(token), F.lit("")).alias("word"),
+            "count",
+            token.rlike(r"^[a-z]*+\P{L}*+\p{L}").alias("loses_letters"),
+        )
     )
 
 

@@ -110,8 +110,9 @@ WHERE (finished_at < TIMESTAMP '2024-03-08 00:00:00') IS NOT TRUE
 STATEMENT_CONCURRENCY = f"""
 WITH lives AS (
     SELECT DISTINCT statement_id, epoch_us(submitted_at) // 1000 AS born,
-           epoch_us(finished_at) // 1000 AS died
-    FROM sql_statements WHERE died > born
+           epoch_us(coalesce(finished_at, last_known)) // 1000 AS died
+    FROM (SELECT *, max(greatest(submitted_at, finished_at)) OVER () last_known FROM sql_statements)
+    WHERE died > born
 )
 SELECT hour_start, peak AS peak_statements, total_ms AS statement_ms FROM ({HOURLY_CONCURRENCY})
 """

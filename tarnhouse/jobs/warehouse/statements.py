@@ -58,11 +58,15 @@ def apply_retention(archive: VersionedTable, retain_from: str) -> Version:
 
 
 def endpoint_load(statements: DataFrame) -> DataFrame:
-    """Per hour: the most statements that ran at once and their total time, of those that ended."""
+    """Per hour: the most statements that ran at once, and their total time.
+
+    A statement that is still running counts until the last time at which any began or ended.
+    """
+    last_known = statements.agg(F.max(F.greatest("submitted_at", "finished_at"))).scalar()
     runs = statements.select(
         "statement_id",
         to_epoch_ms(F.col("submitted_at")).alias("submitted"),
-        to_epoch_ms(F.col("finished_at")).alias("finished"),
+        to_epoch_ms(F.coalesce("finished_at", last_known)).alias("finished"),
     )
     hours = hourly_concurrency(runs.distinct(), "submitted", "finished")
     return hours.toDF("hour_start", "peak_statements", "statement_ms")
