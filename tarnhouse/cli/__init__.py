@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tarnhouse.cli import jobs, streams, tables
+from tarnhouse.cli import catalog, jobs, streams, tables
 from tarnhouse.errors import TarnhouseError
 from tarnhouse.operators.ranking import PREVIEW_ROWS
 from tarnhouse.session import build_session
@@ -21,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarnhouse", description="Lakehouse jobs on PySpark.")
     parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="result rows to show")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (jobs, tables, streams):
+    for module in (jobs, catalog, tables, streams):
         module.commands.register(subparsers.add_parser)
     return parser
 

@@ -10,6 +10,7 @@ from tarnhouse.errors import TarnhouseError
 from tarnhouse.functions.words import ASCII_WORD
 from tarnhouse.jobs import events, lineage, logs, models, staff, storage, text, warehouse
 from tarnhouse.jobs.events.applications import write_event_table
+from tarnhouse.jobs.logs.containers import land_container_logs
 from tarnhouse.jobs.logs.entries import write_log_table
 from tarnhouse.jobs.models import failure_risk, run_time
 from tarnhouse.jobs.staff.ages import export_department_ages
@@ -22,6 +23,7 @@ from tarnhouse.sources.event_logs import load_event_lines, read_event_log_folder
 from tarnhouse.sources.landing import READERS, land_dataset
 from tarnhouse.sources.parquet import refuse_overlap, replace_folder
 from tarnhouse.sources.service_logs import LAYOUTS, read_service_log_folder
+from tarnhouse.sources.text import read_numbered_lines
 
 _JOB_PACKAGES = (text, staff, warehouse, plans, events, logs, storage, lineage, models, streaming)
 JOBS = {name: getattr(package, name) for package in _JOB_PACKAGES for name in package.__all__}
@@ -70,6 +72,14 @@ def land(spark: SparkSession, dataset: str, folder: str, data_dir: str) -> DataF
     return land_dataset(spark, dataset, folder, data_dir)
 
 
+@commands.add(Argument("folder", "the output of yarn logs, one file per application"), _DATA_DIR)
+def land_containers(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """Split printed application logs by container, as the service logs of a data folder."""
+    refuse_overlap(spark, folder, data_dir)
+    size_shuffles(spark, folder)
+    return land_container_logs(read_numbered_lines(spark, folder), data_dir)
+
+
 @commands.add(
     Argument("folder", "text files, at any depth"),
     Argument("-k", "how many words to show (default: 10)", type=int),

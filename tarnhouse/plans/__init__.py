@@ -1,7 +1,8 @@
 """Ordered SQL steps that carry data from ``raw`` through ``com`` to ``cur``."""
 
 from tarnhouse.plans.order_ranking import layered_order_ranking
+from tarnhouse.plans.region_worksheet import sql_worksheet
 from tarnhouse.plans.scorecard import user_sql_steps
 from tarnhouse.plans.staff_summary import layered_sql_refresh
 
-__all__ = ["layered_order_ranking", "layered_sql_refresh", "user_sql_steps"]
+__all__ = ["layered_order_ranking", "layered_sql_refresh", "sql_worksheet", "user_sql_steps"]

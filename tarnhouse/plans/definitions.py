@@ -52,3 +52,11 @@ SELECT 'segment', c_mktsegment, unnest(['orders', 'items', 'discounted_items']),
 FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
 GROUP BY c_mktsegment
 """
+
+SQL_WORKSHEET = """
+SELECT 9 AS statement_no, true AS ok, region_id AS value1, region_name AS value2, 'spark' AS value3
+FROM region_rows
+UNION ALL VALUES (9, true, '1', 'Europe; -- west', 'literal'), (3, true, 'raw', NULL, NULL)
+UNION ALL SELECT 8, true, unnest(['region_id', 'region_name', 'table_type']), 'string', NULL
+UNION ALL SELECT n, n NOT IN (1, 7), NULL, NULL, NULL FROM unnest([1, 2, 4, 5, 6, 7, 10, 11]) t(n)
+"""

@@ -1,15 +1,17 @@
-"""Run SQL queries in order, saving each as a named table that later ones can read."""
+"""Run SQL in order: queries, each saved as a table that later ones can read, and commands."""
 
 import logging
 import tomllib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.errors import RefusedError, StepFailedError
+from tarnhouse.errors import AmbiguousMergeError, RefusedError, StepFailedError
+from tarnhouse.operators.changes import source_keys
+from tarnhouse.plans.worksheet import input_views, split_statements
 from tarnhouse.tables import Lakehouse, Merge
-from tarnhouse.workspace import unique_name
+from tarnhouse.workspace import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,57 +30,70 @@ class Step(NamedTuple):
     merge_on: Sequence[str] = ()
 
 
-def load_steps(text: str) -> list[Step]:
-    """Steps from TOML: one ``[[step]]`` section each, with the fields of a ``Step``."""
+class Command(NamedTuple):
+    """Any statement that Spark can run, such as ``CREATE``, ``INSERT``, ``SHOW`` or ``DROP``."""
+
+    command: str
+
+
+def load_steps(text: str) -> list[Step | Command]:
+    """Steps from TOML: one ``[[step]]`` each, with the fields of a ``Step`` or a ``Command``."""
     try:
-        return [Step(**section) for section in tomllib.loads(text)["step"]]
+        sections = tomllib.loads(text)["step"]
+        return [(Command if "command" in section else Step)(**section) for section in sections]
     except (tomllib.TOMLDecodeError, KeyError, TypeError) as error:
         raise RefusedError(f"this is not a list of steps: {error!r}") from error
 
 
 def run_steps(
     lake: Lakehouse,
-    steps: Iterable[Step | tuple[str, str]],
+    steps: Iterable[Step | Command | tuple[str, str]],
     parameters: Mapping[str, object] | None = None,
     inputs: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Run ``steps`` and return the table that the last one saved.
+    """Run ``steps`` and return the table that the last one saved, or the rows of its command.
 
-    A query refers to a parameter as ``:name``, to one of ``inputs`` as ``${name}``, and to a table
+    SQL refers to a parameter as ``:name``, to one of ``inputs`` as ``${name}``, and to a table
     as ``${com}.staff``, or plainly as ``com.staff`` in a lakehouse without a prefix.
 
-    The first failure stops the run and names its step, whose table keeps what it held. No step adds
-    to what it stored before, so a run that stopped can simply be started again.
+    The first failure stops the run and names its step, whose table keeps what it held. No ``Step``
+    adds to what it stored before, so a run that stopped can be started again, provided that its
+    commands can be repeated too.
     """
-    steps = [Step(*step) for step in steps]
+    steps = [step if isinstance(step, Command) else Step(*step) for step in steps]
     if not steps:
         raise ValueError("there are no steps to run")
     lake.create_layers()
-    views = {name: f"input_{unique_name()}" for name in inputs or {}}
-    try:
-        for name, view in views.items():
-            inputs[name].createTempView(view)
-        for step in steps:
-            saved = _run_step(lake, step, views, parameters)
-        return saved
-    finally:
-        for view in views.values():
-            lake.spark.catalog.dropTempView(view)
+    with input_views(lake.spark, inputs or {}) as with_inputs:
+        for number, step in enumerate(steps, start=1):
+            name = str(number) if isinstance(step, Command) else step.target
+            log.info("running step %s", name)
+            try:
+                result = _run_step(lake, step, with_inputs, parameters)
+            except Exception as error:
+                raise StepFailedError(name, error) from error
+    return result
 
 
 def _run_step(
-    lake: Lakehouse, step: Step, views: Mapping[str, str], parameters: Mapping[str, object] | None
+    lake: Lakehouse,
+    step: Step | Command,
+    with_inputs: Callable[[str], str],
+    parameters: Mapping[str, object] | None,
 ) -> DataFrame:
-    log.info("refreshing %s", step.target)
+    if isinstance(step, Command):
+        return lake.sql(with_inputs(_only_statement(step.command)), parameters)
     # As a subquery the text can only be a query; Spark would run a command at once.
-    query = f"SELECT * FROM (\n{step.sql.strip().removesuffix(';')}\n)"
-    for name, view in views.items():
-        query = query.replace(f"${{{name}}}", view)
-    try:
-        lake.recover(step.target)
-        return _store(lake, step, lake.sql(query, parameters))
-    except Exception as error:
-        raise StepFailedError(step.target, error) from error
+    query = f"SELECT * FROM (\n{_only_statement(step.sql)}\n)"
+    lake.recover(step.target)
+    return _store(lake, step, lake.sql(with_inputs(query), parameters))
+
+
+def _only_statement(text: str) -> str:
+    statements = split_statements(text)
+    if len(statements) != 1:
+        raise RefusedError(f"a step is one statement, not {len(statements)}")
+    return statements[0]
 
 
 def _store(lake: Lakehouse, step: Step, rows: DataFrame) -> DataFrame:
@@ -86,7 +101,11 @@ def _store(lake: Lakehouse, step: Step, rows: DataFrame) -> DataFrame:
         return lake.save(step.target, rows)
     table = lake.create_versioned_table(step.target, rows.schema, if_missing=True)
     if step.merge_on:
-        table.merge(rows, Merge(step.merge_on, match_nulls=True))
+        with temporary_folder(lake.spark, "step") as folder:
+            rows, rule = materialize(rows, folder), Merge(step.merge_on, match_nulls=True)
+            if not source_keys(rows, rule).where("source_rows > 1").isEmpty():
+                raise AmbiguousMergeError(f"the result repeats a key of {', '.join(rule.on)}")
+            table.merge(rows, rule)
     else:
         table.overwrite(rows)
     return lake.read(step.target)

@@ -2,7 +2,7 @@ import pytest
 
 from tarnhouse.errors import RefusedError, StepFailedError
 from tarnhouse.plans.order_ranking import rank_customers
-from tarnhouse.plans.steps import Step, load_steps, run_steps
+from tarnhouse.plans.steps import Command, Step, load_steps, run_steps
 from tests.comparison import assert_rows
 
 STEPS = [
@@ -82,3 +82,31 @@ def test_orders_without_a_customer_or_nation_are_quarantined(lake, frame):
         (4, "unknown_customer"),
         (5, "unknown_customer"),
     )
+
+
+def test_commands_take_a_parquet_table_through_its_life(lake):
+    commands = [
+        "CREATE TABLE ${raw}.t (n int) USING parquet",
+        "INSERT INTO ${raw}.t VALUES (:n); -- done",
+        "DESCRIBE ${raw}.t",
+    ]
+    assert_rows(run_steps(lake, map(Command, commands), {"n": 4}), ("n", "int", None))
+    assert_rows(run_steps(lake, [("com.t", "SELECT n FROM ${raw}.t; -- done")]), (4,))
+    assert run_steps(lake, [Command("SHOW TABLES IN ${raw} LIKE 't'")]).first().tableName == "t"
+    with pytest.raises(StepFailedError, match="step 2 failed"):
+        run_steps(lake, load_steps('[[step]]\ncommand = "DROP TABLE ${raw}.t"\n' * 2))
+    assert lake.tables("raw") == []
+
+
+def test_a_merging_step_refuses_a_repeated_key_the_first_time(lake):
+    with pytest.raises(StepFailedError, match="repeats a key"):
+        run_steps(lake, [Step("cur.t", "FROM VALUES 1, 1 AS t(k)", merge_on=["k"])])
+    assert_rows(run_steps(lake, [Step("cur.t", "SELECT 1 AS k", merge_on=["k"])]), (1,))
+
+
+def test_a_replaced_table_keeps_its_partitioning_and_comment(spark, lake):
+    lake.create_layers()
+    lake.create_parquet_table("com.t", "n int, day int", comment="by day", partition_by=["day"])
+    assert_rows(run_steps(lake, [("com.t", "SELECT 1 AS n, 2 AS day")]), (1, 2))
+    assert lake.describe("com.t").first().comment == "by day"
+    assert all("/day=2/" in path for path in lake.read("com.t").inputFiles())

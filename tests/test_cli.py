@@ -130,3 +130,37 @@ def test_staff_commands(tarnhouse, lake, frame, tmp_path):
     assert "|Legal|1|1|31.0|" in tarnhouse("refresh-ages", staff, inbox, tmp_path / "ages", *place)
     assert "|Legal|31|1|7|" in tarnhouse("merge-changes", staff, inbox, tmp_path / "replica")
     assert "|North|" in tarnhouse("promote-changes", regions, inbox, tmp_path / "progress", *place)
+
+
+def test_databases_and_tables_are_managed_from_the_command_line(tarnhouse, lake, tmp_path):
+    here = ("--root", lake.root, "--prefix", lake.prefix)
+    (tmp_path / "rows.txt").write_text("1|North\n")
+    tarnhouse("create-database", "raw", *here)
+    assert tarnhouse("databases", *here) == "raw"
+    declare = ("declare-delimited", "raw.text", tmp_path, "id int, name string", "--delimiter", "|")
+    assert "|1|North|" in tarnhouse(*declare, *here)
+    lake.create_versioned_table("raw.versioned", "id int")
+    sql = "SELECT nothing; CREATE TABLE ${raw}.plain USING parquet AS FROM ${raw}.text"
+    printed = tarnhouse("worksheet", "--sql", sql, "--keep-going", *here, status=1)
+    assert "statement 1 failed: [UNRESOLVED_COLUMN" in printed and "2 succeeded" in printed
+    assert tarnhouse("tables", "raw", *here) == "plain text versioned"
+    tarnhouse("drop-database", "raw", *here, status=1)
+    for table in lake.tables("raw"):
+        tarnhouse("drop-table", f"raw.{table}", *here)
+    tarnhouse("drop-database", "raw", *here)
+    assert lake.databases() == [] and (tmp_path / "rows.txt").exists()
+
+
+def test_printed_container_logs_become_service_logs(spark, tarnhouse, tmp_path):
+    entry = "24/03/05 10:11:12 WARN Loader: slow read"
+    header = "Container: container_e01_17_0007_01_000002 on worker_3_8041"
+    lines = ["noise", header, "LogType:stderr", "LogContents:", entry, "End of LogType:stderr"]
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "app.txt").write_text("\n".join([*lines, "***", "LogContents:", "orphan"]))
+    data = tmp_path / "data"
+    tarnhouse("land-containers", tmp_path / "logs", data)
+    assert "|5|worker_3|2024-03-05 10:11:12|WARN|" in tarnhouse("run", "service_log_scan", data)
+    landed = spark.read.parquet(f"{data}/service_log_lines.parquet")
+    assert_rows(landed.select("app_id", "layout", "line"), ("application_17_0007", "spark", entry))
+    unplaced = spark.read.parquet(f"{data}/unplaced_container_lines.parquet")
+    assert_rows(unplaced.select("line_no", "log_type", "line"), (9, None, "orphan"))
