@@ -23,14 +23,14 @@ _PAIRS_AT_ONCE = 1 << 15
 class Similarity:
     """Texts are linked if they share at least ``percent`` of the union of their shingles.
 
-    With the default bands, a pair exactly at 75% is overlooked less than once in 100,000 times,
-    and a pair at 80% less than once in ten million. The block sizes bound the work of a task and
-    have no effect on the result.
+    With the default bands, a pair exactly at 75% is overlooked less than once in ten million
+    times, and a pair at 80% less than once in ten billion. The block sizes bound the work of a task
+    and have no effect on the result.
     """
 
     shingle_words: int = 5
     percent: int = 75
-    bands: int = 32
+    bands: int = 48
     band_registers: int = 4
     block_documents: int = 256
     block_shingles: int = 2_000_000
@@ -42,9 +42,9 @@ class Similarity:
 
     @property
     def least_estimate(self) -> float:
-        """Pairs estimated below this, five standard errors short, are not worth verifying."""
+        """Pairs estimated below this, six standard errors short, are not worth verifying."""
         threshold = self.percent / 100
-        return threshold - 5 * (threshold * (1 - threshold) / self.registers) ** 0.5 - 0.001
+        return threshold - 6 * (threshold * (1 - threshold) / self.registers) ** 0.5 - 0.001
 
 
 def link_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
