@@ -38,7 +38,7 @@ class Disclosure:
 
     threshold: float = 0.9
     context_chars: int = 200
-    min_texts: int = 3
+    min_texts: int = 2
 
 
 def sanitise(
