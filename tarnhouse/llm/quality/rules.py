@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.labels import agreed_labels, lot
-from tarnhouse.llm.quality.statistics import COUNTS, SIGNALS, text_counts
+from tarnhouse.llm.quality.statistics import SIGNALS, text_counts
 from tarnhouse.workspace import materialize
 
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -69,7 +70,7 @@ def apply_quality_rules(
     rules: Sequence[Rule] = RULES,
     guarantee: Guarantee = Guarantee(),
 ) -> DataFrame:
-    """``doc_id``, the text's counts, ``base_failed``, ``kept`` and ``failed_rules`` of each row.
+    """``doc_id``, ``BASE_COUNTS``, ``base_failed``, ``kept`` and ``failed_rules`` of each row.
 
     The base rules reject texts of under 50 words, so null and empty ones too, and texts that are
     more than half repetition. A value equal to its cutoff passes. A null stratum is one of its
@@ -96,7 +97,7 @@ def apply_quality_rules(
         counted.join(materialize(cutoffs), "stratum", "left")
         .withColumn("failed_rules", F.concat_ws(",", *failures))
         .withColumn("kept", F.expr("NOT base_failed AND failed_rules = ''"))
-        .select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
+        .select("doc_id", *BASE_COUNTS, "base_failed", "kept", "failed_rules")
     )
 
 

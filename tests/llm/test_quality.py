@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tarnhouse.llm.quality import Guarantee, Rule, apply_quality_rules, fit_quality_model
-from tarnhouse.llm.quality.rules import most_errors
+from tarnhouse.llm.quality.rules import BASE_COUNTS, most_errors
 from tarnhouse.llm.quality.statistics import count_texts
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -22,8 +22,6 @@ from tests.llm.corpus import (
     words_of,
 )
 
-BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
 
 def plain_counts(text):
     words = words_of(text)
