@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder with
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
-their names. An empty table passes through every stage, and only ``doc_id`` and ``text`` are read.
+their names. An empty table passes through every stage. Only ``doc_id`` and ``text`` decide
+anything, so nulls in other columns are carried along.
 """
 
 from pyspark.sql import DataFrame, SparkSession
