@@ -108,12 +108,14 @@ def test_a_change_that_matches_nothing_makes_a_version_but_no_folder(table, tmp_
     assert_rows(table.read(), *ROWS)
 
 
-def test_a_folder_that_has_lost_most_of_its_files_is_given_up(table):
+def test_a_folder_is_given_up_only_with_its_last_file(table):
     table.delete("k = 1")
     (part,) = table.delete("k = 2").parts
+    assert (part.folder, len(part.replaced)) == (table.version(1).parts[0].folder, 2)
+    (part,) = table.update("k = 3", {"v": "'c'"}).parts
     assert (part.rows, part.replaced) == (1, [])
-    assert len(table.obsolete_folders(keep_from=3)) == 1
-    assert_rows(table.read(), (3, None))
+    assert len(table.obsolete_folders(keep_from=4)) == 1
+    assert_rows(table.read(), (3, "c"))
     assert_rows(table.diff(2, 3, ["k"]), ("delete", 2, "b"))
 
 
