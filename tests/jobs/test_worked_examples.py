@@ -5,16 +5,21 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tarnhouse.jobs.events import executors
+from tarnhouse.jobs.events import applications, executors
+from tarnhouse.jobs.events.integrity import check_integrity
 from tarnhouse.jobs.events.stages import summarize_stages
 from tarnhouse.jobs.lineage.tables import find_stale_tables, table_feeds, table_fills
 from tarnhouse.jobs.logs import entries
+from tarnhouse.jobs.staff.periods import validity_periods
+from tarnhouse.jobs.storage import access
+from tarnhouse.jobs.storage.inventory import find_replication_gaps
 from tarnhouse.jobs.text.vocabulary import find_word_rule_losses
 from tarnhouse.jobs.warehouse.statements import endpoint_load
 from tarnhouse.sources.datasets import SCHEMAS
 from tests.comparison import assert_rows
 
 EPOCH = datetime(1970, 1, 1)
+TABLE = "/user/hive/warehouse/raw.db/t"
 
 
 def at(**offset):
@@ -47,6 +52,11 @@ def event_lines(frame):
         "busy": [*executor("1", 500, 1500), task("1", 400, 1500)],
         "half": [*executor("1", 2000, 3000), task("1", 2000, 2500, run_ms=400, failed=True)],
     }
+    return collected(frame, logs)
+
+
+def collected(frame, logs):
+    """The events of each application as lines, the last of them delivered twice."""
     rows = [
         (app, app, number, json.dumps(event), EPOCH)
         for app, events in logs.items()
@@ -55,6 +65,49 @@ def event_lines(frame):
     return frame(SCHEMAS["event_log_lines"], *rows, rows[-1])
 
 
+def job(number, stages, execution=None):
+    return {
+        "Event": "SparkListenerJobStart",
+        "Job ID": number,
+        "Stage IDs": stages,
+        "Properties": {"spark.sql.execution.id": execution},
+    }
+
+
+@pytest.fixture(scope="module")
+def audit_lines(frame):
+    def record(day, allowed, user, command, source, target="null"):
+        return (
+            f"1970-{day} 00:00:00,250 INFO FSNamesystem.audit: allowed={allowed}\t"
+            f"ugi={user} (auth:SIMPLE)\tip=/192.0.2.1\tcmd={command}\tsrc={source}\t"
+            f"dst={target}\tperm=null\tproto=rpc"
+        )
+
+    texts = [
+        record("01-01", "true", "ann", "open", f"{TABLE}/a"),
+        record("01-02", "true", "bo", "open", f"{TABLE}/a"),
+        record("01-03", "true", "cy", "rename", f"{TABLE}/day=1/b", "/x y"),
+        record("02-30", "true", "cy", "open", f"{TABLE}/day=1/b"),
+        record("01-04", "false", "cy", "open", f"{TABLE}/day=1/b"),
+        record("01-05", "false", "cy", "open", f"{TABLE}/day=1/b"),
+    ]
+    rows = [("audit", number, text, EPOCH) for number, text in enumerate(texts, start=1)]
+    return frame(SCHEMAS["audit_log_lines"], *rows, rows[0], rows[-1])
+
+
+@pytest.fixture(scope="module")
+def listing(frame):
+    paths = [
+        (TABLE, True, 0, 0),
+        (f"{TABLE}/a", False, 100, 2),
+        (f"{TABLE}/_SUCCESS", False, 0, 1),
+        (f"{TABLE}/day=1/b", False, 20, 3),
+        ("/user/hive/warehouse/cur.db/u/c", False, 5, 3),
+        ("/top", False, 7, 1),
+    ]
+    return frame(SCHEMAS["file_listing"], *((*path, None, EPOCH) for path in paths))
+
+
 def statements(frame, *rows):
     complete = (
         (number, None, at(minutes=start), end and at(minutes=end), "FINISHED", text, EPOCH)
@@ -138,3 +191,115 @@ def test_traces_are_whole_wherever_blocks_cut_them(frame, monkeypatch, block):
     )
     causes = entries.count_root_causes(lines)
     assert_rows(causes, ("a.OuterException", "b.InnerError", 1, 1, time, time))
+
+
+def test_an_application_is_listed_whether_or_not_it_ended(frame):
+    start = {"Event": "SparkListenerApplicationStart", "App Name": "load", "User": "ann"}
+    logs = {
+        "ended": [
+            {**start, "Timestamp": 1000},
+            *(job(number, [0]) for number in (0, 0, 1)),
+            task("1", 1, 2, run_ms=30),
+            task("1", 2, 3, failed=True),
+            {"Event": "SparkListenerApplicationEnd", "Timestamp": 4000},
+        ],
+        "running": [{**start, "Timestamp": 2000}],
+        "headless": [task("1", 1, 2, run_ms=5)],
+    }
+    assert_rows(
+        applications.summarize_applications(collected(frame, logs)),
+        ("ended", "load", "ann", at(seconds=1), at(seconds=4), 3000, True, 2, 2, 1, 30),
+        ("running", "load", "ann", at(seconds=2), None, None, False, 0, 0, 0, 0),
+        ("headless", None, None, None, None, None, False, 0, 1, 0, 5),
+    )
+
+
+def test_a_shared_stage_is_charged_to_the_execution_of_its_first_job(frame):
+    kind = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecution"
+    events = [
+        {"Event": f"{kind}Start", "executionId": 1, "description": "first", "time": 100},
+        {"Event": f"{kind}Start", "executionId": 2, "description": "second", "time": 200},
+        {"Event": f"{kind}End", "executionId": 1, "time": 350},
+        job(0, [0], "1"),
+        job(1, [0, 1], "2"),
+        job(2, [2], "02"),
+        task("1", 1, 2, run_ms=10),
+        task("1", 2, 3, run_ms=20, failed=True),
+        task("1", 3, 4, run_ms=80) | {"Stage ID": 2},
+        task("1", 4, 5, run_ms=40) | {"Stage ID": 1},
+    ]
+    assert_rows(
+        applications.attribute_sql_costs(collected(frame, {"app": events})),
+        ("app", 1, "first", 250, 1, 2, 30),
+        ("app", 2, "second", None, 1, 1, 40),
+    )
+
+
+def test_integrity_tells_repeated_lost_and_cut_lines_apart(frame):
+    def line(file, number, kind, task_id, length=None):
+        event = {"Event": f"SparkListenerTask{kind}", "Task Info": {"Task ID": task_id}}
+        return "app", file, number, json.dumps(event)[:length], EPOCH
+
+    rows = [
+        line("first", 1, "Start", 1),
+        line("first", 4, "Start", 2),
+        line("second", 2, "End", 1),
+        line("second", 3, "End", 3),
+        line("second", 4, "End", 2, length=-1),
+    ]
+    lines = frame(SCHEMAS["event_log_lines"], *rows, rows[0], rows[-1])
+    assert_rows(check_integrity(lines), ("app", 2, 5, 2, 3, 1, 1, 1))
+
+
+def test_an_audit_line_with_an_impossible_date_stays_unparsed(audit_lines, tmp_path):
+    table = access.write_audit_table(audit_lines, str(tmp_path / "audit"))
+    time, source = at(days=2, milliseconds=250), f"{TABLE}/day=1/b"
+    assert table.count() == 6
+    assert table.where("dst IS NOT NULL").count() == 1
+    assert_rows(
+        table.where("line_no IN (3, 4)"),
+        ("audit", 3, True, time, True, "cy", "192.0.2.1", "rename", source, "/x y"),
+        ("audit", 4, False, *[None] * 7),
+    )
+
+
+def test_only_an_allowed_open_reads_a_file(listing, audit_lines):
+    assert_rows(
+        access.find_unread_data(listing, audit_lines),
+        ("raw.t", 3, 120, 2, 20, 2, at(days=1, milliseconds=250)),
+        ("cur.u", 1, 5, 1, 5, 0, None),
+    )
+
+
+def test_a_denial_that_is_delivered_twice_counts_once(audit_lines):
+    first, last = at(days=3, milliseconds=250), at(days=4, milliseconds=250)
+    assert_rows(access.summarize_denials(audit_lines), ("cy", "open", 2, 1, first, last))
+
+
+def test_empty_and_fully_replicated_files_leave_no_gap(listing):
+    assert_rows(find_replication_gaps(listing), (TABLE, 1, 0, 100), ("/", 1, 7, 14))
+
+
+def test_a_period_ends_only_when_the_post_changes(frame):
+    changes = [
+        (1, 1, "U", "sales", 1),
+        (2, 1, "U", "overruled at the same instant", 2),
+        (3, 1, "U", None, 2),
+        (4, 1, "X", "invalid", 3),
+        (6, 1, "D", None, 4),
+        (5, 1, "I", None, 5),
+        (7, 2, "U", "legal", 1),
+        (8, None, "I", "nobody's", 1),
+    ]
+    rows = [
+        (number, who, op, "name", department, 30, "1", None, at(days=day), EPOCH)
+        for number, who, op, department, day in changes
+    ]
+    staff = frame(SCHEMAS["employees"], (1, "name", "sales", 30, "1"))
+    assert_rows(
+        validity_periods(staff, frame(SCHEMAS["employee_changes"], *rows, rows[2])),
+        (1, 1, "sales", "1", None, at(days=2)),
+        (1, 2, None, "1", at(days=2), at(days=4)),
+        (1, 3, None, "1", at(days=5), None),
+        (2, 1, "legal", "1", at(days=1), None),
+    )
