@@ -1,5 +1,7 @@
 """Small helpers for naming columns and writing SQL text safely."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,8 @@ def computed_once(costly: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of ``value``, with 0 in place of null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is planned and computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.expressions import let
 from tarnhouse.jobs.lineage.query_blocks import declared_columns, flat_statements, query_blocks
 from tarnhouse.operators.joins import as_lookup
 from tarnhouse.workspace import materialize
@@ -33,14 +34,14 @@ def column_flows(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     known = materialize(_tables(flat, catalog))
     block = F.md5(F.to_json(F.struct("*")))
     waiting = materialize(query_blocks(flat).withColumn("block", block))
-    settled = []
+    outputs, settled = _block_outputs(), []
     while not settled or not waiting.isEmpty():
         creating = waiting.where("creates").select(_scoped("target").alias("relation"))
         unready = _reads(waiting).join(creating.join(known, "relation", "anti"), "relation", "semi")
-        ready = materialize(_with_outputs(waiting.join(unready, "block", "anti"), known))
+        ready = materialize(_with_outputs(waiting.join(unready, "block", "anti"), known, outputs))
         if ready.isEmpty():
             # The rest create each other in a circle, so their columns cannot become known.
-            ready = materialize(_with_outputs(waiting, known))
+            ready = materialize(_with_outputs(waiting, known, outputs))
         known = known.union(materialize(_created(ready).join(known, "relation", "anti")))
         waiting = materialize(waiting.join(ready, "block", "anti"))
         settled.append(ready)
@@ -85,7 +86,7 @@ def _reads(blocks: DataFrame) -> DataFrame:
     return reads.select("block", "name", _scoped("name").alias("relation"))
 
 
-def _with_outputs(blocks: DataFrame, known: DataFrame) -> DataFrame:
+def _with_outputs(blocks: DataFrame, known: DataFrame, outputs: Column) -> DataFrame:
     """``blocks`` with their ``outputs`` in place of their branches."""
     unknown = F.when(F.col("relation").contains("."), _own(F.lit([UNKNOWN_COLUMNS])))
     entry = F.struct("name", F.coalesce("outputs", unknown, _nothing_known()))
@@ -95,15 +96,22 @@ def _with_outputs(blocks: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("block")
         .agg(F.map_from_entries(F.collect_set(entry)).alias("inputs"))
     )
-    others = F.slice("outputs", 2, F.size("outputs"))
     return (
         blocks.join(inputs, "block", "left")
-        .withColumn("outputs", F.transform("branches", _branch_outputs))
-        .withColumn("outputs", F.aggregate(others, F.get("outputs", 0), _united))
+        .withColumn("outputs", outputs)
         .drop("branches", "inputs")
     )
 
 
+def _block_outputs() -> Column:
+    """The outputs of a block, from its ``branches`` and the outputs of its ``inputs``."""
+
+    def union_of(branches: Column) -> Column:
+        return F.aggregate(F.slice(branches, 2, F.size(branches)), F.get(branches, 0), _united)
+
+    return let(F.transform("branches", _branch_outputs), union_of)
+
+
 def _branch_outputs(branch: Column) -> Column:
     def visible(qualifier: Column) -> Column:
         named = F.filter(branch["relations"], lambda r: qualifier.isin("", r["name"], r["alias"]))
@@ -131,8 +139,11 @@ def _computed(item: Column, visible: Callable[[Column], Column]) -> Column:
     """The output for an expression. ``visible`` gives the outputs that a qualifier can mean."""
 
     def sources_of(operand: Column) -> Column:
+        qualifier = F.regexp_extract(operand, r"^(.*)\.", 1)
+        return let(let(qualifier, visible), lambda columns: sources_among(columns, operand))
+
+    def sources_among(columns: Column, operand: Column) -> Column:
         name = F.substring_index(operand, ".", -1)
-        columns = visible(F.regexp_extract(operand, r"^(.*)\.", 1))
         named = F.filter(columns, lambda column: column["name"] == name)
         unknown = F.filter(columns, lambda column: column["name"] == UNKNOWN_COLUMNS)
         # A name that only one table without known columns can supply must be one of that table's.

@@ -9,7 +9,7 @@ catalog to say, in ``column_flows``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.expressions import computed_once
+from tarnhouse.functions.expressions import computed_once, let
 from tarnhouse.jobs.lineage.tables import TABLE_NAME
 
 _FRAME_END = r"(?:\w+ (?:preceding|following)|current row)"
@@ -145,7 +145,10 @@ def _flatten(text: str) -> Column:
     """``text`` without parentheses, and the ``blocks`` of the subqueries that were taken out."""
 
     def remove_innermost(state: Column, number: Column) -> Column:
-        group = F.regexp_extract(state["text"], r"\([^()]*\)", 0)
+        innermost = F.regexp_extract(state["text"], r"\([^()]*+\)", 0)
+        return let(innermost, lambda group: remove(group, state, number))
+
+    def remove(group: Column, state: Column, number: Column) -> Column:
         is_query = group.rlike(r"^\( (?:select|with) ")
         name = F.concat(F.lit("query_"), number)
         stand_in = F.when(is_query, name).otherwise(F.translate(group, "(),; ", "{};~~"))
