@@ -5,12 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 256
-
+from tarnhouse.functions.expressions import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once even if ``body`` uses it for every element."""
-    return F.transform(F.array(value), body)[0]
+_BLOCK = 256
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
