@@ -1,6 +1,8 @@
 """Joins in which one key may hold a large part of the rows, or one side dwarfs the other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,11 @@ from pyspark.sql import types as T
 
 from tarnhouse.functions.expressions import quote_name
 
-# The types for which Parquet's least and greatest value of a row group can be relied on.
-_RANGED_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
+RANGES_PER_KEY = 16
+
+# The types by which Spark skips Parquet row groups. A time without a zone is not among them, so a
+# table that is searched by time also stores it as a day or a number.
+_RANGED_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType)
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:
@@ -23,31 +28,43 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.selectExpr("inline(array(struct(*)))")
 
 
-def time_range(rows: DataFrame, first: str, last: str) -> tuple[Column, Column]:
-    """The earliest ``first`` and latest ``last`` of ``rows``, as literals that can reach a scan."""
-    ends = rows.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()
-    since, until = (F.lit(end).cast("timestamp_ntz") for end in ends)
-    return since, until
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[Column, Column]]:
+    """Pairs of literals, which can reach a scan, between which all values of ``key`` lie.
+
+    Keys tend to grow with time, so a batch holds recent ones and a few stragglers, and one range
+    would span all the history between them. Its lowest values therefore get a range each, and the
+    last range covers all the rest.
+    """
+    data_type = rows.schema[key].dataType
+    values = rows.select(F.col(quote_name(key)).alias("value")).dropna()
+    ends = F.array("value", values.agg(F.max("value")).scalar())
+    # As the bytes of their text, values of all ranged types pass through Python unchanged.
+    as_bytes = ends.cast("array<string>").cast("array<binary>")
+    lowest = values.distinct().orderBy("value").limit(RANGES_PER_KEY).select(as_bytes).collect()
+
+    def literal(text: bytes) -> Column:
+        return F.expr(f"CAST(string(X'{text.hex()}') AS {data_type.simpleString()})")
+
+    return [
+        (literal(value), literal(value if number < len(lowest) else greatest))
+        for number, ((value, greatest),) in enumerate(lowest, start=1)
+    ]
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of ``conditions`` holds, in a form that can reach a scan."""
+    return reduce(or_, conditions, F.lit(False))
 
 
 def within_key_range(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` without those that lie beyond all of ``other`` in one of ``keys``. Nulls stay.
+    """``rows`` without those outside the ``key_ranges`` of ``other`` in one of ``keys``.
 
-    The bounds reach the scan, so where ``rows`` are stored in the order of a key, or were added in
-    that order, the row groups that cannot match ``other`` are never read.
+    Nulls stay. The bounds reach the scan, so where ``rows`` are stored in the order of a key, or
+    were added in that order, the row groups that cannot match ``other`` are never read.
     """
     given = {field.name: field.dataType for field in other.schema if field.name in keys}
-    ranged = [
-        (F.col(quote_name(field.name)), field.dataType)
-        for field in rows.schema
-        if given.get(field.name) == field.dataType and isinstance(field.dataType, _RANGED_TYPES)
-    ]
-    if not ranged:
-        return rows
-    # As the bytes of their text, values of all these types pass through Python unchanged.
-    ends = (F.array(F.min(key), F.max(key)).cast("array<string>") for key, _ in ranged)
-    ranges = other.select(*(pair.cast("array<binary>") for pair in ends)).first()
-    for (key, data_type), bounds in zip(ranged, ranges, strict=True):
-        least, greatest = (F.lit(bound).cast("string").cast(data_type) for bound in bounds)
-        rows = rows.where(key.isNull() | key.between(least, greatest))
+    for field in rows.schema:
+        if given.get(field.name) == field.dataType and isinstance(field.dataType, _RANGED_TYPES):
+            key, ranges = F.col(quote_name(field.name)), key_ranges(other, field.name)
+            rows = rows.where(key.isNull() | any_of(key.between(*ends) for ends in ranges))
     return rows

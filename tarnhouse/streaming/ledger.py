@@ -9,35 +9,39 @@ so the rows are stored by that day and a batch is compared only with the times i
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnhouse.functions.times import to_epoch_ms
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.literals import as_schema
 from tarnhouse.tables import Delivery, Lakehouse
 
 DAY = "arrival_day"
 
+# ``arrived_at`` as a number, since Spark skips no row group by a time without a zone.
+MILLISECOND = "arrival_ms"
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """When the rows of a batch were first collected: each day with its first and last time."""
 
-    spans: dict[date, tuple[datetime, datetime]]
+    spans: dict[date, tuple[int, int]]
 
     @classmethod
     def of(cls, batch: DataFrame) -> "Arrivals":
-        days = batch.groupBy(F.to_date("arrived_at")).agg(F.min("arrived_at"), F.max("arrived_at"))
+        days = _dated(batch).groupBy(DAY).agg(F.min(MILLISECOND), F.max(MILLISECOND))
         return cls({day: (first, last) for day, first, last in days.collect()})
 
     def condition(self) -> str:
         """Holds for each stored row of which the batch may have a copy. Scans skip the rest."""
         spans = (
-            f"{DAY} = DATE '{day}' AND arrived_at >= TIMESTAMP_NTZ '{first}' "
-            f"AND arrived_at <= TIMESTAMP_NTZ '{last}'"
+            f"{DAY} = DATE '{day}' "
+            f"AND ({MILLISECOND} IS NULL OR {MILLISECOND} >= {first} AND {MILLISECOND} <= {last})"
             for day, (first, last) in self.spans.items()
         )
         return " OR ".join(spans) or "false"
@@ -48,7 +52,8 @@ class Ledger(ABC):
 
     def __init__(self, schema: StructType | str, keys: Sequence[str]):
         self.columns = as_schema(schema).names
-        self.schema = StructType([*as_schema(schema), *as_schema(f"delivery string, {DAY} date")])
+        own = as_schema(f"delivery string, {MILLISECOND} bigint, {DAY} date")
+        self.schema = StructType([*as_schema(schema), *own])
         self.keys = list(keys)
 
     def admit(
@@ -66,9 +71,7 @@ class Ledger(ABC):
         label = f"{delivery.feed}/{delivery.number}"
         given = rows.select(*(name for name in self.columns if name in rows.columns))
         unseen = complete(given.distinct().join(self._near(arrivals), self.keys, "anti"))
-        dated = unseen.select(
-            *self.columns, F.lit(label).alias("delivery"), F.to_date("arrived_at").alias(DAY)
-        )
+        dated = _dated(unseen.select(*self.columns, F.lit(label).alias("delivery")))
         self._append(dated.hint("rebalance", DAY))
         return self._near(arrivals).where(F.col("delivery") == label).select(*self.columns)
 
@@ -121,3 +124,8 @@ class TableLedger(Ledger):
 
     def _append(self, rows: DataFrame) -> None:
         self.table.insert(rows)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    arrival = F.col("arrived_at")
+    return rows.withColumns({MILLISECOND: to_epoch_ms(arrival), DAY: F.to_date(arrival)})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import HOUR_MS, MINUTE_MS, hour_start, millis, to_epoch_ms
-from tarnhouse.operators.joins import time_range
+from tarnhouse.operators.joins import any_of, key_ranges
 from tarnhouse.sources.datasets import LINE_KEY
 from tarnhouse.sources.service_logs import ERROR_LEVELS, LEVELS, PROBLEM_LEVELS, delivered_entries
 from tarnhouse.streaming.feeds import StreamJob, replay
@@ -25,11 +25,11 @@ SEEN_SCHEMA = (
 )
 COUNTS_SCHEMA = (
     "host string, hour_start timestamp_ntz, entries bigint, warnings bigint, errors bigint, "
-    "late_entries bigint"
+    "late_entries bigint, day date"
 )
-SPIKES_SCHEMA = "host string, hour_start timestamp_ntz, entries bigint, baseline double"
+SPIKES_SCHEMA = "host string, hour_start timestamp_ntz, entries bigint, baseline double, day date"
 
-_HOUR_KEY = ["host", "hour_start"]
+_HOUR_KEY = ["host", "hour_start", "day"]
 _ADD_COUNTS = Merge.adding(_HOUR_KEY, ["entries", "warnings", "errors", "late_entries"])
 _REVISE_FLAGS = Merge(on=_HOUR_KEY, delete_when="NOT is_spike", insert_when="is_spike")
 
@@ -56,7 +56,8 @@ class LevelCounts(StreamJob):
         """Add a batch to the counts, and return what it added to each host and hour."""
         fresh = self.seen.admit(delivered_entries(batch, self.levels), Arrivals.of(batch), delivery)
         is_late = F.col("arrived_at") > F.col("ts") + millis(LATE_AFTER_MS)
-        added = fresh.groupBy("host", hour_start(F.col("ts")).alias("hour_start")).agg(
+        timed = fresh.withColumns({"hour_start": hour_start(F.col("ts")), "day": F.to_date("ts")})
+        added = timed.groupBy(*_HOUR_KEY).agg(
             F.count("*").alias("entries"),
             F.count_if(F.col("level") == "WARN").alias("warnings"),
             F.count_if(F.col("level").isin(*ERROR_LEVELS)).alias("errors"),
@@ -66,7 +67,7 @@ class LevelCounts(StreamJob):
         return added
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("day")
 
     def compact(self) -> None:
         self.counts.compact_recent(["hour_start", "host"])
@@ -76,7 +77,7 @@ class LogSpikes(StreamJob):
     """Keeps, in ``folder``, the hours in which a host logged far more trouble than the day before.
 
     A late entry can raise a flag in its own hour and withdraw those of the following day, so each
-    batch revises the hours from its first to a day after its last, for the hosts that it names.
+    batch revises its own hours and the day after them, for the hosts that it names.
     """
 
     dataset = "service_log_lines"
@@ -86,29 +87,29 @@ class LogSpikes(StreamJob):
         self.flags = VersionedTable.create(spark, f"{folder}/flags", SPIKES_SCHEMA, if_missing=True)
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        hour, day_ms = F.col("hour_start"), BASELINE_HOURS * HOUR_MS
-        affected = (
-            self.trouble.count(batch, delivery)
-            .groupBy("host")
-            .agg(F.min(hour).alias("since"), (F.max(hour) + millis(day_ms)).alias("until"))
+        hour, day, day_ms = F.col("hour_start"), F.col("day"), BASELINE_HOURS * HOUR_MS
+        added = self.trouble.count(batch, delivery)
+        affected = added.groupBy("host").agg(
+            F.min(hour).alias("since"), (F.max(hour) + millis(day_ms)).alias("until")
         )
-        earliest, latest = time_range(affected, "since", "until")
+        spans = key_ranges(added, "day")
         day_before = Window.partitionBy("host").orderBy(to_epoch_ms(hour)).rangeBetween(-day_ms, -1)
         baseline = F.coalesce(F.sum("entries").over(day_before), F.lit(0)) / BASELINE_HOURS
         is_spike = f"entries >= {SPIKE_MIN_ENTRIES} AND entries > {SPIKE_FACTOR} * baseline"
         revised = (
-            self.trouble.read()
-            .where(hour.between(earliest - millis(day_ms), latest))
+            self.trouble.counts.read()
+            .where(any_of(day.between(first - 1, last + 1) for first, last in spans))
             .join(affected, "host")
             .where(hour.between(F.col("since") - millis(day_ms), F.col("until")))
             .withColumn("baseline", baseline)
             .where(hour >= F.col("since"))
+            .where(any_of(day.between(first, last + 1) for first, last in spans))
             .selectExpr(*_HOUR_KEY, "entries", "baseline", f"{is_spike} AS is_spike")
         )
         self.flags.merge(revised, _REVISE_FLAGS, delivery)
 
     def read(self) -> DataFrame:
-        return self.flags.read()
+        return self.flags.read().drop("day")
 
     def compact(self) -> None:
         self.trouble.compact()

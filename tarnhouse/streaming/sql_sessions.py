@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import MINUTE_MS, millis
-from tarnhouse.operators.joins import time_range
+from tarnhouse.operators.joins import any_of, key_ranges
 from tarnhouse.operators.sessions import fuse_spans
 from tarnhouse.streaming.feeds import StreamJob, replay
 from tarnhouse.streaming.ledger import Arrivals, FolderLedger
@@ -19,11 +19,11 @@ SEEN_SCHEMA = (
 )
 SESSIONS_SCHEMA = (
     "user_name string, started_at timestamp_ntz, last_at timestamp_ntz, statements bigint, "
-    "errors bigint"
+    "errors bigint, first_day date, last_day date"
 )
 
 _SESSION_KEY = ["user_name", "started_at"]
-_REPLACE_SESSIONS = Merge(on=_SESSION_KEY, delete_when="source.statements IS NULL")
+_REPLACE_SESSIONS = Merge(on=["first_day", *_SESSION_KEY], delete_when="source.statements IS NULL")
 
 
 class SqlSessions(StreamJob):
@@ -53,10 +53,13 @@ class SqlSessions(StreamJob):
         reach = fresh.groupBy("user_name").agg(
             (F.min("started_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
         )
-        earliest, latest = time_range(reach, "since", "until")
+        in_touch = any_of(
+            (F.col("last_day") >= first - 1) & (F.col("first_day") <= last + 1)
+            for first, last in key_ranges(fresh.selectExpr("date(started_at) AS day"), "day")
+        )
         near = (
             self.sessions.read()
-            .where((F.col("last_at") >= earliest) & (F.col("started_at") <= latest))
+            .where(in_touch)
             .join(reach, "user_name")
             .where("last_at >= since AND started_at <= until")
             .select(*fresh.columns)
@@ -65,10 +68,11 @@ class SqlSessions(StreamJob):
         fused = fuse_spans(spans, ["user_name"], SESSION_GAP_MS, ["statements", "errors"])
         # A stored session whose start no longer opens one finds no partner here, and is deleted.
         revised = fused.join(near.select(*_SESSION_KEY), _SESSION_KEY, "full")
-        self.sessions.merge(revised, _REPLACE_SESSIONS, delivery)
+        days = {"first_day": F.to_date("started_at"), "last_day": F.to_date("last_at")}
+        self.sessions.merge(revised.withColumns(days), _REPLACE_SESSIONS, delivery)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("first_day", "last_day")
 
     def compact(self) -> None:
         self.sessions.compact_recent(["started_at", "user_name"])

@@ -75,6 +75,13 @@ def test_row_groups_beyond_the_range_of_some_keys_are_not_read(spark, settings):
     assert scan.metrics().apply("numOutputRows").value() == 100
 
 
+@pytest.mark.parametrize("keys", [[], [None], [5, 990], [5, *range(900, 1000, 2)]])
+def test_key_ranges_keep_every_key_and_skip_what_lies_after_a_straggler(spark, frame, keys):
+    near = within_key_range(spark.range(1000), frame("id bigint", *zip(keys)), ["id"])
+    kept = {row.id for row in near.collect()}
+    assert set(keys) - {None} <= kept <= {5, *range(900, 1000)}
+
+
 def test_on_request_the_copies_of_one_line_are_parsed_by_all_cores(spark, tmp_path, settings):
     settings({SPREAD_SETTING: "true"})
     copies = spark.range(16_000, numPartitions=1).selectExpr("-1L AS line_no")
