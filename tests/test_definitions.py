@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarnhouse.cli.jobs import JOBS
 from tests.awkward_data import write_data_folder
@@ -22,6 +23,26 @@ def definition_of(name):
 DEFINED = [name for name in JOBS if definition_of(name)]
 UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
+# Joins of all pairs, and Python that takes a row or a whole group at a time.
+UNSCALABLE = re.compile("Cartesian|NestedLoop|EvalPython|FlatMap(Co)?GroupsIn")
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Checks each plan before its rows are stored; afterwards only a scan of them is left."""
+
+    def checked(write):
+        def check_and_write(writer, *args, **options):
+            assert not UNSCALABLE.search(physical_plan(writer._df))
+            write(writer, *args, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "text", "save", "saveAsTable", "insertInto"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield
+
 
 @pytest.fixture(scope="module")
 def folders(spark, data_dir, tmp_path_factory):
@@ -33,7 +54,7 @@ def folders(spark, data_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def outcomes(request, spark, folders, checked_writes):
     """Each selected job's rows and plan in each folder, as futures.
 
     On so little data a job mostly waits for Spark, so several run side by side.
@@ -57,7 +78,7 @@ def test_job_matches_its_definition(folders, outcomes, name):
     for data, folder in folders.items():
         rows, plan = outcomes[name][data].result()
         assert_same_rows(rows, sql_result(folder, definition_of(name)))
-        assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+        assert not UNSCALABLE.search(plan)
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
