@@ -38,7 +38,10 @@ class Arrivals:
         return cls({day: (first, last) for day, first, last in days.collect()})
 
     def condition(self) -> str:
-        """Holds for each stored row of which the batch may have a copy. Scans skip the rest."""
+        """Holds for each stored row of which the batch may have a copy. Scans skip the rest.
+
+        Rows that were stored without their millisecond are matched by their day alone.
+        """
         spans = (
             f"{DAY} = DATE '{day}' "
             f"AND ({MILLISECOND} IS NULL OR {MILLISECOND} >= {first} AND {MILLISECOND} <= {last})"
