@@ -36,3 +36,8 @@ def is_hidden(path: Column | str) -> Column:
 def name_matches(path: Column | str, pattern: str) -> Column:
     """Whether the name fits ``pattern``, in which ``*`` is any text and ``?`` one character."""
     return file_name(path).like(pattern.translate(_GLOB_TO_LIKE))
+
+
+def decoded_uri(uri: Column | str) -> Column:
+    """A URI without its percent escapes. A plus sign is data there, and not an encoded space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

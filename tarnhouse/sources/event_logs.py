@@ -4,9 +4,10 @@ A job names the fields it needs. Only those are decoded, and only those are shuf
 lines are removed; the lines themselves stay in the task that read them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,19 +143,24 @@ def is_unreadable() -> Column:
     return F.col("path").rlike(_UNREADABLE_ENDINGS)
 
 
-def finished_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file in a ``spark.eventLog.dir`` that will not grow any more.
+def has_final_name() -> Column:
+    """Whether ``path`` holds events under a name that it will keep. A status marker holds none."""
+    return ~F.col("path").endswith(".inprogress") & ~file_name("path").startswith("appstatus_")
 
-    A running application writes either to a file that ends in ``.inprogress``, or to the last
-    file of a folder that holds a marker with that ending.
+
+def growing_files(spark: SparkSession, paths: Iterable[str]) -> set[str]:
+    """The files that running applications still write to, in the rolled logs among ``paths``.
+
+    Each is the last one in a folder with a marker that ends in ``.inprogress``.
     """
-    files = _log_files(spark, folder)
-    growing = []
-    for marker in filesystem.matching_paths(spark, folder, "eventlog_v2_*/appstatus_*.inprogress"):
-        rolled = filesystem.matching_paths(spark, marker.rpartition("/")[0], "events_*")
-        growing += sorted(rolled, key=lambda path: int(path.rpartition("/")[2].split("_")[1]))[-1:]
-    path = F.col("path")
-    return files.where(~path.endswith(".inprogress") & ~path.isin(growing))
+    growing = set()
+    for folder in set(map(dirname, paths)):
+        is_rolled = basename(folder).startswith("eventlog_v2_")
+        if is_rolled and filesystem.count_files(spark, folder, "appstatus_*.inprogress"):
+            names = map(basename, filesystem.matching_paths(spark, folder, "events_*"))
+            in_order = sorted(names, key=lambda name: int(name.split("_")[1]))
+            growing.update(f"{folder}/{name}" for name in in_order[-1:])
+    return growing
 
 
 def with_app_id(lines: DataFrame) -> DataFrame:

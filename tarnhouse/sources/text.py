@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.paths import decoded_uri
 from tarnhouse.functions.times import from_epoch_ms
 from tarnhouse.sources import filesystem
 from tarnhouse.workspace import materialize
@@ -38,8 +39,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def with_origin(lines: DataFrame, folder: str) -> DataFrame:
     """Tag the lines of a batch or stream scan with their file, relative to ``folder``."""
     root = filesystem.qualified(lines.sparkSession, folder).rstrip("/")
-    # The scan reports a URI, in which a plus sign is data and not an encoded space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = decoded_uri("_metadata.file_path")
     relative = F.nullif(F.substr(path, F.lit(len(root) + 2)), F.lit(""))
     return lines.select(
         F.coalesce(relative, "_metadata.file_name").alias("file_path"),

@@ -16,7 +16,13 @@ from tarnhouse.sources.event_logs import from_kind
 from tarnhouse.sources.literals import literal_rows
 from tarnhouse.sources.parquet import read_folder
 from tarnhouse.sources.text import number_lines, with_origin
-from tarnhouse.streaming.feeds import FILE_SOURCE_OPTIONS, StreamJob, read_inbox, replay
+from tarnhouse.streaming.feeds import (
+    FILE_SOURCE_OPTIONS,
+    StreamJob,
+    files_of_batch,
+    read_inbox,
+    replay,
+)
 from tarnhouse.streaming.ledger import Arrivals, FolderLedger
 from tarnhouse.tables import Delivery, Merge, VersionedTable
 from tarnhouse.workspace import materialize, new_folder, temporary_folder
@@ -25,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 FILES_PER_WRITE = 10_000
 
+_PATHS = "path string"
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 JOBS_SCHEMA = "app_id string, job_id bigint, submitted bigint, completed bigint, failed boolean"
@@ -59,31 +66,46 @@ class EventIngest(StreamJob):
 class EventFileIngest(EventIngest):
     """The same for the log files in ``source``, each read once it is finished.
 
-    Spark's file stream reports a file when it appears, which for a rolled log is too early. But a
-    new name also appears whenever a log is finished, so the stream serves as the signal to look for
-    finished files. Those that were read are noted in the folder ``done``. Those that cannot be
-    decoded never are; each batch names them in a warning until they are converted or taken away.
+    Spark's file stream reports a file when it appears, which for a rolled log is too early. So a
+    batch notes the files that it left unread, and the next looks at those and at its own; a new
+    name appears, and starts a batch, whenever a log is finished. Files that cannot be decoded stay
+    unread, and each batch names them in a warning until they are converted or taken away.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, done: str):
+    def __init__(self, spark: SparkSession, source: str, folder: str, progress: str):
         super().__init__(spark, folder)
-        self.spark, self.source, self.done = spark, source, done
-        filesystem.make_folder(spark, done)
+        self.spark, self.source, self.progress = spark, source, progress
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        finished = log.finished_log_files(self.spark, self.source)
-        new = finished.subtract(read_folder(self.spark, self.done, finished.schema))
-        new = new.select("path", log.is_unreadable().alias("is_unreadable"))
-        for found in batched(new.toLocalIterator(), FILES_PER_WRITE):
-            if unreadable := [file.path for file in found if file.is_unreadable]:
-                logger.warning("cannot decode, and left unread: %s", ", ".join(unreadable))
-            if not (files := [(file.path,) for file in found if not file.is_unreadable]):
-                continue
-            text = self.spark.read.text([filesystem.escape_glob(path) for (path,) in files])
-            with temporary_folder(self.spark, "lines") as folder:
-                lines = number_lines(with_origin(text, self.source), folder)
-                super().apply(log.with_app_id(lines), delivery)
-            literal_rows(self.spark, files, finished.schema).write.parquet(self.done, mode="append")
+        new = files_of_batch(self.spark, self.progress, delivery.number)
+        due = new.where(log.has_final_name()).union(self.unread_after(delivery.number - 1))
+        due = due.distinct().withColumn("is_unreadable", log.is_unreadable())
+        unread = set()
+        for found in batched(due.toLocalIterator(), FILES_PER_WRITE):
+            present = {file.path for file in found if filesystem.exists(self.spark, file.path)}
+            if unreadable := present & {file.path for file in found if file.is_unreadable}:
+                logger.warning("cannot decode, and left unread: %s", ", ".join(sorted(unreadable)))
+            if finished := present - unreadable - log.growing_files(self.spark, present):
+                self._ingest(finished, delivery)
+            unread |= present - finished
+        note = literal_rows(self.spark, [(path,) for path in unread], _PATHS)
+        note.write.parquet(self._note_folder(delivery.number), mode="overwrite")
+
+    def unread_after(self, number: int) -> DataFrame:
+        """The ``path`` of each file that batch ``number``, one of the last two, left unread."""
+        if number < 0:
+            return literal_rows(self.spark, [], _PATHS)
+        return read_folder(self.spark, self._note_folder(number), _PATHS)
+
+    def _note_folder(self, number: int) -> str:
+        """Two folders take turns, so that a batch which is run again finds the same note."""
+        return f"{self.progress}/unread-files/{number % 2}"
+
+    def _ingest(self, paths: set[str], delivery: Delivery) -> None:
+        text = self.spark.read.text([filesystem.escape_glob(path) for path in paths])
+        with temporary_folder(self.spark, "lines") as folder:
+            lines = number_lines(with_origin(text, self.source), folder)
+            super().apply(log.with_app_id(lines), delivery)
 
 
 class JobStatus(StreamJob):
@@ -129,7 +151,7 @@ def ingest_event_logs(
         stream = read_inbox(spark, source, EventIngest.dataset)
         return EventIngest(spark, destination).follow(stream, progress, keep_running)
     arrivals = spark.readStream.load(source, "binaryFile", _FILE_STATUS, **FILE_SOURCE_OPTIONS)
-    job = EventFileIngest(spark, source, destination, done=f"{progress}/finished-files")
+    job = EventFileIngest(spark, source, destination, progress)
     return job.follow(arrivals.select("path"), progress, keep_running)
 
 

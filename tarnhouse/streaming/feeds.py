@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.functions.expressions import quote_name
+from tarnhouse.functions.paths import decoded_uri
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import SCHEMAS, load
 from tarnhouse.tables import Delivery
@@ -77,6 +78,17 @@ def read_inbox(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[dataset]).options(**FILE_SOURCE_OPTIONS).parquet(folder)
 
 
+def files_of_batch(spark: SparkSession, progress: str, number: int) -> DataFrame:
+    """The ``path`` of each file that the one source of a stream gave to its batch ``number``.
+
+    The batch itself has no row for a file that is still empty, but the stream's record in
+    ``progress`` names them all.
+    """
+    record = f"{filesystem.escape_glob(progress)}/sources/0/{{{number},{number}.compact}}"
+    entries = spark.read.json(record, "path string, batchId bigint")
+    return entries.where(F.col("batchId") == number).select(decoded_uri("path").alias("path"))
+
+
 @dataclass(frozen=True)
 class Replay:
     """Feeds a stored dataset to a job as it once arrived, to build its tables from history."""

@@ -4,7 +4,7 @@ import pytest
 
 from tarnhouse.errors import UnreadableFileError
 from tarnhouse.sources.event_logs import read_event_log_folder
-from tarnhouse.streaming.event_logs import ingest_event_logs
+from tarnhouse.streaming.event_logs import EventFileIngest, ingest_event_logs
 from tests.comparison import assert_rows
 
 
@@ -32,5 +32,16 @@ def test_ingest_names_an_undecodable_log_and_never_marks_it_done(spark, tmp_path
     write_log(spark, logs / "app-2.lz4", "lz4")
     ingest_event_logs(spark, str(logs), str(events), str(progress))
     assert_rows(spark.read.parquet(str(events)).groupBy("app_id").count(), ("app-1", 200))
-    assert_rows(spark.read.parquet(f"{progress}/finished-files"), (f"file:{logs}/app-1.zstd",))
+    job = EventFileIngest(spark, str(logs), str(events), str(progress))
+    assert_rows(job.unread_after(0), (f"file://{logs}/app-2.lz4",))
     assert "app-2.lz4" in caplog.text
+
+    caplog.clear()
+    write_log(spark, logs / "app-3.zstd", "zstd")
+    ingest_event_logs(spark, str(logs), str(events), str(progress))
+    assert "app-2.lz4" in caplog.text
+
+    write_log(spark, (logs / "app-2.lz4").rename(logs / "app-2.zstd"), "zstd")
+    ingest_event_logs(spark, str(logs), str(events), str(progress))
+    assert job.unread_after(2).isEmpty()
+    assert job.read().count() == 600
