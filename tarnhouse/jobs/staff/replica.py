@@ -59,7 +59,7 @@ class StaffReplica:
         spark = employees.sparkSession
         table = VersionedTable.create(spark, location, untouched.schema, if_missing=True)
         if table.latest().version == 0:
-            table.insert(untouched)
+            table.insert(_in_key_order(untouched))
         return cls(table)
 
     def read(self) -> DataFrame:
@@ -74,8 +74,7 @@ class StaffReplica:
     def compact(self) -> None:
         """Fold recent batches together, and once they rival the rest, drop superseded rows too."""
         if len(self.table.compact_recent(["employee_id"]).parts) == 1:
-            ranged = _newest(self.table.read()).repartitionByRange("employee_id")
-            self.table.overwrite(ranged.sortWithinPartitions("employee_id"))
+            self.table.overwrite(_in_key_order(_newest(self.table.read())))
 
     def effect_of(self, version: int) -> DataFrame:
         """What the batch of a ``version`` did, as rows added (``weight`` 1) and taken away (-1)."""
@@ -146,6 +145,11 @@ def _newest(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["employee_id"], newest_first)
 
 
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    """Stored like this, an employee is found by reading one page of one file."""
+    return rows.repartitionByRange("employee_id").sortWithinPartitions("employee_id")
+
+
 def _as_rows(batch: DataFrame) -> DataFrame:
     return latest_changes(batch).selectExpr(
         *STAFF_COLUMNS,

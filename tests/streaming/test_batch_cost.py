@@ -5,20 +5,23 @@ left, so reading a single row of them fails. All events, log lines and statement
 """
 
 from contextlib import contextmanager
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tarnhouse.jobs.staff.replica import StaffReplica
+from tarnhouse.jobs.staff.replica import DepartmentAges, StaffReplica
 from tarnhouse.sources import filesystem
 from tarnhouse.sources.datasets import SCHEMAS
 from tarnhouse.sources.literals import as_schema
-from tarnhouse.streaming.event_logs import EventIngest, JobStatus
+from tarnhouse.streaming.event_logs import EventIngest, JobStatus, ingest_event_logs
 from tarnhouse.streaming.service_logs import LogSpikes
 from tarnhouse.streaming.sql_sessions import SqlSessions
 from tarnhouse.streaming.staff import ChangeMerge
 from tarnhouse.tables import Delivery
+from tests.comparison import assert_rows
 
 # The columns of each dataset, from a row's ``id``, its ``day`` and its ``time``.
 ROWS = {
@@ -121,3 +124,46 @@ def test_a_batch_of_changes_leaves_the_stored_staff_unread(spark, tmp_path):
     with unreadable(spark, tmp_path.rglob("*.parquet")):
         job.apply(rows_of(spark, job.dataset, range(0, 2000, 200), range(1)), Delivery("test", 0))
     assert dict(job.read().groupBy("department").count().collect()) == {"moved": 10, "sales": 19990}
+
+
+def test_a_summary_reads_only_the_files_of_changed_employees(spark, lake, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    employees = spark.range(20_000).selectExpr(
+        "id * 7919 % 20000 employee_id", "'ann' name", "'sales' department", "50 age", "'' region_id"
+    )
+    ages = DepartmentAges.open(lake, StaffReplica.open(employees, str(tmp_path)))
+    others = [
+        path
+        for path in tmp_path.rglob("*.parquet")
+        if {0, 19_990}.isdisjoint(pq.read_table(path)["employee_id"].to_pylist())
+    ]
+    assert sum(pq.read_metadata(path).num_rows for path in others) > 12_000
+    with unreadable(spark, others):
+        ages.apply(rows_of(spark, "employee_changes", range(0, 2000, 1999), range(1)))
+    assert_rows(ages.read(), ("moved", 2, 2, 30.0), ("sales", 19_998, 19_998, 50.0))
+
+
+def test_a_live_folder_is_revisited_only_where_logs_grow(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    logs, events, progress = (tmp_path / name for name in ("logs a+b", "events", "progress"))
+    line = '{"Event":"SparkListenerJobStart"}\n'
+    old, running = logs / "eventlog_v2_old", logs / "eventlog_v2_new"
+    for path, text in {
+        old / "appstatus_old": "",
+        old / "events_1_old": line,
+        running / "appstatus_new.inprogress": "",
+        running / "events_1_new": "",
+    }.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    ingest_event_logs(spark, str(logs), str(events), str(progress))
+
+    (running / "events_1_new").write_text(2 * line)
+    (running / "appstatus_new.inprogress").rename(running / "appstatus_new")
+    resolve = Mock(wraps=filesystem.resolve)
+    monkeypatch.setattr(filesystem, "resolve", resolve)
+    ingest_event_logs(spark, str(logs), str(events), str(progress))
+
+    visited = " ".join(call.args[1] for call in resolve.call_args_list)
+    assert running.name in visited and old.name not in visited
+    assert_rows(spark.read.parquet(str(events)).groupBy("app_id").count(), ("old", 1), ("new", 2))
