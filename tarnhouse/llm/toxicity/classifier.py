@@ -24,10 +24,14 @@ FITTING_SHARE = 0.85
 
 _LIKENESS_BANDS = 6
 
+# Each word is hashed whole and as its stem, so that the forms of a word learn from each other.
+_FORMS = 2
+_STEM_CHARS = 5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A shared ``Network``. It has at most one embedding for every two words of its sample."""
+    """A shared ``Network``. It has at most one embedding for each word of its sample."""
 
     network: Broadcast
 
@@ -59,7 +63,7 @@ def fit_toxicity_model(
     features = map_texts(_training_features, "buckets array<int>, bands array<bigint>", "text")
     with removing_scratch(spark):
         sample = materialize(labelled_sample(docs, fitting, features, sample_size))
-        words = F.size("features.buckets")
+        words = F.size("features.buckets") / _FORMS
         outline = sample.select(lot("doc_id"), "doc_id", words, "features.bands")
         chosen = literal_rows(spark, _varied(outline.collect(), sample_words), "doc_id bigint")
         examples = (
@@ -70,8 +74,8 @@ def fit_toxicity_model(
         )
     texts = examples["buckets"].combine_chunks()
     network = train_network(
-        texts.flatten().to_numpy(),
-        texts.value_lengths().to_numpy(),
+        texts.flatten().to_numpy().reshape(-1, _FORMS),
+        texts.value_lengths().to_numpy() // _FORMS,
         examples["label"].to_numpy(),
         training,
     )
@@ -79,9 +83,12 @@ def fit_toxicity_model(
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The runs of letters and digits, and the bucket of each vocabulary entry in lower case."""
+    """The runs of letters and digits, and the buckets of each vocabulary entry in lower case."""
     words = Words.split(pc.replace_substring_regex(texts, r"[^\pL\pM\pN \n]+", " "))
-    return words, (hash_strings(pc.utf8_lower(words.vocabulary)) % BUCKETS).astype(np.int32)
+    whole = pc.utf8_lower(words.vocabulary)
+    stems = pc.utf8_slice_codeunits(whole, 0, _STEM_CHARS)
+    hashes = np.column_stack([hash_strings(whole), ~hash_strings(stems)])
+    return words, (hashes % BUCKETS).astype(np.int32)
 
 
 def _training_features(texts: pa.Array) -> pa.Array:
@@ -89,7 +96,7 @@ def _training_features(texts: pa.Array) -> pa.Array:
     bands = sketch(*shingle_sets(texts, 3), 4 * _LIKENESS_BANDS).view(np.int64)
     return pa.StructArray.from_arrays(
         [
-            as_lists(buckets[words.ids], words.counts),
+            as_lists(buckets[words.ids].ravel(), _FORMS * words.counts),
             as_lists(bands.ravel(), np.full(len(texts), _LIKENESS_BANDS)),
         ],
         ["buckets", "bands"],

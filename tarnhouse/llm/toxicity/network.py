@@ -3,9 +3,15 @@
 Max pooling passes a gradient to a single place in a text, so a network that starts at random
 takes very long to find a few telling words among thousands. One channel of the embeddings
 therefore starts as the evidence that each word gives on its own.
+
+A word has one hash bucket or a row of them, such as its own and its stem's, whose embeddings add.
+Pooling keeps a filter's few highest peaks (Kalchbrenner et al., 2014), since the highest alone
+cannot tell one stray word from a pattern.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -14,6 +20,9 @@ from tarnhouse.llm.trees import sigmoid
 
 _PRIOR_DOCUMENTS = 10
 
+# The responses to equal windows may differ by rounding.
+_NEARLY = 1 - 1e-5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -22,6 +31,7 @@ class Training:
     channels: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
+    peaks: int = 2
     min_documents: int = 2
     steps: int = 800
     batch_documents: int = 32
@@ -53,7 +63,7 @@ class Network:
     def chances(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The chance of class 1 for each text. Their words' ``rows`` lie end to end."""
         padded, starts = self._pad(rows, lengths)
-        peaks = np.maximum.reduceat(self._convolve(padded), starts[:-1], axis=1)
+        peaks = np.concatenate([peaks for peaks, _ in self._pool(padded, starts)])
         return sigmoid(self._hidden(peaks) @ self.output + self.intercept)
 
     def gradients(
@@ -61,16 +71,20 @@ class Network:
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the mean log loss: those of ``weights``, the embedding rows used, and theirs."""
         padded, starts = self._pad(rows, lengths)
-        responses = self._convolve(padded)
-        places = np.array([a + responses[:, a:b].argmax(1) for a, b in zip(starts, starts[1:])])
-        hidden = self._hidden(np.take_along_axis(responses, places.T, axis=1))
+        peaks, places = [], []
+        for highest, responses in self._pool(padded, starts):
+            peaks.append(highest)
+            places.append([a + responses[:, a:b].argmax(1) for a, b in pairwise(starts)])
+        hidden, places = self._hidden(np.concatenate(peaks)), np.hstack(places)
         errors = (sigmoid(hidden @ self.output + self.intercept) - labels) / len(labels)
 
         at_peaks = errors[:, None] * self.output * (hidden > 0)
         used = padded[places[:, :, None] + np.arange(self.filters.shape[1])]
-        of_filters = np.einsum("df,dftc->ftc", at_peaks, self.embeddings[used])
+        of_filters = np.einsum("df,dftbc->ftc", at_peaks, self.embeddings[used])
+        of_filters = of_filters.reshape(-1, *self.filters.shape).sum(axis=0)
         dense = [of_filters, at_peaks.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
-        return dense, used, at_peaks[:, :, None, None] * self.filters
+        filters = np.resize(self.filters, (len(self.biases), *self.filters.shape[1:]))
+        return dense, used, (at_peaks[:, :, None, None] * filters)[:, :, :, None]
 
     @property
     def weights(self) -> list[np.ndarray]:
@@ -81,16 +95,30 @@ class Network:
         """Put padding between texts, so no window spans two and even an empty text has one."""
         taps = self.filters.shape[1]
         starts = offsets_of(lengths + taps)
-        padded = np.full(starts[-1] + taps - 1, len(self.buckets))
+        rows = np.column_stack([rows])
+        padded = np.full((starts[-1] + taps - 1, rows.shape[1]), len(self.buckets))
         padded[ranges(starts[:-1] + taps, lengths)] = rows
         return padded, starts
 
     def _convolve(self, padded: np.ndarray) -> np.ndarray:
         """The response of each filter to the window that starts at each place."""
-        windows = np.lib.stride_tricks.sliding_window_view(padded, self.filters.shape[1])
-        embedded = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
+        words = sum(self.embeddings.take(rows, axis=0) for rows in padded.T)
+        windows = np.lib.stride_tricks.sliding_window_view(words, self.filters.shape[1:])
+        embedded = np.ascontiguousarray(windows).reshape(len(windows), -1)
         return self.filters.reshape(len(self.filters), -1) @ embedded.T
 
+    def _pool(self, padded: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each filter's highest response in each text, then its next, with those still in play.
+
+        Equal responses leave together, so a phrase that is only repeated makes one peak.
+        """
+        responses = self._convolve(padded)
+        for left in reversed(range(len(self.biases) // len(self.filters))):
+            peaks = np.maximum.reduceat(responses, starts[:-1], axis=1)
+            yield peaks, responses
+            if left:
+                responses *= responses < np.repeat(peaks * _NEARLY, np.diff(starts), axis=1)
+
     def _hidden(self, peaks: np.ndarray) -> np.ndarray:
         return np.maximum(peaks.T + self.biases, 0)
 
@@ -144,7 +172,8 @@ def _initial_network(
     live_taps = (np.arange(widths.max()) < widths[:, None])[:, :, None]
     filters = random.normal(0, 0.3, (len(widths), widths.max(), training.channels))
     filters[:, :, 0] = random.uniform(0.5, 1.5, filters.shape[:2]) / widths[:, None]
-    weights = (filters * live_taps, np.zeros(len(widths)), np.full(len(widths), 0.5), [-2.0])
+    units = len(widths) * training.peaks
+    weights = (filters * live_taps, np.zeros(units), np.full(units, 0.5 / training.peaks), [-2.0])
     arrays = (np.array(each, np.float32) for each in (embeddings, *weights))
     return Network(known, *arrays), live_taps
 

@@ -25,6 +25,28 @@ def test_wide_filters_learn_an_order_that_single_words_cannot_tell():
     assert ((chances >= 0.5) == labels[1000:]).mean() > 0.97
 
 
+def test_two_telling_words_count_for_more_than_one_however_often_repeated():
+    chance = np.random.default_rng(0)
+    texts, labels = chance.integers(10, 200, (1200, 30)), chance.random(1200) < 0.25
+    for text, label in zip(texts, labels):
+        if label or chance.random() < 0.3:
+            text[chance.choice(30, 2, replace=False)] = chance.choice(10, 1 + label, replace=False)
+    network = train_network(texts[:1000].ravel(), np.full(1000, 30), labels[:1000], Training())
+    chances = network.chances(network.rows_of(texts[1000:].ravel()), np.full(200, 30))
+    assert ((chances >= 0.5) == labels[1000:]).mean() > 0.97
+
+
+def test_an_unseen_form_is_known_by_its_stem(frame):
+    def text(n):
+        return f"{prose(n, 30)} grobnak{n} wumpish{n}" if n % 5 == 0 else prose(n, 32)
+
+    labels = frame(LABELS, *((n, 1, int(n % 5 == 0)) for n in range(300)))
+    docs = frame(DOCUMENTS, *numbered(list(map(text, range(320)))))
+    score = fit_toxicity_model(docs, labels).score("text")
+    flagged = docs.where("doc_id >= 300").where(score >= 0.5).select("doc_id")
+    assert_rows(flagged, (300,), (305,), (310,), (315,))
+
+
 def test_held_out_rows_are_right_although_their_labels_mislead(frame):
     def text(n):
         insults = " ".join(random.Random(n).sample(INSULTS, 2)) if n % 5 == 0 else ""
