@@ -23,6 +23,7 @@ UNRESOLVED = "?"
 UNKNOWN_COLUMNS = "*"
 
 _SUBQUERY = r"^query_\d+$"
+_HEADING = ("statement", "target", "columns", "by_name", "creates")
 
 
 def column_flows(statements: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -36,14 +37,15 @@ def column_flows(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     waiting = materialize(query_blocks(flat).withColumn("block", block))
     outputs, settled = _block_outputs(), []
     while not settled or not waiting.isEmpty():
-        creating = waiting.where("creates").select(_scoped("target").alias("relation"))
-        unready = _reads(waiting).join(creating.join(known, "relation", "anti"), "relation", "semi")
-        ready = materialize(_with_outputs(waiting.join(unready, "block", "anti"), known, outputs))
-        if ready.isEmpty():
+        # The joins are stored first, or each of their stages would plan the large expression anew.
+        blocks = materialize(_with_inputs(waiting, known))
+        is_ready = F.col("is_ready")
+        if blocks.where(is_ready).isEmpty():
             # The rest create each other in a circle, so their columns cannot become known.
-            ready = materialize(_with_outputs(waiting, known, outputs))
+            is_ready = F.lit(True)
+        ready = materialize(blocks.where(is_ready).select(*_HEADING, outputs.alias("outputs")))
         known = known.union(materialize(_created(ready).join(known, "relation", "anti")))
-        waiting = materialize(waiting.join(ready, "block", "anti"))
+        waiting = blocks.where(~is_ready).drop("inputs", "is_ready")
         settled.append(ready)
     fills = reduce(DataFrame.unionByName, settled).where(F.col("target").contains("."))
     tables = known.selectExpr("relation AS target", "outputs.name AS existing")
@@ -86,21 +88,27 @@ def _reads(blocks: DataFrame) -> DataFrame:
     return reads.select("block", "name", _scoped("name").alias("relation"))
 
 
-def _with_outputs(blocks: DataFrame, known: DataFrame, outputs: Column) -> DataFrame:
-    """``blocks`` with their ``outputs`` in place of their branches."""
+def _with_inputs(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """``blocks`` with their ``inputs``. One ``is_ready`` unless it needs what another creates."""
+    coming = blocks.where("creates").select(_scoped("target").alias("relation"))
+    relations = (
+        known.unionByName(coming, allowMissingColumns=True)
+        .groupBy("relation")
+        .agg(F.first("outputs", ignorenulls=True).alias("outputs"))
+        .withColumn("is_coming", F.isnull("outputs"))
+    )
     unknown = F.when(F.col("relation").contains("."), _own(F.lit([UNKNOWN_COLUMNS])))
     entry = F.struct("name", F.coalesce("outputs", unknown, _nothing_known()))
     inputs = (
         _reads(blocks)
-        .join(as_lookup(known), "relation", "left")
+        .join(as_lookup(relations), "relation", "left")
         .groupBy("block")
-        .agg(F.map_from_entries(F.collect_set(entry)).alias("inputs"))
-    )
-    return (
-        blocks.join(inputs, "block", "left")
-        .withColumn("outputs", outputs)
-        .drop("branches", "inputs")
+        .agg(
+            F.map_from_entries(F.collect_set(entry)).alias("inputs"),
+            (F.count_if("is_coming") == 0).alias("is_ready"),
+        )
     )
+    return blocks.join(inputs, "block", "left").fillna({"is_ready": True})
 
 
 def _block_outputs() -> Column:
