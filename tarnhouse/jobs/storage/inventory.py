@@ -12,6 +12,9 @@ from tarnhouse.sources.folder_trees import walk_folders
 BLOCK_BYTES = 128 * 1024 * 1024
 REPLICATION = 3
 
+# File sizes are ranked in steps of 4 MiB, so a task sorts at most four million different ones.
+_SIZE_BITS = 22
+
 
 def listed_files(listing: DataFrame) -> DataFrame:
     """The files of a listing, each with its ``directory``."""
@@ -72,7 +75,7 @@ def find_small_files(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     data_files = listed_files(listing).where((F.col("size_bytes") > 0) & ~paths.is_hidden("path"))
     sizes = quantiles.histogram(data_files, ["directory"], "size_bytes")
     directories = quantiles.summarize(
-        quantiles.rank_values(sizes, ["directory"]),
+        quantiles.rank_values(sizes, ["directory"], block_bits=_SIZE_BITS),
         ["directory"],
         files=quantiles.row_count(),
         bytes=quantiles.total(),

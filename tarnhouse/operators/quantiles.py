@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import sum_or_zero
-from tarnhouse.operators.windows import BlockedWindow, Running, block_of
+from tarnhouse.operators.windows import BLOCK_BITS, BlockedWindow, Running, block_of
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -18,14 +18,17 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
 
 
-def rank_values(counted: DataFrame, keys: Sequence[str], in_blocks: bool = True) -> DataFrame:
+def rank_values(
+    counted: DataFrame, keys: Sequence[str], in_blocks: bool = True, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Add to a ``histogram`` how many values are ``reached`` with this one, of all ``known``.
 
-    ``in_blocks`` can be switched off where values have a narrow range, as ages do.
+    ``in_blocks`` can be switched off where values have a narrow range, as ages do. Where they lie
+    far apart, more ``block_bits`` keep each from getting a block, and a summary, of its own.
     """
     known = F.when(F.col("value").isNotNull(), F.col("frequency"))
     if in_blocks:
-        window = BlockedWindow(keys, ["value"], F.coalesce(block_of("value"), F.lit(0)))
+        window = BlockedWindow(keys, ["value"], F.coalesce(block_of("value", block_bits), F.lit(0)))
         return window.accumulate(counted, {"reached": Running.sum(known)}, {"known": "reached"})
     group = Window.partitionBy(*keys).orderBy("value")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

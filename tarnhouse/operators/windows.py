@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tarnhouse.workspace import materialize
 
-_BLOCK_BITS = 16
+BLOCK_BITS = 16
 
 
-def block_of(position: Column | str) -> Column:
-    """Blocks of 65,536 neighbouring integers, such as line numbers or milliseconds."""
-    return F.shiftright(position, _BLOCK_BITS)
+def block_of(position: Column | str, bits: int = BLOCK_BITS) -> Column:
+    """Blocks of ``2 ** bits`` neighbouring integers, such as line numbers or milliseconds."""
+    return F.shiftright(position, bits)
 
 
 @dataclass(frozen=True)

@@ -129,7 +129,7 @@ def test_a_batch_of_changes_leaves_the_stored_staff_unread(spark, tmp_path):
 def test_a_summary_reads_only_the_files_of_changed_employees(spark, lake, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     employees = spark.range(20_000).selectExpr(
-        "id * 7919 % 20000 employee_id", "'ann' name", "'sales' department", "50 age", "'' region_id"
+        "id * 7919 % 20000 employee_id", "'' name", "'sales' department", "50 age", "'' region_id"
     )
     ages = DepartmentAges.open(lake, StaffReplica.open(employees, str(tmp_path)))
     others = [
