@@ -4,37 +4,42 @@ A passage of n characters that occurs with at most k edits keeps at least ``n +
 its q-grams, and they lie on at most k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991).
 Shared q-grams are counted in bands that overlap by k diagonals or more, so one band holds them
 all. The filter thus loses no occurrence, and only the bands that reach the bound are aligned.
+
+A passage may start anywhere in an item. If it has twice the least length, one of its halves is also
+within the edit budget, so only shorter ones are sought. Long items are indexed in pieces that
+overlap by that much, and each such passage lies whole in one of them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tarnhouse.llm.batches import bounded_runs, offsets_of, ranges
 from tarnhouse.llm.decontamination.folding import Folded
 
 _HITS_AT_ONCE = 1 << 19
-_BANDS_AT_ONCE = 2048
+_BANDS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak: a passage of an item with at most ``edit_percent`` edits.
 
-    Passages are ``passage_chars`` long and overlap by half or more; a shorter item is one passage.
-    Items of under ``min_chars`` would turn up by chance and are not searched. Lengths are those
-    after folding case, punctuation and spacing.
+    A passage is any stretch of ``passage_chars`` or more, by default about 13 words; a shorter item
+    is one passage. Items of under ``min_chars`` would turn up by chance and are not searched.
+    Lengths are those after folding case, punctuation and spacing.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 70
     min_chars: int = 30
     edit_percent: int = 10
     q: int = 7
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if not len(lengths) or self.least_shared(lengths).min() < 1:
+        lengths = np.arange(self.min_chars, 2 * self.passage_chars)
+        if self.min_chars > self.passage_chars or self.least_shared(lengths).min() < 1:
             raise ValueError("an edited passage might keep no q-gram: lower q or edit_percent")
 
     def edits(self, chars: np.ndarray | int) -> np.ndarray | int:
@@ -47,23 +52,30 @@ class Tolerance:
 
 
 class PassageIndex:
-    """The passages of some benchmark items, with a hash table of where each q-gram stands."""
+    """The pieces of some benchmark items, with a hash table of where each q-gram stands."""
 
     def __init__(self, items: list[str], tolerance: Tolerance):
+        sought = np.arange(tolerance.passage_chars, 2 * tolerance.passage_chars)
+        most_edits = int(tolerance.edits(sought[-1]))
         self._tolerance = tolerance
-        self._gap = tolerance.edits(tolerance.passage_chars) + tolerance.q
-        self._step = tolerance.edits(tolerance.passage_chars) + 1
-        cut = list(_passages(Folded.of(items, self._gap).texts(), tolerance))
+        self._gap = most_edits + tolerance.q
+        self._step = most_edits + 1
+        self._width = 4 * tolerance.passage_chars
+        cut = list(_pieces(Folded.of(items, self._gap).texts(), self._width, tolerance.min_chars))
         self._items = np.array([item for item, _ in cut], np.int64)
         self._lengths = np.array([len(chars) for _, chars in cut], np.int64)
-        self._passages = np.zeros((len(cut), tolerance.passage_chars), np.uint32)
-        for row, (_, chars) in zip(self._passages, cut, strict=True):
+        self._bounds = np.where(
+            self._lengths > tolerance.passage_chars,
+            tolerance.least_shared(sought).min(),
+            tolerance.least_shared(self._lengths),
+        )
+        self._pieces = np.zeros((len(cut), self._width), np.uint32)
+        for row, (_, chars) in zip(self._pieces, cut, strict=True):
             row[: len(chars)] = chars
 
-        rows = np.arange(len(cut)) * tolerance.passage_chars
-        places = ranges(rows, self._lengths - tolerance.q + 1)
+        places = ranges(np.arange(len(cut)) * self._width, self._lengths - tolerance.q + 1)
         self._bits = min(len(places).bit_length() + 4, 23)
-        slots = self._slots(self._passages.ravel())[places]
+        slots = self._slots(self._pieces.ravel())[places]
         self._postings = places[np.argsort(slots, kind="stable")].astype(np.int32)
         self._firsts = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._is_used = np.diff(self._firsts) > 0
@@ -75,12 +87,10 @@ class PassageIndex:
         """
         folded = Folded.of(texts, self._gap)
         found = [np.zeros((5, 0), np.int64)]
-        for passages, diagonals in self._bands(folded.chars):
-            edits, first, last = self._align(folded.chars, passages, diagonals)
-            good = edits <= self._tolerance.edits(self._lengths[passages])
-            text, start, end = folded.unfold(first[good], last[good])
-            item = self._items[passages[good]]
-            found.append(_least(np.stack([text, item, edits[good], start, -end])))
+        for pieces, diagonals in self._bands(folded.chars):
+            piece, edits, first, last = self._align(folded.chars, pieces, diagonals)
+            text, start, end = folded.unfold(first, last)
+            found.append(_least(np.stack([text, self._items[piece], edits, start, -end])))
         text, item, edits, start, negative_end = _least(np.concatenate(found, axis=1))
         return {"text": text, "item": item, "edits": edits, "start": start, "end": -negative_end}
 
@@ -93,53 +103,90 @@ class PassageIndex:
         return hashes >> (32 - self._bits)
 
     def _bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band, two steps wide, that reaches the bound."""
-        width = self._tolerance.passage_chars
-        bounds = self._tolerance.least_shared(self._lengths)
+        """The piece and first diagonal of each band, two steps wide, that reaches the bound."""
+        width = self._width
         slots = self._slots(chars)
         places = np.flatnonzero(self._is_used.take(slots))
         firsts = self._firsts.take(slots[places])
         hits = self._firsts.take(slots[places] + 1) - firsts
         for run in bounded_runs(hits, _HITS_AT_ONCE):
             run = slice(run.start, run.stop + width + self._step)
-            passage, offset = np.divmod(self._postings.take(ranges(firsts[run], hits[run])), width)
+            piece, offset = np.divmod(self._postings.take(ranges(firsts[run], hits[run])), width)
             strip = (np.repeat(places[run], hits[run]) - offset + width) // self._step
-            keys, counts = np.unique(passage.astype(np.int64) << 32 | strip, return_counts=True)
-            counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-            keys = keys[counts >= bounds[keys >> 32]]
-            for some in np.split(keys, range(_BANDS_AT_ONCE, len(keys), _BANDS_AT_ONCE)):
+            keys = self._full_bands(piece.astype(np.int64) << 32 | strip, offset)
+            for at in range(0, len(keys), _BANDS_AT_ONCE):
+                some = keys[at : at + _BANDS_AT_ONCE]
                 yield some >> 32, (some & 0xFFFFFFFF) * self._step - width
 
-    def _align(
-        self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each passage's least edit distance near its band, and the first and last character.
+    def _full_bands(self, strips: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ``strips`` in which, with the next, enough different ``offsets`` of a piece are hit.
 
-        The band is widened by a step on both sides. A cell holds ``edits * columns + origin``, so
-        the minimum also tells in which column the best alignment began.
+        A repetitive text hits the same few q-grams many times, and each counts only once.
+        """
+        bits = self._width.bit_length()
+        hits = np.sort(strips << bits | offsets)
+        firsts = np.flatnonzero(np.diff(hits >> bits, prepend=-1) > 0)
+        keys, counts = hits[firsts] >> bits, np.diff(firsts, append=len(hits))
+        counts[:-1] += counts[1:] * (np.diff(keys) == 1)
+        enough = np.flatnonzero(counts >= self._bounds[keys >> 32])
+        keys, firsts, counts = keys[enough], firsts[enough], counts[enough]
+        bands = np.repeat(np.arange(len(keys)), counts)
+        different = np.unique(bands << bits | hits[ranges(firsts, counts)] % (1 << bits))
+        return keys[np.bincount(different >> bits) >= self._bounds[keys >> 32]]
+
+    def _align(
+        self, chars: np.ndarray, pieces: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The piece, edits, first and last character of the best passage that ends at each row.
+
+        A band starts at a step with shared q-grams, so it is widened by the step before. The table
+        of bands, columns and rows is filled once for each number of edits. A cell holds the
+        earliest row from which an alignment reaches it, times ``columns``, plus how many columns
+        before the last that alignment began.
         """
-        columns, origins = 4 * self._step, diagonals - self._step
-        lengths, patterns = self._lengths[passages], self._passages[passages].T
-        rows = lengths.max(initial=0)
-        window = chars.take(origins + np.arange(rows + columns)[:, None], mode="clip")
-        column = np.arange(columns, dtype=np.int32)[:, None]
-        cells = np.tile(column, len(passages))
-        final = cells.copy()
-        for row in range(rows):
-            deleted = cells[1:] + columns
-            cells += (window[row : row + columns] != patterns[row]) * np.int32(columns)
-            np.minimum(cells[:-1], deleted, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - column * columns) + column * columns
-            final[:, lengths == row + 1] = cells[:, lengths == row + 1]
-        edits, began = np.divmod(final.min(axis=0), columns)
-        ends = (origins + began, origins + final.argmin(axis=0) + lengths - 1)
-        return edits, *(end.clip(0, len(chars) - 1) for end in ends)
-
-
-def _passages(items: list[np.ndarray], tolerance: Tolerance) -> Iterator[tuple[int, np.ndarray]]:
-    width = tolerance.passage_chars
+        columns, origins = 3 * self._step, diagonals - self._step
+        lengths = self._lengths[pieces, None]
+        rows = int(lengths.max())
+        window = chars.take(origins[:, None] + np.arange(rows + columns - 1), mode="clip")
+        differs = np.ones((len(pieces), columns, rows + 1), bool)
+        differs[..., 1:] = sliding_window_view(window, rows, 1) != self._pieces[pieces, None, :rows]
+        # Equal characters cost nothing, so each run of them repeats the cell before it.
+        equal = np.flatnonzero(~differs)
+        before = np.maximum.accumulate((equal - 1) * (np.diff(equal, prepend=-1) > 1))
+
+        row = np.arange(rows + 1)
+        cells = np.empty(differs.shape, np.min_scalar_type((rows + 1) * columns))
+        cells[:] = row * columns + np.arange(columns)[::-1, None]
+        shortest, is_open = lengths.clip(max=self._tolerance.passage_chars), row <= lengths
+        found = []
+        for edits in range(self._step):
+            if edits:
+                _spend_edit(cells)
+            cells.put(equal, cells.take(before))
+            best = cells.min(axis=1)
+            length = row - best // columns
+            good = is_open & (length >= shortest) & (self._tolerance.edits(length) >= edits)
+            is_open &= ~good
+            band, end = np.nonzero(good)
+            start, back = np.divmod(best[band, end], columns)
+            first = origins[band] + start + columns - 1 - back
+            last = origins[band] + end + cells[band, :, end].argmin(axis=1) - 1
+            found.append(np.stack([pieces[band], np.full(len(band), edits), first, last]))
+        piece, edits, *ends = np.concatenate(found, axis=1)
+        return piece, edits, *(end.clip(0, len(chars) - 1) for end in ends)
+
+
+def _spend_edit(cells: np.ndarray) -> None:
+    """Extend every alignment by a substitution, a deletion or an insertion."""
+    reached = cells.copy()
+    np.minimum(cells[:, :, 1:], reached[:, :, :-1], out=cells[:, :, 1:])
+    np.minimum(cells[:, :-1, 1:], reached[:, 1:, :-1], out=cells[:, :-1, 1:])
+    np.minimum(cells[:, 1:], reached[:, :-1], out=cells[:, 1:])
+
+
+def _pieces(items: list[np.ndarray], width: int, least: int) -> Iterator[tuple[int, np.ndarray]]:
     for number, chars in enumerate(items):
-        if len(chars) >= tolerance.min_chars:
+        if len(chars) >= least:
             spare = max(len(chars) - width, 0)
             for start in np.linspace(0, spare, -(-2 * spare // width) + 1).astype(int):
                 yield number, chars[start : start + width]

@@ -26,6 +26,23 @@ def fewest_edits(passage, text):
     return row.min()
 
 
+def fewest_edits_of_any_passage(item, text):
+    """The fewest edits of any passage within its budget, or None, by a full table per start."""
+    shortest = min(len(item), Tolerance().passage_chars)
+    wanted, chars, places = np.array(list(item)), np.array(list(text)), np.arange(len(text) + 1)
+    rows = np.zeros((len(item) - shortest + 1, len(places)), int)
+    for length in range(1, len(item) + 1):
+        rows = rows[: len(item) - length + 1]
+        differs = chars != wanted[length - 1 :][: len(rows), None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - places, axis=1) + places
+        if length >= shortest and rows.min() <= length // 10:
+            return rows.min()
+        if rows.min() > len(item) // 10:
+            break
+    return None
+
+
 def garbled(text, edits, chance):
     """``text`` deliberately corrupted by insertions, deletions and substitutions."""
     for _ in range(edits):
@@ -53,11 +70,41 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
         for t, text in enumerate(texts)
         for i, item in enumerate(items)
     }
-    expected = {key: edits for key, edits in distances.items() if edits <= len(items[key[1]]) // 10}
-    assert 50 < len(expected) < 140
+    whole = {key for key, edits in distances.items() if edits <= len(items[key[1]]) // 10}
+    closest = {(t, i): fewest_edits_of_any_passage(items[i], texts[t]) for t, i in distances}
+    expected = {key: edits for key, edits in closest.items() if edits is not None}
+    assert 50 < len(whole) < 140 and whole <= expected.keys()
     assert dict(zip(zip(found["text"], found["item"]), found["edits"])) == expected
 
 
+@pytest.mark.parametrize("length", [63, 70, 90, 123])
+def test_a_verbatim_excerpt_is_found_at_every_offset(length):
+    item = "".join(random.Random(1).choices("abcdefghé", k=900))
+    texts = [f"xyz{item[at : at + length]}xyz" for at in range(len(item) - length + 1)]
+    found = qgrams.PassageIndex([item], Tolerance()).search(texts)
+    assert list(found["text"]) == list(range(len(texts)))
+    assert found["start"].max() == 3 and found["end"].min() == 3 + length
+
+
+def test_edited_excerpts_of_a_long_item_are_found_as_by_full_alignment():
+    chance = random.Random(2)
+    item = "".join(chance.choices("abcé", k=450))
+    excerpts = [item[at : at + chance.randrange(55, 150)] for at in range(0, 360, 3)]
+    texts = [garbled(excerpt, n % 20, chance) for n, excerpt in enumerate(excerpts)]
+    closest = {t: fewest_edits_of_any_passage(item, text) for t, text in enumerate(texts)}
+    expected = {t: edits for t, edits in closest.items() if edits is not None}
+    assert 50 < len(expected) < 110
+    found = qgrams.PassageIndex([item], Tolerance()).search(texts)
+    assert dict(zip(found["text"], found["edits"])) == expected
+
+
+def test_a_longer_passage_may_spend_its_whole_budget_in_one_place():
+    item = "".join(random.Random(3).choices("abcdefghé", k=600))
+    # Made-up excerpts, deliberately corrupted in the middle.
+    texts = [item[at : at + 58] + "x" * 13 + item[at + 71 : at + 130] for at in range(471)]
+    assert len(qgrams.PassageIndex([item], Tolerance()).search(texts)["text"]) == len(texts)
+
+
 def test_a_passage_never_spans_two_texts():
     item = prose(1, 15)
     found = qgrams.PassageIndex([item], Tolerance()).search([item[:45], item[45:]])
