@@ -6,11 +6,10 @@ of an entity c: their pointwise mutual information ``log(p(c|t) / p(c))``, as a
 information ``-log p(c)`` that c holds. A term that discloses too much is generalised to its first
 letters if those disclose little enough, and is removed otherwise.
 
-A term co-occurs with an entity where it stands near it, so the work grows with the number of
-mentions and not with entities times terms. Texts without identifiers are never shuffled or changed.
+All counts are of whole documents: a term co-occurs with an entity wherever one text holds both.
+Texts without identifiers are never shuffled or changed.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.expressions import let
 from tarnhouse.llm.privacy.identifiers import KINDS, entity_of, identifier_spans
-from tarnhouse.llm.privacy.spans import matches, replaced, with_cutter, with_reach
+from tarnhouse.llm.privacy.spans import matches, replaced, with_reach
 from tarnhouse.operators.joins import as_lookup
 from tarnhouse.workspace import materialize
 
@@ -30,14 +29,13 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 @dataclass(frozen=True)
 class Disclosure:
-    """A term is masked if it discloses ``threshold`` or more of an entity that it stands near.
+    """A term is masked if it discloses ``threshold`` or more of an entity in the same text.
 
-    Near means within ``context_chars`` of a mention. The two must meet in ``min_texts`` different
-    texts, since any word seen only once would seem to disclose everything around it.
+    The two must meet in ``min_texts`` different texts, since any word seen only once would seem to
+    disclose everything around it.
     """
 
     threshold: float = 0.9
-    context_chars: int = 200
     min_texts: int = 2
 
 
@@ -79,28 +77,38 @@ def sanitise(
 
 def _revealing_terms(docs: DataFrame, flagged: DataFrame, disclosure: Disclosure) -> DataFrame:
     """For each text's ``key``, each ``term`` to mask, and whether its broader form ``must_go``."""
+    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
+
+    def discloses(together: str) -> Column:
+        mutual_information = F.log(F.col(together) / F.col("n_term")) + information
+        return F.try_divide(mutual_information, information) >= disclosure.threshold
+
+    held = F.array_distinct(F.transform("spans", entity_of))
     mentions = (
-        flagged.select("key", F.inline_outer(_contexts(disclosure.context_chars)))
-        .groupBy("key", "entity", "start", "context")
+        flagged.select("key", F.explode_outer(held).alias("entity"))
+        .groupBy("key", "entity")
         .agg(F.count("*").alias("copies"))
     )
     entities = _documents_with(mentions, ["entity"], disclosure).withColumnRenamed("n", "n_entity")
-    meetings = materialize(
-        mentions.join(as_lookup(entities), "entity")
-        .withColumn("term", F.explode_outer(_terms_and_broader(F.col("context"))))
-        .select("key", "copies", "entity", "n_entity", "term")
-    )
+    recurring = materialize(mentions.join(as_lookup(entities), "entity"))
     terms = (
         docs.select(F.explode_outer(_terms_and_broader(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
+        .where(F.col("n_term") >= disclosure.min_texts)
     )
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual_information = F.log(F.col("n") / F.col("n_term")) + information
-    revealing = materialize(
-        _documents_with(meetings, ["entity", "n_entity", "term"], disclosure)
+    # A term that would not disclose an entity even if it stood in all its texts needs no count.
+    meetings = materialize(
+        flagged.join(recurring, "key", "semi")
+        .select("key", F.explode_outer(_terms_and_broader(F.col("row.text"))).alias("term"))
+        .distinct()
         .join(as_lookup(terms), "term")
-        .where(F.try_divide(mutual_information, information) >= disclosure.threshold)
+        .join(recurring, "key")
+        .where(discloses("n_entity"))
+    )
+    revealing = materialize(
+        _documents_with(meetings, ["entity", "n_entity", "term", "n_term"], disclosure)
+        .where(discloses("n"))
         .select("entity", "term")
     )
     also_broadly = revealing.toDF("entity", "broader").withColumn("must_go", F.lit(True))
@@ -124,23 +132,6 @@ def _documents_with(rows: DataFrame, columns: list[str], disclosure: Disclosure)
     )
 
 
-def _contexts(chars: int) -> Column:
-    """For each identifier its ``entity``, ``start`` and ``context``, without halves of terms."""
-    margin = F.lit(" " * (chars + 1))
-
-    def around(span: Column, cut: Callable[..., Column]) -> Column:
-        widened = cut(span.start, span.end + 2 * (chars + 1))
-        context = F.regexp_replace(widened, rf"\A{TERM}|{TERM}+\z", "")
-        return F.struct(
-            entity_of(span).alias("entity"), span.start.alias("start"), context.alias("context")
-        )
-
-    return with_cutter(
-        F.concat(margin, "row.text", margin),
-        lambda cut: F.transform("spans", lambda span: around(span, cut)),
-    )
-
-
 def _terms_and_broader(text: Column) -> Column:
     spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
     return let(

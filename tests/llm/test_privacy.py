@@ -73,6 +73,25 @@ def test_revealing_terms_are_generalised_or_removed(frame):
     assert result[63].text == "Ottoline: [EMAIL]"
 
 
+def test_a_revealing_term_is_masked_however_far_it_stands_from_the_entity(frame):
+    """Zyxwick is twice beside its address and once far from it; Quillfeather is never near."""
+    body = "thank you for the parcel. " * 100
+    letters = [
+        *(f"Zyxwick z@mail.example memo{n}" for n in range(2)),
+        f"Zyxwick, {body}z@mail.example",
+        f"Quillfeather, {body}q@mail.example",
+        *[f"q@mail.example Q@mail.example {body}Quillfeather"] * 2,
+    ]
+    others = [f"thank you for the parcel, member {n}" for n in range(60)]
+    result = by_id(sanitise(frame(DOCUMENTS, *numbered(letters + others))))
+    assert [result[n].text for n in range(len(result))] == [
+        *(f"[REMOVED] [EMAIL] memo{n}" for n in range(2)),
+        *[f"[REMOVED], {body}[EMAIL]"] * 2,
+        *[f"[EMAIL] [EMAIL] {body}[REMOVED]"] * 2,
+        *others,
+    ]
+
+
 def test_an_empty_table_stays_empty_and_no_python_runs(frame):
     assert sanitise(frame(DOCUMENTS)).count() == 0
     plan = physical_plan(sanitise(frame(DOCUMENTS, (1, "a@b.cd", "en"))))
